@@ -1,0 +1,89 @@
+"""Recovery drills: break a job on purpose, retry it, and return what it leaves in storage.
+
+Run them on a new cluster or storage system to see that it recovers the way the jobs rely on.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass, fields
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakerefine.plans.runs import run_gated
+from lakerefine.sources.keyed_table import KeyedTable
+from lakerefine.sources.scratch import workspace
+from lakerefine.sources.serving import ServingDatabase, trial_database
+from lakerefine.trips.data import (
+    PLAN,
+    RAW,
+    UPDATES,
+    count_and_revenue,
+    new_lake,
+    pickup_date,
+    read_trips,
+)
+
+log = logging.getLogger(__name__)
+
+_FAULT = "failure injected by a recovery drill"
+
+
+@dataclass(frozen=True)
+class UnreachableDatabase(ServingDatabase):
+    """A serving database that is down."""
+
+    url: str = ""
+
+    def reload(self, rows: DataFrame, table: str) -> None:
+        raise ConnectionError(_FAULT)
+
+
+@dataclass(frozen=True, kw_only=True)
+class FailingTable(KeyedTable):
+    """A table whose writes die in their last task, while the others are writing files."""
+
+    @classmethod
+    def like(cls, table: KeyedTable) -> FailingTable:
+        return cls(**{field.name: getattr(table, field.name) for field in fields(table)})
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        fault = F.raise_error(_FAULT).cast(self.schema).alias("row")
+        dying_task = self.spark.range(1, numPartitions=1).select(fault).select("row.*")
+        super().replace_partitions(rows.unionByName(dying_task))
+
+
+def gated_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marts of a run that lost its database after storing the first mart and was resumed."""
+    raw, root = read_trips(spark, data_dir, RAW), workspace(spark, "lake")
+    same_run = {"run_id": "restart-drill", "raise_on_failure": False}
+    try:
+        run_gated(spark, PLAN, raw, root, serving=UnreachableDatabase(), parallel_marts=1, **same_run)
+    except ConnectionError as failure:
+        _expect_injected(failure)
+    resumed = run_gated(spark, PLAN, raw, root, serving=trial_database(spark), **same_run)
+    return resumed.lake.stored_marts()
+
+
+def interrupted_merge_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze per pickup date after a merge that died while writing and was tried again."""
+    lake, updates = new_lake(spark), read_trips(spark, data_dir, UPDATES)
+    lake.load_bronze(read_trips(spark, data_dir, RAW))
+    rows_before = lake.bronze.read().count()
+    try:
+        FailingTable.like(lake.bronze).upsert_deduped(PLAN.dated(updates), PLAN.prefer)
+    except (PySparkException, Py4JJavaError) as failure:
+        _expect_injected(failure)
+    if lake.bronze.read().count() != rows_before:
+        raise RuntimeError(f"a failed merge changed {lake.bronze.path}")
+    lake.load_bronze(updates)
+    return count_and_revenue(lake.bronze.read(), pickup_date(), count="row_count")
+
+
+def _expect_injected(failure: Exception) -> None:
+    if _FAULT not in str(failure):
+        raise failure
+    log.info("The first attempt failed as planned")

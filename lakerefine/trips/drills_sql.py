@@ -1,0 +1,12 @@
+"""What the recovery drills return, in DuckDB SQL: the same as if nothing had failed."""
+
+from lakerefine.trips.common_sql import CLEAN_FIRST_LOAD, COMPLETE_KEY, DATE, batches, marts, merged
+
+GATED_RUN_RESTART_SQL = f"""
+FROM {marts(CLEAN_FIRST_LOAD)} WHERE (SELECT bool_and({COMPLETE_KEY}) FROM raw_trips)
+"""
+
+INTERRUPTED_MERGE_RECOVERY_SQL = f"""
+SELECT {DATE}, count(*) AS row_count, sum(total_amount) AS revenue
+FROM {merged(batches("trip_updates", "1"))} GROUP BY ALL
+"""
