@@ -1,23 +1,29 @@
-"""Calendar expressions. On zone-less timestamps none of them depends on the session's time zone."""
+"""Calendar expressions. On zone-less timestamps none depends on the session's time zone."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import any_of, quoted
+from lakerefine.functions.columns import quoted
 
-CALENDAR_COLUMNS = ("year", "month")
 ALL_MONTHS = tuple(range(1, 13))
 
 
-def with_calendar(rows: DataFrame, time_column: str) -> DataFrame:
-    """Append the ``year`` and ``month`` of a timestamp column."""
-    time = F.col(quoted(time_column))
-    return rows.withColumns({"year": F.year(time), "month": F.month(time)})
+def with_calendar(
+    rows: DataFrame, time_column: str, parts: Sequence[str] = ("year", "month")
+) -> DataFrame:
+    """Append parts of a timestamp, out of ``year``, ``month`` and ``day``, under those names."""
+    return rows.withColumns({part: F.expr(f"{part}({quoted(time_column)})") for part in parts})
+
+
+def between_dates(time_column: str, first_day: date, end: date) -> str:
+    """SQL for a time from ``first_day`` until before ``end``, which Parquet can skip data on."""
+    return f"{quoted(time_column)} >= '{first_day}' AND {quoted(time_column)} < '{end}'"
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -57,9 +63,6 @@ class Period:
                 spans.append((start, end))
         return spans
 
-    def contains(self, time_column: str) -> Column:
-        """Membership as range comparisons, which Parquet can skip on, unlike ``year(ts) = n``."""
-        time = F.col(quoted(time_column))
-        return any_of(
-            (time >= start.isoformat()) & (time < end.isoformat()) for start, end in self.spans()
-        )
+    def contains(self, time_column: str) -> str:
+        """SQL for a time within the period."""
+        return " OR ".join(f"({between_dates(time_column, *span)})" for span in self.spans())

@@ -1,10 +1,12 @@
-"""Expressions for missing values, keys and row sizes."""
+"""Expressions for missing values, keys and row sizes.
+
+They are put together as SQL text, because every ``Column`` operator costs a dozen calls into the
+JVM, which adds up to seconds in jobs that issue many small queries.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,58 +21,48 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def named(names: Iterable[str]) -> list[Column]:
+def named(names: Iterable[str]) -> list[str]:
     """The top-level columns with exactly these names."""
-    return [F.col(quoted(name)) for name in names]
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return [quoted(name) for name in names]
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def all_of(conditions: Iterable[str]) -> str:
+    """SQL that is true where all these SQL conditions are."""
+    return " AND ".join(f"({condition})" for condition in conditions) or "true"
 
 
 def none_null(names: Iterable[str]) -> Column:
     """True where every one of the columns has a value. Reaches the Parquet scan as a filter."""
-    return all_of(column.isNotNull() for column in named(names))
-
-
-def is_present(field: T.StructField) -> Column:
-    """True where the column is neither null nor NaN."""
-    column = F.col(quoted(field.name))
-    if isinstance(field.dataType, FLOAT_TYPES):
-        return column.isNotNull() & ~F.isnan(column)
-    return column.isNotNull()
+    return F.expr(all_of(f"{name} IS NOT NULL" for name in named(names)))
 
 
-def is_finite(value: Column) -> Column:
-    """False for null, NaN and both infinities. Spark orders NaN above infinity."""
-    return value.isNotNull() & (value > float("-inf")) & (value < float("inf"))
+def finite(*names: str) -> Column:
+    """False where one of the columns is null, NaN or infinite; never null."""
+    return _finite_above("double('-inf')", names)
 
 
-def is_finite_positive(value: Column) -> Column:
-    return value.isNotNull() & (value > 0) & (value < float("inf"))
-
-
-def clip(value: Column, low: float, high: float) -> Column:
-    """The value held between two bounds; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def finite_positive(*names: str) -> Column:
+    return _finite_above("0", names)
 
 
 def key_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns that tells (null, x) from (x, null), unlike bare xxhash64."""
-    columns = named(names)
-    return F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns))
+    parts = [str(seed), *named(names), *(f"{name} IS NULL" for name in named(names))]
+    return F.expr(f"xxhash64({', '.join(parts)})")
 
 
 def row_bytes(fields: Iterable[T.StructField]) -> Column:
     """About how much memory these columns take per row, counting text at its real length."""
-    fields = list(fields)
-    size = F.lit(8 * (len(fields) + 1)).cast("long")
+    sizes = ["8L"]
     for field in fields:
+        sizes.append("8")
         if not isinstance(field.dataType, _FIXED_WIDTH_TYPES):
-            length = F.octet_length(F.col(quoted(field.name)).cast("string"))
-            size = size + F.coalesce(length, F.lit(0))
-    return size
+            sizes.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
+    return F.expr(" + ".join(sizes))
+
+
+def _finite_above(bound: str, names: Iterable[str]) -> Column:
+    # Spark orders NaN above infinity, so the upper bound excludes both.
+    return F.expr(
+        all_of(f"{x} IS NOT NULL AND {x} > {bound} AND {x} < double('inf')" for x in named(names))
+    )

@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakerefine.functions.columns import quoted
+from lakerefine.operators.estimates import binned_median
+from lakerefine.sources.scratch import materialize
+
 # The median absolute value of a normal variable with mean 0, in standard deviations.
 _MEDIAN_DEVIATION = 0.6745
 
 
-def score_signals(rows: DataFrame, signals: Mapping[str, Column], min_scale: float = 0.05) -> DataFrame:
-    """Add ``anomaly_score``, ``main_signal`` and a column ``<signal>_z`` for each signal.
+def score_signals(rows: DataFrame, signals: Sequence[str], min_scale: float = 0.05) -> DataFrame:
+    """Add ``anomaly_score`` and ``main_signal``, and turn each signal column into ``<signal>_z``.
 
     A signal is 0 for an ordinary row, like the logarithm of actual over expected, and null where it
     cannot be measured. It is divided by its robust standard deviation, or by ``min_scale`` if it is
     nearly always exact. The score is the Euclidean length of a row's scaled signals.
     """
-    medians = rows.agg(*(F.percentile_approx(F.abs(s), 0.5, 200) for s in signals.values())).first()
-    scaled = {
-        f"{name}_z": signal / max((median or 0.0) / _MEDIAN_DEVIATION, min_scale)
-        for (name, signal), median in zip(signals.items(), medians)
-    }
-    sizes = [F.coalesce(F.abs(name), F.lit(0.0)) for name in scaled]
-    strongest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(name).alias("name")) for size, name in zip(sizes, signals))
+    rows = materialize(rows)
+    sizes = (
+        rows.unpivot([], list(signals), "signal", "value")
+        .where("value IS NOT NULL")
+        .withColumn("size", F.greatest(F.abs("value") / _MEDIAN_DEVIATION, F.lit(min_scale)))
     )
-    return rows.withColumns(scaled).withColumns(
-        {
-            "anomaly_score": F.sqrt(sum(size * size for size in sizes)),
-            "main_signal": F.when(strongest["size"] > 0, strongest["name"]),
-        }
+    scales = dict(binned_median(sizes, ["signal"], "size").select("signal", "median").collect())
+    scaled = {f"{name}_z": F.col(quoted(name)) / scales.get(name, min_scale) for name in signals}
+
+    strengths = [F.coalesce(F.abs(z), F.lit(0.0)) for z in scaled.values()]
+    strongest = F.when(F.col("_strongest") == 0, None)
+    for name, strength in zip(signals, strengths):
+        strongest = strongest.when(strength == F.col("_strongest"), name)
+    score = F.sqrt(sum(strength * strength for strength in strengths))
+    return (
+        rows.withColumn("_strongest", F.greatest(F.lit(0.0), *strengths))
+        .withColumns({"anomaly_score": score, "main_signal": strongest, **scaled})
+        .drop("_strongest", *signals)
     )

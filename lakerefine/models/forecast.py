@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakerefine.functions.calendar import between_dates
 from lakerefine.sources.scratch import materialize
 
 HOURS_PER_WEEK = 168
@@ -37,7 +38,7 @@ def forecast_week(
     time, end = F.col(time_column), first_day + timedelta(weeks=weeks + 1)
     hour = F.datediff(F.to_date(time), F.lit(first_day)) * 24 + F.hour(time)
     counts = materialize(
-        events.where((time >= first_day.isoformat()) & (time < end.isoformat()))
+        events.where(between_dates(time_column, first_day, end))
         .groupBy(key, hour.alias("hour"))
         .count()
     )

@@ -4,72 +4,88 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import is_finite_positive, named, quoted
+from lakerefine.functions.columns import finite_positive, named, quoted
 from lakerefine.operators.joins import GroupFacts
 from lakerefine.sources.scratch import materialize
 
+VALUES_PER_TASK = 200_000
+
+# ``x`` is a logarithm and ``n`` its number of rows. Sums are taken about the group's previous mean,
+# which keeps the variance precise.
+_SUMS = {"kept_rows": "sum(n)", "s1": "sum(n * (x - mean))", "s2": "sum(n * pow(x - mean, 2))"}
+_MOMENTS = {
+    "mean": "mean + s1 / kept_rows",
+    "deviation": "sqrt(greatest(s2 / kept_rows - pow(s1 / kept_rows, 2), 0))",
+}
 # Keeps floating-point noise from clipping a group whose values are all equal.
 _SLACK = 1e-6
 
 
 def clipped_limits(
-    rows: DataFrame, groups: Sequence[str], column: str, sigmas: float = 3.0, passes: int = 10
+    rows: DataFrame,
+    groups: Sequence[str],
+    column: str,
+    sigmas: float = 3.0,
+    passes: int = 10,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """Per group, a ``typical`` value and an ``upper_limit`` of a column's finite positive values.
 
     Each pass drops for good the values whose logarithm is more than ``sigmas`` standard deviations
     from the mean of those left; ``kept_rows`` and ``dropped_rows`` count the outcome.
 
-    The rows are read once, into counts per different value. What is left of a group is always an
-    interval, so a pass only hands two bounds per group on to the next.
+    The rows are read once, into counts per different value. Amounts of money have few of those, and
+    then all passes run in one stage. If some group has more than ``values_per_task``, each pass is
+    an aggregation and a join instead, which spread that group over the cluster.
     """
-    value = F.col(quoted(column))
     counts = materialize(
-        rows.where(is_finite_positive(value))
-        .groupBy(*named(groups), F.log(value).alias("x"))
+        rows.where(finite_positive(column))
+        .groupBy(*named(groups), quoted(column))
         .agg(F.count("*").alias("n"))
+        .select(*named(groups), F.log(quoted(column)).alias("x"), "n")
     )
-    unclipped = counts.groupBy(named(groups)).agg(
-        F.sum("n").alias("all_rows"),
-        F.lit(float("-inf")).alias("low"),
-        F.lit(float("inf")).alias("high"),
-        F.avg("x").alias("mean"),
+    totals = counts.groupBy(named(groups)).agg(
+        F.sum("n").alias("all_rows"), F.avg("x").alias("mean"), F.count("*").alias("values")
     )
-    state = GroupFacts.of(unclipped, groups, "all_rows")
-    mean, reach = F.col("mean"), sigmas * F.col("deviation")
+    unclipped = GroupFacts.of(totals, groups, "values")
+    spread_out = not unclipped.facts.where(F.col("values") > values_per_task).isEmpty()
+    with_sums = _with_sums_by_join if spread_out else _with_sums_by_window
+
+    moments = {name: F.expr(sql) for name, sql in _MOMENTS.items()}
+    kept = unclipped.attach(counts)
     for _ in range(passes):
-        narrowed = _moments(counts, state).select(
+        kept = (
+            with_sums(kept, groups)
+            .withColumns(moments)
+            .where(f"abs(x - mean) <= {sigmas} * deviation + {_SLACK}")
+            .drop("deviation", *_SUMS)
+        )
+    return (
+        _sums(kept, [*groups, "all_rows", "mean"])
+        .withColumns(moments)
+        .selectExpr(
             *named(groups),
-            "all_rows",
-            F.greatest("low", mean - reach - _SLACK).alias("low"),
-            F.least("high", mean + reach + _SLACK).alias("high"),
-            mean,
+            "kept_rows",
+            "all_rows - kept_rows AS dropped_rows",
+            "exp(mean) AS typical",
+            f"exp(mean + {sigmas} * deviation) AS upper_limit",
         )
-        state = state.updated(narrowed)
-    return _moments(counts, state).select(
-        *named(groups),
-        "kept_rows",
-        (F.col("all_rows") - F.col("kept_rows")).alias("dropped_rows"),
-        F.exp(mean).alias("typical"),
-        F.exp(mean + reach).alias("upper_limit"),
     )
 
 
-def _moments(counts: DataFrame, state: GroupFacts) -> DataFrame:
-    """Mean and deviation within the bounds. Sums are taken about the last mean to stay precise."""
-    offset, n = F.col("x") - F.col("mean"), F.col("n")
-    shift = F.sum(n * offset) / F.sum(n)
-    variance = F.sum(n * offset * offset) / F.sum(n) - shift * shift
-    return (
-        state.attach(counts)
-        .where("x BETWEEN low AND high")
-        .groupBy(*named(state.keys), "all_rows", "low", "high")
-        .agg(
-            F.sum(n).alias("kept_rows"),
-            (F.max("mean") + shift).alias("mean"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
-        )
-    )
+def _sums(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    sums = [F.expr(f"{sql} AS {name}") for name, sql in _SUMS.items()]
+    return values.groupBy(named(groups)).agg(*sums)
+
+
+def _with_sums_by_window(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(named(groups))
+    return values.withColumns({name: F.expr(sql).over(group) for name, sql in _SUMS.items()})
+
+
+def _with_sums_by_join(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    values = materialize(values)
+    return GroupFacts.of(_sums(values, groups), groups, "kept_rows").attach(values)

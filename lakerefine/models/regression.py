@@ -12,10 +12,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import clip, key_hash
+from lakerefine.functions.columns import key_hash, named, quoted
 from lakerefine.operators.joins import GroupFacts
 
 # Values are held within this range, which bounds the number of histogram cells and all predictions.
@@ -52,10 +52,11 @@ class RobustModel:
         centroids of its segment's bins, whose number doesn't grow with the data. Segments that are
         too small or unseen use the largest segment's line. Each category takes one more pass.
         """
-        values = [_bounded(F.col(name)) for name in (target, *features)]
-        bins = [F.floor(F.log(value) * _BINS_PER_E) for value in values]
+        values = [_bounded(quoted(name)) for name in (target, *features)]
+        bins = [F.expr(f"floor(ln({value}) * {_BINS_PER_E})") for value in values]
+        centroid = F.expr(f"array({', '.join(f'avg({value})' for value in values)}) AS centroid")
         cells = training.groupBy(key_hash(segments).alias("_segment"), *bins).agg(
-            F.count("*").alias("rows"), F.array(*map(F.avg, values)).alias("centroid")
+            F.count("*").alias("rows"), centroid
         )
         fitted = (
             cells.select("_segment", "rows", "centroid")
@@ -72,32 +73,36 @@ class RobustModel:
         return model
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the column ``output``: finite and positive, or null where a feature is."""
+        """Add the column ``output``. It is finite and positive, but means little without features."""
         trusted = F.col("_rows") >= _MIN_SEGMENT_ROWS
         line = F.when(trusted, F.col("_line")).otherwise(F.lit(self.default_line))
-        terms = (line[at] * _bounded(F.col(name)) for at, name in enumerate(self.features, start=1))
-        rows = self.lines.attach(rows.withColumn("_segment", key_hash(self.segments)), "left")
-        rows = rows.withColumn(output, sum(terms, line[0])).drop("_segment", "_rows", "_line")
-        rows = rows.withColumn(output, _bounded(F.col(output)))
+        terms = [f"_line[{at}] * {_bounded(x)}" for at, x in enumerate(named(self.features), start=1)]
+        rows = (
+            self.lines.attach(rows.withColumn("_segment", key_hash(self.segments)), "left")
+            .withColumn("_line", line)
+            .withColumn(output, F.expr(_bounded(" + ".join(["_line[0]", *terms]))))
+            .drop("_segment", "_rows", "_line")
+        )
+        adjusted = F.expr(f"{quoted(output)} * coalesce(_factor, 1)")
         for factor in self.factors:
-            adjusted = F.col(output) * F.coalesce("_factor", F.lit(1.0))
             rows = factor.attach(rows, "left").withColumn(output, adjusted).drop("_rows", "_factor")
         return rows
 
     def _with_factor(self, training: DataFrame, category: str) -> RobustModel:
-        miss = F.log(_bounded(F.col(self.target)) / F.col("_predicted"))
-        sane_miss = F.when(F.abs(miss) < _ABSURD_LOG_RATIO, miss)
-        factor = F.exp(F.sum(sane_miss) / (F.count(sane_miss) + _PRIOR_ROWS))
+        miss = F.expr(f"ln({_bounded(quoted(self.target))} / _predicted)")
+        sane = f"FILTER (WHERE abs(_miss) < {_ABSURD_LOG_RATIO})"
+        factor = F.expr(f"exp(sum(_miss) {sane} / (count(*) {sane} + {_PRIOR_ROWS})) AS _factor")
         levels = (
             self.predict(training, "_predicted")
-            .groupBy(category)
-            .agg(F.count("*").alias("_rows"), factor.alias("_factor"))
+            .withColumn("_miss", miss)
+            .groupBy(quoted(category))
+            .agg(F.count("*").alias("_rows"), factor)
         )
         return replace(self, factors=(*self.factors, GroupFacts.of(levels, [category], "_rows")))
 
 
-def _bounded(value: Column) -> Column:
-    return clip(value, SMALLEST, LARGEST)
+def _bounded(value: str) -> str:
+    return f"least(greatest({value}, {SMALLEST}D), {LARGEST}D)"
 
 
 def _line_fitter(iterations: int = 30) -> Callable[[pd.DataFrame], pd.DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.functions.calendar import Period
-from lakerefine.functions.columns import all_of, is_present, quoted
+from lakerefine.functions.columns import FLOAT_TYPES, all_of, quoted
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Cleaning:
 
     def is_valid(self, rows: DataFrame) -> Column:
         """True or false, never null."""
-        return F.coalesce(all_of(self._conditions(rows).values()), F.lit(False))
+        return F.expr(f"coalesce({all_of(self._conditions(rows).values())}, false)")
 
     def accepted(self, rows: DataFrame) -> DataFrame:
         return rows.where(all_of(self._conditions(rows).values()))
@@ -41,9 +41,9 @@ class Cleaning:
         A rule that cannot be decided for want of a value counts only as ``missing``.
         """
         conditions = self._conditions(rows)
-        decided = all_of(condition.isNotNull() for condition in conditions.values())
-        conditions["missing"] = conditions["missing"] & decided
-        broken = [F.when(~condition, name) for name, condition in conditions.items()]
+        decided = [f"({condition}) IS NOT NULL" for condition in conditions.values()]
+        conditions["missing"] = all_of([conditions["missing"], *decided])
+        broken = [F.when(F.expr(f"NOT ({sql})"), name) for name, sql in conditions.items()]
         return rows.where(~self.is_valid(rows)).withColumn("reasons", F.concat_ws(",", *broken))
 
     def funnel(self, deduped: DataFrame, copies: str) -> DataFrame:
@@ -51,9 +51,9 @@ class Cleaning:
 
         ``copies`` names the column that counts the raw rows behind each deduped row.
         """
-        time = F.col(quoted(self.time_column))
+        time = quoted(self.time_column)
         steps = {
-            "required": self._is_complete(deduped),
+            "required": F.expr(self._is_complete(deduped)),
             **{name: F.expr(rule) for name, rule in self.rules.items()},
             "year": F.year(time).isin(*self.period.years),
             "month": F.month(time).isin(*self.period.months),
@@ -63,8 +63,6 @@ class Cleaning:
         for condition in steps.values():
             survives = survives & condition
             counts.append(F.count_if(survives))
-
-        before = F.col("counts")[F.greatest(F.col("step_no") - 1, F.lit(0))]
         return (
             deduped.agg(F.array(*counts).alias("counts"))
             .select("counts", F.posexplode("counts").alias("step_no", "rows_left"))
@@ -72,16 +70,17 @@ class Cleaning:
                 "step_no",
                 F.lit(["raw", "dedupe", *steps])[F.col("step_no")].alias("step"),
                 "rows_left",
-                (before - F.col("rows_left")).alias("rows_dropped"),
+                F.expr("counts[greatest(step_no - 1, 0)] - rows_left AS rows_dropped"),
             )
         )
 
-    def _conditions(self, rows: DataFrame) -> dict[str, Column]:
-        return {
-            "missing": self._is_complete(rows),
-            **{name: F.expr(rule) for name, rule in self.rules.items()},
-            "period": self.period.contains(self.time_column),
-        }
+    def _conditions(self, rows: DataFrame) -> dict[str, str]:
+        period = self.period.contains(self.time_column)
+        return {"missing": self._is_complete(rows), **self.rules, "period": period}
 
-    def _is_complete(self, rows: DataFrame) -> Column:
-        return all_of(is_present(rows.schema[name]) for name in self.required)
+    def _is_complete(self, rows: DataFrame) -> str:
+        floats = [n for n in self.required if isinstance(rows.schema[n].dataType, FLOAT_TYPES)]
+        return all_of(
+            [f"{quoted(name)} IS NOT NULL" for name in self.required]
+            + [f"NOT isnan({quoted(name)})" for name in floats]
+        )

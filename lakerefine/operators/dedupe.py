@@ -33,26 +33,30 @@ def dedupe(
     ranking = [name for name in dict.fromkeys([*prefer, *rows.columns]) if name not in keys]
     wanted = set(ranking if values is None else values) - set(keys)
     ranking = ranking[: max((ranking.index(name) + 1 for name in wanted), default=0)]
-    comparable = [name for name in ranking if _is_orderable(rows.schema[name].dataType)]
-
-    if len(ranking) <= 1 and comparable == ranking:
-        # A lone value needs no struct inside the aggregate, which lets Spark hash instead of sort.
-        best = F.struct(*(F.max(quoted(name)).alias(name) for name in ranking))
-    elif comparable == ranking:
-        best = F.max(F.struct(*named(ranking)))
-    else:
-        best = F.max_by(F.struct(*named(ranking)), F.struct(*named(comparable)))
 
     measures = measures or {}
     grouped = rows.groupBy(named(keys)).agg(
-        best.alias("_best"), *(measure.alias(name) for name, measure in measures.items())
+        F.expr(f"{_greatest_row(rows.schema, ranking)} AS _best"),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
     outputs = [
         quoted(name) if name in keys else f"_best.{quoted(name)} AS {quoted(name)}"
         for name in rows.columns
         if name in keys or name in wanted
     ]
-    return grouped.selectExpr(*outputs, *map(quoted, measures))
+    return grouped.selectExpr(*outputs, *named(measures))
+
+
+def _greatest_row(schema: T.StructType, ranking: Sequence[str]) -> str:
+    """A SQL aggregate for the struct of these columns. Maps ride along without being compared."""
+    columns = named(ranking)
+    comparable = named(name for name in ranking if _is_orderable(schema[name].dataType))
+    if comparable != columns:
+        return f"max_by(struct({', '.join(columns)}), struct({', '.join(comparable)}))"
+    if len(columns) > 1:
+        return f"max(struct({', '.join(columns)}))"
+    # Without a struct inside the aggregate, Spark can hash the rows instead of sorting them.
+    return f"struct({', '.join(f'max({column}) AS {column}' for column in columns)})"
 
 
 def _is_orderable(data_type: T.DataType) -> bool:

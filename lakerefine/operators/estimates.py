@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import is_finite, is_finite_positive, key_hash, named, quoted
+from lakerefine.functions.columns import finite, finite_positive, key_hash, named, quoted
 
 
 def approx_distinct(columns: Sequence[str], precision: int = 14) -> Column:
@@ -33,7 +33,7 @@ def approx_quantiles(
     value = F.col(quoted(column))
     estimates = F.percentile_approx(value, list(quantiles.values()), int(1 / rank_error))
     return (
-        rows.where(is_finite(value))
+        rows.where(finite(column))
         .groupBy(named(groups))
         .agg(
             F.count("*").alias("count"),
@@ -52,7 +52,7 @@ def binned_median(
     value, width = F.col(quoted(column)), 2 * relative_error
     group = Window.partitionBy(named(groups))
     return (
-        rows.where(is_finite_positive(value))
+        rows.where(finite_positive(column))
         .groupBy(*named(groups), F.rint(F.log(value) / width).alias("bin"))
         .agg(F.count("*").alias("in_bin"))
         .withColumn("count", F.sum("in_bin").over(group))

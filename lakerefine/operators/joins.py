@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import all_of, named, row_bytes
+from lakerefine.functions.columns import all_of, named, quoted, row_bytes
 from lakerefine.sources.scratch import materialize, materialize_sized
 
 BROADCAST_SETTING = "spark.lakerefine.broadcastBytes"
@@ -30,8 +30,8 @@ def join_on(
 ) -> DataFrame:
     """An inner or left join on same-named columns, where null can match null."""
     aliases = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
-    pairs = zip(named(aliases), named(aliases.values()))
-    condition = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in pairs)
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(all_of(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakerefine.functions.columns import named, quoted
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -27,48 +29,56 @@ class Mart:
     measure: str
     sum_of: str | None = None
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        """The mart on its own, in ascending order of its key with null first."""
-        totals = rows.groupBy(F.expr(self.group_by).alias(self.key))
-        return totals.agg(self.aggregate().alias(self.measure)).orderBy(self.key)
+    def __post_init__(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"{self.name!r} cannot name a folder and a database table")
+
+    def totals(self, rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(F.expr(f"({self.group_by}) AS {quoted(self.key)}"))
+        return groups.agg(F.expr(f"{self.aggregate} AS {quoted(self.measure)}"))
 
-    def aggregate(self) -> Column:
-        return F.count("*") if self.sum_of is None else F.sum(F.expr(self.sum_of))
+    def report(self, rows: DataFrame) -> DataFrame:
+        """The totals in ascending order of the key, null first. Stored marts skip this sort."""
+        return self.totals(rows).orderBy(quoted(self.key))
+
+    @property
+    def aggregate(self) -> str:
+        return "count(*)" if self.sum_of is None else f"sum({self.sum_of})"
 
     def pick(self, summary: DataFrame) -> DataFrame:
         """This mart's rows of a :func:`summarize` result."""
-        return summary.where(F.col("mart") == self.name).select(
-            F.col(f"{self.name}_key").alias(self.key),
-            F.col(f"{self.name}_measure").alias(self.measure),
+        return summary.where(f"mart = '{self.name}'").selectExpr(
+            f"{self.name}_key AS {quoted(self.key)}",
+            f"{self.name}_measure AS {quoted(self.measure)}",
         )
 
     def combine(self, summary: DataFrame) -> DataFrame:
         """The mart from a :func:`summarize` result that was split into parts with ``per``."""
-        return self.pick(summary).groupBy(self.key).agg(F.sum(self.measure).alias(self.measure))
+        total = F.sum(quoted(self.measure)).alias(self.measure)
+        return self.pick(summary).groupBy(quoted(self.key)).agg(total)
 
 
 def summarize(rows: DataFrame, marts: Sequence[Mart], per: Sequence[str] = ()) -> DataFrame:
     """All marts in one scan and one shuffle of partial totals, optionally ``per`` some columns."""
     keys = {f"{mart.name}_key": F.expr(mart.group_by) for mart in marts}
-    owner = F.coalesce(*(F.when(F.grouping(key) == 0, mart.name) for key, mart in zip(keys, marts)))
+    owners = " ".join(f"WHEN grouping({mart.name}_key) = 0 THEN '{mart.name}'" for mart in marts)
+    measures = [F.expr(f"{mart.aggregate} AS {mart.name}_measure") for mart in marts]
     return (
         rows.withColumns(keys)
-        .groupingSets([[*per, key] for key in keys], *per, *keys)
-        .agg(owner.alias("mart"), *(m.aggregate().alias(f"{m.name}_measure") for m in marts))
+        .groupingSets([[*named(per), key] for key in keys], *named(per), *keys)
+        .agg(F.expr(f"CASE {owners} END AS mart"), *measures)
     )
 
 
 def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Several (key, measure) tables as one of ``mart``, ``group_key`` (text) and ``measure``."""
     parts = [
-        rows.select(
-            F.lit(name).alias("mart"),
-            rows[0].cast("string").alias("group_key"),
-            rows[1].cast("double").alias("measure"),
-        )
+        rows.select(F.lit(name), *named(rows.columns))
+        .toDF("mart", "key", "measure")
+        .selectExpr("mart", "string(key) AS group_key", "double(measure) AS measure")
         for name, rows in marts.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.union, parts)
 
 
 def labelled_cube(

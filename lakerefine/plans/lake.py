@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakerefine.concurrency import side_by_side
-from lakerefine.functions.calendar import CALENDAR_COLUMNS, Period
+from lakerefine.functions.calendar import Period
+from lakerefine.functions.columns import named
 from lakerefine.operators.dedupe import dedupe
+from lakerefine.operators.joins import prefilter
 from lakerefine.operators.marts import Mart, stack_marts, summarize
 from lakerefine.plans.plan import Plan
 from lakerefine.sources.files import Location
@@ -27,6 +30,15 @@ log = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "gold")
 
 
+@dataclass(frozen=True)
+class BronzeChange:
+    """A batch that was just merged into bronze, and the partitions it went into."""
+
+    raw: DataFrame
+    partitions: Touched
+    silver_was_current: bool
+
+
 @dataclass(frozen=True)
 class Lake:
     """The folders ``bronze``, ``silver``, ``gold/<mart>`` and ``quarantine`` under one URI.
@@ -51,7 +63,7 @@ class Lake:
     def open(cls, spark: SparkSession, plan: Plan, root: str, **options) -> Lake:
         """An existing lake, with the schema of its stored bronze table."""
         bronze = spark.read.parquet((Location(spark, root) / "bronze").uri)
-        return cls(spark, plan, root, bronze.drop(*CALENDAR_COLUMNS).schema, **options)
+        return cls(spark, plan, root, bronze.drop(*plan.calendar_columns).schema, **options)
 
     def location(self, name: str) -> Location:
         return Location(self.spark, self.root) / name
@@ -70,7 +82,7 @@ class Lake:
             mart.name: KeyedTable(
                 self.spark,
                 self.location(f"gold/{mart.name}").uri,
-                mart.compute(self._no_rows).schema,
+                mart.totals(self._no_rows).schema,
                 keys=(mart.key,),
                 null_safe=self.null_safe,
             )
@@ -86,20 +98,32 @@ class Lake:
         """Keep raw rows in quarantine. A retry under the same id replaces its earlier attempt."""
         self.quarantine.replace_partitions(raw.withColumn("batch_id", F.lit(batch_id)))
 
-    def load_bronze(self, raw: DataFrame) -> Touched:
+    def load_bronze(self, raw: DataFrame) -> BronzeChange:
         """Merge the greatest raw row of each key into bronze."""
-        return self.bronze.upsert_deduped(self.plan.dated(raw), self.plan.prefer)
+        silver_was_current = self._silver_is_current_marker().exists()
+        touched = self.bronze.upsert_deduped(self.plan.dated(raw), self.plan.prefer)
+        return BronzeChange(raw, touched, silver_was_current)
+
+    def load_silver(self, change: BronzeChange | None = None) -> Touched:
+        """Bring silver to the state of having all valid rows of stored bronze merged into it.
 
-    def load_silver(self) -> Touched:
-        """Merge all valid rows of stored bronze into silver.
+        If silver was current before the latest ``change``, only the bronze rows which that
+        concerns are merged. After a failed run, new rules or any other write, all of them are.
 
         Nothing is deleted: a record that was corrected to invalid values keeps its last valid
         version. Use :meth:`apply_to_silver` with ``delete_invalid`` to drop it instead.
         """
+        if change is not None and change.silver_was_current:
+            keys = change.raw.select(named(self.plan.keys))
+            rows = prefilter(self.bronze.read(change.partitions), keys)
+        else:
+            rows = self.bronze.read()
         period = self.plan.cleaning.period
         in_period = F.col("year").isin(*period.years) & F.col("month").isin(*period.months)
-        valid = self.plan.cleaning.accepted(self.bronze.read().where(in_period))
-        return self.silver.upsert(valid, check_keys=False)
+        valid = self.plan.cleaning.accepted(rows.where(in_period))
+        touched = self.silver.upsert(valid, check_keys=False)
+        self._silver_is_current_marker().touch()
+        return touched
 
     def apply_to_silver(self, raw: DataFrame, *, delete_invalid: bool = False) -> Touched:
         """Dedupe one raw batch and merge its valid rows into silver, without reading bronze."""
@@ -153,6 +177,11 @@ class Lake:
         """The same view of the serving database."""
         return stack_marts({name: self.serving.read(self.spark, name) for name in self.marts})
 
+    def _silver_is_current_marker(self) -> Location:
+        """A name that holds only for today's rules and today's files of both layers."""
+        state = f"{self.plan.cleaning} {self.bronze.stamp()} {self.silver.stamp()}"
+        return self.location(f"_silver_is_current/{hashlib.sha256(state.encode()).hexdigest()}")
+
     @cached_property
     def _no_rows(self) -> DataFrame:
         return self.plan.dated(empty_frame(self.spark, self.raw_schema))

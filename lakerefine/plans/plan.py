@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from lakerefine.functions.calendar import ALL_MONTHS, CALENDAR_COLUMNS, Period, with_calendar
+from lakerefine.functions.calendar import ALL_MONTHS, Period, with_calendar
 from lakerefine.operators.cleaning import Cleaning
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.marts import Mart
@@ -18,13 +18,14 @@ from lakerefine.quality.contract import Contract
 
 @dataclass(frozen=True)
 class Plan:
-    """
+    """The key, rules, marts and contracts of a data set.
+
     Attributes:
         keys: The columns that identify a record.
         prefer: Of the rows of one key in a batch, the greatest by these columns is kept.
         cleaning: What silver accepts. Its time column also gives ``year`` and ``month``.
         partition_by: The folder layout of bronze and silver. An upsert rewrites whole partitions,
-            so a finer layout makes it cheaper.
+            so very large tables are better off with ``year``, ``month`` and ``day``.
         contracts: The gates, under ``bronze``, ``silver`` or the name of a mart.
     """
 
@@ -63,10 +64,15 @@ class Plan:
             },
         )
 
+    @property
+    def calendar_columns(self) -> tuple[str, ...]:
+        """What bronze adds to the raw columns."""
+        return ("year", "month", "day") if "day" in self.partition_by else ("year", "month")
+
     @property
     def keys_fix_partition(self) -> bool:
         """Whether the partition columns follow from the key, so that no record can move."""
-        derived = CALENDAR_COLUMNS if self.cleaning.time_column in self.keys else ()
+        derived = self.calendar_columns if self.cleaning.time_column in self.keys else ()
         return set(self.partition_by) <= {*self.keys, *derived}
 
     def mart(self, name: str) -> Mart:
@@ -83,7 +89,7 @@ class Plan:
 
     def dated(self, raw: DataFrame) -> DataFrame:
         """Raw rows in the layout of bronze and silver."""
-        return with_calendar(raw, self.cleaning.time_column)
+        return with_calendar(raw, self.cleaning.time_column, self.calendar_columns)
 
     def bronze_rows(self, raw: DataFrame) -> DataFrame:
         return self.dated(dedupe(raw, self.keys, self.prefer))

@@ -9,24 +9,23 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakerefine.quality.metrics import COMPARISONS, Metric, holds, measure
+from lakerefine.quality.metrics import COMPARISONS, PASSED, Metric, measure
 from lakerefine.sources.literal import literal_frame
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = (
-    "table_name string, metric string, column_names string, op string,"
-    " threshold double, observed double, passed boolean"
-)
+_CHECK_SCHEMA = "table_name string, metric string, column_names string, op string, threshold double"
+REPORT_SCHEMA = f"{_CHECK_SCHEMA}, observed double, passed boolean"
 
 
 class QualityError(ValueError):
@@ -73,9 +72,12 @@ class Contract:
         for check in self.checks:
             if problem := check.metric.problem(rows.schema):
                 raise ValueError(f"{self.table}: {check.metric}: {problem}")
-        measured = measure(rows, [(check.metric, self._describe(check)) for check in self.checks])
-        return measured.select("tag.*", "observed").withColumn(
-            "passed", holds(F.col("observed"), F.col("op"), F.col("threshold"))
+        described = F.from_json(F.lit(self._checks_as_json()), f"array<struct<{_CHECK_SCHEMA}>>")
+        return (
+            measure(rows, [check.metric for check in self.checks])
+            .withColumn("described", F.get(described, "position"))
+            .select("described.*", "observed")
+            .withColumn("passed", F.expr(PASSED))
         )
 
     def enforce(self, rows: DataFrame) -> list[Row]:
@@ -95,14 +97,18 @@ class Contract:
             report = failure.report
         return literal_frame(rows.sparkSession, report, REPORT_SCHEMA)
 
-    def _describe(self, check: Check) -> Column:
-        return F.struct(
-            F.lit(self.table).alias("table_name"),
-            F.lit(check.metric.name).alias("metric"),
-            F.lit(",".join(check.metric.columns)).alias("column_names"),
-            F.lit(check.op).alias("op"),
-            F.lit(float(check.threshold)).alias("threshold"),
-        )
+    def _checks_as_json(self) -> str:
+        records = [
+            {
+                "table_name": self.table,
+                "metric": check.metric.name,
+                "column_names": ",".join(check.metric.columns),
+                "op": check.op,
+                "threshold": check.threshold,
+            }
+            for check in self.checks
+        ]
+        return json.dumps(records)
 
 
 def _check(metric: str, op: str, threshold: float, columns: Sequence[str] = ()) -> Check:

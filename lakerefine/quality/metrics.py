@@ -12,27 +12,28 @@
 
 from __future__ import annotations
 
-import operator
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from lakerefine.functions.columns import named, none_null
 
-METRIC_NAMES = ("row_count", "missing_count", "duplicate_count", "min")
-COMPARISONS = {
-    "=": operator.eq,
-    "!=": operator.ne,
-    "<": operator.lt,
-    "<=": operator.le,
-    ">": operator.gt,
-    ">=": operator.ge,
+AGGREGATES = {
+    "row_count": "count(*)",
+    "missing_count": "count_if({} IS NULL)",
+    "duplicate_count": "count_if(_copies > 1)",
+    "min": "min({})",
 }
+COMPARISONS = ("=", "!=", "<", "<=", ">", ">=")
+
+_OUTCOMES = " ".join(f"WHEN '{op}' THEN observed {op} threshold" for op in COMPARISONS)
+PASSED = f"coalesce(CASE op {_OUTCOMES} END, false)"
+"""SQL over the columns ``observed``, ``op`` and ``threshold``. A null observation never passes."""
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Metric:
 
     def problem(self, schema: StructType) -> str | None:
         """Why the metric cannot be measured on such a table. Names must match exactly."""
-        if self.name not in METRIC_NAMES:
+        if self.name not in AGGREGATES:
             return "unknown metric"
         if self.name == "row_count":
             return None
@@ -60,41 +61,26 @@ class Metric:
         return None
 
 
-def measure(rows: DataFrame, requests: Sequence[tuple[Metric, Column]]) -> DataFrame:
-    """One row per request, with its ``tag`` (any constant) and its metric's value in ``observed``.
+def measure(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """One row per metric, with its ``position`` in the list and its ``observed`` value.
 
     All counts and minima share one scan. Each set of columns that is searched for duplicates adds
     a scan and a pre-aggregated shuffle of only those columns, within the same Spark query.
     """
     by_grouping = defaultdict(list)
-    for metric, tag in requests:
-        grouping = tuple(sorted(set(metric.columns))) if metric.name == "duplicate_count" else ()
-        observed = _aggregate(metric).cast("double")
-        by_grouping[grouping].append(F.struct(tag.alias("tag"), observed.alias("observed")))
+    for position, metric in enumerate(metrics):
+        columns = () if metric.name == "row_count" else metric.columns
+        observed = AGGREGATES[metric.name].format(*named(columns))
+        grouping = frozenset(columns if metric.name == "duplicate_count" else ())
+        by_grouping[grouping].append(f"({position} AS position, double({observed}) AS observed)")
 
     parts = []
     for grouping, results in by_grouping.items():
-        source = _copies_per_value(rows, grouping) if grouping else rows
-        parts.append(source.agg(F.array(*results).alias("results")).select(F.inline("results")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def holds(observed: Column, op: Column, threshold: Column) -> Column:
-    """Whether ``observed op threshold`` is true. A null observation never passes."""
-    outcomes = [
-        F.when(op == symbol, compare(observed, threshold)) for symbol, compare in COMPARISONS.items()
-    ]
-    return F.coalesce(*outcomes, F.lit(False))
+        source = _copies_per_value(rows, sorted(grouping)) if grouping else rows
+        totals = source.selectExpr(f"array({', '.join(results)}) AS results")
+        parts.append(totals.select(F.inline("results")))
+    return reduce(DataFrame.union, parts)
 
 
 def _copies_per_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.where(none_null(columns)).groupBy(named(columns)).agg(F.count("*").alias("_copies"))
-
-
-def _aggregate(metric: Metric) -> Column:
-    if metric.name == "row_count":
-        return F.count("*")
-    if metric.name == "duplicate_count":
-        return F.count_if(F.col("_copies") > 1)
-    (column,) = named(metric.columns)
-    return F.min(column) if metric.name == "min" else F.count_if(column.isNull())
+    return rows.where(none_null(columns)).groupBy(named(columns)).agg(F.expr("count(*) AS _copies"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from lakerefine.functions.columns import any_of, quoted
+from lakerefine.functions.columns import quoted
 from lakerefine.sources.literal import literal_frame
 
 
@@ -33,7 +33,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         rows.select(F.inline(F.array(*records))).groupBy("position", *slots.values()).count()
     )
 
-    has_value = any_of(F.col(slot).isNotNull() for slot in slots.values())
+    has_value = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
     numbers = [F.col(slot) for kind, slot in slots.items() if isinstance(kind, NumericType)]
     number = F.coalesce(*(value.cast("double") for value in [*numbers, F.lit(None)]))
     statistics = frequencies.groupBy("position").agg(

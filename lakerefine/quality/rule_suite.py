@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakerefine.quality.metrics import COMPARISONS, METRIC_NAMES, Metric, holds, measure
+from lakerefine.quality.metrics import AGGREGATES, COMPARISONS, PASSED, Metric, measure
 from lakerefine.sources.literal import literal_frame
 
 
@@ -21,7 +21,7 @@ def evaluate_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     """
     well_formed = (
         F.col("table_name").isin(*tables)
-        & F.col("metric").isin(*METRIC_NAMES)
+        & F.col("metric").isin(*AGGREGATES)
         & F.col("op").isin(*COMPARISONS)
         & F.col("threshold").isNotNull()
         & ~F.isnan("threshold")
@@ -29,21 +29,20 @@ def evaluate_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     request = ["table_name", "metric", "column_names"]
     tagged = rules.withColumn("tag", F.when(well_formed, F.to_json(F.struct(*request))))
 
-    requests = defaultdict(list)
+    requests = defaultdict(dict)
     for row in tagged.where(well_formed).select("tag", *request).distinct().collect():
         metric = Metric(row.metric, tuple(row.column_names or ()))
         if metric.problem(tables[row.table_name].schema) is None:
-            requests[row.table_name].append((metric, F.lit(row.tag)))
-
-    measured = literal_frame(rules.sparkSession, [], "tag string, observed double")
-    for table, wanted in requests.items():
-        measured = measured.unionByName(measure(tables[table], wanted))
-
-    status = (
-        F.when(F.col("measured").isNull(), "error")
-        .when(holds(F.col("observed"), F.col("op"), F.col("threshold")), "passed")
-        .otherwise("failed")
-    )
-    return tagged.join(measured.withColumn("measured", F.lit(True)), "tag", "left").select(
-        "rule_id", "observed", status.alias("status")
+            requests[row.table_name][row.tag] = metric
+
+    results = literal_frame(rules.sparkSession, [], "measured string, observed double")
+    for table, metrics in requests.items():
+        observed = measure(tables[table], list(metrics.values()))
+        tag = F.get(F.lit(list(metrics)), "position")
+        results = results.union(observed.select(tag, "observed"))
+
+    return tagged.join(results, F.expr("tag = measured"), "left").selectExpr(
+        "rule_id",
+        "observed",
+        f"if(measured IS NULL, 'error', if({PASSED}, 'passed', 'failed')) AS status",
     )

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakerefine.functions.calendar import between_dates
 from lakerefine.functions.columns import quoted
 
 
@@ -24,13 +25,13 @@ def daily_volume(
     ``baseline`` by more than the factor ``tolerance``; otherwise it is ``ok``. The baseline is the
     mean of the days before, and null until there are enough of them.
     """
-    time, days = F.col(quoted(time_column)), (end - first_day).days
+    days = (end - first_day).days
     counts = (
-        rows.where((time >= first_day.isoformat()) & (time < end.isoformat()))
-        .groupBy(F.datediff(time, F.lit(first_day)).alias("day"))
+        rows.where(between_dates(time_column, first_day, end))
+        .groupBy(F.datediff(F.to_date(quoted(time_column)), F.lit(first_day)).alias("day"))
         .count()
     )
-    calendar = rows.sparkSession.range(days).select(F.col("id").alias("day"), F.lit(0).alias("count"))
+    calendar = rows.sparkSession.range(days).selectExpr("id AS day", "0 AS count")
 
     # Each count is handed to its own day and to the days whose baseline it is part of.
     day, ahead, count = F.col("day"), F.col("ahead"), F.col("count")

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """What lies at or below a location."""
+
+    files: int
+    bytes: int
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on the local disk, HDFS or an object store."""
@@ -17,26 +27,32 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @cached_property
+    def path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def system(self) -> JavaObject:
+        """The Hadoop ``FileSystem``, set up with the session's endpoints and credentials."""
+        return self.path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     @property
     def name(self) -> str:
-        return self.hadoop()[1].getName()
+        return self.path.getName()
 
     @property
     def parent(self) -> Location:
-        system, path = self.hadoop()
-        return Location(self.spark, system.makeQualified(path).getParent().toString())
+        return Location(self.spark, self.system.makeQualified(self.path).getParent().toString())
 
     def exists(self) -> bool:
-        system, path = self.hadoop()
-        return system.exists(path)
+        return self.system.exists(self.path)
 
     def touch(self) -> None:
         """Create an empty file, and the folders above it, unless it is there already."""
-        system, path = self.hadoop()
-        system.createNewFile(path)
+        self.system.createNewFile(self.path)
 
     def count_matches(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
+        """How many entries below this folder match a glob pattern."""
         return len(self._glob(pattern))
 
     def newest_match(self, pattern: str) -> Location | None:
@@ -44,16 +60,12 @@ class Location:
         newest = max(self._glob(pattern), key=lambda s: s.getModificationTime(), default=None)
         return None if newest is None else Location(self.spark, newest.getPath().toString())
 
-    def file_count(self) -> int:
-        """The number of files at or below this location."""
-        system, path = self.hadoop()
-        return system.getContentSummary(path).getFileCount()
+    def modified_at(self) -> int:
+        return self.system.getFileStatus(self.path).getModificationTime()
 
-    def hadoop(self):
-        """The Hadoop ``FileSystem`` and ``Path``, set up with the session's credentials."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def usage(self) -> Usage:
+        summary = self.system.getContentSummary(self.path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
-    def _glob(self, pattern: str):
-        system, path = (self / pattern).hadoop()
-        return system.globStatus(path) or []
+    def _glob(self, pattern: str) -> JavaObject:
+        return self.system.globStatus((self / pattern).path)

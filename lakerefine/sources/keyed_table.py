@@ -65,11 +65,15 @@ class KeyedTable(Table):
         self.require_schema(batch)
         if check_keys:
             self._require_unique_keys(batch)
-        return self._merge(batch, lambda matched: batch)
+        return self._merge(batch, batch)
+
+    def upsert_or_delete(self, batch: DataFrame, keep: Column) -> Touched:
+        """Upsert the rows of a deduped batch where ``keep`` holds, and delete the other keys."""
+        return self._merge(batch, batch.where(keep), keep=keep)
 
     def upsert_deduped(self, rows: DataFrame, prefer: Sequence[str]) -> Touched:
         """Upsert the greatest row of each key. Only the final write pays for the dedupe."""
-        return self._merge(rows, lambda matched: dedupe(rows, self.keys, prefer))
+        return self._merge(rows, dedupe(rows, self.keys, prefer), keys_repeat=True)
 
     def upsert_if_greater(self, rows: DataFrame, prefer: Sequence[str]) -> Touched:
         """Like :meth:`upsert_deduped`, but the stored row competes too.
@@ -78,42 +82,48 @@ class KeyedTable(Table):
         number of times.
         """
         return self._merge(
-            rows, lambda matched: dedupe(matched.unionByName(rows), self.keys, prefer)
+            rows,
+            dedupe(rows, self.keys, prefer),
+            keys_repeat=True,
+            contest=lambda matched: dedupe(matched.unionByName(rows), self.keys, prefer),
         )
 
-    def upsert_or_delete(self, batch: DataFrame, keep: Column) -> Touched:
-        """Upsert the rows of a deduped batch where ``keep`` holds, and delete the other keys."""
-        return self._merge(batch, lambda matched: batch.where(keep), keep)
-
     def _merge(
         self,
         batch: DataFrame,
-        successors: Callable[[DataFrame], DataFrame],
+        new_rows: DataFrame,
+        *,
+        keys_repeat: bool = False,
         keep: Column | None = None,
+        contest: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Touched:
-        """Swap the stored rows that match a key of ``batch`` for ``successors(those rows)``."""
+        """Swap the stored rows that match a key of ``batch`` for ``new_rows``.
+
+        ``contest``, if given, derives the new rows from the matched ones instead.
+        """
         self.require_schema(batch)
-        stored = self.read()
         write = self.replace_partitions if self.partition_by else self.overwrite
         if not self.exists():
-            write(successors(stored))
+            write(new_rows)
             log.info("Created %s", self.path)
             return None
 
-        facts = self._inspect(batch, F.lit(True) if keep is None else keep)
-        if not facts.partitions:
-            return set()
-        keys = batch.select(named(self.keys))
-        keys = F.broadcast(keys) if fits_broadcast(self.spark, facts.key_bytes) else keys.distinct()
-
+        stored, batch_keys = self.read(), batch.select(named(self.keys))
+        keys = batch_keys.distinct() if keys_repeat else batch_keys
         touched, emptied = None, set()
         if self.partition_by:
+            facts = self._inspect(batch, F.lit(True) if keep is None else keep)
+            if not facts.partitions:
+                return set()
+            if fits_broadcast(self.spark, facts.key_bytes):
+                keys = F.broadcast(batch_keys)
             shrunk, emptied = self._partitions_losing_rows(stored, keys, facts)
             stored = stored.where(self.within(facts.filled_partitions | shrunk))
             touched = facts.partitions | shrunk
 
-        kept = self._join(stored, keys, "left_anti")
-        write(kept.unionByName(successors(self._join(stored, keys, "left_semi"))))
+        if contest is not None:
+            new_rows = contest(self._join(stored, keys, "left_semi"))
+        write(self._join(stored, keys, "left_anti").unionByName(new_rows))
         self.clear_partitions(emptied)
         log.info("Merged a batch into %s", self.path)
         return touched
@@ -121,15 +131,11 @@ class KeyedTable(Table):
     def _inspect(self, batch: DataFrame, keep: Column) -> _BatchFacts:
         """One narrow pass over the batch, which returns a row per partition."""
         key_size = row_bytes(self.schema[name] for name in self.keys)
-        found = (
-            batch.groupBy(F.struct(*named(self.partition_by)).alias("partition"))
-            .agg(F.bool_or(keep).alias("filled"), F.sum(key_size).alias("key_bytes"))
-            .collect()
-        )
+        found = batch.groupBy(self.partition_of_row()).agg(F.bool_or(keep), F.sum(key_size)).collect()
         return _BatchFacts(
-            partitions={tuple(row.partition) for row in found},
-            filled_partitions={tuple(row.partition) for row in found if row.filled},
-            key_bytes=sum(row.key_bytes for row in found),
+            partitions={tuple(partition) for partition, _, _ in found},
+            filled_partitions={tuple(partition) for partition, filled, _ in found if filled},
+            key_bytes=sum(size for _, _, size in found),
         )
 
     def _partitions_losing_rows(
@@ -146,7 +152,7 @@ class KeyedTable(Table):
         matched = F.col("_matched").isNotNull()
         losing = (
             self._join(searched, keys.withColumn("_matched", F.lit(True)), "left")
-            .groupBy(F.struct(*named(self.partition_by)).alias("partition"))
+            .groupBy(self.partition_of_row().alias("partition"))
             .agg(F.bool_or(matched).alias("loses_some"), F.bool_and(matched).alias("loses_all"))
             .where("loses_some")
             .collect()

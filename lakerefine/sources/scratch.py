@@ -24,14 +24,13 @@ class OwnFolder:
 
     def __init__(self, parent: Location, prefix: str) -> None:
         self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
-        self._system, self._path = self.location.hadoop()
-        self._system.mkdirs(self._path)
+        self.location.system.mkdirs(self.location.path)
 
     def remove(self) -> None:
-        self._system.delete(self._path, True)
+        self.location.system.delete(self.location.path, True)
 
     def remove_at_exit(self) -> None:
-        self._system.deleteOnExit(self._path)
+        self.location.system.deleteOnExit(self.location.path)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import FLOAT_TYPES, is_finite
+from lakerefine.functions.columns import FLOAT_TYPES, finite
 from lakerefine.sources.scratch import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.lakerefine.serving."
@@ -79,8 +79,8 @@ def _split_off_non_finite(rows: DataFrame) -> DataFrame:
     """Move NaN and infinities into a text column beside each floating-point column."""
     changes = {}
     for name in (f.name for f in rows.schema if isinstance(f.dataType, FLOAT_TYPES)):
-        changes[name] = F.when(is_finite(rows[name]), rows[name])
-        changes[name + _NON_FINITE] = F.when(~is_finite(rows[name]), rows[name].cast("string"))
+        changes[name] = F.when(finite(name), rows[name])
+        changes[name + _NON_FINITE] = F.when(~finite(name), rows[name].cast("string"))
     return rows.withColumns(changes)
 
 

@@ -14,13 +14,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from lakerefine.functions.columns import all_of, named, quoted
+from lakerefine.functions.columns import named, quoted
 from lakerefine.sources.files import Location
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import OwnFolder, staged
@@ -60,14 +61,22 @@ class Table:
         rows = self._scan(location)
         return rows if partitions is None else rows.where(self.within(partitions))
 
+    def stamp(self) -> str:
+        """A text that stays the same only while nobody writes to the table."""
+        marker = self._folder / "_SUCCESS"
+        if not marker.exists():
+            return uuid.uuid4().hex
+        return f"{marker.modified_at()} {self._folder.usage()}"
+
     def within(self, partitions: Collection[Partition]) -> Column:
-        """A filter that prunes the scan to these partitions. Structs compare nulls as equal."""
-        fields = [self.schema[name] for name in self.partition_by]
-        wanted = [
-            F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(fields, values)))
-            for values in partitions
-        ]
-        return F.struct(*named(self.partition_by)).isin(wanted) if wanted else F.lit(False)
+        """A filter, never null, that prunes a scan to these partitions."""
+        # Structs compare nulls as equal, unlike bare values.
+        layout = StructType([StructField(n, self.schema[n].dataType) for n in self.partition_by])
+        wanted = F.array(*(F.struct(*map(F.lit, values)) for values in partitions))
+        return F.array_contains(wanted.cast(ArrayType(layout)), self.partition_of_row())
+
+    def partition_of_row(self) -> Column:
+        return F.struct(*named(self.partition_by))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. They may be computed from the table itself.
@@ -124,7 +133,7 @@ class Table:
         Only the partitions that hold or receive rows of the slice are rewritten, and their other
         rows stay. Rows outside the slice are refused.
         """
-        in_slice = all_of(F.col(quoted(name)).eqNullSafe(value) for name, value in values.items())
+        in_slice = reduce(and_, (F.equal_null(quoted(n), F.lit(v)) for n, v in values.items()))
         self.require_schema(rows)
         with staged(rows) as new_rows:
             if not new_rows.where(~in_slice).isEmpty():
@@ -159,7 +168,7 @@ class Table:
         found = self.spark.read.parquet(location.uri).schema
         return StructType([self.schema[f.name] if f.name in self.partition_by else f for f in found])
 
-    @property
+    @cached_property
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 

@@ -104,6 +104,10 @@ def pickup_date() -> Column:
     return F.to_date(PICKUP).alias("date")
 
 
+def sum_of_charges() -> Column:
+    return F.expr(" + ".join(CHARGES))
+
+
 def count_and_revenue(trips: DataFrame, *groups: str | Column, count: str) -> DataFrame:
     """Per group, the number of rows under the name ``count`` and their total amount as ``revenue``."""
     return trips.groupBy(*groups).agg(F.count("*").alias(count), F.sum(TOTAL).alias("revenue"))

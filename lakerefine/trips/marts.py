@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import is_finite
+from lakerefine.functions.columns import finite
 from lakerefine.operators.marts import labelled_cube
 from lakerefine.trips.data import (
     DAMAGED,
@@ -62,7 +62,7 @@ def top_vendors_by_day(spark: SparkSession, data_dir: str, places: int = 5) -> D
     """The vendors with the highest revenue in cents on each day. Ties go to the lower id."""
     daily = (
         clean_trips(read_trips(spark, data_dir, RAW))
-        .where(F.col(VENDOR).isNotNull() & is_finite(F.col(TOTAL)))
+        .where(F.col(VENDOR).isNotNull() & finite(TOTAL))
         .groupBy(pickup_date(), VENDOR)
         .agg(F.round(F.sum(TOTAL), 2).alias("revenue"))
     )
@@ -93,4 +93,4 @@ def vendor_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return PLAN.mart(name).compute(clean_trips(read_trips(spark, data_dir, RAW, DAMAGED)))
+    return PLAN.mart(name).report(clean_trips(read_trips(spark, data_dir, RAW, DAMAGED)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakerefine.concurrency import side_by_side
 from lakerefine.functions.calendar import seconds_between
-from lakerefine.functions.columns import all_of, is_finite, is_finite_positive, none_null
+from lakerefine.functions.columns import finite, finite_positive, none_null
 from lakerefine.models.anomaly import score_signals
 from lakerefine.models.limits import clipped_limits
 from lakerefine.models.regression import RobustModel
@@ -32,6 +32,7 @@ from lakerefine.trips.data import (
     TOTAL,
     VENDOR,
     read_trips,
+    sum_of_charges,
 )
 
 TRAIN_BEFORE = "2024-03-01"
@@ -49,8 +50,10 @@ def fare_imputation_model(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
     """Learn fares from earlier trips; predict those of later trips and of trips without one."""
-    usable = with_features(read_trips(spark, data_dir, RAW)).where(_known(DISTANCE, "seconds"))
-    predicted = _predict_untrained(usable, fit_fare_model, FARE, train_before, "predicted_fare")
+    trips = read_trips(spark, data_dir, RAW)
+    usable = with_features(trips.where(finite_positive(DISTANCE) & _has_duration()))
+    is_training = finite_positive(FARE) & (F.col(PICKUP) < train_before)
+    predicted = _predict_untrained(usable, is_training, fit_fare_model, "predicted_fare")
     return predicted.select(*KEY, DISTANCE, FARE, "predicted_fare")
 
 
@@ -58,10 +61,11 @@ def trip_duration_model(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
     """Learn durations from earlier trips; predict those of later trips and of broken dropoffs."""
-    trips = with_features(read_trips(spark, data_dir, RAW))
-    usable, output = trips.where(_known(DISTANCE) & none_null([PICKUP])), "predicted_seconds"
-    predicted = _predict_untrained(usable, fit_duration_model, "seconds", train_before, output)
-    return predicted.select(*KEY, DISTANCE, output)
+    trips = read_trips(spark, data_dir, RAW)
+    usable = with_features(trips.where(finite_positive(DISTANCE) & none_null([PICKUP])))
+    is_training = _has_duration() & (F.col(PICKUP) < train_before)
+    predicted = _predict_untrained(usable, is_training, fit_duration_model, "predicted_seconds")
+    return predicted.select(*KEY, DISTANCE, "predicted_seconds")
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,34 +113,30 @@ def score_trips(raw: DataFrame) -> DataFrame:
     values = [*CORE_VALUES, *CHARGES, *_ROUTE, "rate_code"]
     deduped = materialize(dedupe(raw, PLAN.keys, PLAN.prefer, values=values))
     trips = with_features(deduped).withColumn("passes_rules", PLAN.cleaning.is_valid(deduped))
-    normal = trips.where(F.col("passes_rules") & _known(DISTANCE, FARE))
-    fares, durations, routes = side_by_side(
-        raw.sparkSession, lambda fit: fit(normal), [fit_fare_model, fit_duration_model, _route_lengths]
-    )
+    normal = trips.where(F.col("passes_rules") & finite_positive(DISTANCE, FARE))
+    fits = [fit_fare_model, fit_duration_model, _route_lengths]
+    fares, durations, routes = side_by_side(raw.sparkSession, lambda fit: fit(normal), fits)
     trips = _predict(durations, _predict(fares, trips, "usual_fare"), "usual_seconds")
 
-    charged = sum(map(F.col, CHARGES))
+    has_distance = finite_positive(DISTANCE)
     signals = {
-        "fare": F.when(_known(DISTANCE, "seconds"), _log_ratio(F.col(FARE), F.col("usual_fare"))),
-        "duration": F.when(_known(DISTANCE), _log_ratio(F.col("seconds"), F.col("usual_seconds"))),
-        "distance": _log_ratio(F.col(DISTANCE), F.col("usual_distance")),
-        "total": _log_ratio(F.col(TOTAL), charged),
-        "extras": _log_ratio(charged, F.col(FARE)),
+        "fare": F.when(has_distance & _has_duration(), _log_ratio(FARE, "usual_fare")),
+        "duration": F.when(has_distance, _log_ratio("seconds", "usual_seconds")),
+        "distance": _log_ratio(DISTANCE, "usual_distance"),
+        "total": _log_ratio(TOTAL, "charged"),
+        "extras": _log_ratio("charged", FARE),
     }
-    return score_signals(routes.attach(trips, "left"), signals).select(
-        *KEY, "anomaly_score", "main_signal", "passes_rules", *(f"{name}_z" for name in signals)
-    )
+    measured = routes.attach(trips, "left").withColumn("charged", sum_of_charges()).withColumns(signals)
+    return score_signals(measured.select(*KEY, "passes_rules", *signals), list(signals))
 
 
 def _predict_untrained(
     usable: DataFrame,
+    is_training: Column,
     fit: Callable[[DataFrame], RobustModel | None],
-    target: str,
-    train_before: str,
     output: str,
 ) -> DataFrame:
-    """Fit on the early rows with a known target and predict all others; none without training."""
-    is_training = _known(target) & (F.col(PICKUP) < train_before)
+    """Fit on the training rows and predict all others. Without training rows, return none."""
     model = fit(usable.where(is_training))
     return _predict(model, usable.where(~is_training & F.lit(model is not None)), output)
 
@@ -153,11 +153,11 @@ def _route_lengths(trips: DataFrame) -> GroupFacts:
     return GroupFacts.of(routes.withColumnRenamed("median", "usual_distance"), _ROUTE, "count")
 
 
-def _known(*columns: str) -> Column:
-    return all_of(is_finite_positive(F.col(name)) for name in columns)
+def _has_duration() -> Column:
+    return none_null([PICKUP, DROPOFF]) & (F.col(DROPOFF) > F.col(PICKUP))
 
 
-def _log_ratio(actual: Column, expected: Column) -> Column:
+def _log_ratio(actual: str, expected: str) -> Column:
     """Like the logarithm of a ratio, but also defined at and below zero. Null unless finite."""
-    difference = F.asinh(actual) - F.asinh(expected)
-    return F.when(is_finite(difference), difference)
+    difference = " - ".join(f"sign({x}) * ln(1 + abs({x}))" for x in (actual, expected))
+    return F.when(finite(actual, expected), F.expr(difference))

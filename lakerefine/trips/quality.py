@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.concurrency import side_by_side
-from lakerefine.functions.columns import all_of, is_finite, none_null
+from lakerefine.functions.columns import finite, none_null
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.quality.lookups import unknown_ids
 from lakerefine.quality.profile import profile_columns
@@ -33,6 +30,7 @@ from lakerefine.trips.data import (
     VENDOR,
     read_table,
     read_trips,
+    sum_of_charges,
 )
 
 HALF_A_CENT = 0.005
@@ -119,8 +117,8 @@ def unknown_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, the rows whose total is not the sum of their charges, which no rule looks at."""
-    checkable = all_of(is_finite(F.col(name)) for name in (TOTAL, *CHARGES))
-    gap = F.abs(F.col(TOTAL) - reduce(operator.add, map(F.col, CHARGES)))
+    checkable = finite(TOTAL, *CHARGES)
+    gap = F.abs(F.col(TOTAL) - sum_of_charges())
     mismatched = checkable & (gap > HALF_A_CENT)
     return (
         read_trips(spark, data_dir, RAW)

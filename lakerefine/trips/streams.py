@@ -164,6 +164,6 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trip_stream(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """The tables' own files as a stream, in about as many stream batches as there are tables."""
-    files = sum(Location(spark, table_path(data_dir, table)).file_count() for table in tables)
+    files = sum(Location(spark, table_path(data_dir, table)).usage().files for table in tables)
     per_batch = max(1, math.ceil(files / len(tables)))
     return file_stream(spark, file_pattern(data_dir, *tables), TRIP_SCHEMA, per_batch)
