@@ -1 +1,31 @@
 """Refine raw record files into clean, checked, analytics-ready tables on stock Apache Spark."""
+
+from lakerefine.functions.calendar import Period
+from lakerefine.operators.cleaning import Cleaning
+from lakerefine.operators.dedupe import dedupe
+from lakerefine.operators.marts import Mart
+from lakerefine.plans.lake import Lake
+from lakerefine.plans.plan import Plan
+from lakerefine.plans.runs import RunReport, run_batch, run_gated
+from lakerefine.quality.contract import Contract, QualityError
+from lakerefine.sources.keyed_table import KeyedTable
+from lakerefine.sources.serving import ServingDatabase
+from lakerefine.sources.table import RefusedBatch, Table
+
+__all__ = [
+    "Cleaning",
+    "Contract",
+    "KeyedTable",
+    "Lake",
+    "Mart",
+    "Period",
+    "Plan",
+    "QualityError",
+    "RefusedBatch",
+    "RunReport",
+    "ServingDatabase",
+    "Table",
+    "dedupe",
+    "run_batch",
+    "run_gated",
+]
