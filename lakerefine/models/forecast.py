@@ -45,7 +45,7 @@ def forecast_week(
     is_training = F.col("hour") < weeks * HOURS_PER_WEEK
     shape, observed_weeks = _common_week(counts.where(is_training), weeks)
 
-    slots = series.select(key, F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("hour"))
+    slots = series.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
     per_slot = (
         slots.withColumn("listed", F.lit(True))
         .unionByName(counts, allowMissingColumns=True)
@@ -65,10 +65,11 @@ def forecast_week(
     def corrected(actual: Column, predicted: Column) -> Column:
         return expected * (actual + prior_events) / (predicted + prior_events)
 
+    by_hour_of_day = corrected(F.sum(seen).over(same_hour), F.sum(expected).over(same_hour))
     week_start = F.lit(first_day + timedelta(weeks=weeks)).cast("timestamp_ntz")
     return (
         per_slot.withColumn("expected", F.sum(seen).over(whole_series) * F.lit(shape)[slot])
-        .withColumn("expected", corrected(F.sum(seen).over(same_hour), F.sum(expected).over(same_hour)))
+        .withColumn("expected", by_hour_of_day)
         .select(
             key,
             (week_start + F.make_dt_interval(hours=slot)).alias("hour_start"),
@@ -86,4 +87,5 @@ def _common_week(counts: DataFrame, weeks: int) -> tuple[np.ndarray, np.ndarray]
     per_day = totals.reshape(weeks, 7, 24).sum(axis=2)
     outages = (per_day == 0) & (np.median(per_day, axis=0) >= _OUTAGE_EVIDENCE)
     per_slot = totals.reshape(weeks, HOURS_PER_WEEK).sum(axis=0)
-    return per_slot / max(per_slot.sum(), 1), np.repeat(weeks - outages.sum(axis=0), 24).astype(float)
+    observed_weeks = np.repeat(weeks - outages.sum(axis=0), 24).astype(float)
+    return per_slot / max(per_slot.sum(), 1), observed_weeks

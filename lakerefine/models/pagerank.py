@@ -40,7 +40,8 @@ def pagerank(
     received = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
     new_score = (1 - damping) * equal_share + damping * received
 
-    scores = GroupFacts.of(links.groupBy(receiver).agg(equal_share.alias("score")), ["node"], "degree")
+    equal_scores = links.groupBy(receiver).agg(equal_share.alias("score"))
+    scores = GroupFacts.of(equal_scores, ["node"], "degree")
     for iteration in range(iterations):
         if iteration and iteration % _CHAIN_LENGTH == 0:
             scores = GroupFacts.of(scores.facts, ["node"], "degree")
@@ -56,7 +57,9 @@ def _links_with_pool(pairs: DataFrame, nodes: GroupFacts, count: int, dead_ends:
     That pool receives a copy of whatever a dead end receives, so its score is always their sum, and
     it links to every node. ``members`` is the number of real nodes that a link's target stands for.
     """
-    direct = nodes.attach(pairs).selectExpr("node AS origin", "to AS node", "flow / outflow AS share")
+    direct = nodes.attach(pairs).selectExpr(
+        "node AS origin", "to AS node", "flow / outflow AS share"
+    )
     from_pool = nodes.facts.select(F.lit(None), "node", F.lit(1 / count))
     links = nodes.attach(direct.union(from_pool))
     to_nodes = links.selectExpr(

@@ -73,10 +73,11 @@ class RobustModel:
         return model
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the column ``output``. It is finite and positive, but means little without features."""
+        """Add the column ``output``, which is finite and positive even without features."""
         trusted = F.col("_rows") >= _MIN_SEGMENT_ROWS
         line = F.when(trusted, F.col("_line")).otherwise(F.lit(self.default_line))
-        terms = [f"_line[{at}] * {_bounded(x)}" for at, x in enumerate(named(self.features), start=1)]
+        features = enumerate(named(self.features), start=1)
+        terms = [f"_line[{position}] * {_bounded(feature)}" for position, feature in features]
         rows = (
             self.lines.attach(rows.withColumn("_segment", key_hash(self.segments)), "left")
             .withColumn("_line", line)

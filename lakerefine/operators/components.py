@@ -29,7 +29,7 @@ def grid_components(
     links_per_task: int = LINKS_PER_TASK,
     tile_side: int = TILE_GROWTH,
 ) -> DataFrame:
-    """Give every linked cell (``i``, ``j``) the least cell of its component (``root_i``, ``root_j``).
+    """Give every linked cell the least cell of its component, as ``root_i`` and ``root_j``.
 
     A link joins (``i``, ``j``) to (``to_i``, ``to_j``). The columns ``grids``, which must not be
     null, tell separate grids apart.
@@ -78,5 +78,5 @@ def _label_per_task(links: DataFrame, grids: list[str]) -> DataFrame:
         cells = by_cell.size().index.to_frame(index=False)
         return cells.assign(root_i=cells["i"].to_numpy()[root], root_j=cells["j"].to_numpy()[root])
 
-    schema = links.select(*named(cell), F.col("i").alias("root_i"), F.col("j").alias("root_j")).schema
+    schema = links.selectExpr(*named(cell), "i AS root_i", "j AS root_j").schema
     return links.groupBy("_task").applyInPandas(label, schema)

@@ -35,7 +35,9 @@ def dedupe(
     ranking = ranking[: max((ranking.index(name) + 1 for name in wanted), default=0)]
 
     measures = measures or {}
-    grouped = rows.groupBy(named(keys)).agg(
+    # Packed before Spark sorts by key, a row is copied as one block instead of field by field.
+    packed = rows.selectExpr("*", f"struct({', '.join(named(ranking))}) AS _row")
+    grouped = packed.groupBy(named(keys)).agg(
         F.expr(f"{_greatest_row(rows.schema, ranking)} AS _best"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
@@ -48,13 +50,13 @@ def dedupe(
 
 
 def _greatest_row(schema: T.StructType, ranking: Sequence[str]) -> str:
-    """A SQL aggregate for the struct of these columns. Maps ride along without being compared."""
+    """A SQL aggregate for the greatest ``_row``. Maps ride along without being compared."""
     columns = named(ranking)
     comparable = named(name for name in ranking if _is_orderable(schema[name].dataType))
     if comparable != columns:
-        return f"max_by(struct({', '.join(columns)}), struct({', '.join(comparable)}))"
+        return f"max_by(_row, struct({', '.join(comparable)}))"
     if len(columns) > 1:
-        return f"max(struct({', '.join(columns)}))"
+        return "max(_row)"
     # Without a struct inside the aggregate, Spark can hash the rows instead of sorting them.
     return f"struct({', '.join(f'max({column}) AS {column}' for column in columns)})"
 

@@ -65,4 +65,4 @@ def binned_median(
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
     """The combinations of the columns that make up at least one in so many rows, with ``count``."""
     counts = rows.groupBy(named(columns)).count()
-    return counts.where(F.col("count") * one_in >= rows.agg(F.count("*")).scalar())
+    return counts.where(F.col("count") * one_in >= counts.agg(F.sum("count")).scalar())

@@ -38,7 +38,8 @@ def group_near_duplicates(
     ``group_end`` are the times of the group's first record, and ``group_size`` counts its records.
     """
     record, cell = [*same, start, end], [*same, "i", "j"]
-    points = _on_grid(rows.select(named(record)).where(none_null(record)), start, end, tolerance_seconds)
+    records = rows.select(named(record)).where(none_null(record))
+    points = _on_grid(records, start, end, tolerance_seconds)
     busy = GroupFacts.of(_cells_with_company(points, same), cell, "copies")
     suspects = materialize(busy.attach(points).drop("copies").distinct())
 

@@ -16,7 +16,7 @@ _BANDS = 4096
 def stratified_sample(
     units: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0
 ) -> DataFrame:
-    """From a stratum of n distinct rows, draw exactly ``ceil(n / one_in)``; add n as ``stratum_rows``.
+    """Draw ``ceil(n / one_in)`` of the n distinct rows of each stratum; add n as ``stratum_rows``.
 
     Each row gets a lottery ticket by hashing its values, and the lowest tickets win, so the order
     of the input doesn't matter. No stratum is sorted as a whole. Tickets are counted in bands; the

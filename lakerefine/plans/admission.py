@@ -3,60 +3,61 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Hashable, Mapping
-from typing import NamedTuple
+from collections import defaultdict
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakerefine.concurrency import side_by_side
-from lakerefine.functions.columns import named, none_null
+from lakerefine.functions.columns import none_null, quoted
+from lakerefine.operators.dedupe import dedupe
+from lakerefine.operators.joins import join_on
 from lakerefine.plans.lake import Lake
 from lakerefine.plans.plan import Plan
 from lakerefine.quality.contract import QualityError
+from lakerefine.sources.literal import literal_frame
+from lakerefine.sources.raw import split_by_date
 
 log = logging.getLogger(__name__)
 
+_OUTCOME_SCHEMA = (
+    "batch_rows bigint, null_key_rows bigint, accepted boolean,"
+    " inserted_rows bigint, updated_rows bigint, stored_rows bigint"
+)
 
-class Admission(NamedTuple):
-    """What became of one delivery. Its rows are counted after the dedupe."""
 
-    batch_rows: int
-    null_key_rows: int
-    accepted: bool
-    inserted_rows: int = 0
-    updated_rows: int = 0
-    stored_rows: int = 0
+def admit(lake: Lake, raw: DataFrame, delivery_column: str) -> DataFrame:
+    """Merge the deliveries that meet the bronze contract, oldest first, and quarantine the others.
 
-
-def admit(lake: Lake, deliveries: Mapping[Hashable, DataFrame]) -> dict[Hashable, Admission]:
-    """Merge, in order, the deliveries that pass the bronze contract, and quarantine the others whole.
-
-    A verdict depends on its delivery alone, so all are reached side by side before the first write.
+    Returns a row per date in ``delivery_column``: its rows after the dedupe, those of them with an
+    incomplete key, whether it was accepted, what that changed, and the size of bronze afterwards.
     """
-    verdicts = side_by_side(lake.spark, lambda raw: _examine(lake.plan, raw), deliveries.values())
-    outcomes = {}
-    stored = lake.bronze.read().count()
-    for (name, raw), verdict in zip(deliveries.items(), verdicts):
-        if verdict.accepted:
-            lake.load_bronze(raw)
+    reports = _examine(lake.plan, raw, delivery_column)
+    stored, outcomes = lake.bronze.read().count(), []
+    for day, delivery in split_by_date(raw, delivery_column).items():
+        report = reports[day]
+        batch_rows, null_key_rows = report[0].batch_rows, report[0].null_key_rows
+        accepted = all(check.passed for check in report)
+        inserted = updated = 0
+        if accepted:
+            lake.load_bronze(delivery)
             inserted = lake.bronze.read().count() - stored
-            stored += inserted
-            verdict = verdict._replace(
-                inserted_rows=inserted, updated_rows=verdict.batch_rows - inserted
-            )
+            updated, stored = batch_rows - inserted, stored + inserted
         else:
-            lake.set_aside(raw, str(name))
-        outcomes[name] = verdict._replace(stored_rows=stored)
-    return outcomes
-
-
-def _examine(plan: Plan, raw: DataFrame) -> Admission:
-    keys = raw.select(named(plan.keys)).distinct()
-    batch_rows, null_key_rows = keys.agg(F.count("*"), F.count_if(~none_null(plan.keys))).first()
-    try:
-        plan.contracts["bronze"].enforce(plan.bronze_rows(raw))
-    except QualityError as failure:
-        log.error("Delivery refused: %s", failure)
-        return Admission(batch_rows, null_key_rows, accepted=False)
-    return Admission(batch_rows, null_key_rows, accepted=True)
+            log.error("Delivery %s refused: %s", day, QualityError(report[0].table_name, report))
+            lake.set_aside(delivery, str(day))
+        outcomes.append((day, batch_rows, null_key_rows, accepted, inserted, updated, stored))
+    return literal_frame(lake.spark, outcomes, f"{quoted(delivery_column)} date, {_OUTCOME_SCHEMA}")
+
+
+def _examine(plan: Plan, raw: DataFrame, delivery_column: str) -> dict[date | None, list[Row]]:
+    """Each delivery's report. A verdict depends on its delivery alone, so one query finds all."""
+    batches = plan.dated(dedupe(raw, [*plan.keys, delivery_column], plan.prefer))
+    sizes = batches.groupBy(quoted(delivery_column)).agg(
+        F.count("*").alias("batch_rows"), F.count_if(~none_null(plan.keys)).alias("null_key_rows")
+    )
+    checks = plan.contracts["bronze"].evaluate(batches, per=[delivery_column])
+    reports = defaultdict(list)
+    for check in join_on(checks, sizes, [delivery_column]).collect():
+        reports[check[delivery_column]].append(check)
+    return reports

@@ -100,7 +100,7 @@ class Lake:
 
     def load_bronze(self, raw: DataFrame) -> BronzeChange:
         """Merge the greatest raw row of each key into bronze."""
-        silver_was_current = self._silver_is_current_marker().exists()
+        silver_was_current = self.silver.exists() and self._silver_is_current_marker().exists()
         touched = self.bronze.upsert_deduped(self.plan.dated(raw), self.plan.prefer)
         return BronzeChange(raw, touched, silver_was_current)
 
@@ -162,10 +162,15 @@ class Lake:
 
             side_by_side(self.spark, publish, self.plan.marts, self.parallel_marts)
 
+    def tables_of(self, layer: str) -> dict[str, KeyedTable]:
+        """The tables of a layer, under the names that the plan's contracts use."""
+        if layer == "gold":
+            return self.marts
+        return {layer: {"bronze": self.bronze, "silver": self.silver}[layer]}
+
     def gate(self, layer: str) -> None:
-        """Check a layer's stored tables against their contracts; raise a ``QualityError`` if not met."""
-        layers = {"bronze": {layer: self.bronze}, "silver": {layer: self.silver}, "gold": self.marts}
-        for name, table in layers[layer].items():
+        """Raise a ``QualityError`` unless the layer's stored tables meet their contracts."""
+        for name, table in self.tables_of(layer).items():
             if name in self.plan.contracts:
                 self.plan.contracts[name].enforce(table.read())
 
@@ -179,7 +184,7 @@ class Lake:
 
     def _silver_is_current_marker(self) -> Location:
         """A name that holds only for today's rules and today's files of both layers."""
-        state = f"{self.plan.cleaning} {self.bronze.stamp()} {self.silver.stamp()}"
+        state = f"{self.plan.cleaning} {self.bronze.fingerprint()} {self.silver.fingerprint()}"
         return self.location(f"_silver_is_current/{hashlib.sha256(state.encode()).hexdigest()}")
 
     @cached_property
@@ -195,4 +200,5 @@ class Lake:
             keys=self.plan.keys,
             null_safe=self.null_safe,
             keys_fix_partition=self.plan.keys_fix_partition,
+            many_partitions="day" in self.plan.partition_by,
         )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lakerefine.functions.columns import named
 from lakerefine.quality.metrics import COMPARISONS, PASSED, Metric, measure
 from lakerefine.sources.literal import literal_frame
 
@@ -51,6 +53,8 @@ class Check:
     def __post_init__(self) -> None:
         if self.op not in COMPARISONS:
             raise ValueError(f"{self.metric}: {self.op!r} is not one of {list(COMPARISONS)}")
+        if not isinstance(self.threshold, (int, float)) or math.isnan(self.threshold):
+            raise ValueError(f"{self.metric}: the threshold {self.threshold!r} is not a number")
 
 
 @dataclass(frozen=True)
@@ -67,16 +71,19 @@ class Contract:
         document = tomllib.loads(Path(file).read_text(encoding="utf-8"))
         return cls(document["table"], tuple(_check(**entry) for entry in document["checks"]))
 
-    def evaluate(self, rows: DataFrame) -> DataFrame:
-        """The lazy report, one row per check. A check that doesn't fit the schema raises at once."""
+    def evaluate(self, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+        """The lazy report: a row for each check, or for each check and group of ``per``.
+
+        A check that doesn't fit the schema raises at once.
+        """
         for check in self.checks:
             if problem := check.metric.problem(rows.schema):
                 raise ValueError(f"{self.table}: {check.metric}: {problem}")
         described = F.from_json(F.lit(self._checks_as_json()), f"array<struct<{_CHECK_SCHEMA}>>")
         return (
-            measure(rows, [check.metric for check in self.checks])
-            .withColumn("described", F.get(described, "position"))
-            .select("described.*", "observed")
+            measure(rows, [check.metric for check in self.checks], per)
+            .withColumn("_check", F.get(described, "position"))
+            .select(*named(per), "_check.*", "observed")
             .withColumn("passed", F.expr(PASSED))
         )
 

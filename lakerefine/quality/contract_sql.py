@@ -10,7 +10,8 @@ def report(table_name: str, rows: str, *checks: str) -> str:
     WITH checked AS (FROM {rows})
     SELECT '{table_name}' AS table_name, metric, column_names, op, threshold::DOUBLE AS threshold,
            observed::DOUBLE AS observed, coalesce(passed, false) AS passed
-    FROM ({" UNION ALL ".join(checks)}) AS checks(metric, column_names, op, threshold, observed, passed)
+    FROM ({" UNION ALL ".join(checks)})
+        AS checks(metric, column_names, op, threshold, observed, passed)
     """
 
 
@@ -27,4 +28,5 @@ def least(column: str, op: str, threshold: float) -> str:
 def unique(*columns: str) -> str:
     names, complete = ",".join(columns), " AND ".join(f"{name} IS NOT NULL" for name in columns)
     return f"""SELECT 'duplicate_count', '{names}', '=', 0, count(*), count(*) = 0
-               FROM (SELECT {names} FROM checked WHERE {complete} GROUP BY ALL HAVING count(*) > 1)"""
+               FROM (SELECT {names} FROM checked WHERE {complete}
+                     GROUP BY ALL HAVING count(*) > 1)"""

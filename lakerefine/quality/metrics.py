@@ -61,26 +61,30 @@ class Metric:
         return None
 
 
-def measure(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+def measure(rows: DataFrame, metrics: Sequence[Metric], per: Sequence[str] = ()) -> DataFrame:
     """One row per metric, with its ``position`` in the list and its ``observed`` value.
 
+    With ``per``, each group of rows is measured as if it were a table of its own.
+
     All counts and minima share one scan. Each set of columns that is searched for duplicates adds
     a scan and a pre-aggregated shuffle of only those columns, within the same Spark query.
     """
-    by_grouping = defaultdict(list)
+    by_key = defaultdict(list)
     for position, metric in enumerate(metrics):
         columns = () if metric.name == "row_count" else metric.columns
         observed = AGGREGATES[metric.name].format(*named(columns))
-        grouping = frozenset(columns if metric.name == "duplicate_count" else ())
-        by_grouping[grouping].append(f"({position} AS position, double({observed}) AS observed)")
+        key = frozenset(columns if metric.name == "duplicate_count" else ())
+        by_key[key].append(f"({position} AS position, double({observed}) AS observed)")
 
     parts = []
-    for grouping, results in by_grouping.items():
-        source = _copies_per_value(rows, sorted(grouping)) if grouping else rows
-        totals = source.selectExpr(f"array({', '.join(results)}) AS results")
-        parts.append(totals.select(F.inline("results")))
+    for key, results in by_key.items():
+        source = _copies_per_value(rows, sorted(key), per) if key else rows
+        totals = source.groupBy(named(per)).agg(F.expr(f"array({', '.join(results)}) AS _results"))
+        parts.append(totals.select(*named(per), F.inline("_results")))
     return reduce(DataFrame.union, parts)
 
 
-def _copies_per_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.where(none_null(columns)).groupBy(named(columns)).agg(F.expr("count(*) AS _copies"))
+def _copies_per_value(rows: DataFrame, key: Sequence[str], per: Sequence[str]) -> DataFrame:
+    """Values with a null count as no copies. Filtering them out could lose a group of ``per``."""
+    values = rows.groupBy(named(dict.fromkeys([*key, *per])))
+    return values.agg(F.count_if(none_null(key)).alias("_copies"))

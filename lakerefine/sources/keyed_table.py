@@ -50,11 +50,14 @@ class KeyedTable(Table):
             a null matches nothing and is stored again by every batch that has it.
         keys_fix_partition: A promise that a key always falls into the same partition. Without it,
             the keys of all other partitions are searched for rows that have moved.
+        many_partitions: Shuffle new rows by partition before writing them, so that not every task
+            leaves a small file in every partition. Spark splits partitions that come out too large.
     """
 
     keys: tuple[str, ...]
     null_safe: bool = False
     keys_fix_partition: bool = False
+    many_partitions: bool = False
 
     def upsert(self, batch: DataFrame, *, check_keys: bool = True) -> Touched:
         """Replace stored rows by the batch rows of equal key, and add the other batch rows.
@@ -104,7 +107,7 @@ class KeyedTable(Table):
         self.require_schema(batch)
         write = self.replace_partitions if self.partition_by else self.overwrite
         if not self.exists():
-            write(new_rows)
+            write(self._gathered(new_rows))
             log.info("Created %s", self.path)
             return None
 
@@ -123,15 +126,19 @@ class KeyedTable(Table):
 
         if contest is not None:
             new_rows = contest(self._join(stored, keys, "left_semi"))
-        write(self._join(stored, keys, "left_anti").unionByName(new_rows))
+        write(self._join(stored, keys, "left_anti").unionByName(self._gathered(new_rows)))
         self.clear_partitions(emptied)
         log.info("Merged a batch into %s", self.path)
         return touched
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *named(self.partition_by)) if self.many_partitions else rows
+
     def _inspect(self, batch: DataFrame, keep: Column) -> _BatchFacts:
         """One narrow pass over the batch, which returns a row per partition."""
         key_size = row_bytes(self.schema[name] for name in self.keys)
-        found = batch.groupBy(self.partition_of_row()).agg(F.bool_or(keep), F.sum(key_size)).collect()
+        by_partition = batch.groupBy(self.partition_of_row())
+        found = by_partition.agg(F.bool_or(keep), F.sum(key_size)).collect()
         return _BatchFacts(
             partitions={tuple(partition) for partition, _, _ in found},
             filled_partitions={tuple(partition) for partition, filled, _ in found if filled},
@@ -141,7 +148,7 @@ class KeyedTable(Table):
     def _partitions_losing_rows(
         self, stored: DataFrame, keys: DataFrame, facts: _BatchFacts
     ) -> tuple[set[Partition], set[Partition]]:
-        """Of the partitions that get no batch row: those that lose rows, and those that lose all."""
+        """Of the partitions that get no new row: those that lose rows, and those that lose all."""
         if self.keys_fix_partition:
             only_deletes = facts.partitions - facts.filled_partitions
             if not only_deletes:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakerefine.functions.columns import quoted
+
 
 def read_raw(
     spark: SparkSession, *patterns: str, schema: StructType | str | None = None
@@ -31,9 +33,6 @@ def split_by_date(rows: DataFrame, column: str) -> dict[date | None, DataFrame]:
     Only the dates are collected, so the calendar bounds the size of the result. Each part is a
     filter that reaches the Parquet scan.
     """
-    days = [row[0] for row in rows.select(column).distinct().collect()]
+    days = [row[0] for row in rows.select(quoted(column)).distinct().collect()]
     days.sort(key=lambda day: (day is not None, day))
-    return {
-        day: rows.where(F.col(column).isNull() if day is None else F.col(column) == day)
-        for day in days
-    }
+    return {day: rows.where(F.col(quoted(column)).eqNullSafe(day)) for day in days}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -12,13 +13,21 @@ from pyspark.sql import functions as F
 from lakerefine.functions.columns import FLOAT_TYPES, finite
 from lakerefine.sources.scratch import runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.lakerefine.serving."
 _NON_FINITE = "_non_finite"
 
 
 @dataclass(frozen=True)
 class ServingDatabase:
-    """Connection settings. ``properties`` takes credentials and any option of Spark's JDBC source."""
+    """Connection settings.
+
+    Attributes:
+        properties: Credentials, and any option of Spark's JDBC source.
+        table_prefix: Put before every table name, for instance a schema and a dot.
+        max_connections: How many tasks write to a table at the same time.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -53,7 +62,8 @@ class ServingDatabase:
         )
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        rows = spark.read.jdbc(self.url, self.table_prefix + table, properties=dict(self.properties))
+        name = self.table_prefix + table
+        rows = spark.read.jdbc(self.url, name, properties=dict(self.properties))
         return _restore_non_finite(rows) if self._rejects_non_finite else rows
 
     @property
@@ -61,18 +71,23 @@ class ServingDatabase:
         return self.url.startswith("jdbc:derby:")
 
 
-def trial_database(spark: SparkSession) -> ServingDatabase:
+def trial_database(spark: SparkSession, *, required: bool = False) -> ServingDatabase | None:
     """A place to publish to that cannot clash with live tables, thanks to a random name prefix.
 
     It is the session's serving database if there is one, else the Derby engine that ships with
-    Spark, in memory. Derby opens no port, and so only a local session can use it.
+    Spark, in memory. Derby opens no port, so a cluster cannot reach it. There the result is
+    ``None`` for "don't publish", or an error if a database is ``required``.
     """
     database = ServingDatabase.from_session(spark)
-    if database is None:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
+    if database is None and runs_in_one_process(spark):
         database = ServingDatabase("jdbc:derby:memory:lakerefine;create=true")
-    return replace(database, table_prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+    if database is not None:
+        return replace(database, table_prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+    advice = f"set {SETTINGS_PREFIX}url to a database that executors can reach"
+    if required:
+        raise RuntimeError(advice)
+    log.warning("The marts will not be published: %s", advice)
+    return None
 
 
 def _split_off_non_finite(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ swapped, which must then be reloaded from raw.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -61,12 +62,9 @@ class Table:
         rows = self._scan(location)
         return rows if partitions is None else rows.where(self.within(partitions))
 
-    def stamp(self) -> str:
-        """A text that stays the same only while nobody writes to the table."""
-        marker = self._folder / "_SUCCESS"
-        if not marker.exists():
-            return uuid.uuid4().hex
-        return f"{marker.modified_at()} {self._folder.usage()}"
+    def fingerprint(self) -> str:
+        """A text that changes with every write, because Spark never reuses a file name."""
+        return hashlib.sha256(" ".join(sorted(self.read().inputFiles())).encode()).hexdigest()
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter, never null, that prunes a scan to these partitions."""
@@ -166,7 +164,8 @@ class Table:
         if location is None:
             return self.schema
         found = self.spark.read.parquet(location.uri).schema
-        return StructType([self.schema[f.name] if f.name in self.partition_by else f for f in found])
+        declared = {name: self.schema[name] for name in self.partition_by}
+        return StructType([declared.get(field.name, field) for field in found])
 
     @cached_property
     def _folder(self) -> Location:

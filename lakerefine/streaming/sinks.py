@@ -1,4 +1,4 @@
-"""Sinks that keep tables current. Spark repeats a batch after a failure; all of these allow that."""
+"""Sinks that keep tables current. Each allows Spark to repeat a batch after a failure."""
 
 from __future__ import annotations
 
@@ -43,7 +43,10 @@ class BatchLog:
 
 
 def for_each_batch(
-    stream: DataFrame, action: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+    stream: DataFrame,
+    action: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    mode: str = "append",
 ) -> DataStreamWriter:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(action)

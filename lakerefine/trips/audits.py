@@ -171,7 +171,8 @@ def trips_lost_to_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         dedupe(raw, PLAN.keys, PLAN.prefer, values=CORE_VALUES, measures=measures)
         .where(~valid & (F.col("valid_copies") > 0))
-        .select(*KEY, "copies", "valid_copies", F.col(TOTAL).alias("kept_total"), "best_valid_total")
+        .withColumnRenamed(TOTAL, "kept_total")
+        .select(*KEY, "copies", "valid_copies", "kept_total", "best_valid_total")
     )
 
 
@@ -184,7 +185,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(DELIVERY).alias(DELIVERY))
     )
     lag = F.datediff(DELIVERY, F.to_date(PICKUP))
-    return arrivals.groupBy(DELIVERY, F.trunc(F.to_date(PICKUP), "month").alias("pickup_month")).agg(
+    pickup_month = F.trunc(F.to_date(PICKUP), "month").alias("pickup_month")
+    return arrivals.groupBy(DELIVERY, pickup_month).agg(
         F.count("*").alias("trip_count"),
         F.min(lag).alias("min_lag_days"),
         F.max(lag).alias("max_lag_days"),

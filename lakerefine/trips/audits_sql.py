@@ -26,7 +26,8 @@ FROM target ANTI JOIN source USING ({KEY})
 UNION ALL
 SELECT {KEY}, 'inserted', NULL, total_amount FROM source ANTI JOIN target USING ({KEY})
 UNION ALL
-SELECT {KEY}, 'updated', target.total_amount, source.total_amount FROM target JOIN source USING ({KEY})
+SELECT {KEY}, 'updated', target.total_amount, source.total_amount
+FROM target JOIN source USING ({KEY})
 """
 
 TRIP_VERSION_HISTORY_SQL = f"""

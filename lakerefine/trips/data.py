@@ -109,5 +109,5 @@ def sum_of_charges() -> Column:
 
 
 def count_and_revenue(trips: DataFrame, *groups: str | Column, count: str) -> DataFrame:
-    """Per group, the number of rows under the name ``count`` and their total amount as ``revenue``."""
+    """Per group, the number of rows, named as ``count`` says, and their ``revenue``."""
     return trips.groupBy(*groups).agg(F.count("*").alias(count), F.sum(TOTAL).alias("revenue"))

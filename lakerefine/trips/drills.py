@@ -60,8 +60,9 @@ def gated_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marts of a run that lost its database after storing the first mart and was resumed."""
     raw, root = read_trips(spark, data_dir, RAW), workspace(spark, "lake")
     same_run = {"run_id": "restart-drill", "raise_on_failure": False}
+    outage = {"serving": UnreachableDatabase(), "parallel_marts": 1}
     try:
-        run_gated(spark, PLAN, raw, root, serving=UnreachableDatabase(), parallel_marts=1, **same_run)
+        run_gated(spark, PLAN, raw, root, **outage, **same_run)
     except ConnectionError as failure:
         _expect_injected(failure)
     resumed = run_gated(spark, PLAN, raw, root, serving=trial_database(spark), **same_run)

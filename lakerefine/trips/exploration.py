@@ -25,10 +25,9 @@ from lakerefine.trips.data import (
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's rows, and an estimate of its different trips that needs no dedupe."""
-    return (
-        read_trips(spark, data_dir, RAW, UPDATES)
-        .groupBy(VENDOR)
-        .agg(F.count("*").alias("row_count"), approx_distinct([PICKUP, DROPOFF]).alias("approx_trips"))
+    trips = read_trips(spark, data_dir, RAW, UPDATES)
+    return trips.groupBy(VENDOR).agg(
+        F.count("*").alias("row_count"), approx_distinct([PICKUP, DROPOFF]).alias("approx_trips")
     )
 
 

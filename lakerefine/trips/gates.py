@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakerefine.plans.admission import admit
 from lakerefine.quality.rule_suite import evaluate_rules
-from lakerefine.sources.literal import literal_frame
-from lakerefine.sources.raw import split_by_date
 from lakerefine.trips.data import (
     DAMAGED,
     DELIVERY,
@@ -45,13 +43,7 @@ def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_before_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, whether it passed the bronze checks and what it then changed in bronze."""
-    deliveries = split_by_date(read_trips(spark, data_dir, RAW, UPDATES, DAMAGED), DELIVERY)
-    return literal_frame(
-        spark,
-        [(day, *outcome) for day, outcome in admit(new_lake(spark), deliveries).items()],
-        f"{DELIVERY} date, batch_rows bigint, null_key_rows bigint, accepted boolean,"
-        " inserted_rows bigint, updated_rows bigint, stored_rows bigint",
-    )
+    return admit(new_lake(spark), read_trips(spark, data_dir, RAW, UPDATES, DAMAGED), DELIVERY)
 
 
 def check_suite_from_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips and revenue per pickup zone. Names are joined to the totals, not the trips."""
     trips = clean_trips(read_trips(spark, data_dir, RAW), also=[PICKUP_ZONE])
-    totals = count_and_revenue(trips, F.month(PICKUP).alias("month"), PICKUP_ZONE, count="trip_count")
+    totals = count_and_revenue(PLAN.dated(trips), "month", PICKUP_ZONE, count="trip_count")
     zones = read_table(spark, data_dir, "taxi_zones").withColumnRenamed("zone_id", PICKUP_ZONE)
     return totals.join(zones, PICKUP_ZONE, "left").select(
         "month", PICKUP_ZONE, "zone_name", "district", "trip_count", "revenue"

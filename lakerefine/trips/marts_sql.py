@@ -17,7 +17,8 @@ FROM {CLEAN_WITH_DAMAGED} GROUP BY ALL ORDER BY 1
 """
 
 DASHBOARD_CUBE_SQL = f"""
-SELECT ['date,vendor,hour', 'date,vendor', 'date,hour', 'date', 'vendor,hour', 'vendor', 'hour', 'all']
+SELECT ['date,vendor,hour', 'date,vendor', 'date,hour', 'date',
+        'vendor,hour', 'vendor', 'hour', 'all']
            [grouping(date, VendorID, hour) + 1] AS grouped_by,
        date, VendorID, hour, count(*) AS trip_count, sum(total_amount) AS revenue
 FROM (SELECT *, {DATE}, hour(tpep_pickup_datetime)::INT AS hour FROM {CLEAN_WITH_DAMAGED})
@@ -35,7 +36,8 @@ WITH daily AS (
     SELECT {DATE}, VendorID, round(sum(total_amount), 2) AS revenue
     FROM {CLEAN_FIRST_LOAD} WHERE VendorID IS NOT NULL AND isfinite(total_amount) GROUP BY ALL
 )
-SELECT date, (row_number() OVER (PARTITION BY date ORDER BY revenue DESC, VendorID))::INT AS position,
+SELECT date,
+       (row_number() OVER (PARTITION BY date ORDER BY revenue DESC, VendorID))::INT AS position,
        VendorID, vendor_name, revenue
 FROM daily LEFT JOIN meter_vendors USING (VendorID) QUALIFY position <= 5
 """

@@ -126,8 +126,9 @@ def score_trips(raw: DataFrame) -> DataFrame:
         "total": _log_ratio(TOTAL, "charged"),
         "extras": _log_ratio("charged", FARE),
     }
-    measured = routes.attach(trips, "left").withColumn("charged", sum_of_charges()).withColumns(signals)
-    return score_signals(measured.select(*KEY, "passes_rules", *signals), list(signals))
+    expected = routes.attach(trips, "left").withColumn("charged", sum_of_charges())
+    measured = expected.withColumns(signals).select(*KEY, "passes_rules", *signals)
+    return score_signals(measured, list(signals))
 
 
 def _predict_untrained(

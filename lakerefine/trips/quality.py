@@ -60,7 +60,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store accepted and rejected rows apart, and return the rejected ones with all their reasons."""
+    """Store accepted and rejected rows apart; return the rejected ones with all their reasons."""
     trips, folder = read_trips(spark, data_dir, RAW, DAMAGED), workspace(spark, "tables")
     parts = {"accepted": PLAN.cleaning.accepted(trips), "quarantine": PLAN.cleaning.rejected(trips)}
     tables = {name: Table(spark, f"{folder}/{name}", rows.schema) for name, rows in parts.items()}

@@ -31,7 +31,8 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
            min(number) FILTER (NOT isnan(number)) AS min_value,
            max(number) FILTER (NOT isnan(number)) AS max_value
     FROM (
-        SELECT {column} AS value, {column if column in _NUMERIC_COLUMNS else "NULL"}::DOUBLE AS number
+        SELECT {column} AS value,
+               {column if column in _NUMERIC_COLUMNS else "NULL"}::DOUBLE AS number
         FROM raw_trips
     )"""
     for column in _NUMERIC_COLUMNS + _OTHER_COLUMNS

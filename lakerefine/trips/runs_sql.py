@@ -72,7 +72,8 @@ runs AS (
     FROM (VALUES (1), (2)) AS numbers(run_no) LEFT JOIN seen USING (run_no) GROUP BY ALL
 ),
 let_through AS (
-    FROM seen WHERE batch < (SELECT coalesce(min(batch), 'inf') FROM arrived WHERE NOT {COMPLETE_KEY})
+    FROM seen
+    WHERE batch < (SELECT coalesce(min(batch), 'inf') FROM arrived WHERE NOT {COMPLETE_KEY})
 ),
 bronze AS {merged("seen", "run_no, " + KEY)},
 silver AS {merged(valid("let_through"), "run_no, " + KEY)},
@@ -89,7 +90,8 @@ SELECT run_no, 'bronze' AS layer, if(bronze_ok, 'passed', 'failed') AS status,
        bronze_rows AS stored_rows
 FROM facts
 UNION ALL
-SELECT run_no, 'silver', if(bronze_ok, if(silver_rows > 0, 'passed', 'failed'), 'skipped'), silver_rows
+SELECT run_no, 'silver', if(bronze_ok, if(silver_rows > 0, 'passed', 'failed'), 'skipped'),
+       silver_rows
 FROM facts
 UNION ALL
 SELECT run_no, 'gold',

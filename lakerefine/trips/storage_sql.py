@@ -1,6 +1,14 @@
 """What the stored tables hold in the end, in DuckDB SQL."""
 
-from lakerefine.trips.common_sql import CALENDAR, CORE, DATE, WITH_DAMAGED, batches, merged, numbered
+from lakerefine.trips.common_sql import (
+    CALENDAR,
+    CORE,
+    DATE,
+    WITH_DAMAGED,
+    batches,
+    merged,
+    numbered,
+)
 
 MONTH_PARTITION_ROUNDTRIP_SQL = f"""
 SELECT {CALENDAR}, count(*) AS row_count, sum(total_amount) AS revenue

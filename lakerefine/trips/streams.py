@@ -93,7 +93,8 @@ def stream_vendor_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = workspace(spark, "stream")
     trips = PLAN.cleaning.accepted(_trip_stream(spark, data_dir, RAW))
-    windows = count_and_revenue(trips, F.window(PICKUP, "1 hour"), VENDOR, count="trip_count").select(
+    totals = count_and_revenue(trips, F.window(PICKUP, "1 hour"), VENDOR, count="trip_count")
+    windows = totals.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         VENDOR,
@@ -115,7 +116,7 @@ def stream_vendor_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue that closes after two weeks, with the trips that came too late counted apart."""
+    """Daily revenue that closes after two weeks, with trips that came too late counted apart."""
     inbox = workspace(spark, "inbox")
     close = DailyClose(spark, workspace(spark, "stream"), TRIP_SCHEMA, PICKUP, DELIVERY, TOTAL)
     deliveries = split_by_date(read_trips(spark, data_dir, RAW, UPDATES), DELIVERY)

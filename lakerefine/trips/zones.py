@@ -48,7 +48,7 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4)
 def hourly_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), weeks: int = 12
 ) -> DataFrame:
-    """Predicted and actual trips per listed zone and hour, for the week after the training weeks."""
+    """Predicted and actual trips per listed zone and hour, for the week after training."""
     trips = read_trips(spark, data_dir, RAW).select(*PLAN.keys, F.col(PICKUP_ZONE).alias("zone_id"))
     zones = read_table(spark, data_dir, "taxi_zones").select("zone_id")
     forecast = forecast_week(trips.distinct(), zones, PICKUP, first_day, weeks)
