@@ -29,6 +29,8 @@ def local_session(scratch: Path) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
@@ -110,6 +112,13 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> N
     assert_rows(found, tuples(wanted))
 
 
+def spark_order(value: object) -> tuple:
+    """A sort key under which null is lowest, and NaN is highest and equal to itself."""
+    if value is None:
+        return (0,)
+    return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)
+
+
 def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
