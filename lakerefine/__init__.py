@@ -6,13 +6,15 @@ from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.marts import Mart
 from lakerefine.plans.lake import Lake
 from lakerefine.plans.plan import Plan
-from lakerefine.plans.runs import RunReport, run_batch, run_gated
+from lakerefine.plans.runs import RunReport, run_batch, run_gated, run_new_files
 from lakerefine.quality.contract import Contract, QualityError
+from lakerefine.sources.bucketed_table import BucketedTable
 from lakerefine.sources.keyed_table import KeyedTable
-from lakerefine.sources.serving import ServingDatabase
+from lakerefine.sources.serving import PublishError, ServingDatabase
 from lakerefine.sources.table import RefusedBatch, Table
 
 __all__ = [
+    "BucketedTable",
     "Cleaning",
     "Contract",
     "KeyedTable",
@@ -20,6 +22,7 @@ __all__ = [
     "Mart",
     "Period",
     "Plan",
+    "PublishError",
     "QualityError",
     "RefusedBatch",
     "RunReport",
@@ -28,4 +31,5 @@ __all__ = [
     "dedupe",
     "run_batch",
     "run_gated",
+    "run_new_files",
 ]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakerefine.orders import jobs
 from lakerefine.trips import (
     audits,
-    drills,
     exploration,
     gates,
     layers,
@@ -23,7 +22,7 @@ from lakerefine.trips import (
     zones,
 )
 
-_JOBS = (runs, layers, gates, storage, streams, drills, jobs)
+_JOBS = (runs, layers, gates, storage, streams, jobs)
 _REPORTS = (marts, quality, audits, exploration, predictions, zones)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

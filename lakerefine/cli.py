@@ -10,13 +10,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from lakerefine.catalog import QUERIES
 from lakerefine.plans.lake import LAYERS, Lake
 from lakerefine.plans.plan import Plan
-from lakerefine.plans.runs import run_batch, run_gated
+from lakerefine.plans.runs import run_batch, run_gated, run_new_files
 from lakerefine.quality.contract import Contract, QualityError
 from lakerefine.sources.raw import read_raw
 from lakerefine.sources.serving import ServingDatabase
@@ -48,12 +49,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load bronze, silver and gold, with a quality gate after each."""
-    run_gated(
+    run = run_new_files if options.new_files_only else partial(run_gated, run_id=options.run_id)
+    run(
         spark,
         Plan.load(options.plan),
         options.raw,
         options.lake,
-        run_id=options.run_id,
         quarantine_null_keys=options.quarantine_null_keys,
         **_lake_options(spark, options),
     )
@@ -86,6 +87,11 @@ def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
     _existing_lake(spark, options).gate(options.layer)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of bronze and silver."""
+    _existing_lake(spark, options).compact()
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check any Parquet files against a contract file."""
     Contract.load(options.contract).enforce(read_raw(spark, options.files))
@@ -142,7 +148,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = add("run", _run, raw, lake)
-    run.add_argument("--run-id", help="a retry under the same id skips the finished steps")
+    resume = run.add_mutually_exclusive_group()
+    resume.add_argument("--run-id", help="a retry under the same id skips the finished steps")
+    resume.add_argument(
+        "--new-files-only", action="store_true", help="skip the files that such a run has loaded"
+    )
     run.add_argument(
         "--quarantine-null-keys", action="store_true", help="set rows with incomplete keys aside"
     )
@@ -151,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     add("silver", _silver, lake)
     add("gold", _gold, lake)
     add("gate", _gate, lake).add_argument("layer", choices=LAYERS)
+    add("compact", _compact, lake)
     check = add("check", _check)
     check.add_argument("contract", help="a TOML file of checks")
     check.add_argument("files", help="a Parquet folder or file pattern")

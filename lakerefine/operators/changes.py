@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import named
+from lakerefine.functions.columns import named, quoted
 from lakerefine.operators.dedupe import dedupe
 
 
@@ -56,3 +56,23 @@ def version_history(
             F.lead(as_of).over(timeline).alias("valid_to"),
         )
     )
+
+
+def totals_over_time(versions: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
+    """What each group's ``count`` and ``total`` were ``as_of`` every date on which it changed.
+
+    ``versions`` are rows of a :func:`version_history`. Each is added when it starts and taken back
+    when it ends, so all past states come from one aggregation. The sums are decimal, which leaves
+    no residue of a version that was taken back; amounts that aren't finite count as 0.
+    """
+    steps = "array((valid_from AS as_of, 1 AS sign), (valid_to AS as_of, -1 AS sign))"
+    exact = F.col(quoted(amount)).try_cast("decimal(28, 6)")
+    so_far = Window.partitionBy(named(groups)).orderBy("as_of")
+    return (
+        versions.select(*named(groups), exact.alias("_amount"), F.inline(F.expr(steps)))
+        .where("as_of IS NOT NULL")
+        .groupBy(*named(groups), "as_of")
+        .agg(F.expr("sum(sign) AS count"), F.expr("sum(coalesce(sign * _amount, 0)) AS total"))
+        .withColumn("count", F.sum("count").over(so_far))
+        .withColumn("total", F.sum("total").over(so_far).cast("double"))
+    )

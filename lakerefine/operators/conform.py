@@ -18,6 +18,38 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*(_converted(rows, field).alias(field.name) for field in schema))
 
 
+def schema_drift(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """A dry run of :func:`conform` in one scan, with a row for each column of either layout.
+
+    ``change`` is ``none``, ``retyped``, ``absent`` or ``surplus``. ``value_count`` counts the
+    column's non-null values, and ``lost_count`` those that conforming would drop or make null.
+    """
+    expected = {field.name: field.dataType.simpleString() for field in schema}
+    found, entries = dict(rows.dtypes), []
+    for name in {**expected, **found}:
+        before = F.col(quoted(name)) if name in found else F.lit(None)
+        after = _converted(rows, schema[name]) if name in expected else F.lit(None)
+        entries.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(expected.get(name)).cast("string").alias("expected_type"),
+                F.lit(found.get(name)).cast("string").alias("found_type"),
+                F.lit(_change(expected.get(name), found.get(name))).alias("change"),
+                F.count(before).alias("value_count"),
+                (F.count(before) - F.count(after)).alias("lost_count"),
+            )
+        )
+    return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+
+
+def _change(expected_type: str | None, found_type: str | None) -> str:
+    if expected_type is None:
+        return "surplus"
+    if found_type is None:
+        return "absent"
+    return "none" if expected_type == found_type else "retyped"
+
+
 def _converted(rows: DataFrame, field: T.StructField) -> Column:
     if field.name not in rows.columns:
         return F.lit(None).cast(field.dataType)

@@ -20,6 +20,16 @@ def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
     return measured_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def shuffled_side(unique_keys: DataFrame, measured_bytes: int, tasks: int) -> DataFrame:
+    """The smaller side of a shuffle join, hashed if a task's share of it fits into memory.
+
+    The larger side then streams past without being sorted. Unique keys spread evenly over the
+    tasks, so their total size bounds each share.
+    """
+    fits = fits_broadcast(unique_keys.sparkSession, measured_bytes // tasks)
+    return unique_keys.hint("shuffle_hash" if fits else "merge")
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,

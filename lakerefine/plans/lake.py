@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,13 @@ from lakerefine.concurrency import side_by_side
 from lakerefine.functions.calendar import Period
 from lakerefine.functions.columns import named
 from lakerefine.operators.dedupe import dedupe
-from lakerefine.operators.joins import prefilter
+from lakerefine.operators.joins import fits_broadcast, join_on
 from lakerefine.operators.marts import Mart, stack_marts, summarize
 from lakerefine.plans.plan import Plan
-from lakerefine.sources.files import Location
-from lakerefine.sources.keyed_table import KeyedTable, Touched
+from lakerefine.sources.bucketed_table import BucketedTable
+from lakerefine.sources.compaction import FILE_BYTES, compact
+from lakerefine.sources.files import Location, digest
+from lakerefine.sources.keyed_table import Footprint, KeyedTable, Touched
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import staged
 from lakerefine.sources.serving import ServingDatabase
@@ -32,11 +33,10 @@ LAYERS = ("bronze", "silver", "gold")
 
 @dataclass(frozen=True)
 class BronzeChange:
-    """A batch that was just merged into bronze, and the partitions it went into."""
+    """The keys of the one batch by which bronze is ahead of silver."""
 
-    raw: DataFrame
-    partitions: Touched
-    silver_was_current: bool
+    keys: DataFrame
+    footprint: Footprint
 
 
 @dataclass(frozen=True)
@@ -98,33 +98,44 @@ class Lake:
         """Keep raw rows in quarantine. A retry under the same id replaces its earlier attempt."""
         self.quarantine.replace_partitions(raw.withColumn("batch_id", F.lit(batch_id)))
 
-    def load_bronze(self, raw: DataFrame) -> BronzeChange:
-        """Merge the greatest raw row of each key into bronze."""
-        silver_was_current = self.silver.exists() and self._silver_is_current_marker().exists()
-        touched = self.bronze.upsert_deduped(self.plan.dated(raw), self.plan.prefer)
-        return BronzeChange(raw, touched, silver_was_current)
+    def load_bronze(self, raw: DataFrame) -> BronzeChange | None:
+        """Merge the greatest raw row of each key into bronze.
+
+        If silver was current until now, return the change for :meth:`load_silver` to follow.
+        """
+        rows = self.plan.dated(raw)
+        self.bronze.require_schema(rows)
+        footprint = self.bronze.footprint(rows) if self._silver_is_current() else None
+        self.bronze.upsert_deduped(rows, self.plan.prefer, within=footprint)
+        return BronzeChange(raw.select(named(self.plan.keys)), footprint) if footprint else None
 
     def load_silver(self, change: BronzeChange | None = None) -> Touched:
         """Bring silver to the state of having all valid rows of stored bronze merged into it.
 
-        If silver was current before the latest ``change``, only the bronze rows which that
-        concerns are merged. After a failed run, new rules or any other write, all of them are.
+        Given the latest ``change``, only the bronze rows which that concerns are merged. After a
+        failed run, new rules or any other write there is none, and all of them are.
 
         Nothing is deleted: a record that was corrected to invalid values keeps its last valid
         version. Use :meth:`apply_to_silver` with ``delete_invalid`` to drop it instead.
         """
-        if change is not None and change.silver_was_current:
-            keys = change.raw.select(named(self.plan.keys))
-            rows = prefilter(self.bronze.read(change.partitions), keys)
-        else:
-            rows = self.bronze.read()
+        rows, bound = self.bronze.read(change.footprint.partitions if change else None), None
+        if change and fits_broadcast(self.spark, change.footprint.key_bytes):
+            rows = join_on(rows, F.broadcast(change.keys), self.plan.keys, "left_semi")
+            bound = change.footprint
         period = self.plan.cleaning.period
         in_period = F.col("year").isin(*period.years) & F.col("month").isin(*period.months)
         valid = self.plan.cleaning.accepted(rows.where(in_period))
-        touched = self.silver.upsert(valid, check_keys=False)
+        touched = self.silver.upsert(valid, check_keys=False, within=bound)
         self._silver_is_current_marker().touch()
         return touched
 
+    def load_bronze_and_silver(self, batch: DataFrame) -> None:
+        """Merge deduped, dated rows into bronze and, at the same time, valid ones into silver."""
+        loads = [(self.bronze, batch), (self.silver, self.plan.cleaning.accepted(batch))]
+        for table, _ in loads:
+            table.require_schema(batch)
+        side_by_side(self.spark, lambda load: load[0].upsert(load[1], check_keys=False), loads)
+
     def apply_to_silver(self, raw: DataFrame, *, delete_invalid: bool = False) -> Touched:
         """Dedupe one raw batch and merge its valid rows into silver, without reading bronze."""
         if not self.silver.exists():
@@ -162,6 +173,14 @@ class Lake:
 
             side_by_side(self.spark, publish, self.plan.marts, self.parallel_marts)
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the small files of bronze and silver. No row changes."""
+        silver_was_current = self._silver_is_current()
+        for table in (self.bronze, self.silver):
+            compact(table, file_bytes)
+        if silver_was_current:
+            self._silver_is_current_marker().touch()
+
     def tables_of(self, layer: str) -> dict[str, KeyedTable]:
         """The tables of a layer, under the names that the plan's contracts use."""
         if layer == "gold":
@@ -182,17 +201,22 @@ class Lake:
         """The same view of the serving database."""
         return stack_marts({name: self.serving.read(self.spark, name) for name in self.marts})
 
+    def _silver_is_current(self) -> bool:
+        return self.silver.exists() and self._silver_is_current_marker().exists()
+
     def _silver_is_current_marker(self) -> Location:
         """A name that holds only for today's rules and today's files of both layers."""
-        state = f"{self.plan.cleaning} {self.bronze.fingerprint()} {self.silver.fingerprint()}"
-        return self.location(f"_silver_is_current/{hashlib.sha256(state.encode()).hexdigest()}")
+        files = (self.bronze.fingerprint(), self.silver.fingerprint())
+        return self.location(f"_silver_is_current/{digest(str(self.plan.cleaning), *files)}")
 
     @cached_property
     def _no_rows(self) -> DataFrame:
         return self.plan.dated(empty_frame(self.spark, self.raw_schema))
 
     def _layer(self, name: str) -> KeyedTable:
-        return KeyedTable(
+        buckets = self.plan.buckets
+        kind = partial(BucketedTable, buckets=buckets) if buckets else KeyedTable
+        return kind(
             self.spark,
             self.location(name).uri,
             self._no_rows.schema,

@@ -26,6 +26,8 @@ class Plan:
         cleaning: What silver accepts. Its time column also gives ``year`` and ``month``.
         partition_by: The folder layout of bronze and silver. An upsert rewrites whole partitions,
             so very large tables are better off with ``year``, ``month`` and ``day``.
+        buckets: Split each partition into so many files by key, so that merges never shuffle
+            stored rows. That pays once a batch has too many keys to broadcast.
         contracts: The gates, under ``bronze``, ``silver`` or the name of a mart.
     """
 
@@ -34,6 +36,7 @@ class Plan:
     cleaning: Cleaning
     marts: tuple[Mart, ...]
     partition_by: tuple[str, ...] = ("month",)
+    buckets: int | None = None
     contracts: Mapping[str, Contract] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -51,6 +54,7 @@ class Plan:
             keys=tuple(bronze["keys"]),
             prefer=tuple(bronze.get("prefer", ())),
             partition_by=tuple(bronze.get("partition_by", cls.partition_by)),
+            buckets=bronze.get("buckets"),
             cleaning=Cleaning(
                 time_column=bronze["time_column"],
                 period=Period(tuple(silver["years"]), tuple(silver.get("months", ALL_MONTHS))),

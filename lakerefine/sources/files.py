@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-class Usage(NamedTuple):
-    """What lies at or below a location."""
 
-    files: int
-    bytes: int
+def digest(*texts: str) -> str:
+    """A short name, fit for a file or a table, that stands for exactly these texts."""
+    return hashlib.sha256("\0".join(texts).encode()).hexdigest()[:32]
+
+
+def list_files(
+    spark: SparkSession, pattern: str, partition_fields: Sequence[StructField] = ()
+) -> DataFrame:
+    """The ``path``, ``length`` and partition values of each data file. None of them is opened."""
+    schema = StructType([*StructType.fromDDL(_BINARY_FILE_SCHEMA), *partition_fields])
+    return spark.read.load(pattern, format="binaryFile", schema=schema).drop("content")
 
 
 @dataclass(frozen=True)
@@ -41,6 +51,11 @@ class Location:
         return self.path.getName()
 
     @property
+    def qualified_uri(self) -> str:
+        """The URI with its scheme and an absolute path."""
+        return self.system.makeQualified(self.path).toString()
+
+    @cached_property
     def parent(self) -> Location:
         return Location(self.spark, self.system.makeQualified(self.path).getParent().toString())
 
@@ -60,12 +75,5 @@ class Location:
         newest = max(self._glob(pattern), key=lambda s: s.getModificationTime(), default=None)
         return None if newest is None else Location(self.spark, newest.getPath().toString())
 
-    def modified_at(self) -> int:
-        return self.system.getFileStatus(self.path).getModificationTime()
-
-    def usage(self) -> Usage:
-        summary = self.system.getContentSummary(self.path)
-        return Usage(summary.getFileCount(), summary.getLength())
-
     def _glob(self, pattern: str) -> JavaObject:
         return self.system.globStatus((self / pattern).path)

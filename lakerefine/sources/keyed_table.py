@@ -3,13 +3,13 @@
 An upsert rewrites only the partitions that gain or lose a row. While the batch's keys are small
 enough to broadcast, which is measured first, stored rows go from their old files to their new ones
 without a shuffle. A larger batch is joined by shuffle, where no key can be hot because both sides
-hold each key once.
+hold each key once. :mod:`lakerefine.sources.bucketed_table` saves that shuffle too.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lakerefine.functions.columns import named, none_null, row_bytes
 from lakerefine.operators.dedupe import dedupe
-from lakerefine.operators.joins import fits_broadcast, join_on
+from lakerefine.operators.joins import fits_broadcast, join_on, shuffled_side
+from lakerefine.sources.scratch import staged
 from lakerefine.sources.table import Partition, RefusedBatch, Table
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,13 @@ class RepeatedKeys(RefusedBatch):
 
 
 @dataclass(frozen=True)
-class _BatchFacts:
+class Footprint:
+    """Where a batch's rows fall and how large its keys are.
+
+    Attributes:
+        filled_partitions: Those of the ``partitions`` that get a row, and not only deletes.
+    """
+
     partitions: set[Partition]
     filled_partitions: set[Partition]
     key_bytes: int
@@ -39,7 +46,7 @@ class _BatchFacts:
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
-    """A table that holds each key once. Every method creates the table if it is absent.
+    """A table that holds each key once. Every upsert creates the table if it is absent.
 
     A batch is evaluated up to three times, so it must give the same rows each time. Wrap one that
     is costly to compute in :func:`lakerefine.sources.scratch.staged`.
@@ -59,24 +66,42 @@ class KeyedTable(Table):
     keys_fix_partition: bool = False
     many_partitions: bool = False
 
-    def upsert(self, batch: DataFrame, *, check_keys: bool = True) -> Touched:
+    def upsert(
+        self, batch: DataFrame, *, check_keys: bool = True, within: Footprint | None = None
+    ) -> Touched:
         """Replace stored rows by the batch rows of equal key, and add the other batch rows.
 
-        Raises a :class:`RefusedBatch` before writing if the schema differs or a key repeats. Turn
-        ``check_keys`` off to save a shuffle when the batch has just been deduped or grouped.
+        Raises a :class:`RefusedBatch` before writing if the schema differs or a key repeats.
+
+        Args:
+            check_keys: Turn this off to save a shuffle if the batch was just deduped or grouped.
+            within: The known footprint of rows whose keys include the batch's. It saves a pass.
         """
         self.require_schema(batch)
         if check_keys:
             self._require_unique_keys(batch)
-        return self._merge(batch, batch)
+        if not self.exists():
+            return self._create(batch)
+        footprint = within if within and self.keys_fix_partition else self.footprint(batch)
+        return self._swap(self._keys_to_join(batch, footprint), batch, footprint)
 
     def upsert_or_delete(self, batch: DataFrame, keep: Column) -> Touched:
         """Upsert the rows of a deduped batch where ``keep`` holds, and delete the other keys."""
-        return self._merge(batch, batch.where(keep), keep=keep)
+        self.require_schema(batch)
+        if not self.exists():
+            return self._create(batch.where(keep))
+        footprint = self.footprint(batch, keep)
+        return self._swap(self._keys_to_join(batch, footprint), batch.where(keep), footprint)
 
-    def upsert_deduped(self, rows: DataFrame, prefer: Sequence[str]) -> Touched:
-        """Upsert the greatest row of each key. Only the final write pays for the dedupe."""
-        return self._merge(rows, dedupe(rows, self.keys, prefer), keys_repeat=True)
+    def upsert_deduped(
+        self, rows: DataFrame, prefer: Sequence[str], *, within: Footprint | None = None
+    ) -> Touched:
+        """Upsert the greatest row of each key."""
+        self.require_schema(rows)
+        winners = dedupe(rows, self.keys, prefer)
+        if not self.exists():
+            return self._create(winners)
+        return self._upsert_winners(rows, winners, within)
 
     def upsert_if_greater(self, rows: DataFrame, prefer: Sequence[str]) -> Touched:
         """Like :meth:`upsert_deduped`, but the stored row competes too.
@@ -84,89 +109,108 @@ class KeyedTable(Table):
         With a version or delivery date first in ``prefer``, batches may come in any order and any
         number of times.
         """
-        return self._merge(
-            rows,
-            dedupe(rows, self.keys, prefer),
-            keys_repeat=True,
-            contest=lambda matched: dedupe(matched.unionByName(rows), self.keys, prefer),
+        if not self.exists():
+            return self.upsert_deduped(rows, prefer)
+        self.require_schema(rows)
+        footprint = self.footprint(rows)
+        stored = self.read(footprint.partitions if footprint and self.keys_fix_partition else None)
+        rivals = self._join(stored, self._keys_to_join(rows, footprint, repeat=True), "left_semi")
+        winners = dedupe(rivals.unionByName(rows), self.keys, prefer)
+        return self._upsert_winners(rows, winners, footprint)
+
+    def footprint(self, batch: DataFrame, keep: Column | None = None) -> Footprint | None:
+        """Measure a batch in one narrow pass. A table without partitions has no use for that."""
+        if not self.partition_by:
+            return None
+        fills = F.lit(True) if keep is None else F.bool_or(keep)
+        key_bytes = F.sum(row_bytes(self.schema[name] for name in self.keys))
+        found = batch.groupBy(named(self.partition_by)).agg(fills, key_bytes).collect()
+        return Footprint(
+            partitions={tuple(partition) for *partition, _, _ in found},
+            filled_partitions={tuple(partition) for *partition, filled, _ in found if filled},
+            key_bytes=sum(size for *_, size in found),
         )
 
-    def _merge(
-        self,
-        batch: DataFrame,
-        new_rows: DataFrame,
-        *,
-        keys_repeat: bool = False,
-        keep: Column | None = None,
-        contest: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Touched:
-        """Swap the stored rows that match a key of ``batch`` for ``new_rows``.
+    def _create(self, rows: DataFrame) -> None:
+        if self.partition_by:
+            self.replace_partitions(self._arranged(rows))
+        else:
+            self.overwrite(rows)
+        log.info("Created %s", self.path)
 
-        ``contest``, if given, derives the new rows from the matched ones instead.
-        """
-        self.require_schema(batch)
-        write = self.replace_partitions if self.partition_by else self.overwrite
-        if not self.exists():
-            write(self._gathered(new_rows))
-            log.info("Created %s", self.path)
+    def _upsert_winners(
+        self, rows: DataFrame, winners: DataFrame, footprint: Footprint | None
+    ) -> Touched:
+        """Store ``winners``, which has one row for each key of ``rows``, computing it only once."""
+        if self.partition_by and not self.keys_fix_partition:
+            # The twins of a key can fall into different partitions, and only the winner's gains.
+            with staged(winners) as batch:
+                return self.upsert(batch, check_keys=False)
+        footprint = footprint or self.footprint(rows)
+        return self._swap(self._keys_to_join(rows, footprint, repeat=True), winners, footprint)
+
+    def _swap(self, keys: DataFrame, new_rows: DataFrame, footprint: Footprint | None) -> Touched:
+        """Take out the stored rows that have one of the keys, and put the new rows in."""
+        stored = self.read()
+        if footprint is None:
+            self.overwrite(self._join(stored, keys, "left_anti").unionByName(new_rows))
+            log.info("Merged a batch into %s", self.path)
             return None
 
-        stored, batch_keys = self.read(), batch.select(named(self.keys))
-        keys = batch_keys.distinct() if keys_repeat else batch_keys
-        touched, emptied = None, set()
-        if self.partition_by:
-            facts = self._inspect(batch, F.lit(True) if keep is None else keep)
-            if not facts.partitions:
-                return set()
-            if fits_broadcast(self.spark, facts.key_bytes):
-                keys = F.broadcast(batch_keys)
-            shrunk, emptied = self._partitions_losing_rows(stored, keys, facts)
-            stored = stored.where(self.within(facts.filled_partitions | shrunk))
-            touched = facts.partitions | shrunk
-
-        if contest is not None:
-            new_rows = contest(self._join(stored, keys, "left_semi"))
-        write(self._join(stored, keys, "left_anti").unionByName(self._gathered(new_rows)))
+        shrunk, emptied = self._partitions_losing_rows(stored, keys, footprint)
+        rewritten = (footprint.filled_partitions | shrunk) - emptied
+        if rewritten:
+            kept = self._join(stored.where(self.within(rewritten)), keys, "left_anti")
+            self.replace_partitions(kept.unionByName(self._arranged(new_rows)))
         self.clear_partitions(emptied)
-        log.info("Merged a batch into %s", self.path)
-        return touched
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+        log.info("Merged a batch into %d partitions of %s", len(rewritten | emptied), self.path)
+        return footprint.partitions | shrunk
+
+    def _keys_to_join(
+        self, batch: DataFrame, footprint: Footprint | None, *, repeat: bool = False
+    ) -> DataFrame:
+        """The batch's keys, with the join strategy that their measured size allows."""
+        keys = batch.select(named(self.keys))
+        if footprint is None:
+            return keys.distinct() if repeat else keys
+        if self._broadcasts(footprint.key_bytes):
+            return F.broadcast(keys)
+        return shuffled_side(keys.distinct() if repeat else keys, footprint.key_bytes, self._tasks)
+
+    def _broadcasts(self, key_bytes: int) -> bool:
+        return fits_broadcast(self.spark, key_bytes)
+
+    @property
+    def _tasks(self) -> int:
+        """Among how many tasks a join without broadcast shares out the keys."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """New rows, shared out among the tasks that write them."""
         return rows.hint("rebalance", *named(self.partition_by)) if self.many_partitions else rows
 
-    def _inspect(self, batch: DataFrame, keep: Column) -> _BatchFacts:
-        """One narrow pass over the batch, which returns a row per partition."""
-        key_size = row_bytes(self.schema[name] for name in self.keys)
-        by_partition = batch.groupBy(self.partition_of_row())
-        found = by_partition.agg(F.bool_or(keep), F.sum(key_size)).collect()
-        return _BatchFacts(
-            partitions={tuple(partition) for partition, _, _ in found},
-            filled_partitions={tuple(partition) for partition, filled, _ in found if filled},
-            key_bytes=sum(size for _, _, size in found),
-        )
-
     def _partitions_losing_rows(
-        self, stored: DataFrame, keys: DataFrame, facts: _BatchFacts
+        self, stored: DataFrame, keys: DataFrame, footprint: Footprint
     ) -> tuple[set[Partition], set[Partition]]:
         """Of the partitions that get no new row: those that lose rows, and those that lose all."""
         if self.keys_fix_partition:
-            only_deletes = facts.partitions - facts.filled_partitions
+            only_deletes = footprint.partitions - footprint.filled_partitions
             if not only_deletes:
                 return set(), set()
             searched = stored.where(self.within(only_deletes))
         else:
-            searched = stored.where(~self.within(facts.filled_partitions))
+            searched = stored.where(~self.within(footprint.filled_partitions))
         matched = F.col("_matched").isNotNull()
         losing = (
             self._join(searched, keys.withColumn("_matched", F.lit(True)), "left")
-            .groupBy(self.partition_of_row().alias("partition"))
-            .agg(F.bool_or(matched).alias("loses_some"), F.bool_and(matched).alias("loses_all"))
-            .where("loses_some")
+            .groupBy(named(self.partition_by))
+            .agg(F.bool_or(matched).alias("_loses_some"), F.bool_and(matched))
+            .where("_loses_some")
             .collect()
         )
         return (
-            {tuple(row.partition) for row in losing},
-            {tuple(row.partition) for row in losing if row.loses_all},
+            {tuple(partition) for *partition, _, _ in losing},
+            {tuple(partition) for *partition, _, loses_all in losing if loses_all},
         )
 
     def _require_unique_keys(self, batch: DataFrame) -> None:

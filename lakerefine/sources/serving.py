@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.lakerefine.serving."
 _NON_FINITE = "_non_finite"
+_ATTEMPTS = 3
+
+
+class PublishError(RuntimeError):
+    """A serving table could not be reloaded. It is safe to try again."""
 
 
 @dataclass(frozen=True)
@@ -52,20 +59,36 @@ class ServingDatabase:
         """Replace the table's rows, creating it if it is absent.
 
         The table is truncated, not dropped, so its indexes, grants and dependent views survive.
-        A reload is not atomic, but it is safe to repeat.
+        The rows are computed before that, so it is incomplete only while they are being inserted.
+
+        Each task commits on its own, and one whose executor is lost just after its commit runs
+        again. So the table's rows are counted afterwards, and it is refilled if they are too many.
         """
         if self._rejects_non_finite:
             rows = _split_off_non_finite(rows)
-        options = {"truncate": "true", "numPartitions": str(self.max_connections)}
-        rows.write.jdbc(
-            self.url, self.table_prefix + table, "overwrite", {**options, **self.properties}
-        )
+        name, rows = self.table_prefix + table, rows.coalesce(self.max_connections).persist()
+        try:
+            expected = rows.count()
+            if not any(self._refill(rows, name) == expected for _ in range(_ATTEMPTS)):
+                raise PublishError(f"{name} does not hold the {expected} rows that were written")
+        finally:
+            rows.unpersist()
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         name = self.table_prefix + table
         rows = spark.read.jdbc(self.url, name, properties=dict(self.properties))
         return _restore_non_finite(rows) if self._rejects_non_finite else rows
 
+    def _refill(self, rows: DataFrame, name: str) -> int:
+        """Empty and fill a table, and return how many rows the database then counts in it."""
+        properties = {"truncate": "true", **self.properties}
+        count = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
+        try:
+            rows.write.jdbc(self.url, name, "overwrite", properties)
+            return rows.sparkSession.read.jdbc(self.url, count, properties=properties).first()[0]
+        except (Py4JJavaError, PySparkException) as failure:
+            raise PublishError(f"could not reload {name}") from failure
+
     @property
     def _rejects_non_finite(self) -> bool:
         return self.url.startswith("jdbc:derby:")

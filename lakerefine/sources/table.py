@@ -11,19 +11,18 @@ swapped, which must then be reloaded from raw.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lakerefine.functions.columns import named, quoted
-from lakerefine.sources.files import Location
+from lakerefine.sources.files import Location, digest
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import OwnFolder, staged
 
@@ -43,6 +42,8 @@ class SchemaMismatch(RefusedBatch):
 
 @dataclass(frozen=True)
 class Table:
+    """The folder at ``path``, which may be any URI that the session's Hadoop settings can reach."""
+
     spark: SparkSession
     path: str
     schema: StructType
@@ -64,17 +65,14 @@ class Table:
 
     def fingerprint(self) -> str:
         """A text that changes with every write, because Spark never reuses a file name."""
-        return hashlib.sha256(" ".join(sorted(self.read().inputFiles())).encode()).hexdigest()
+        return digest(*sorted(self.read().inputFiles()))
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter, never null, that prunes a scan to these partitions."""
         # Structs compare nulls as equal, unlike bare values.
         layout = StructType([StructField(n, self.schema[n].dataType) for n in self.partition_by])
         wanted = F.array(*(F.struct(*map(F.lit, values)) for values in partitions))
-        return F.array_contains(wanted.cast(ArrayType(layout)), self.partition_of_row())
-
-    def partition_of_row(self) -> Column:
-        return F.struct(*named(self.partition_by))
+        return F.array_contains(wanted.cast(ArrayType(layout)), F.struct(*named(self.partition_by)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. They may be computed from the table itself.
@@ -118,7 +116,10 @@ class Table:
         spec = ", ".join(f"{quoted(name)} = ?" for name in self.partition_by)
         nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
         statement = f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} WHERE false"
-        self.spark.read.schema(self.schema).parquet(self.path).createTempView(view)
+        # Spark cannot name the null partition of a numeric column, but can that of a text column.
+        as_text = {name: StructField(name, StringType()) for name in self.partition_by}
+        schema = StructType([as_text.get(field.name, field) for field in self.schema])
+        self.spark.read.schema(schema).parquet(self.path).createTempView(view)
         try:
             for values in partitions:
                 self.spark.sql(statement, args=list(values))
@@ -131,21 +132,21 @@ class Table:
         Only the partitions that hold or receive rows of the slice are rewritten, and their other
         rows stay. Rows outside the slice are refused.
         """
-        in_slice = reduce(and_, (F.equal_null(quoted(n), F.lit(v)) for n, v in values.items()))
         self.require_schema(rows)
+        in_slice = _has_values(values)
         with staged(rows) as new_rows:
-            if not new_rows.where(~in_slice).isEmpty():
+            filled, outside = self._partitions_in_and_out(new_rows, in_slice)
+            if outside:
                 raise RefusedBatch(f"{self.path}: some new rows lie outside of {values}")
             stored = self.read()
             if not self.partition_by:
                 self.overwrite(stored.where(~in_slice).unionByName(new_rows))
                 return
-            filled = self._partitions_of(new_rows)
-            drained = self._partitions_of(stored.where(in_slice)) - filled
-            kept = stored.where(self.within(filled | drained) & ~in_slice)
-            emptied = drained - self._partitions_of(kept.where(self.within(drained)))
+            folders = _has_values({n: v for n, v in values.items() if n in self.partition_by})
+            holding, sharing = self._partitions_in_and_out(stored.where(folders), in_slice)
+            kept = stored.where(self.within((filled | holding) & sharing) & ~in_slice)
             self.replace_partitions(kept.unionByName(new_rows))
-            self.clear_partitions(emptied)
+            self.clear_partitions(holding - filled - sharing)
 
     def require_schema(self, rows: DataFrame) -> None:
         """Raise unless the rows have the table's column names and types, in any order."""
@@ -171,7 +172,7 @@ class Table:
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 
-    @property
+    @cached_property
     def _successor_prefix(self) -> str:
         return f"_{self._folder.name}.next"
 
@@ -180,13 +181,13 @@ class Table:
         return f"{self.partition_by[0]}=*" if self.partition_by else "part-*.parquet"
 
     def _data_location(self) -> Location | None:
-        if not self._folder.exists():
-            return None
-        if self._folder.count_matches(self._data_pattern):
-            return self._folder
-        self._require_no_foreign_files()
-        if (self._folder / "_SUCCESS").exists():
-            return None
+        """The table's folder, or after a broken :meth:`overwrite` the copy beside it."""
+        if self._folder.exists():
+            if self._folder.count_matches(self._data_pattern):
+                return self._folder
+            self._require_no_foreign_files()
+            if (self._folder / "_SUCCESS").exists():
+                return None
         marker = self._folder.parent.newest_match(f"{self._successor_prefix}-*/complete")
         return None if marker is None else marker.parent / "rows"
 
@@ -196,8 +197,15 @@ class Table:
             layout = f"partitioned by {self.partition_by}" if self.partition_by else "unpartitioned"
             raise ValueError(f"{self.path} holds something other than a Parquet table, {layout}")
 
-    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        return {tuple(row) for row in rows.select(named(self.partition_by)).distinct().collect()}
+    def _partitions_in_and_out(
+        self, rows: DataFrame, in_slice: Column
+    ) -> tuple[set[Partition], set[Partition]]:
+        """The partitions that have rows inside a slice, and those that have rows outside it."""
+        found = rows.select(in_slice, *named(self.partition_by)).distinct().collect()
+        return (
+            {tuple(partition) for inside, *partition in found if inside},
+            {tuple(partition) for inside, *partition in found if not inside},
+        )
 
     def _scan(self, location: Location) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(location.uri)
@@ -216,5 +224,10 @@ class Table:
         return rows if rows.columns == self.schema.names else rows.select(named(self.schema.names))
 
 
+def _has_values(values: Mapping[str, object]) -> Column:
+    matches = (F.equal_null(quoted(name), F.lit(value)) for name, value in values.items())
+    return reduce(and_, matches, F.lit(True))
+
+
 def _typed_names(schema: StructType) -> set[str]:
     return {f"{field.name} {field.dataType.simpleString()}" for field in schema}

@@ -15,7 +15,8 @@ def file_stream(
     spark: SparkSession, pattern: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
     """The rows of the files in a folder or glob pattern, at most ``max_files`` per stream batch."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would silently skip a file that is a week older than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(pattern)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakerefine.functions.columns import none_null
-from lakerefine.operators.changes import merge_actions, version_history
+from lakerefine.operators.changes import merge_actions, totals_over_time, version_history
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.joins import prefilter
 from lakerefine.plans.runs import run_batch
 from lakerefine.sources.scratch import materialize, workspace
 from lakerefine.sources.table import Table
 from lakerefine.trips.data import (
+    CORE,
     CORE_VALUES,
     DAMAGED,
     DELIVERY,
@@ -53,10 +54,43 @@ def merge_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of each trip, with the deliveries between which it held."""
     trips = read_trips(spark, data_dir, RAW, UPDATES).where(none_null(KEY))
-    versions = version_history(trips, KEY, DELIVERY, CORE_VALUES, PLAN.prefer)
+    versions = version_history(trips, PLAN.keys, DELIVERY, CORE_VALUES, PLAN.prefer)
     history = Table(spark, f"{workspace(spark, 'tables')}/history", versions.schema)
     history.overwrite(versions)
-    return history.read()
+    return history.read().select(*CORE, "version_no", "valid_from", "valid_to")
+
+
+def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's valid trips and revenue as they stood after every delivery that changed them.
+
+    This shows what a dashboard said in the past without keeping old copies of any table.
+    """
+    trips = read_trips(spark, data_dir, RAW, UPDATES).where(none_null(KEY))
+    versions = version_history(trips, PLAN.keys, DELIVERY, CORE_VALUES, PLAN.prefer)
+    valid = PLAN.cleaning.accepted(versions).withColumn("date", pickup_date())
+    return totals_over_time(valid, ["date"], TOTAL).toDF("date", DELIVERY, "trip_count", "revenue")
+
+
+def delivery_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each delivery brought anew, resent unchanged or corrected.
+
+    Of the corrected trips, the ``repaired`` ones became valid and the ``voided`` ones invalid.
+    """
+    trips = read_trips(spark, data_dir, RAW, UPDATES).where(none_null(KEY))
+    sent = dedupe(trips, [*PLAN.keys, DELIVERY], PLAN.prefer, values=CORE_VALUES)
+    now, before = F.col("now"), F.col("before")
+    return (
+        sent.withColumn("now", F.struct(*CORE_VALUES, PLAN.cleaning.is_valid(sent).alias("valid")))
+        .withColumn("before", F.lag(now).over(Window.partitionBy(*PLAN.keys).orderBy(DELIVERY)))
+        .groupBy(DELIVERY)
+        .agg(
+            F.count_if(before.isNull()).alias("new_trips"),
+            F.count_if(now == before).alias("resent_trips"),
+            F.count_if(now != before).alias("corrected_trips"),
+            F.count_if(now.valid & ~before.valid).alias("repaired_trips"),
+            F.count_if(~now.valid & before.valid).alias("voided_trips"),
+        )
+    )
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,39 @@ SELECT {CORE}, (row_number() OVER timeline)::INT AS version_no, delivery_date AS
 FROM changes WINDOW timeline AS (PARTITION BY {KEY} ORDER BY delivery_date)
 """
 
+REVENUE_REVISIONS_SQL = f"""
+WITH versions AS (SELECT *, {DATE} FROM ({TRIP_VERSION_HISTORY_SQL}) WHERE {VALID}),
+changes AS (
+    SELECT date, valid_from AS delivery_date FROM versions
+    UNION SELECT date, valid_to FROM versions WHERE valid_to IS NOT NULL
+)
+SELECT changes.date, delivery_date, count(valid_from) AS trip_count,
+       coalesce(sum(total_amount) FILTER (isfinite(total_amount)), 0) AS revenue
+FROM changes LEFT JOIN versions
+    ON versions.date = changes.date AND valid_from <= delivery_date
+       AND coalesce(valid_to, 'infinity') > delivery_date
+GROUP BY ALL
+"""
+
+DELIVERY_CHANGE_SUMMARY_SQL = f"""
+WITH sent AS (
+    SELECT {KEY}, delivery_date, {VALID} AS valid,
+           (passenger_count, trip_distance, fare_amount, total_amount) AS state
+    FROM {deduped(WITH_UPDATES, "delivery_date, " + KEY)} WHERE {COMPLETE_KEY}
+),
+compared AS (
+    SELECT *, lag(valid) OVER timeline AS was_valid,
+           state IS DISTINCT FROM lag(state) OVER timeline AS differs
+    FROM sent WINDOW timeline AS (PARTITION BY {KEY} ORDER BY delivery_date)
+)
+SELECT delivery_date, count(*) - count(was_valid) AS new_trips,
+       count(was_valid) FILTER (NOT differs) AS resent_trips,
+       count(was_valid) FILTER (differs) AS corrected_trips,
+       count(*) FILTER (valid AND NOT was_valid) AS repaired_trips,
+       count(*) FILTER (was_valid AND NOT valid) AS voided_trips
+FROM compared GROUP BY ALL
+"""
+
 LAYER_RECONCILIATION_SQL = f"""
 SELECT {DATE},
        count(*) FILTER (layer = 'raw') AS raw_rows,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakerefine.concurrency import side_by_side
 from lakerefine.functions.columns import finite, none_null
+from lakerefine.operators.conform import schema_drift
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.quality.lookups import unknown_ids
 from lakerefine.quality.profile import profile_columns
@@ -21,11 +22,13 @@ from lakerefine.trips.data import (
     DELIVERY,
     DROPOFF_ZONE,
     KEY,
+    LEGACY,
     PICKUP,
     PICKUP_ZONE,
     PLAN,
     RAW,
     TOTAL,
+    TRIP_SCHEMA,
     UPDATES,
     VENDOR,
     read_table,
@@ -41,6 +44,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_trips(spark, data_dir, RAW))
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the archive's layout differs from today's, and which values a backfill would lose."""
+    return schema_drift(read_table(spark, data_dir, LEGACY), TRIP_SCHEMA)
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete keys that occur more than once. One variant is a resend, more are a conflict."""
     return (

@@ -46,6 +46,10 @@ UNION ALL SELECT 'gate', 'gold', bool_and(coalesce(measure >= 0, false))::DOUBLE
           FROM gold WHERE mart = 'revenue_by_day' HAVING count(*) > 0
 """
 
+GATED_RUN_RESTART_SQL = f"""
+FROM {marts(CLEAN_FIRST_LOAD)} WHERE (SELECT bool_and({COMPLETE_KEY}) FROM raw_trips)
+"""
+
 
 def _marts_after_gated_runs(deduped_batches: str) -> str:
     return f"""
@@ -62,6 +66,12 @@ GATED_INCREMENTAL_RUNS_SQL = _marts_after_gated_runs(batches("trip_updates"))
 
 GATED_RESCAN_RUN_SQL = _marts_after_gated_runs(batches(WITH_UPDATES, "1"))
 
+_COMPLETE_BATCHES = f"(FROM {batches('trip_updates', '1')} WHERE {COMPLETE_KEY})"
+
+BUCKETED_MERGE_RUN_SQL = _marts_after_gated_runs(_COMPLETE_BATCHES)
+
+NEW_FILES_ONLY_RUNS_SQL = _marts_after_gated_runs(_COMPLETE_BATCHES)
+
 GATE_BLOCKS_DOWNSTREAM_SQL = f"""
 WITH arrived AS {batches("damaged_trips", "1")},
 seen AS (

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.plans.incremental import IncrementalMarts
-from lakerefine.sources.files import Location
 from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.raw import land, split_by_date
 from lakerefine.sources.scratch import workspace
@@ -44,7 +43,6 @@ from lakerefine.trips.data import (
     file_pattern,
     new_lake,
     read_trips,
-    table_path,
 )
 
 
@@ -165,6 +163,6 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trip_stream(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """The tables' own files as a stream, in about as many stream batches as there are tables."""
-    files = sum(Location(spark, table_path(data_dir, table)).usage().files for table in tables)
+    files = len(read_trips(spark, data_dir, *tables).inputFiles())
     per_batch = max(1, math.ceil(files / len(tables)))
     return file_stream(spark, file_pattern(data_dir, *tables), TRIP_SCHEMA, per_batch)

@@ -136,13 +136,13 @@ def test_held_out_trips_are_predicted_far_better_than_by_the_median(
         f"""SELECT median({target}) FILTER {training}, count(*) FILTER (NOT {training})
             FROM (SELECT *, {seconds} FROM raw_trips)
             WHERE isfinite(trip_distance) AND trip_distance > 0 AND {usable}"""
-    ).fetchone()
+    ).fetchall()[0]
     sane, error, baseline = database.sql(
         f"""SELECT count(*) FILTER (isfinite(predicted) AND predicted > 0),
                    median(abs(predicted - {target})) FILTER ({known}),
                    median(abs({median} - {target})) FILTER ({known})
             FROM (SELECT *, {seconds} FROM result)"""
-    ).fetchone()
+    ).fetchall()[0]
     assert len(result) == sane == others
     assert error <= allowed * baseline
 

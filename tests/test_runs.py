@@ -8,9 +8,8 @@ import pytest
 from lakerefine import Lake, Period, QualityError, run_batch, run_gated
 from lakerefine.plans.admission import admit
 from lakerefine.plans.incremental import IncrementalMarts
-from lakerefine.sources.serving import trial_database
+from lakerefine.sources.serving import PublishError, ServingDatabase, trial_database
 from lakerefine.trips.data import DELIVERY, PLAN, TOTAL, TRIP_SCHEMA, VENDOR
-from lakerefine.trips.drills import UnreachableDatabase
 from tests.support import NAN, assert_rows, data_files, trip, trips
 
 FEBRUARY = datetime(2024, 2, 20, 18)
@@ -85,8 +84,8 @@ def test_no_input_fails_the_first_gate_but_not_an_unchecked_run(spark, root):
 
 
 def test_a_resumed_run_repeats_only_the_broken_step(spark, root, tmp_path):
-    raw, outage = trips(spark, trip()), UnreachableDatabase()
-    with pytest.raises(ConnectionError):
+    raw, outage = trips(spark, trip()), ServingDatabase("jdbc:unreachable:")
+    with pytest.raises(PublishError):
         run_gated(spark, PLAN, raw, root, run_id="monday", serving=outage, parallel_marts=1)
     assert [mart.name for mart in (tmp_path / "gold").iterdir()] == ["revenue_by_day"]
     finished = data_files(tmp_path / "bronze") | data_files(tmp_path / "silver")
