@@ -33,6 +33,9 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    if options.command is None:
+        _list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakerefine").setLevel(logging.INFO)
     spark = SparkSession.builder.config(map=dict(options.conf)).getOrCreate()
@@ -106,6 +109,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _list_queries() -> None:
+    for name, query in sorted(QUERIES.items()):
+        print(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}")
+
+
 def _lake_options(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
     return {"serving": ServingDatabase.from_session(spark), "null_safe": options.null_safe}
 
@@ -166,8 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("contract", help="a TOML file of checks")
     check.add_argument("files", help="a Parquet folder or file pattern")
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="see 'queries'")
     query.add_argument("folder", help="holds each table as <name>.parquet")
     query.add_argument("--output", metavar="URI", help="a new folder for the whole result")
     query.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser

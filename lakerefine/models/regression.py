@@ -74,21 +74,24 @@ class RobustModel:
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the column ``output``, which is finite and positive even without features."""
-        trusted = F.col("_rows") >= _MIN_SEGMENT_ROWS
-        line = F.when(trusted, F.col("_line")).otherwise(F.lit(self.default_line))
         features = enumerate(named(self.features), start=1)
         terms = [f"_line[{position}] * {_bounded(feature)}" for position, feature in features]
-        rows = (
-            self.lines.attach(rows.withColumn("_segment", key_hash(self.segments)), "left")
-            .withColumn("_line", line)
-            .withColumn(output, F.expr(_bounded(" + ".join(["_line[0]", *terms]))))
-            .drop("_segment", "_rows", "_line")
-        )
+        on_line = F.expr(_bounded(" + ".join(["_line[0]", *terms])))
+        rows = self._with_line(rows).withColumn(output, on_line).drop("_line")
         adjusted = F.expr(f"{quoted(output)} * coalesce(_factor, 1)")
         for factor in self.factors:
             rows = factor.attach(rows, "left").withColumn(output, adjusted).drop("_rows", "_factor")
         return rows
 
+    def _with_line(self, rows: DataFrame) -> DataFrame:
+        default = F.lit(self.default_line)
+        if not self.segments:
+            return rows.withColumn("_line", default)
+        line = F.when(F.col("_rows") >= _MIN_SEGMENT_ROWS, F.col("_line")).otherwise(default)
+        in_segments = rows.withColumn("_segment", key_hash(self.segments))
+        with_lines = self.lines.attach(in_segments, "left")
+        return with_lines.withColumn("_line", line).drop("_segment", "_rows")
+
     def _with_factor(self, training: DataFrame, category: str) -> RobustModel:
         miss = F.expr(f"ln({_bounded(quoted(self.target))} / _predicted)")
         sane = f"FILTER (WHERE abs(_miss) < {_ABSURD_LOG_RATIO})"

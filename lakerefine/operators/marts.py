@@ -54,8 +54,9 @@ class Mart:
 
     def combine(self, summary: DataFrame) -> DataFrame:
         """The mart from a :func:`summarize` result that was split into parts with ``per``."""
-        total = F.sum(quoted(self.measure)).alias(self.measure)
-        return self.pick(summary).groupBy(quoted(self.key)).agg(total)
+        parts = self.pick(summary)
+        total = F.sum(quoted(self.measure)).cast(parts.schema[self.measure].dataType)
+        return parts.groupBy(quoted(self.key)).agg(total.alias(self.measure))
 
 
 def summarize(rows: DataFrame, marts: Sequence[Mart], per: Sequence[str] = ()) -> DataFrame:

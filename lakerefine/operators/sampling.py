@@ -26,12 +26,13 @@ def stratified_sample(
     ticket = key_hash(units.columns, seed)
     position = ticket / 2.0**64 + 0.5
     band = F.width_bucket(position, F.lit(0.9 / one_in), F.lit(1.1 / one_in), F.lit(_BANDS))
-    banded = units.withColumn("_band", band)
 
     stratum = Window.partitionBy(named(strata))
     lower_bands = F.sum("count").over(stratum.orderBy("_band")) - F.col("count")
     cuts = (
-        banded.groupBy(*named(strata), "_band")
+        units.distinct()
+        .withColumn("_band", band)
+        .groupBy(*named(strata), "_band")
         .count()
         .withColumn("stratum_rows", F.sum("count").over(stratum))
         .withColumn("_places", F.expr(f"(stratum_rows + {one_in - 1}) DIV {one_in}") - lower_bands)
@@ -42,8 +43,9 @@ def stratified_sample(
     in_band = Window.partitionBy(*named(strata), "_band").orderBy(ticket, *named(units.columns))
     return (
         GroupFacts.of(cuts, strata, "stratum_rows")
-        .attach(banded)
+        .attach(units.withColumn("_band", band))
         .where("_band <= _cut")
+        .distinct()
         # Outright winners each get a band of their own, so that they never gather in one task.
         .withColumn("_band", F.when(F.expr("_band < _cut"), F.struct(*named(units.columns))))
         .withColumn("_rank", F.row_number().over(in_band))

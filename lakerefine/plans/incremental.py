@@ -1,59 +1,75 @@
-"""Keep marts current at a cost that follows the change, not the size of the table.
-
-Beside the marts lies a small table of their subtotals per partition of the source. A refresh
-recomputes the subtotals of the partitions that changed and adds all subtotals up again. Unlike
-adding and subtracting differences, this can be repeated safely, never drifts, and recovers when a
-NaN is corrected.
-"""
+"""Gates and marts of a whole table, at a cost that follows its changed partitions."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakerefine.concurrency import side_by_side
+from lakerefine.operators.cleaning import Cleaning
 from lakerefine.operators.marts import Mart, summarize
-from lakerefine.plans.lake import Lake
-from lakerefine.sources.keyed_table import Touched
-from lakerefine.sources.literal import literal_frame
+from lakerefine.quality.contract import Check, Contract
+from lakerefine.sources.bookmark import Bookmark, versions
+from lakerefine.sources.files import Location, digest
+from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+
+def enforce_on_table(contract: Contract, table: KeyedTable, passed: Bookmark) -> None:
+    """Raise a ``QualityError`` unless the stored table meets the contract.
+
+    Partitions that have ``passed`` before are not read again if the others alone settle every
+    check. A failure is always measured and reported on the whole table.
+    """
+    if not table.partition_by or not all(_holds_by_parts(c, table) for c in contract.checks):
+        contract.enforce(table.read())
+        return
+    current = versions(contract, table)
+    changed = passed.pending(current)
+    if changed and all(check.passed for check in contract.evaluate(table.read(changed)).collect()):
+        log.info("%s passed its checks in %d changed partitions", contract.table, len(changed))
+    else:
+        contract.enforce(table.read())
+    passed.save(current)
+
+
+def subtotals(
+    source: Table, marts: Sequence[Mart], folder: Location, cleaning: Cleaning | None = None
+) -> DataFrame:
+    """The marts of each partition of ``source``, or of its valid rows, for :meth:`Mart.combine`.
+
+    They are kept in a small table under ``folder``, and only those of changed partitions are
+    computed anew. Unlike adding and subtracting differences, this can be repeated safely, never
+    drifts, and recovers when a NaN is corrected.
+    """
+    current = versions((marts, cleaning), source)
+    location = folder / digest(source.path, repr(marts), repr(cleaning))
+    done = Bookmark(location / "_bookmark")
+    changed = done.pending(current)
+
+    rows = source.read(changed)
+    fresh = summarize(cleaning.accepted(rows) if cleaning else rows, marts, source.partition_by)
+    table = Table(source.spark, location.uri, fresh.schema, source.partition_by)
+    if changed is None:
+        table.overwrite(fresh)
+    elif changed:
+        # A blank row, which belongs to no mart, also replaces a partition left without totals.
+        blanks = source.spark.sql("SELECT 1").select(F.inline(table.partition_values(changed)))
+        table.replace_partitions(fresh.unionByName(blanks, allowMissingColumns=True))
+    done.save(current)
+    return table.read(None if changed is None else current)
+
 
-@dataclass(frozen=True)
-class IncrementalMarts:
-    """The lake's marts over the valid rows of ``source``, which is its bronze or silver table."""
-
-    lake: Lake
-    source: Table
-
-    def refresh(self, touched: Touched) -> None:
-        """Bring the marts up to date after a write to these partitions of the source."""
-        subtotals = self._refresh_subtotals(touched).read()
-
-        def publish(mart: Mart) -> None:
-            table = self.lake.marts[mart.name]
-            table.overwrite(mart.combine(subtotals))
-            if self.lake.serving is not None:
-                self.lake.serving.reload(table.read(), mart.name)
-
-        side_by_side(self.lake.spark, publish, self.lake.plan.marts, self.lake.parallel_marts)
-
-    def _refresh_subtotals(self, touched: Touched) -> Table:
-        spark, layout = self.lake.spark, self.source.partition_by
-        fresh = self._subtotals(touched)
-        table = Table(spark, self.lake.location("subtotals").uri, fresh.schema, layout)
-        if touched is None:
-            table.overwrite(fresh)
-        elif not table.exists():
-            table.overwrite(self._subtotals(None))
-        else:
-            # A blank row, which belongs to no mart, also replaces a partition left without totals.
-            blanks = literal_frame(spark, touched, fresh.select(*layout).schema)
-            table.replace_partitions(fresh.unionByName(blanks, allowMissingColumns=True))
-        return table
-
-    def _subtotals(self, partitions: Touched) -> DataFrame:
-        plan = self.lake.plan
-        valid = plan.cleaning.accepted(self.source.read(partitions))
-        return summarize(valid, plan.marts, per=self.source.partition_by)
+def _holds_by_parts(check: Check, table: KeyedTable) -> bool:
+    """Whether a table passes if some partitions do and the rest were part of a table that did."""
+    if check.metric.name in ("row_count", "min"):
+        return check.op in (">", ">=")
+    allows_none = check.op in ("=", "<=") and check.threshold == 0
+    if check.metric.name == "duplicate_count":
+        covers_key = set(table.keys) <= set(check.metric.columns)
+        return allows_none and covers_key and table.keys_fix_partition
+    return allows_none and check.metric.name == "missing_count"

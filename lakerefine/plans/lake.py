@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,28 +16,29 @@ from lakerefine.functions.calendar import Period
 from lakerefine.functions.columns import named
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.joins import fits_broadcast, join_on
-from lakerefine.operators.marts import Mart, stack_marts, summarize
+from lakerefine.operators.marts import stack_marts, summarize
+from lakerefine.plans.incremental import enforce_on_table, subtotals
 from lakerefine.plans.plan import Plan
+from lakerefine.sources.bookmark import Bookmark, Versions, versions
 from lakerefine.sources.bucketed_table import BucketedTable
 from lakerefine.sources.compaction import FILE_BYTES, compact
-from lakerefine.sources.files import Location, digest
-from lakerefine.sources.keyed_table import Footprint, KeyedTable, Touched
+from lakerefine.sources.files import Location
+from lakerefine.sources.keyed_table import Footprint, KeyedTable
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import staged
 from lakerefine.sources.serving import ServingDatabase
-from lakerefine.sources.table import Table
-
-log = logging.getLogger(__name__)
+from lakerefine.sources.table import Table, Touched
 
 LAYERS = ("bronze", "silver", "gold")
 
 
 @dataclass(frozen=True)
 class BronzeChange:
-    """The keys of the one batch by which bronze is ahead of silver."""
+    """The one batch by which bronze is ahead of silver, as long as both have these versions."""
 
     keys: DataFrame
     footprint: Footprint
+    versions: Versions
 
 
 @dataclass(frozen=True)
@@ -44,11 +46,13 @@ class Lake:
     """The folders ``bronze``, ``silver``, ``gold/<mart>`` and ``quarantine`` under one URI.
 
     Every step can be repeated without harm, except that rows with a null in their key are stored
-    again each time unless ``null_safe`` is set.
+    again each time unless ``null_safe`` is set. Steps that follow a stored layer read only its
+    changed partitions. What they remember for that, in ``_bookmarks`` and ``_subtotals``, may be
+    deleted between runs.
 
     Attributes:
         serving: Where :meth:`load_gold` publishes the marts, if anywhere.
-        parallel_marts: How many marts are written at the same time.
+        parallel_writes: How many lake marts and serving tables are written at the same time.
     """
 
     spark: SparkSession
@@ -57,7 +61,7 @@ class Lake:
     raw_schema: StructType
     serving: ServingDatabase | None = None
     null_safe: bool = False
-    parallel_marts: int = 4
+    parallel_writes: int = 6
 
     @classmethod
     def open(cls, spark: SparkSession, plan: Plan, root: str, **options) -> Lake:
@@ -107,26 +111,30 @@ class Lake:
         self.bronze.require_schema(rows)
         footprint = self.bronze.footprint(rows) if self._silver_is_current() else None
         self.bronze.upsert_deduped(rows, self.plan.prefer, within=footprint)
-        return BronzeChange(raw.select(named(self.plan.keys)), footprint) if footprint else None
+        if footprint is None:
+            return None
+        return BronzeChange(raw.select(named(self.plan.keys)), footprint, self._silver_versions())
 
     def load_silver(self, change: BronzeChange | None = None) -> Touched:
         """Bring silver to the state of having all valid rows of stored bronze merged into it.
 
-        Given the latest ``change``, only the bronze rows which that concerns are merged. After a
-        failed run, new rules or any other write there is none, and all of them are.
+        Given the latest ``change``, only the bronze rows which that concerns are merged. Otherwise
+        it is those of each partition that either layer has changed, or all if the rules are new.
 
         Nothing is deleted: a record that was corrected to invalid values keeps its last valid
         version. Use :meth:`apply_to_silver` with ``delete_invalid`` to drop it instead.
         """
-        rows, bound = self.bronze.read(change.footprint.partitions if change else None), None
-        if change and fits_broadcast(self.spark, change.footprint.key_bytes):
+        bookmark, current = self._bookmark("silver"), self._silver_versions()
+        rows, bound = self.bronze.read(bookmark.pending(current)), None
+        is_latest = change is not None and change.versions == current
+        if is_latest and fits_broadcast(self.spark, change.footprint.key_bytes):
             rows = join_on(rows, F.broadcast(change.keys), self.plan.keys, "left_semi")
             bound = change.footprint
         period = self.plan.cleaning.period
         in_period = F.col("year").isin(*period.years) & F.col("month").isin(*period.months)
         valid = self.plan.cleaning.accepted(rows.where(in_period))
         touched = self.silver.upsert(valid, check_keys=False, within=bound)
-        self._silver_is_current_marker().touch()
+        bookmark.save(self._silver_versions())
         return touched
 
     def load_bronze_and_silver(self, batch: DataFrame) -> None:
@@ -161,17 +169,18 @@ class Lake:
         In the lake a new measure replaces that of an equal key and other keys stay. The serving
         table holds only the new rows.
         """
-        rows = self.silver.read() if rows is None else rows
-        with staged(summarize(rows, self.plan.marts)) as summary:
+        if rows is None:
+            self._publish(self._marts_of(self.silver))
+        else:
+            with staged(summarize(rows, self.plan.marts)) as summary:
+                self._publish({mart.name: mart.pick(summary) for mart in self.plan.marts})
 
-            def publish(mart: Mart) -> None:
-                totals = mart.pick(summary)
-                self.marts[mart.name].upsert(totals, check_keys=False)
-                if self.serving is not None:
-                    self.serving.reload(totals, mart.name)
-                    log.info("Published %s", mart.name)
+    def sync_gold(self, source: KeyedTable) -> None:
+        """Make the marts equal to those of the valid rows of the bronze or silver table.
 
-            side_by_side(self.spark, publish, self.plan.marts, self.parallel_marts)
+        Unlike with :meth:`load_gold`, a group that has lost its last row disappears.
+        """
+        self._publish(self._marts_of(source), replace=True)
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Merge the small files of bronze and silver. No row changes."""
@@ -179,7 +188,7 @@ class Lake:
         for table in (self.bronze, self.silver):
             compact(table, file_bytes)
         if silver_was_current:
-            self._silver_is_current_marker().touch()
+            self._bookmark("silver").save(self._silver_versions())
 
     def tables_of(self, layer: str) -> dict[str, KeyedTable]:
         """The tables of a layer, under the names that the plan's contracts use."""
@@ -191,7 +200,7 @@ class Lake:
         """Raise a ``QualityError`` unless the layer's stored tables meet their contracts."""
         for name, table in self.tables_of(layer).items():
             if name in self.plan.contracts:
-                self.plan.contracts[name].enforce(table.read())
+                enforce_on_table(self.plan.contracts[name], table, self._bookmark(f"{name}_gate"))
 
     def stored_marts(self) -> DataFrame:
         """The rows of all marts in the lake, as ``mart``, ``group_key`` and ``measure``."""
@@ -201,13 +210,30 @@ class Lake:
         """The same view of the serving database."""
         return stack_marts({name: self.serving.read(self.spark, name) for name in self.marts})
 
-    def _silver_is_current(self) -> bool:
-        return self.silver.exists() and self._silver_is_current_marker().exists()
+    def _marts_of(self, source: KeyedTable) -> dict[str, DataFrame]:
+        cleaning = None if source is self.silver else self.plan.cleaning
+        parts = subtotals(source, self.plan.marts, self.location("_subtotals"), cleaning)
+        return {mart.name: mart.combine(parts) for mart in self.plan.marts}
+
+    def _publish(self, marts: Mapping[str, DataFrame], *, replace: bool = False) -> None:
+        writes = []
+        for name, rows in marts.items():
+            table = self.marts[name]
+            store = table.overwrite if replace else partial(table.upsert, check_keys=False)
+            writes.append(partial(store, rows))
+            if self.serving is not None:
+                writes.append(partial(self.serving.reload, rows, name))
+        side_by_side(self.spark, call, writes, self.parallel_writes)
 
-    def _silver_is_current_marker(self) -> Location:
-        """A name that holds only for today's rules and today's files of both layers."""
-        files = (self.bronze.fingerprint(), self.silver.fingerprint())
-        return self.location(f"_silver_is_current/{digest(str(self.plan.cleaning), *files)}")
+    def _bookmark(self, step: str) -> Bookmark:
+        return Bookmark(self.location(f"_bookmarks/{step}"))
+
+    def _silver_versions(self) -> Versions:
+        return versions(self.plan.cleaning, self.bronze, self.silver)
+
+    def _silver_is_current(self) -> bool:
+        bookmark = self._bookmark("silver")
+        return self.silver.exists() and bookmark.pending(self._silver_versions()) == set()
 
     @cached_property
     def _no_rows(self) -> DataFrame:

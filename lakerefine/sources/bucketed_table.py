@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lakerefine.functions.columns import named
 from lakerefine.sources.files import Location, digest, list_files
 from lakerefine.sources.keyed_table import KeyedTable
+from lakerefine.sources.table import BUCKETS_MARKER
 
 BUCKET_BYTES = 2**30
 
@@ -51,8 +52,14 @@ class BucketedTable(KeyedTable):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         self.require_schema(rows)
+        self._insert(self._arranged(rows))
+
+    def _rewrite(self, kept: DataFrame, new_rows: DataFrame) -> None:
+        self._insert(self._arranged(kept).unionByName(self._arranged(new_rows)))
+
+    def _insert(self, rows: DataFrame) -> None:
         in_table_order = rows.select(named(self.spark.table(self._name).columns))
-        self._arranged(in_table_order).write.insertInto(self._name, overwrite=True)
+        in_table_order.write.insertInto(self._name, overwrite=True)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Spark leaves this shuffle out where the rows already lie that way.
@@ -90,9 +97,9 @@ class BucketedTable(KeyedTable):
 
     def _require_layout(self, layout: str) -> None:
         """Files that were hashed another way would make a merge miss their keys without notice."""
-        marker = self._folder / f"_buckets-{digest(layout)}"
+        marker = self._folder / f"{BUCKETS_MARKER}-{digest(layout)}"
         if marker.exists():
             return
-        if self.exists() or self._folder.count_matches("_buckets-*"):
-            raise ValueError(f"{self.path} was not created as {layout}")
+        if self.exists() or self._folder.count_matches(f"{BUCKETS_MARKER}-*"):
+            raise ValueError(f"{self.path} was not created with {self.buckets} buckets of this key")
         marker.touch()

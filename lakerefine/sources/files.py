@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -66,6 +67,14 @@ class Location:
         """Create an empty file, and the folders above it, unless it is there already."""
         self.system.createNewFile(self.path)
 
+    def read_text(self) -> str:
+        with closing(self.system.open(self.path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self.system.create(self.path)) as stream:
+            stream.write(text.encode())
+
     def count_matches(self, pattern: str) -> int:
         """How many entries below this folder match a glob pattern."""
         return len(self._glob(pattern))

@@ -19,13 +19,10 @@ from lakerefine.functions.columns import named, none_null, row_bytes
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.joins import fits_broadcast, join_on, shuffled_side
 from lakerefine.sources.scratch import staged
-from lakerefine.sources.table import Partition, RefusedBatch, Table
+from lakerefine.sources.table import Partition, RefusedBatch, Table, Touched
 
 log = logging.getLogger(__name__)
 
-Touched = set[Partition] | None
-"""The partitions that a batch concerned; ``None`` stands for the whole table."""
-
 
 class RepeatedKeys(RefusedBatch):
     reason = "repeated_keys"
@@ -46,8 +43,9 @@ class Footprint:
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
-    """A table that holds each key once. Every upsert creates the table if it is absent.
+    """A table that holds each key once.
 
+    Every upsert creates the table if it is absent, and returns the partitions that it concerned.
     A batch is evaluated up to three times, so it must give the same rows each time. Wrap one that
     is costly to compute in :func:`lakerefine.sources.scratch.staged`.
 
@@ -161,11 +159,14 @@ class KeyedTable(Table):
         rewritten = (footprint.filled_partitions | shrunk) - emptied
         if rewritten:
             kept = self._join(stored.where(self.within(rewritten)), keys, "left_anti")
-            self.replace_partitions(kept.unionByName(self._arranged(new_rows)))
+            self._rewrite(kept, new_rows)
         self.clear_partitions(emptied)
         log.info("Merged a batch into %d partitions of %s", len(rewritten | emptied), self.path)
         return footprint.partitions | shrunk
 
+    def _rewrite(self, kept: DataFrame, new_rows: DataFrame) -> None:
+        self.replace_partitions(kept.unionByName(self._arranged(new_rows)))
+
     def _keys_to_join(
         self, batch: DataFrame, footprint: Footprint | None, *, repeat: bool = False
     ) -> DataFrame:

@@ -73,6 +73,7 @@ class ServingDatabase:
                 raise PublishError(f"{name} does not hold the {expected} rows that were written")
         finally:
             rows.unpersist()
+        log.info("Published %d rows to %s", expected, name)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         name = self.table_prefix + table

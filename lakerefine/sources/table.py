@@ -12,22 +12,30 @@ swapped, which must then be reloaded from raw.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lakerefine.functions.columns import named, quoted
-from lakerefine.sources.files import Location, digest
+from lakerefine.sources.files import Location
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import OwnFolder, staged
 
 Partition = tuple
-"""The values of a table's partition columns, in their order."""
+"""The values of a table's partition columns, in their order. Each may also be given as text."""
+
+Touched = set[Partition] | None
+"""Some partitions of a table; ``None`` stands for all of it."""
+
+BUCKETS_MARKER = "_buckets"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class RefusedBatch(ValueError):
@@ -63,16 +71,26 @@ class Table:
         rows = self._scan(location)
         return rows if partitions is None else rows.where(self.within(partitions))
 
-    def fingerprint(self) -> str:
-        """A text that changes with every write, because Spark never reuses a file name."""
-        return digest(*sorted(self.read().inputFiles()))
+    def files(self) -> dict[Partition, list[str]]:
+        """The sorted names of each partition's files, under its values as text."""
+        found = defaultdict(list)
+        for uri in sorted(self.read().inputFiles()):
+            *folders, name = unquote(uri).split("/")[-1 - len(self.partition_by) :]
+            values = (unquote(folder.partition("=")[2]) for folder in folders)
+            found[tuple(None if value == _NULL_FOLDER else value for value in values)].append(name)
+        return dict(found)
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter, never null, that prunes a scan to these partitions."""
         # Structs compare nulls as equal, unlike bare values.
+        of_row = F.struct(*named(self.partition_by))
+        return F.array_contains(self.partition_values(partitions), of_row)
+
+    def partition_values(self, partitions: Collection[Partition]) -> Column:
+        """The partitions as an array of structs with the names and types of their columns."""
         layout = StructType([StructField(n, self.schema[n].dataType) for n in self.partition_by])
-        wanted = F.array(*(F.struct(*map(F.lit, values)) for values in partitions))
-        return F.array_contains(wanted.cast(ArrayType(layout)), F.struct(*named(self.partition_by)))
+        literals = F.array(*(F.struct(*map(F.lit, values)) for values in partitions))
+        return literals.cast(ArrayType(layout))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. They may be computed from the table itself.
@@ -212,6 +230,8 @@ class Table:
         return self._in_declared_order(rows)
 
     def _write(self, rows: DataFrame, location: Location, overwrite_mode: str) -> None:
+        if self.partition_by and self._folder.count_matches(f"{BUCKETS_MARKER}-*"):
+            raise ValueError(f"{self.path} is bucketed, and must be written with its buckets")
         (
             self._in_declared_order(rows)
             .write.mode("overwrite")

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lakerefine.functions.columns import named
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.joins import join_on, prefilter
-from lakerefine.sources.keyed_table import KeyedTable, Touched
+from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.scratch import staged
 from lakerefine.sources.table import Table
 
@@ -57,18 +57,17 @@ def upsert_stream(
     table: KeyedTable,
     prefer: Sequence[str],
     checkpoint: str,
-    then: Callable[[Touched], None] | None = None,
+    then: Callable[[], None] | None = None,
 ) -> DataStreamWriter:
     """Keep the greatest row of each key in a table, whatever the order of arrival.
 
-    The table is the only state, so no row is ever too late. ``then`` is told after each batch
-    which partitions it concerned.
+    The table is the only state, so no row is ever too late. ``then`` is called after each batch.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = table.upsert_if_greater(batch, prefer)
+        table.upsert_if_greater(batch, prefer)
         if then is not None:
-            then(touched)
+            then()
 
     return for_each_batch(stream, apply, checkpoint)
 

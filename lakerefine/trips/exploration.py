@@ -50,7 +50,7 @@ def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """One in a hundred of every vendor's trips, drawn at random but repeatably."""
-    trips = read_trips(spark, data_dir, RAW).where(none_null(KEY)).select(*KEY).distinct()
+    trips = read_trips(spark, data_dir, RAW).where(none_null(KEY)).select(*KEY)
     sample = stratified_sample(trips, [VENDOR], one_in=100, seed=seed)
     return sample.withColumnRenamed("stratum_rows", "vendor_trips")
 

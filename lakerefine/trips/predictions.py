@@ -91,9 +91,9 @@ def fit_fare_model(training: DataFrame) -> RobustModel | None:
 
 
 def fit_duration_model(training: DataFrame) -> RobustModel | None:
-    """A curve in distance, since long trips are faster, scaled by the traffic of hour and zones."""
-    categories = ["traffic_hour", *_ROUTE]
-    return RobustModel.fit(training, "seconds", [DISTANCE, "root_distance"], categories=categories)
+    """A curve in distance, since long trips are faster, scaled by the traffic of the hour."""
+    curve = [DISTANCE, "root_distance"]
+    return RobustModel.fit(training, "seconds", curve, categories=["traffic_hour"])
 
 
 def score_trips(raw: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def score_trips(raw: DataFrame) -> DataFrame:
     The signals, each in standard deviations and null where a value is missing, are:
 
     - ``fare_z``: the fare against the tariff for the trip's distance and duration
-    - ``duration_z``: the duration against that of such a distance at this hour and place
+    - ``duration_z``: the duration against that of such a distance at this hour
     - ``distance_z``: the distance against the median between the same zones
     - ``total_z``: the total against the sum of the charges
     - ``extras_z``: tip, tolls and surcharge against the fare

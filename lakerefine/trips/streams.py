@@ -6,11 +6,11 @@ Each query runs its stream until the files are used up, and returns what it has
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.plans.incremental import IncrementalMarts
 from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.raw import land, split_by_date
 from lakerefine.sources.scratch import workspace
@@ -58,7 +58,7 @@ def stream_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marts of the valid current trips, refreshed after every stream batch."""
     lake = new_lake(spark, null_safe=True)
     trips = PLAN.dated(_trip_stream(spark, data_dir, RAW, UPDATES))
-    refresh, checkpoint = IncrementalMarts(lake, lake.bronze).refresh, lake.location("_checkpoint")
+    refresh, checkpoint = partial(lake.sync_gold, lake.bronze), lake.location("_checkpoint")
     drain(upsert_stream(trips, lake.bronze, LATEST_FIRST, checkpoint.uri, then=refresh))
     return lake.stored_marts()
 

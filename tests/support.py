@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import math
 import os
 from collections.abc import Iterable, Iterator
@@ -13,6 +15,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from lakerefine.catalog import QUERIES
 from lakerefine.sources.literal import literal_frame
 from lakerefine.trips.data import TRIP_SCHEMA
 
@@ -91,6 +94,14 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(name: str) -> str | None:
+    """The DuckDB SQL that lies beside a ready-made query, if SQL can state its result."""
+    module = f"{QUERIES[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -123,6 +134,13 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def make_unreadable(*folders: Path) -> None:
+    """Made-up damage to data files, so that a test fails if anything reads them."""
+    for folder in folders:
+        for file in data_files(folder):
+            file.write_bytes(b"not Parquet")
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,17 +1,14 @@
-import random
 from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakerefine.sources.keyed_table import KeyedTable, RepeatedKeys
 from lakerefine.sources.literal import literal_frame
 from lakerefine.sources.table import SchemaMismatch
+from tests.merge_model import KEYS, SCHEMA, merged_by_hand, random_batches
 from tests.support import assert_rows, data_files, without_broadcasts
 
-SCHEMA = StructType([StructField(n, IntegerType()) for n in ("id", "line", "bucket", "amount")])
-
 
 @pytest.fixture
 def frame(spark):
@@ -20,42 +17,21 @@ def frame(spark):
 
 @pytest.fixture
 def new_table(spark, tmp_path):
-    def create(partition_by=("bucket",), **options):
+    def create(partition_by=("shelf",), **options):
         path = str(tmp_path / "table")
-        return KeyedTable(spark, path, SCHEMA, partition_by, keys=("id", "line"), **options)
+        return KeyedTable(spark, path, SCHEMA, partition_by, keys=KEYS, **options)
 
     return create
 
 
-def random_batches(seed, bucket_follows_key):
-    chance = random.Random(seed)
-    keys = [(id_, line) for id_ in (None, 1, 2, 3, 4) for line in (None, 1, 2)]
-    return [
-        [
-            (*key, key[0] if bucket_follows_key else chance.choice([None, *range(6)]), amount)
-            for key in chance.sample(keys, size)
-            for amount in [chance.choice([None, *range(9)])]
-        ]
-        for size in (10, 0, 3, 8)
-    ]
-
-
-def merged_by_hand(batches, null_safe):
-    stored = []
-    for batch in batches:
-        replaced = {row[:2] for row in batch if null_safe or None not in row[:2]}
-        stored = [row for row in stored if row[:2] not in replaced] + batch
-    return stored
-
-
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize(
     "partition_by, keys_fix_partition, broadcast",
     [
         ((), False, True),
-        (("bucket",), True, True),
-        (("bucket",), False, True),
-        (("bucket",), False, False),
+        (("shelf",), True, True),
+        (("shelf",), False, True),
+        (("shelf",), False, False),
     ],
 )
 def test_upserts_agree_with_a_merge_by_hand(
@@ -72,9 +48,9 @@ def test_upserts_agree_with_a_merge_by_hand(
 def test_untouched_partitions_keep_their_files(new_table, frame, tmp_path):
     table = new_table()
     table.upsert(frame((1, 1, 1, 10), (2, 1, 2, 20)))
-    untouched = data_files(tmp_path / "table/bucket=1")
+    untouched = data_files(tmp_path / "table/shelf=1")
     assert table.upsert(frame((2, 1, 2, None))) == {(2,)}
-    assert data_files(tmp_path / "table/bucket=1") == untouched
+    assert data_files(tmp_path / "table/shelf=1") == untouched
     assert_rows(table.read(), [(1, 1, 1, 10), (2, 1, 2, None)])
 
 
@@ -137,13 +113,13 @@ def test_keys_with_a_null_only_repeat_where_null_matches_null(new_table, frame):
 def test_columns_are_matched_by_name(new_table, frame):
     table = new_table()
     table.upsert(frame((1, 1, 1, 10)))
-    table.upsert(frame((2, 3, 1, 20)).select("amount", "bucket", "line", "id"))
+    table.upsert(frame((2, 3, 1, 20)).select("amount", "shelf", "line", "id"))
     assert_rows(table.read(), [(1, 1, 1, 10), (2, 3, 1, 20)])
 
 
 def test_a_fine_layout_gets_one_file_per_small_partition(spark, new_table, tmp_path):
     rows = spark.range(200, numPartitions=8).selectExpr(
-        "int(id) AS id", "1 AS line", "int(id % 5) AS bucket", "0 AS amount"
+        "int(id) AS id", "1 AS line", "int(id % 5) AS shelf", "0 AS amount"
     )
     new_table(many_partitions=True).upsert(rows)
     assert len(data_files(tmp_path)) == 5

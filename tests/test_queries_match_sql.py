@@ -1,20 +1,9 @@
 """Every query that SQL can state returns what DuckDB finds, on plain and on damaged tables."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from lakerefine.catalog import QUERIES
-from tests.support import assert_matches_sql, duckdb_over, tuples
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
-
+from tests.support import assert_matches_sql, duckdb_over, sql_of, tuples
 
 STATED = sorted(name for name in QUERIES if sql_of(name))
 # Incomplete keys stop these at the first gate, so only plain tables take them to the end.

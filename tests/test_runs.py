@@ -1,16 +1,17 @@
 """Whole runs on a few hand-written trips."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from lakerefine import Lake, Period, QualityError, run_batch, run_gated
+from lakerefine import Lake, Period, QualityError, run_batch, run_gated, run_new_files
 from lakerefine.plans.admission import admit
-from lakerefine.plans.incremental import IncrementalMarts
 from lakerefine.sources.serving import PublishError, ServingDatabase, trial_database
 from lakerefine.trips.data import DELIVERY, PLAN, TOTAL, TRIP_SCHEMA, VENDOR
-from tests.support import NAN, assert_rows, data_files, trip, trips
+from tests.support import NAN, assert_rows, data_files, make_unreadable, trip, trips
 
 FEBRUARY = datetime(2024, 2, 20, 18)
 VENDOR_PLAN = PLAN.with_marts("revenue_by_vendor")
@@ -86,7 +87,7 @@ def test_no_input_fails_the_first_gate_but_not_an_unchecked_run(spark, root):
 def test_a_resumed_run_repeats_only_the_broken_step(spark, root, tmp_path):
     raw, outage = trips(spark, trip()), ServingDatabase("jdbc:unreachable:")
     with pytest.raises(PublishError):
-        run_gated(spark, PLAN, raw, root, run_id="monday", serving=outage, parallel_marts=1)
+        run_gated(spark, PLAN, raw, root, run_id="monday", serving=outage, parallel_writes=1)
     assert [mart.name for mart in (tmp_path / "gold").iterdir()] == ["revenue_by_day"]
     finished = data_files(tmp_path / "bronze") | data_files(tmp_path / "silver")
 
@@ -95,6 +96,38 @@ def test_a_resumed_run_repeats_only_the_broken_step(spark, root, tmp_path):
     assert finished < data_files(tmp_path)
 
 
+def test_each_raw_file_is_loaded_once_however_old_it_looks(spark, lake, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("raw")
+
+    def run():
+        return run_new_files(spark, VENDOR_PLAN, f"{folder}/*.parquet", lake.root)
+
+    pq.write_table(trips(spark, trip(1), trip(2)).toArrow(), folder / "first.parquet")
+    assert len(run()) == 1
+    pq.write_table(trips(spark, trip(1, total=1.0)).toArrow(), folder / "lower.parquet")
+    os.utime(folder / "lower.parquet", (1e9, 1e9))
+    assert len(run()) == 1
+    assert run() == []
+    assert_rows(vendor_totals(lake), [(1, 1.0), (2, 12.5)])
+
+
+def test_new_files_are_retried_after_an_outage_but_not_after_a_failed_gate(spark, lake, tmp_path):
+    def run(**options):
+        return run_new_files(spark, VENDOR_PLAN, f"{tmp_path}/*.parquet", lake.root, **options)
+
+    pq.write_table(trips(spark, trip()).toArrow(), tmp_path / "sound.parquet")
+    with pytest.raises(Exception, match="could not reload"):
+        run(serving=ServingDatabase("jdbc:unreachable:"))
+    serving = trial_database(spark)
+    run(serving=serving)
+    assert_rows(serving.read(spark, "revenue_by_vendor"), [(1, 12.5)])
+
+    pq.write_table(trips(spark, trip(vendor=None)).toArrow(), tmp_path / "faulty.parquet")
+    with pytest.raises(QualityError):
+        run()
+    assert run() == [] and lake.bronze.read().count() == 2
+
+
 def test_silver_catches_up_on_batches_that_it_missed(spark, lake):
     lake.load_silver(lake.load_bronze(trips(spark, trip(1))))
     lake.load_bronze(trips(spark, trip(2)))
@@ -124,7 +157,8 @@ def test_a_layout_by_day_rewrites_only_the_corrected_days(spark, root, tmp_path)
     run_gated(spark, plan, trips(spark, trip(), trip(1, datetime(2024, 1, 16))), root)
     other_day = {file for file in data_files(tmp_path) if file.parent.name == "day=16"}
     run_gated(spark, plan, trips(spark, trip(total=1.0)), root)
-    assert len(other_day) == 2 and other_day < data_files(tmp_path)
+    tables = sorted(file.relative_to(tmp_path).parts[0] for file in other_day)
+    assert tables == ["_subtotals", "bronze", "silver"] and other_day < data_files(tmp_path)
     assert_rows(vendor_totals(Lake.open(spark, plan, root)), [(1, 13.5)])
 
 
@@ -137,23 +171,21 @@ def test_a_refused_delivery_is_set_aside_whole_and_blocks_nothing(spark, lake):
 
 
 def test_a_refresh_reads_only_the_touched_months_and_recovers_from_nan(spark, lake, tmp_path):
-    marts = IncrementalMarts(lake, lake.silver)
-    marts.refresh(lake.apply_to_silver(trips(spark, trip(), trip(1, FEBRUARY, total=NAN))))
+    lake.apply_to_silver(trips(spark, trip(), trip(1, FEBRUARY, total=NAN)))
+    lake.sync_gold(lake.silver)
     assert_rows(vendor_totals(lake), [(1, NAN)])
 
-    touched = lake.apply_to_silver(trips(spark, trip(1, FEBRUARY, total=5.0)))
-    for file in data_files(tmp_path / "silver/month=1"):
-        # Made-up damage, so that any read of January would fail.
-        file.write_bytes(b"not Parquet")
+    lake.apply_to_silver(trips(spark, trip(1, FEBRUARY, total=5.0)))
+    make_unreadable(tmp_path / "silver/month=1")
     for _ in range(2):
-        marts.refresh(touched)
+        lake.sync_gold(lake.silver)
         assert_rows(vendor_totals(lake), [(1, 17.5)])
 
 
 def test_a_refresh_drops_a_group_that_has_lost_its_last_trip(spark, lake):
-    marts = IncrementalMarts(lake, lake.silver)
     for batch in ([trip(1), trip(2, FEBRUARY)], [trip(2, FEBRUARY, fare_amount=0.0)]):
-        marts.refresh(lake.apply_to_silver(trips(spark, *batch), delete_invalid=True))
+        lake.apply_to_silver(trips(spark, *batch), delete_invalid=True)
+        lake.sync_gold(lake.silver)
     assert_rows(vendor_totals(lake), [(1, 12.5)])
 
 

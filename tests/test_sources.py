@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lakerefine.sources import serving
 from lakerefine.sources.literal import literal_frame
 from lakerefine.sources.raw import read_raw, split_by_date
 from lakerefine.sources.scratch import materialize_sized, staged, workspace
-from lakerefine.sources.serving import ServingDatabase, trial_database
+from lakerefine.sources.serving import PublishError, ServingDatabase, trial_database
 from lakerefine.trips.data import TRIP_SCHEMA, VENDOR
 from tests.support import INF, NAN, assert_rows, settings, trip, trips
 
@@ -62,6 +63,31 @@ def test_a_reload_replaces_the_rows_and_keeps_the_indexes(spark):
     connection.close()
 
 
+def test_rows_that_a_repeated_task_doubled_are_noticed_and_replaced(spark, monkeypatch):
+    database, write, faults = trial_database(spark), DataFrameWriter.jdbc, ["once"]
+
+    def write_and_repeat(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if faults:
+            faults.pop()
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat)
+    database.reload(spark.range(2), "ids")
+    assert_rows(database.read(spark, "ids"), [(0,), (1,)])
+    faults.extend(["every time"] * 10)
+    with pytest.raises(PublishError, match="does not hold the 2 rows"):
+        database.reload(spark.range(2), "ids")
+
+
+def test_rows_that_cannot_be_computed_leave_the_serving_table_as_it_was(spark):
+    database = trial_database(spark)
+    database.reload(spark.range(1), "ids")
+    with pytest.raises(Exception, match="disk full"):
+        database.reload(spark.range(2).where("raise_error('disk full') IS NULL"), "ids")
+    assert_rows(database.read(spark, "ids"), [(0,)])
+
+
 def test_connection_settings_come_from_the_session_and_are_not_printed(spark):
     assert ServingDatabase.from_session(spark) is None
     # The address and the password are made up for the test.
