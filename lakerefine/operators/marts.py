@@ -52,12 +52,6 @@ class Mart:
             f"{self.name}_measure AS {quoted(self.measure)}",
         )
 
-    def combine(self, summary: DataFrame) -> DataFrame:
-        """The mart from a :func:`summarize` result that was split into parts with ``per``."""
-        parts = self.pick(summary)
-        total = F.sum(quoted(self.measure)).cast(parts.schema[self.measure].dataType)
-        return parts.groupBy(quoted(self.key)).agg(total.alias(self.measure))
-
 
 def summarize(rows: DataFrame, marts: Sequence[Mart], per: Sequence[str] = ()) -> DataFrame:
     """All marts in one scan and one shuffle of partial totals, optionally ``per`` some columns."""
@@ -71,6 +65,14 @@ def summarize(rows: DataFrame, marts: Sequence[Mart], per: Sequence[str] = ()) -
     )
 
 
+def add_up(parts: DataFrame, marts: Sequence[Mart]) -> DataFrame:
+    """The whole :func:`summarize` result, from one that was split into parts with ``per``."""
+    types, measures = dict(parts.dtypes), [f"{mart.name}_measure" for mart in marts]
+    return parts.groupBy("mart", *(f"{mart.name}_key" for mart in marts)).agg(
+        *(F.expr(f"CAST(sum({name}) AS {types[name]}) AS {name}") for name in measures)
+    )
+
+
 def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Several (key, measure) tables as one of ``mart``, ``group_key`` (text) and ``measure``."""
     parts = [

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.operators.cleaning import Cleaning
-from lakerefine.operators.marts import Mart, summarize
+from lakerefine.operators.marts import Mart, add_up, summarize
 from lakerefine.quality.contract import Check, Contract
 from lakerefine.sources.bookmark import Bookmark, versions
 from lakerefine.sources.files import Location, digest
@@ -37,14 +37,14 @@ def enforce_on_table(contract: Contract, table: KeyedTable, passed: Bookmark) ->
     passed.save(current)
 
 
-def subtotals(
+def summarize_table(
     source: Table, marts: Sequence[Mart], folder: Location, cleaning: Cleaning | None = None
 ) -> DataFrame:
-    """The marts of each partition of ``source``, or of its valid rows, for :meth:`Mart.combine`.
+    """:func:`summarize` of all rows of a stored table, or of its valid ones.
 
-    They are kept in a small table under ``folder``, and only those of changed partitions are
-    computed anew. Unlike adding and subtracting differences, this can be repeated safely, never
-    drifts, and recovers when a NaN is corrected.
+    Subtotals per partition are kept in a small table under ``folder``, and only those of changed
+    partitions are computed anew. Unlike adding and subtracting differences, this can be repeated
+    safely, never drifts, and recovers when a NaN is corrected.
     """
     current = versions((marts, cleaning), source)
     location = folder / digest(source.path, repr(marts), repr(cleaning))
@@ -61,7 +61,7 @@ def subtotals(
         blanks = source.spark.sql("SELECT 1").select(F.inline(table.partition_values(changed)))
         table.replace_partitions(fresh.unionByName(blanks, allowMissingColumns=True))
     done.save(current)
-    return table.read(None if changed is None else current)
+    return add_up(table.read(None if changed is None else current), marts)
 
 
 def _holds_by_parts(check: Check, table: KeyedTable) -> bool:

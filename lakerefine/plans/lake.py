@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 from operator import call
@@ -17,7 +16,7 @@ from lakerefine.functions.columns import named
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.joins import fits_broadcast, join_on
 from lakerefine.operators.marts import stack_marts, summarize
-from lakerefine.plans.incremental import enforce_on_table, subtotals
+from lakerefine.plans.incremental import enforce_on_table, summarize_table
 from lakerefine.plans.plan import Plan
 from lakerefine.sources.bookmark import Bookmark, Versions, versions
 from lakerefine.sources.bucketed_table import BucketedTable
@@ -169,18 +168,15 @@ class Lake:
         In the lake a new measure replaces that of an equal key and other keys stay. The serving
         table holds only the new rows.
         """
-        if rows is None:
-            self._publish(self._marts_of(self.silver))
-        else:
-            with staged(summarize(rows, self.plan.marts)) as summary:
-                self._publish({mart.name: mart.pick(summary) for mart in self.plan.marts})
+        marts = self.plan.marts
+        self._publish(self._summary_of(self.silver) if rows is None else summarize(rows, marts))
 
     def sync_gold(self, source: KeyedTable) -> None:
         """Make the marts equal to those of the valid rows of the bronze or silver table.
 
         Unlike with :meth:`load_gold`, a group that has lost its last row disappears.
         """
-        self._publish(self._marts_of(source), replace=True)
+        self._publish(self._summary_of(source), replace=True)
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Merge the small files of bronze and silver. No row changes."""
@@ -210,20 +206,20 @@ class Lake:
         """The same view of the serving database."""
         return stack_marts({name: self.serving.read(self.spark, name) for name in self.marts})
 
-    def _marts_of(self, source: KeyedTable) -> dict[str, DataFrame]:
+    def _summary_of(self, source: KeyedTable) -> DataFrame:
         cleaning = None if source is self.silver else self.plan.cleaning
-        parts = subtotals(source, self.plan.marts, self.location("_subtotals"), cleaning)
-        return {mart.name: mart.combine(parts) for mart in self.plan.marts}
-
-    def _publish(self, marts: Mapping[str, DataFrame], *, replace: bool = False) -> None:
-        writes = []
-        for name, rows in marts.items():
-            table = self.marts[name]
-            store = table.overwrite if replace else partial(table.upsert, check_keys=False)
-            writes.append(partial(store, rows))
-            if self.serving is not None:
-                writes.append(partial(self.serving.reload, rows, name))
-        side_by_side(self.spark, call, writes, self.parallel_writes)
+        return summarize_table(source, self.plan.marts, self.location("_subtotals"), cleaning)
+
+    def _publish(self, summary: DataFrame, *, replace: bool = False) -> None:
+        with staged(summary) as totals:
+            writes = []
+            for mart in self.plan.marts:
+                rows, table = mart.pick(totals), self.marts[mart.name]
+                store = table.overwrite if replace else partial(table.upsert, check_keys=False)
+                writes.append(partial(store, rows))
+                if self.serving is not None:
+                    writes.append(partial(self.serving.reload, rows, mart.name))
+            side_by_side(self.spark, call, writes, self.parallel_writes)
 
     def _bookmark(self, step: str) -> Bookmark:
         return Bookmark(self.location(f"_bookmarks/{step}"))

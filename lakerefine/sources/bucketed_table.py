@@ -50,8 +50,7 @@ class BucketedTable(KeyedTable):
     def overwrite(self, rows: DataFrame) -> None:
         self.replace_where(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        self.require_schema(rows)
+    def _swap_in(self, rows: DataFrame) -> None:
         self._insert(self._arranged(rows))
 
     def _rewrite(self, kept: DataFrame, new_rows: DataFrame) -> None:

@@ -67,6 +67,10 @@ class Location:
         """Create an empty file, and the folders above it, unless it is there already."""
         self.system.createNewFile(self.path)
 
+    def move_to(self, target: Location) -> None:
+        if not self.system.rename(self.path, target.path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def read_text(self) -> str:
         with closing(self.system.open(self.path)) as stream:
             return stream.readAllBytes().decode()
@@ -79,6 +83,11 @@ class Location:
         """How many entries below this folder match a glob pattern."""
         return len(self._glob(pattern))
 
+    def matches(self, pattern: str) -> list[Location]:
+        """The entries that match a glob pattern, in order of their names."""
+        uris = sorted(status.getPath().toString() for status in self._glob(pattern))
+        return [Location(self.spark, uri) for uri in uris]
+
     def newest_match(self, pattern: str) -> Location | None:
         """The most recently changed entry that matches a glob pattern."""
         newest = max(self._glob(pattern), key=lambda s: s.getModificationTime(), default=None)

@@ -40,6 +40,24 @@ class Footprint:
     filled_partitions: set[Partition]
     key_bytes: int
 
+    @classmethod
+    def of(
+        cls,
+        batch: DataFrame,
+        keys: Sequence[str],
+        partition_by: Sequence[str],
+        keep: Column | None = None,
+    ) -> Footprint:
+        """Measure a batch in one narrow pass. Its rows are deletes where ``keep`` doesn't hold."""
+        fills = F.lit(True) if keep is None else F.bool_or(keep)
+        key_bytes = F.sum(row_bytes(batch.schema[name] for name in keys))
+        found = batch.groupBy(named(partition_by)).agg(fills, key_bytes).collect()
+        return cls(
+            partitions={tuple(partition) for *partition, _, _ in found},
+            filled_partitions={tuple(partition) for *partition, filled, _ in found if filled},
+            key_bytes=sum(size or 0 for *_, size in found),
+        )
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
@@ -75,7 +93,7 @@ class KeyedTable(Table):
             check_keys: Turn this off to save a shuffle if the batch was just deduped or grouped.
             within: The known footprint of rows whose keys include the batch's. It saves a pass.
         """
-        self.require_schema(batch)
+        self._prepare_for(batch)
         if check_keys:
             self._require_unique_keys(batch)
         if not self.exists():
@@ -85,7 +103,7 @@ class KeyedTable(Table):
 
     def upsert_or_delete(self, batch: DataFrame, keep: Column) -> Touched:
         """Upsert the rows of a deduped batch where ``keep`` holds, and delete the other keys."""
-        self.require_schema(batch)
+        self._prepare_for(batch)
         if not self.exists():
             return self._create(batch.where(keep))
         footprint = self.footprint(batch, keep)
@@ -95,7 +113,7 @@ class KeyedTable(Table):
         self, rows: DataFrame, prefer: Sequence[str], *, within: Footprint | None = None
     ) -> Touched:
         """Upsert the greatest row of each key."""
-        self.require_schema(rows)
+        self._prepare_for(rows)
         winners = dedupe(rows, self.keys, prefer)
         if not self.exists():
             return self._create(winners)
@@ -109,7 +127,7 @@ class KeyedTable(Table):
         """
         if not self.exists():
             return self.upsert_deduped(rows, prefer)
-        self.require_schema(rows)
+        self._prepare_for(rows)
         footprint = self.footprint(rows)
         stored = self.read(footprint.partitions if footprint and self.keys_fix_partition else None)
         rivals = self._join(stored, self._keys_to_join(rows, footprint, repeat=True), "left_semi")
@@ -117,21 +135,14 @@ class KeyedTable(Table):
         return self._upsert_winners(rows, winners, footprint)
 
     def footprint(self, batch: DataFrame, keep: Column | None = None) -> Footprint | None:
-        """Measure a batch in one narrow pass. A table without partitions has no use for that."""
+        """Measure a batch. A table without partitions has no use for that."""
         if not self.partition_by:
             return None
-        fills = F.lit(True) if keep is None else F.bool_or(keep)
-        key_bytes = F.sum(row_bytes(self.schema[name] for name in self.keys))
-        found = batch.groupBy(named(self.partition_by)).agg(fills, key_bytes).collect()
-        return Footprint(
-            partitions={tuple(partition) for *partition, _, _ in found},
-            filled_partitions={tuple(partition) for *partition, filled, _ in found if filled},
-            key_bytes=sum(size for *_, size in found),
-        )
+        return Footprint.of(batch, self.keys, self.partition_by, keep)
 
     def _create(self, rows: DataFrame) -> None:
         if self.partition_by:
-            self.replace_partitions(self._arranged(rows))
+            self._swap_in(self._arranged(rows))
         else:
             self.overwrite(rows)
         log.info("Created %s", self.path)
@@ -165,7 +176,7 @@ class KeyedTable(Table):
         return footprint.partitions | shrunk
 
     def _rewrite(self, kept: DataFrame, new_rows: DataFrame) -> None:
-        self.replace_partitions(kept.unionByName(self._arranged(new_rows)))
+        self._swap_in(kept.unionByName(self._arranged(new_rows)))
 
     def _keys_to_join(
         self, batch: DataFrame, footprint: Footprint | None, *, repeat: bool = False

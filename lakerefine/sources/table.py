@@ -4,13 +4,14 @@ There is no log and no metadata of our own: any Parquet reader can open a table.
 only by Spark's own overwrite, and only after their successors have been written in full, so a lost
 executor or a failed job leaves the old rows readable.
 
-A table allows one writer at a time. Spark swaps finished partitions into place one by one; readers
-can see a swap half done, and killing the application in that moment can lose the partition being
-swapped, which must then be reloaded from raw.
+A table allows one writer at a time. Spark swaps finished partitions into place one by one, so
+readers can see a swap half done. If the application is killed in that moment, the next write
+finishes the swap first.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping
@@ -28,6 +29,8 @@ from lakerefine.sources.files import Location
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import OwnFolder, staged
 
+log = logging.getLogger(__name__)
+
 Partition = tuple
 """The values of a table's partition columns, in their order. Each may also be given as text."""
 
@@ -121,10 +124,8 @@ class Table:
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        self.require_schema(rows)
-        if self._data_location() not in (None, self._folder):
-            self.overwrite(self.read())
-        self._write(rows, self._folder, "dynamic")
+        self._prepare_for(rows)
+        self._swap_in(rows)
 
     def clear_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, which :meth:`replace_partitions` cannot express."""
@@ -150,7 +151,7 @@ class Table:
         Only the partitions that hold or receive rows of the slice are rewritten, and their other
         rows stay. Rows outside the slice are refused.
         """
-        self.require_schema(rows)
+        self._prepare_for(rows)
         in_slice = _has_values(values)
         with staged(rows) as new_rows:
             filled, outside = self._partitions_in_and_out(new_rows, in_slice)
@@ -176,6 +177,25 @@ class Table:
                     f" and has unexpected {sorted(given - wanted)}"
                 )
 
+    def _prepare_for(self, rows: DataFrame) -> None:
+        """Refuse rows that don't fit, and finish an earlier write that was killed in its swap.
+
+        The partitions that it had not moved yet lie complete in Spark's staging folder, and one of
+        them may be gone from the table already.
+        """
+        self.require_schema(rows)
+        for marker in self._folder.matches(".spark-staging-*/_SUCCESS"):
+            staging = marker.parent
+            if not (staging / "_recovered").exists():
+                log.warning("Finishing the interrupted write in %s", staging.uri)
+                self._swap_in(self.spark.read.schema(self.schema).parquet(staging.uri))
+                (staging / "_recovered").touch()
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        if self._data_location() not in (None, self._folder):
+            self.overwrite(self.read())
+        self._write(rows, self._folder, "dynamic")
+
     @cached_property
     def _stored_schema(self) -> StructType:
         """The schema of the files found on first use. Folder names don't record a type."""

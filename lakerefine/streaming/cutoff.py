@@ -8,7 +8,7 @@ the latest day among the rows of earlier deliveries.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 from itertools import accumulate
 
@@ -60,10 +60,10 @@ class DailyClose:
         delivery = F.col(self.delivery_column).alias("delivery")
         day = F.to_date(self.time_column).alias("date")
         earlier = self.ledger.read(before=batch_id).select("delivery", "date")
-        horizons = _horizons(earlier.unionByName(batch.select(delivery, day)))
-        horizon_of = F.create_map(*(F.lit(value) for pair in horizons for value in pair))
-        horizon = F.try_element_at(horizon_of.cast("map<date, date>"), delivery)
-        late = F.coalesce(F.datediff(horizon, day) > self.open_days, F.lit(False))
+        late = F.lit(False)
+        for delivered, horizon in _horizons(earlier, batch.select(delivery, day)):
+            closed = F.col(self.time_column) < str(horizon - timedelta(days=self.open_days))
+            late |= (F.col(self.delivery_column) == delivered) & closed
 
         entries = batch.groupBy(delivery, day).agg(
             F.count_if(~late).alias("on_time_rows"),
@@ -74,8 +74,9 @@ class DailyClose:
         side_by_side(self.spark, lambda write: write[0].write(write[1], batch_id), writes)
 
 
-def _horizons(days: DataFrame) -> list[tuple[date, date]]:
-    """For each delivery but the first, the latest day in the deliveries before it."""
-    latest = sorted(days.groupBy("delivery").agg(F.max("date").alias("date")).collect())
-    so_far = accumulate((row.date for row in latest), max)
-    return [(row.delivery, horizon) for row, horizon in zip(latest[1:], so_far)]
+def _horizons(earlier: DataFrame, batch: DataFrame) -> list[tuple[date, date]]:
+    """Each delivery in the batch with the latest day of the deliveries before it, if it has any."""
+    days = earlier.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+    latest = sorted(days.groupBy("delivery").agg(F.max("date"), F.bool_or("new")).collect())
+    so_far = accumulate((day for _, day, _ in latest), max)
+    return [(delivery, horizon) for (delivery, _, new), horizon in zip(latest[1:], so_far) if new]

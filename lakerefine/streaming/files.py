@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lakerefine.sources.raw import land
+from lakerefine.functions.columns import quoted
+from lakerefine.sources.files import Location
+from lakerefine.sources.scratch import workspace
 
 
 def file_stream(
@@ -30,6 +34,22 @@ def append_stream(
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
+@contextmanager
+def state_stores(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the state stores of the streams that are first started within a ``with`` block.
+
+    Spark opens one per shuffle partition and commits each in every batch. For an aggregation with
+    few groups, the thousands that suit a large dedupe would cost more than the work itself.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(usual, at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def drain(*writers: DataStreamWriter) -> None:
     """Run streams side by side until they have taken in all input that is there now."""
     queries = []
@@ -43,12 +63,22 @@ def drain(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def replay(deliveries: Iterable[DataFrame], inbox: str, writer: DataStreamWriter) -> None:
-    """Feed past deliveries, strictly in order, to a stream that watches the folder ``inbox``."""
-    query = writer.start()
+def replay(
+    history: DataFrame, date_column: str, job: Callable[[DataFrame], DataStreamWriter]
+) -> None:
+    """Feed past rows to a stream job as files, one date after the other.
+
+    One pass sorts the rows into a folder per date. Each folder is moved into the stream's view once
+    the one before it has been taken in.
+    """
+    spark = history.sparkSession
+    waiting, inbox = (Location(spark, workspace(spark, name)) for name in ("waiting", "inbox"))
+    by_date = history.withColumn("replay_date", F.col(quoted(date_column)))
+    by_date.write.parquet(waiting.uri, "append", partitionBy="replay_date")
+    query = job(file_stream(spark, (inbox / "*").uri, history.schema)).start()
     try:
-        for delivery in deliveries:
-            land(delivery, inbox)
+        for number, folder in enumerate(waiting.matches("replay_date=*")):
+            folder.move_to(inbox / str(number))
             query.processAllAvailable()
     finally:
         query.stop()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lakerefine.functions.columns import named
 from lakerefine.operators.dedupe import dedupe
-from lakerefine.operators.joins import join_on, prefilter
-from lakerefine.sources.keyed_table import KeyedTable
+from lakerefine.operators.joins import fits_broadcast, join_on
+from lakerefine.sources.keyed_table import Footprint, KeyedTable
 from lakerefine.sources.scratch import staged
-from lakerefine.sources.table import Table
+from lakerefine.sources.table import Table, Touched
 
 BATCH_ID = "batch_id"
 
@@ -33,12 +33,20 @@ class BatchLog:
         schema = StructType([*schema, StructField(BATCH_ID, LongType())])
         return cls(Table(spark, path, schema, (*partition_by, BATCH_ID)))
 
+    @property
+    def partition_by(self) -> tuple[str, ...]:
+        """The partition columns of the rows themselves."""
+        return self.table.partition_by[:-1]
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self.table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
+    def read(self, before: int | None = None, partitions: Touched = None) -> DataFrame:
+        """All rows, or those of the batches before a given one and of some partitions."""
         rows = self.table.read()
+        if partitions is not None and self.partition_by:
+            over_all_batches = replace(self.table, partition_by=self.partition_by)
+            rows = rows.where(over_all_batches.within(partitions))
         return (rows if before is None else rows.where(F.col(BATCH_ID) < before)).drop(BATCH_ID)
 
 
@@ -78,15 +86,16 @@ def first_seen_stream(
     """Append one row per key, the first time that it comes, however late its copies are.
 
     The emitted rows are the memory. ``dropDuplicates`` would keep every key ever seen in the state
-    store as well, and would send all copies of a hot key to one task.
+    store as well, and would send all copies of a hot key to one task. If ``emitted`` has partition
+    columns, they must follow from the key; a batch then looks only into its own partitions.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = dedupe(batch, keys)
+        rows = batch.withColumn("_seen", F.lit(False))
         if emitted.table.exists():
-            seen = prefilter(emitted.read(before=batch_id), batch.select(named(keys)))
-            fresh = join_on(fresh, seen.select(named(keys)), keys, "left_anti")
-        emitted.write(fresh, batch_id)
+            seen = _emitted_keys(batch, batch_id, keys, emitted).withColumn("_seen", F.lit(True))
+            rows = rows.unionByName(seen, allowMissingColumns=True)
+        emitted.write(dedupe(rows, keys, ["_seen"]).where("NOT _seen").drop("_seen"), batch_id)
 
     return for_each_batch(stream, apply, checkpoint)
 
@@ -104,3 +113,14 @@ def store_updates(totals: DataFrame, table: KeyedTable, checkpoint: str) -> Data
 def store_report(totals: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
     """Rewrite a table with all groups of a small streaming aggregation after each batch."""
     return for_each_batch(totals, lambda batch, _: table.overwrite(batch), checkpoint, "complete")
+
+
+def _emitted_keys(
+    batch: DataFrame, batch_id: int, keys: Sequence[str], emitted: BatchLog
+) -> DataFrame:
+    """At least those keys of a batch that earlier batches have emitted."""
+    footprint = Footprint.of(batch, keys, emitted.partition_by)
+    earlier = emitted.read(batch_id, footprint.partitions).select(named(keys))
+    if not fits_broadcast(batch.sparkSession, footprint.key_bytes):
+        return earlier
+    return join_on(earlier, F.broadcast(batch.select(named(keys))), keys, "left_semi")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.sources.keyed_table import KeyedTable
-from lakerefine.sources.raw import land, split_by_date
+from lakerefine.sources.raw import land
 from lakerefine.sources.scratch import workspace
 from lakerefine.sources.table import Table
 from lakerefine.streaming.cutoff import DailyClose
-from lakerefine.streaming.files import append_stream, drain, file_stream, replay
+from lakerefine.streaming.files import append_stream, drain, file_stream, replay, state_stores
 from lakerefine.streaming.sinks import (
     BatchLog,
     first_seen_stream,
@@ -78,10 +78,11 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each trip on once, however often and however late it is resent."""
     root = workspace(spark, "stream")
-    trips = _trip_stream(spark, data_dir, RAW, UPDATES).select(*KEY, TOTAL, DELIVERY)
-    emitted = BatchLog.at(spark, f"{root}/emitted", trips.schema)
+    columns = [*KEY, TOTAL, DELIVERY]
+    trips = PLAN.dated(_trip_stream(spark, data_dir, RAW, UPDATES)).select(*columns, "month")
+    emitted = BatchLog.at(spark, f"{root}/emitted", trips.schema, ["month"])
     drain(first_seen_stream(trips, PLAN.keys, emitted, f"{root}/checkpoint"))
-    return emitted.read()
+    return emitted.read().select(columns)
 
 
 def stream_vendor_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +110,16 @@ def stream_vendor_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         null_safe=True,
         keys_fix_partition=True,
     )
-    drain(store_updates(windows, table, f"{root}/checkpoint"))
+    with state_stores(spark, at_most=spark.sparkContext.defaultParallelism):
+        drain(store_updates(windows, table, f"{root}/checkpoint"))
     return table.read().drop("month")
 
 
 def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue that closes after two weeks, with trips that came too late counted apart."""
-    inbox = workspace(spark, "inbox")
     close = DailyClose(spark, workspace(spark, "stream"), TRIP_SCHEMA, PICKUP, DELIVERY, TOTAL)
-    deliveries = split_by_date(read_trips(spark, data_dir, RAW, UPDATES), DELIVERY)
-    trips = PLAN.cleaning.accepted(file_stream(spark, inbox, TRIP_SCHEMA))
-    replay(deliveries.values(), inbox, close.writer(trips))
+    history = read_trips(spark, data_dir, RAW, UPDATES)
+    replay(history, DELIVERY, lambda trips: close.writer(PLAN.cleaning.accepted(trips)))
     return close.totals()
 
 
@@ -138,7 +138,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("passed", F.greatest(*key_parts) == 0)
     )
     report = Table(spark, f"{root}/report", findings.schema)
-    drain(store_report(findings, report, f"{root}/checkpoint"))
+    with state_stores(spark, at_most=4):
+        drain(store_report(findings, report, f"{root}/checkpoint"))
     return report.read()
 
 

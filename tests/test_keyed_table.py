@@ -86,6 +86,17 @@ def test_a_twin_that_loses_the_dedupe_does_not_hide_a_move(new_table, frame):
     assert_rows(table.read(), [(1, 1, 2, 12)])
 
 
+def test_a_write_that_was_killed_in_its_swap_is_finished_by_the_next(new_table, frame, tmp_path):
+    # The state that such a kill leaves: shelf 1 is swapped, 2 is taken out, 3 is still the old one.
+    table = new_table(keys_fix_partition=True)
+    table.upsert(frame((1, 1, 1, 11), (3, 1, 3, 30)))
+    staged = frame((2, 1, 2, 21), (2, 2, 2, 22), (3, 1, 3, 31))
+    staged.write.parquet(str(tmp_path / "table/.spark-staging-1"), partitionBy="shelf")
+    for batch in ([(2, 2, 2, 23)], [(1, 1, 1, 12)]):
+        table.upsert(frame(*batch))
+    assert_rows(table.read(), [(1, 1, 1, 12), (2, 1, 2, 21), (2, 2, 2, 23), (3, 1, 3, 31)])
+
+
 def test_bad_batches_are_refused_before_any_write(new_table, frame, tmp_path):
     table, batch = new_table(), frame((1, 1, 1, 10))
     table.upsert(batch)

@@ -1,19 +1,20 @@
 """Streams give the same result however their input is ordered, cut and repeated."""
 
+from contextlib import nullcontext
 from datetime import date, datetime
 from itertools import accumulate, pairwise
 
 import pytest
 
-from lakerefine import Lake
+from lakerefine import KeyedTable, Lake
 from lakerefine.sources.raw import land
 from lakerefine.streaming.cutoff import DailyClose
-from lakerefine.streaming.files import drain, file_stream
-from lakerefine.streaming.sinks import BatchLog, first_seen_stream, upsert_stream
+from lakerefine.streaming.files import drain, file_stream, state_stores
+from lakerefine.streaming.sinks import BatchLog, first_seen_stream, store_updates, upsert_stream
 from lakerefine.trips.common_sql import KEY, WITH_UPDATES
 from lakerefine.trips.data import DELIVERY, LATEST_FIRST, PICKUP, PLAN, TOTAL, TRIP_SCHEMA, VENDOR
 from lakerefine.trips.streams import stream_dedupe_trips
-from tests.support import assert_rows, duckdb_over, trip, trips, tuples
+from tests.support import assert_rows, duckdb_over, trip, trips, tuples, without_broadcasts
 
 
 @pytest.fixture
@@ -51,10 +52,24 @@ def test_a_batch_that_fails_after_its_write_is_not_emitted_twice(spark, inbox, t
     assert_rows(run(BatchLog), [(None, 12.5), (2, 12.5)])
 
 
-def test_every_trip_is_passed_on_once_with_the_values_of_one_of_its_rows(spark, odd_tables):
+def test_a_late_row_revises_its_stored_total_after_a_restart(spark, inbox, tmp_path):
+    totals = file_stream(spark, inbox, TRIP_SCHEMA).groupBy(VENDOR).count()
+    table = KeyedTable(spark, f"{tmp_path}/totals", totals.schema, keys=(VENDOR,), null_safe=True)
+    for batch in ([trip(None), trip(1)], [trip(None, datetime(2001, 1, 1))]):
+        land(trips(spark, *batch), inbox)
+        with state_stores(spark, at_most=2):
+            drain(store_updates(totals, table, f"{tmp_path}/checkpoint"))
+    assert_rows(table.read(), [(None, 2), (1, 1)])
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_every_trip_is_passed_on_once_as_one_of_its_rows(spark, odd_tables, broadcast):
     query = f"SELECT {KEY}, total_amount, delivery_date FROM {WITH_UPDATES}"
     sent = duckdb_over(odd_tables).sql(query).fetchall()
-    emitted = tuples(stream_dedupe_trips(spark, odd_tables))
+    with nullcontext() if broadcast else without_broadcasts(spark):
+        emitted = tuples(stream_dedupe_trips(spark, odd_tables))
     assert sorted(repr(row[:3]) for row in emitted) == sorted({repr(row[:3]) for row in sent})
     assert set(map(repr, emitted)) <= set(map(repr, sent))
 
