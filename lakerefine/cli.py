@@ -38,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakerefine").setLevel(logging.INFO)
-    spark = SparkSession.builder.config(map=dict(options.conf)).getOrCreate()
+    settings = {"spark.ui.enabled": "false", **dict(options.conf)}
+    spark = SparkSession.builder.config(map=settings).getOrCreate()
     try:
         options.command(spark, options)
     except QualityError as failure:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.functions.columns import none_null, quoted
 from lakerefine.operators.joins import GroupFacts
-from lakerefine.sources.scratch import materialize
+from lakerefine.sources.scratch import materialize, materialize_sized
 
 # Iterations that share one query plan before their result is written.
 _CHAIN_LENGTH = 5
+_LINK_BYTES_PER_TASK = 32 * 2**20
 
 
 def pagerank(
@@ -34,7 +37,8 @@ def pagerank(
     if count == 0:
         return nodes.facts.select("node", F.lit(0.0).alias("score"))
 
-    links = materialize(_links_with_pool(pairs, nodes, count, dead_ends))
+    links, link_bytes = materialize_sized(_links_with_pool(pairs, nodes, count, dead_ends))
+    links = links.coalesce(math.ceil(link_bytes / _LINK_BYTES_PER_TASK))
     receiver = [F.col("to").alias("node"), F.col("to_degree").alias("degree")]
     equal_share = F.max("members") / count
     received = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))

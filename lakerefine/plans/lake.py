@@ -107,7 +107,7 @@ class Lake:
         If silver was current until now, return the change for :meth:`load_silver` to follow.
         """
         rows = self.plan.dated(raw)
-        self.bronze.require_schema(rows)
+        self.bronze.prepare_for(rows)
         footprint = self.bronze.footprint(rows) if self._silver_is_current() else None
         self.bronze.upsert_deduped(rows, self.plan.prefer, within=footprint)
         if footprint is None:
@@ -145,6 +145,7 @@ class Lake:
 
     def apply_to_silver(self, raw: DataFrame, *, delete_invalid: bool = False) -> Touched:
         """Dedupe one raw batch and merge its valid rows into silver, without reading bronze."""
+        self.silver.prepare_for(self.plan.dated(raw))
         if not self.silver.exists():
             return self.silver.upsert(self.plan.silver_rows(raw), check_keys=False)
         with staged(self.plan.bronze_rows(raw)) as batch:

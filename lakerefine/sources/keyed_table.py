@@ -93,7 +93,7 @@ class KeyedTable(Table):
             check_keys: Turn this off to save a shuffle if the batch was just deduped or grouped.
             within: The known footprint of rows whose keys include the batch's. It saves a pass.
         """
-        self._prepare_for(batch)
+        self.prepare_for(batch)
         if check_keys:
             self._require_unique_keys(batch)
         if not self.exists():
@@ -103,7 +103,7 @@ class KeyedTable(Table):
 
     def upsert_or_delete(self, batch: DataFrame, keep: Column) -> Touched:
         """Upsert the rows of a deduped batch where ``keep`` holds, and delete the other keys."""
-        self._prepare_for(batch)
+        self.prepare_for(batch)
         if not self.exists():
             return self._create(batch.where(keep))
         footprint = self.footprint(batch, keep)
@@ -113,7 +113,7 @@ class KeyedTable(Table):
         self, rows: DataFrame, prefer: Sequence[str], *, within: Footprint | None = None
     ) -> Touched:
         """Upsert the greatest row of each key."""
-        self._prepare_for(rows)
+        self.prepare_for(rows)
         winners = dedupe(rows, self.keys, prefer)
         if not self.exists():
             return self._create(winners)
@@ -127,7 +127,7 @@ class KeyedTable(Table):
         """
         if not self.exists():
             return self.upsert_deduped(rows, prefer)
-        self._prepare_for(rows)
+        self.prepare_for(rows)
         footprint = self.footprint(rows)
         stored = self.read(footprint.partitions if footprint and self.keys_fix_partition else None)
         rivals = self._join(stored, self._keys_to_join(rows, footprint, repeat=True), "left_semi")
@@ -212,6 +212,8 @@ class KeyedTable(Table):
             searched = stored.where(self.within(only_deletes))
         else:
             searched = stored.where(~self.within(footprint.filled_partitions))
+        if searched.isEmpty():
+            return set(), set()
         matched = F.col("_matched").isNotNull()
         losing = (
             self._join(searched, keys.withColumn("_matched", F.lit(True)), "left")

@@ -62,15 +62,22 @@ class ServingDatabase:
         The rows are computed before that, so it is incomplete only while they are being inserted.
 
         Each task commits on its own, and one whose executor is lost just after its commit runs
-        again. So the table's rows are counted afterwards, and it is refilled if they are too many.
+        again. So the table's rows are counted afterwards, and it is refilled if they are too many
+        or the database has failed, three times at most.
         """
         if self._rejects_non_finite:
             rows = _split_off_non_finite(rows)
         name, rows = self.table_prefix + table, rows.coalesce(self.max_connections).persist()
         try:
             expected = rows.count()
-            if not any(self._refill(rows, name) == expected for _ in range(_ATTEMPTS)):
-                raise PublishError(f"{name} does not hold the {expected} rows that were written")
+            for attempts_left in reversed(range(_ATTEMPTS)):
+                try:
+                    self._refill(rows, name, expected)
+                    break
+                except PublishError as failure:
+                    if not attempts_left:
+                        raise
+                    log.warning("Trying again: %s", failure)
         finally:
             rows.unpersist()
         log.info("Published %d rows to %s", expected, name)
@@ -80,15 +87,16 @@ class ServingDatabase:
         rows = spark.read.jdbc(self.url, name, properties=dict(self.properties))
         return _restore_non_finite(rows) if self._rejects_non_finite else rows
 
-    def _refill(self, rows: DataFrame, name: str) -> int:
-        """Empty and fill a table, and return how many rows the database then counts in it."""
+    def _refill(self, rows: DataFrame, name: str, expected: int) -> None:
         properties = {"truncate": "true", **self.properties}
         count = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
         try:
             rows.write.jdbc(self.url, name, "overwrite", properties)
-            return rows.sparkSession.read.jdbc(self.url, count, properties=properties).first()[0]
+            (found,) = rows.sparkSession.read.jdbc(self.url, count, properties=properties).first()
         except (Py4JJavaError, PySparkException) as failure:
             raise PublishError(f"could not reload {name}") from failure
+        if found != expected:
+            raise PublishError(f"{name} does not hold the {expected} rows written, but {found}")
 
     @property
     def _rejects_non_finite(self) -> bool:

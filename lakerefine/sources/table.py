@@ -113,7 +113,6 @@ class Table:
         except Exception:
             successor.remove()
             raise
-        (successor.location / "complete").touch()
         self._write(self._scan(successor.location / "rows"), self._folder, "static")
         successor.remove()
 
@@ -124,7 +123,7 @@ class Table:
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        self._prepare_for(rows)
+        self.prepare_for(rows)
         self._swap_in(rows)
 
     def clear_partitions(self, partitions: Collection[Partition]) -> None:
@@ -151,7 +150,7 @@ class Table:
         Only the partitions that hold or receive rows of the slice are rewritten, and their other
         rows stay. Rows outside the slice are refused.
         """
-        self._prepare_for(rows)
+        self.prepare_for(rows)
         in_slice = _has_values(values)
         with staged(rows) as new_rows:
             filled, outside = self._partitions_in_and_out(new_rows, in_slice)
@@ -177,7 +176,7 @@ class Table:
                     f" and has unexpected {sorted(given - wanted)}"
                 )
 
-    def _prepare_for(self, rows: DataFrame) -> None:
+    def prepare_for(self, rows: DataFrame) -> None:
         """Refuse rows that don't fit, and finish an earlier write that was killed in its swap.
 
         The partitions that it had not moved yet lie complete in Spark's staging folder, and one of
@@ -220,14 +219,14 @@ class Table:
 
     def _data_location(self) -> Location | None:
         """The table's folder, or after a broken :meth:`overwrite` the copy beside it."""
-        if self._folder.exists():
-            if self._folder.count_matches(self._data_pattern):
-                return self._folder
-            self._require_no_foreign_files()
-            if (self._folder / "_SUCCESS").exists():
-                return None
-        marker = self._folder.parent.newest_match(f"{self._successor_prefix}-*/complete")
-        return None if marker is None else marker.parent / "rows"
+        if not (self._folder / "_SUCCESS").exists():
+            marker = self._folder.parent.newest_match(f"{self._successor_prefix}-*/rows/_SUCCESS")
+            if marker is not None:
+                return marker.parent
+        if self._folder.count_matches(self._data_pattern):
+            return self._folder
+        self._require_no_foreign_files()
+        return None
 
     def _require_no_foreign_files(self) -> None:
         """A mistyped path must not cost anyone their files."""
@@ -256,6 +255,7 @@ class Table:
             self._in_declared_order(rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .partitionBy(*self.partition_by)
             .parquet(location.uri)
         )

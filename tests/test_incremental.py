@@ -88,6 +88,15 @@ def test_an_outdated_change_does_not_hide_a_later_batch_from_silver(spark, lake)
     assert_rows(lake.silver.read().select(VENDOR), [(1,), (2,), (3,)])
 
 
+def test_a_batch_whose_commit_is_finished_late_still_reaches_silver(spark, lake, tmp_path):
+    lake.load_silver(lake.load_bronze(trips(spark, trip(1))))
+    # The state that a kill leaves just before the first partition is swapped.
+    staged = PLAN.dated(trips(spark, trip(1), trip(2)))
+    staged.write.parquet(str(tmp_path / "bronze/.spark-staging-1"), partitionBy="month")
+    lake.load_silver(lake.load_bronze(trips(spark, trip(3))))
+    assert_rows(lake.silver.read().select(VENDOR), [(1,), (2,), (3,)])
+
+
 def test_a_lost_silver_month_is_restored_from_bronze(spark, lake):
     lake.load_silver(lake.load_bronze(trips(spark, trip(1), trip(2, FEBRUARY))))
     lake.silver.clear_partitions([(1,)])

@@ -113,6 +113,22 @@ def test_new_rows_survive_a_failure_of_their_copy_into_place(flat, frame, monkey
     assert_rows(flat.read(), ROWS[2:])
 
 
+def test_a_copy_into_place_that_was_only_partly_committed_is_not_read(flat, frame, monkeypatch):
+    write = Table._write
+
+    def commit_partly(table, rows, location, mode):
+        if location.uri != flat.path:
+            return write(table, rows, location, mode)
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        rows.limit(1).write.options(**unmarked).parquet(flat.path, "overwrite")
+        raise OSError("killed")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="killed"):
+        patched.setattr(Table, "_write", commit_partly)
+        flat.overwrite(frame(ROWS[1:]))
+    assert_rows(flat.read(), ROWS[1:])
+
+
 def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, frame):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="something other than a Parquet table"):
