@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from lakerefine.functions.calendar import Period
 from lakerefine.functions.columns import FLOAT_TYPES, all_of, quoted
 
+# The reasons and funnel steps that stand for the required columns and for the period.
+_BUILT_IN_NAMES = {"missing", "required", "period", "year", "month"}
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -28,6 +31,10 @@ class Cleaning:
     required: tuple[str, ...] = ()
     rules: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if taken := _BUILT_IN_NAMES & set(self.rules):
+            raise ValueError(f"these names of rules are taken: {sorted(taken)}")
+
     def is_valid(self, rows: DataFrame) -> Column:
         """True or false, never null."""
         return F.expr(f"coalesce({all_of(self._conditions(rows).values())}, false)")

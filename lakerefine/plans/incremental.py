@@ -53,15 +53,16 @@ def summarize_table(
 
     rows = source.read(changed)
     fresh = summarize(cleaning.accepted(rows) if cleaning else rows, marts, source.partition_by)
+    if not source.partition_by:
+        return fresh
     table = Table(source.spark, location.uri, fresh.schema, source.partition_by)
-    if changed is None:
-        table.overwrite(fresh)
-    elif changed:
+    outdated = current if changed is None else changed
+    if outdated:
         # A blank row, which belongs to no mart, also replaces a partition left without totals.
-        blanks = source.spark.sql("SELECT 1").select(F.inline(table.partition_values(changed)))
+        blanks = source.spark.sql("SELECT 1").select(F.inline(table.partition_values(outdated)))
         table.replace_partitions(fresh.unionByName(blanks, allowMissingColumns=True))
-    done.save(current)
-    return add_up(table.read(None if changed is None else current), marts)
+        done.save(current)
+    return add_up(table.read(current), marts)
 
 
 def _holds_by_parts(check: Check, table: KeyedTable) -> bool:

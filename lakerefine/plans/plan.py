@@ -15,6 +15,10 @@ from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.marts import Mart
 from lakerefine.quality.contract import Contract
 
+_SECTIONS = {"bronze", "silver", "gold", "contracts"}
+_BRONZE_SETTINGS = {"keys", "prefer", "time_column", "partition_by", "buckets"}
+_SILVER_SETTINGS = {"years", "months", "required", "rules"}
+
 
 @dataclass(frozen=True)
 class Plan:
@@ -50,6 +54,10 @@ class Plan:
         file = Path(file)
         document = tomllib.loads(file.read_text(encoding="utf-8"))
         bronze, silver = document["bronze"], document["silver"]
+        unknown = set(document) - _SECTIONS
+        unknown |= (set(bronze) - _BRONZE_SETTINGS) | (set(silver) - _SILVER_SETTINGS)
+        if unknown:
+            raise ValueError(f"{file} has unknown settings: {sorted(unknown)}")
         return cls(
             keys=tuple(bronze["keys"]),
             prefer=tuple(bronze.get("prefer", ())),

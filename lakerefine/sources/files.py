@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 
 
 def digest(*texts: str) -> str:
@@ -28,6 +29,23 @@ def list_files(
     return spark.read.load(pattern, format="binaryFile", schema=schema).drop("content")
 
 
+@contextmanager
+def packed_by_size(spark: SparkSession) -> Iterator[None]:
+    """Share out files among tasks by about their real size, unless the session says otherwise.
+
+    By default Spark counts 4 MB extra per file, and so gives the largest of many small files to one
+    task. If that task writes them as one file, each further rewrite is more lopsided than the last.
+    """
+    if spark.conf.get(OPEN_COST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_COST_SETTING, "128k")
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_COST_SETTING)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on the local disk, HDFS or an object store."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lakerefine.functions.columns import named, quoted
-from lakerefine.sources.files import Location
+from lakerefine.sources.files import Location, packed_by_size
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import OwnFolder, staged
 
@@ -193,7 +193,8 @@ class Table:
     def _swap_in(self, rows: DataFrame) -> None:
         if self._data_location() not in (None, self._folder):
             self.overwrite(self.read())
-        self._write(rows, self._folder, "dynamic")
+        with packed_by_size(self.spark):
+            self._write(rows, self._folder, "dynamic")
 
     @cached_property
     def _stored_schema(self) -> StructType:

@@ -7,10 +7,10 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from lakerefine import Lake, Period, QualityError, run_batch, run_gated, run_new_files
+from lakerefine import Lake, Period, Plan, QualityError, run_batch, run_gated, run_new_files
 from lakerefine.plans.admission import admit
 from lakerefine.sources.serving import PublishError, ServingDatabase, trial_database
-from lakerefine.trips.data import DELIVERY, PLAN, TOTAL, TRIP_SCHEMA, VENDOR
+from lakerefine.trips.data import DELIVERY, PLAN, PLAN_FILE, TOTAL, TRIP_SCHEMA, VENDOR
 from tests.support import NAN, assert_rows, data_files, make_unreadable, trip, trips
 
 FEBRUARY = datetime(2024, 2, 20, 18)
@@ -162,6 +162,13 @@ def test_a_layout_by_day_rewrites_only_the_corrected_days(spark, root, tmp_path)
     assert_rows(vendor_totals(Lake.open(spark, plan, root)), [(1, 13.5)])
 
 
+def test_layers_need_not_be_partitioned(spark, root):
+    plan = replace(VENDOR_PLAN, partition_by=())
+    for batch in ([trip(1), trip(2)], [trip(1, total=1.0)]):
+        run = run_gated(spark, plan, trips(spark, *batch), root)
+    assert_rows(vendor_totals(run.lake), [(1, 1.0), (2, 12.5)])
+
+
 def test_a_refused_delivery_is_set_aside_whole_and_blocks_nothing(spark, lake):
     first, second = date(2024, 4, 6), date(2024, 4, 7)
     faulty = [trip(vendor, delivery_date=first) for vendor in (None, 1, 1)]
@@ -192,3 +199,11 @@ def test_a_refresh_drops_a_group_that_has_lost_its_last_trip(spark, lake):
 def test_a_contract_must_belong_to_a_table_of_the_plan():
     with pytest.raises(ValueError, match="platinum"):
         replace(PLAN, contracts={"platinum": PLAN.contracts["bronze"]})
+
+
+@pytest.mark.parametrize("right, wrong", [("required", "requires"), ("time_order", "period")])
+def test_a_plan_file_cannot_lose_a_rule_to_a_wrong_name(tmp_path, right, wrong):
+    file = tmp_path / "plan.toml"
+    file.write_text(PLAN_FILE.read_text().replace(f"{right} =", f"{wrong} ="))
+    with pytest.raises(ValueError, match=rf"\['{wrong}'\]"):
+        Plan.load(file)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
+from lakerefine.sources.files import OPEN_COST_SETTING
 from lakerefine.sources.literal import literal_frame
 from lakerefine.sources.table import RefusedBatch, SchemaMismatch, Table
 from tests.support import assert_rows, data_files, settings
@@ -57,6 +58,21 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(by_month, frame, t
     assert by_month.files() != before
 
 
+@pytest.mark.parametrize("open_cost, large_files", [(None, 4), ("4m", 1)])
+def test_a_rewrite_spreads_large_files_over_tasks_unless_the_session_says_otherwise(
+    spark, tmp_path, open_cost, large_files
+):
+    ids = spark.range(400_000, numPartitions=4).union(spark.range(28, numPartitions=28))
+    rows = ids.selectExpr("1 AS month", "2024 AS year", "double(xxhash64(id)) AS amount")
+    table = Table(spark, str(tmp_path), SCHEMA, ("month",))
+    table.replace_partitions(rows)
+    own_choice = {OPEN_COST_SETTING: open_cost} if open_cost else {}
+    with settings(spark, {"spark.sql.files.minPartitionNum": 8, **own_choice}):
+        table.replace_partitions(table.read())
+        assert spark.conf.get(OPEN_COST_SETTING, None) == open_cost
+    assert sum(file.stat().st_size > 100_000 for file in data_files(tmp_path)) == large_files
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_clearing_partitions_ignores_the_session_overwrite_mode(spark, by_month, mode):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
