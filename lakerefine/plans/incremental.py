@@ -57,10 +57,12 @@ def summarize_table(
         return fresh
     table = Table(source.spark, location.uri, fresh.schema, source.partition_by)
     outdated = current if changed is None else changed
-    if outdated:
+    if outdated and table.exists():
         # A blank row, which belongs to no mart, also replaces a partition left without totals.
         blanks = source.spark.sql("SELECT 1").select(F.inline(table.partition_values(outdated)))
-        table.replace_partitions(fresh.unionByName(blanks, allowMissingColumns=True))
+        fresh = fresh.unionByName(blanks, allowMissingColumns=True)
+    if outdated:
+        table.replace_partitions(fresh)
         done.save(current)
     return add_up(table.read(current), marts)
 
