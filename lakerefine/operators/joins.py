@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.functions.columns import all_of, named, quoted, row_bytes
@@ -30,6 +30,15 @@ def shuffled_side(unique_keys: DataFrame, measured_bytes: int, tasks: int) -> Da
     return unique_keys.hint("shuffle_hash" if fits else "merge")
 
 
+def measured_side(rows: DataFrame) -> DataFrame:
+    """The rows, stored and measured, to be broadcast if they fit and shuffled otherwise."""
+    stored, size = materialize_sized(rows)
+    if fits_broadcast(rows.sparkSession, size):
+        return F.broadcast(stored)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffled_side(stored, size, tasks)
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -60,34 +69,42 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 class GroupFacts:
     """One row per group, such as its statistics, to be joined back to the rows of the groups.
 
-    That join is skewed by nature. Facts that fit are broadcast. Otherwise only those of the
-    ``HOT_GROUPS`` largest groups are, and the rows of the others are shuffled: none of those can
-    hold more than one in ``HOT_GROUPS`` of the rows.
+    That join is skewed by nature. Facts that fit are broadcast. Otherwise only those of the hot
+    groups are, which hold more than one in ``HOT_GROUPS`` of the rows each and so are fewer than
+    ``HOT_GROUPS``. Their rows are salted, so that they pass the shuffle for the others evenly.
     """
 
     facts: DataFrame
     keys: tuple[str, ...]
     size_column: str
+    total_rows: int
     broadcast: bool
 
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str], size_column: str) -> GroupFacts:
         """Compute and measure the facts. ``size_column`` holds each group's number of rows."""
-        stored, size = materialize_sized(facts)
-        return cls(stored, tuple(keys), size_column, fits_broadcast(facts.sparkSession, size))
+        rows = Observation()
+        stored, size = materialize_sized(facts.observe(rows, F.sum(size_column).alias("total")))
+        fits = fits_broadcast(facts.sparkSession, size)
+        return cls(stored, tuple(keys), size_column, rows.get["total"] or 0, fits)
 
     def updated(self, facts: DataFrame) -> GroupFacts:
         """New values for the same groups, as in an iteration. Their size is known already."""
-        stored = facts if self.broadcast else materialize(facts)
-        return GroupFacts(stored, self.keys, self.size_column, self.broadcast)
+        return replace(self, facts=facts if self.broadcast else materialize(facts))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows with their group's facts; ``how="left"`` keeps rows of unknown groups."""
+        """The rows, read once, with their group's facts. ``how="left"`` keeps unknown groups."""
         if self.broadcast:
             return join_on(rows, F.broadcast(self.facts), self.keys, how)
-        largest_first = self.facts.orderBy(F.desc(self.size_column), *named(self.keys))
-        hot = F.broadcast(largest_first.limit(HOT_GROUPS))
-        other_rows = join_on(rows, hot, self.keys, "left_anti")
-        return join_on(rows, hot, self.keys).unionByName(
-            join_on(other_rows, self.facts, self.keys, how)
-        )
+        keys = named(self.keys)
+        values = F.struct(*named(name for name in self.facts.columns if name not in self.keys))
+        is_hot = F.col(self.size_column) > self.total_rows / HOT_GROUPS
+        hot = self.facts.where(is_hot).select(*keys, values.alias("_hot_facts"))
+        others = self.facts.select(*keys, F.lit(-1).alias("_salt"), values.alias("_facts"))
+        salt = F.when(F.isnull("_hot_facts"), -1).otherwise(F.spark_partition_id())
+        salted = join_on(rows, F.broadcast(hot), self.keys, "left").withColumn("_salt", salt)
+        joined = join_on(salted, others, [*self.keys, "_salt"], "left")
+        joined = joined.withColumn("_facts", F.coalesce("_hot_facts", "_facts"))
+        if how == "inner":
+            joined = joined.where("_facts IS NOT NULL")
+        return joined.select(*named(rows.columns), "_facts.*")
