@@ -1,0 +1,14 @@
+"""Vocabulary files. They are read once where the job starts, and travel to the tasks with it."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """The file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
+    return Path(folder) / name
