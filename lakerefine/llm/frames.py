@@ -17,11 +17,6 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def over_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = 2**18
 ) -> Callable[[Column], Column]:
@@ -35,14 +30,6 @@ def over_texts(
     return F.arrow_udf(blockwise, result_type)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def packed(rows: DataFrame) -> Column:
     """All columns in one struct called ``row``, where working columns cannot clash with them."""
     return F.struct(*named(rows.columns)).alias("row")

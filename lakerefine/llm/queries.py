@@ -1,68 +1,107 @@
-"""Each operator applied to a folder of tables, with the settings meant for production.
-
-``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks some of
-them by ``doc_id`` with ``quality`` and ``toxic``, each 0 or 1.
-"""
+"""Each operator applied to all documents of a folder of tables (see ``corpus``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.llm.bpe import ByteBpe, round_trip
+from lakerefine.llm import corpus
+from lakerefine.llm.bpe import round_trip
+from lakerefine.llm.corpus import held_out, read_documents
+from lakerefine.llm.language_id import fit_filters, identify_language
+from lakerefine.llm.licenses import scan_licenses
+from lakerefine.llm.mixing import fit_mixture
+from lakerefine.llm.quality_rules import clean_lines, common_lines
 from lakerefine.llm.simhash import near_duplicate_classes
 from lakerefine.llm.substring_dedup import find_repeats
-from lakerefine.llm.token_counts import Tokenizer, count_tokens
-from lakerefine.llm.tokenizer_files import tokenizer_file
+from lakerefine.llm.token_counts import count_tokens
+from lakerefine.llm.toxicity import score_toxicity
 from lakerefine.sources.scratch import workspace
 
 CACHE_SETTING = "spark.lakerefine.tokenCountCache"
-COUNTING_TOKENIZER = "piece_bpe_32k.model"
-ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
-CONTEXT_TOKENS = 4096
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each text, by filters that were learned without the held-out documents."""
+    filters = fit_filters(read_documents(spark, data_dir).where(~held_out()))
+    predicted = identify_language(_texts(spark, data_dir), filters)
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near duplicates."""
-    classes = near_duplicate_classes(read_documents(spark, data_dir), shingle_words=3, max_bits=3)
+    classes = near_duplicate_classes(_texts(spark, data_dir), corpus.SHINGLE_WORDS, corpus.MAX_BITS)
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a model's context.
 
-    The cache lies where ``spark.lakerefine.tokenCountCache`` says; without that, each call has its own.
+    The cache lies where ``spark.lakerefine.tokenCountCache`` says, or else lasts for this call.
     """
-    tokenizer = Tokenizer.load(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     cache = spark.conf.get(CACHE_SETTING, None) or workspace(spark, "token-counts")
-    counts = count_tokens(read_documents(spark, data_dir), tokenizer, cache)
-    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+    counts = count_tokens(_texts(spark, data_dir), corpus.counting_tokenizer(tokenizer_dir), cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > corpus.CONTEXT_TOKENS)
 
 
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    vocabulary = ByteBpe.load(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
-    return round_trip(read_documents(spark, data_dir), vocabulary).select(
+    return round_trip(_texts(spark, data_dir), corpus.vocabulary(tokenizer_dir)).selectExpr(
         "doc_id",
         "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
+def mixture_rates(spark: SparkSession, data_dir: str, domain: str = "lang") -> DataFrame:
+    """How often to train on each document, so that the same number of words lifts small domains.
+
+    ``posteriors`` and ``target_shares`` are in the order of ``domains``.
+    """
+    classifier = corpus.domain_classifier(spark, data_dir, domain)
+    mixture = fit_mixture(_texts(spark, data_dir), classifier, flattening=corpus.FLATTENING)
+    total = sum(mixture.wanted.values()) or 1
+    return mixture.rates.withColumns(
+        {
+            "domains": F.lit(list(mixture.wanted)),
+            "target_shares": F.lit([tokens / total for tokens in mixture.wanted.values()]),
+        }
+    )
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document survives the removal of its bad lines, and the counts behind that."""
+    docs = _texts(spark, data_dir)
+    judged = clean_lines(docs, common_lines(docs))
+    removed = F.expr("aggregate(map_values(removed_lines), 0L, (total, n) -> total + n)")
+    digests = {"n_removed_lines": removed, "clean_sha256": F.sha2("clean_text", 256)}
+    return judged.withColumns(digests).drop("text", "clean_text", "removed_lines")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is cut from each document because an earlier one has the same 50 bytes."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return find_repeats(docs, min_bytes=50).select(
+    return find_repeats(_texts(spark, data_dir), corpus.PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic, by a lexicon that was learned without the held-out labels."""
+    scored = score_toxicity(_texts(spark, data_dir), corpus.toxicity_lexicon(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, with how much of their wording it has."""
+    return scan_licenses(_texts(spark, data_dir))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, data_dir).select("doc_id", "text")
