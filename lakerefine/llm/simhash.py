@@ -7,6 +7,7 @@ wildcard. Joining on equal variants finds every link, and a bit count then verif
 A signature is the pair (``fixed``, ``value``): the bits that it pins down, and what they are.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
@@ -21,12 +22,12 @@ from lakerefine.llm.arrays import run_offsets
 from lakerefine.llm.components import LINKS_PER_TASK, components, least_reachable
 from lakerefine.llm.frames import over_texts, packed, unpacked
 from lakerefine.operators.joins import GroupFacts, join_on, measured_side
-from lakerefine.sources.literal import literal_frame
 from lakerefine.sources.scratch import materialize
 
 SEED = 42
 BUCKET_LIMIT = 4096
 VOTES_AT_ONCE = 2**15
+_CUTS = "map<string, array<struct<segment: long, wildcards: long>>>"
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -86,24 +87,23 @@ def near_links(
     """
     if not 0 <= max_bits < 32 or bucket_limit < 2 ** (max_bits // 2 + 2):
         raise ValueError("max_bits must be 0 to 31, and bucket_limit 2 ** (max_bits // 2 + 2) or more")
-    spark = fingerprints.sparkSession
     members = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("fixed"))
     masks, searchable = [0], None
     while masks:
-        cuts = [cut for fixed in masks for cut in _segments(fixed, max_bits)]
-        # Bit masks, whose number depends on max_bits and on no data.
-        cuts = literal_frame(spark, cuts, "fixed long, segment long, variants array<long>")
-        segments = members.join(F.broadcast(cuts), "fixed").drop("fixed")
+        # The number of these bit masks depends on max_bits, and on no data.
+        cuts = json.dumps({fixed: list(_segments(fixed, max_bits)) for fixed in masks})
+        cuts = F.from_json(F.lit(cuts), _CUTS)[F.col("fixed").cast("string")]
+        segments = members.select("fingerprint", F.inline(cuts))
         signatures = _signatures(segments)
 
         # A bucket joins two values of a segment, so it is small if both of them are.
         values = segments.withColumn("fingerprint", F.expr("fingerprint & segment"))
-        common = values.groupBy("segment", "fingerprint").count()
+        common = values.groupBy("segment", "wildcards", "fingerprint").count()
         common = materialize(common.where(F.col("count") > bucket_limit // 2))
         masks = []
         if not common.isEmpty():
-            crowded = _signatures(common.join(F.broadcast(cuts.drop("fixed")), "segment"))
-            crowded = crowded.groupBy("fixed", "value").agg(F.sum("count").alias("size"))
+            size = F.sum("count").alias("size")
+            crowded = _signatures(common).groupBy("fixed", "value").agg(size)
             marked = GroupFacts.of(crowded, ["fixed", "value"], "size").attach(signatures, "left")
             members = marked.where("size IS NOT NULL").select("fingerprint", "fixed")
             members = materialize(members.distinct())
@@ -141,17 +141,23 @@ def _with_first_of_class(
     return rows.withColumn("first", F.coalesce("first", "own"))
 
 
-def _segments(fixed: int, max_bits: int) -> Iterator[tuple[int, int, list[int]]]:
-    """For each segment of the free bits: the mask that pins it too, and its one-wildcard masks."""
+def _segments(fixed: int, max_bits: int) -> Iterator[dict[str, int]]:
+    """For each segment of the free bits: the mask that pins it too, and the mask of its own bits."""
     free = [bit for bit in np.int64(1) << np.arange(64) if not bit & fixed]
     for bits in np.array_split(free, max_bits // 2 + 1):
-        segment = fixed | np.bitwise_or.reduce(bits)
-        yield fixed, int(segment), (segment ^ bits).tolist()
+        own = int(np.bitwise_or.reduce(bits))
+        yield {"segment": fixed | own, "wildcards": own}
 
 
 def _signatures(segments: DataFrame) -> DataFrame:
-    variants = segments.withColumn("fixed", F.explode("variants")).drop("segment", "variants")
-    return variants.withColumn("value", F.expr("fingerprint & fixed"))
+    """A row for each variant of a segment in which one of its bits is a wildcard."""
+    return (
+        segments.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("bit_get(wildcards, bit) = 1")
+        .withColumn("fixed", F.expr("segment ^ shiftleft(1L, bit)"))
+        .withColumn("value", F.expr("fingerprint & fixed"))
+        .drop("segment", "wildcards", "bit")
+    )
 
 
 def _join_buckets(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
