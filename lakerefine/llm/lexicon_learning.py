@@ -22,7 +22,8 @@ from lakerefine.sources.scratch import staged
 
 SUSPECTS = 5000
 HARMLESS_WORDS = 50_000
-MIN_WEIGHT = 0.1
+# No term explains a text wholly, or one that always has another beside it would seem needless.
+MIN_WEIGHT, MAX_WEIGHT = 0.1, 0.6
 # A term's uses count as so many more in clean texts, which lets rare and needless terms fade.
 DOUBT = 2.0
 ROUNDS = 150
@@ -91,6 +92,7 @@ def _competed(words: DataFrame, suspects: dict[str, float]) -> dict[str, float]:
     for _ in range(ROUNDS):
         explained = 1 - 0.99 * np.exp(np.bincount(texts, np.log1p(-weights)[terms]))
         weights = weights * np.bincount(terms, 1 / explained[texts], len(suspects)) / chances
+        weights = weights.clip(max=MAX_WEIGHT)
     shares = (in_toxic / chances).tolist()
     return {term: share for term, share, w in zip(suspects, shares, weights) if w >= MIN_WEIGHT}
 

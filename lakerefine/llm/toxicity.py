@@ -20,7 +20,7 @@ THRESHOLD = 0.3
 CONTEXT_CHARS = 80
 MISSPELT_SHARE = 0.6
 # What the evidence of a match is multiplied by in each kind of context.
-QUOTED, REPORTED, ADDRESSED = 0.05, 0.25, 1.5
+QUOTED, REPORTED, ADDRESSED = 0.05, 0.1, 1.5
 
 # Words that report or mention speech, and words that address someone, in en, de, fr and es.
 REPORTING_WORDS = (
