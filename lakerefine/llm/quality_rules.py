@@ -84,11 +84,12 @@ def clean_lines(
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("reasons", F.expr(reasons))
         .withColumn("worded", F.expr(f"filter(lines, line -> line RLIKE r'{WORD}')"))
-        .withColumn("lost", F.expr("filter(lines, (line, i) -> reasons[i] IS NOT NULL)"))
     )
+    lost = F.zip_with("lines", "reasons", lambda line, reason: F.when(reason.isNotNull(), line))
+    left = F.zip_with("lines", "reasons", lambda line, reason: F.when(reason.isNull(), line))
     words = F.col("words")
     in_lines = F.length("text") - F.size("lines") + 1
-    lost_share = F.length(F.array_join("lost", "")) / F.greatest(in_lines, F.lit(1))
+    lost_share = F.length(F.array_join(lost, "")) / F.greatest(in_lines, F.lit(1))
     repetitive = 100 * words.n_repeat_words > MAX_REPEAT_PERCENT * words.n_words
     base_failed = (words.n_words < MIN_WORDS) | repetitive
     removed = (F.size("reasons") - F.size(F.array_remove("reasons", n)) for n in range(len(rules)))
@@ -102,7 +103,7 @@ def clean_lines(
         "kept": ~base_failed & (lost_share <= max_loss),
         "lost_share": lost_share,
         "removed_lines": F.map_from_arrays(F.lit(list(rules)), F.array(*removed)),
-        "clean_text": F.expr("array_join(filter(lines, (line, i) -> reasons[i] IS NULL), '\n')"),
+        "clean_text": F.array_join(left, "\n"),
     }
     return unpacked(judged, results)
 
