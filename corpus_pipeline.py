@@ -16,5 +16,5 @@ STAGES: list[tuple[str, stages.Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents`` in the folder ``sf_dir``, each on all that the last kept."""
+    """Apply the stages to ``documents`` in ``sf_dir``, each on all that the last kept."""
     return stages.run_stages(spark, STAGES, sf_dir)

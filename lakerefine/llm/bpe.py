@@ -1,10 +1,10 @@
 """Byte-level BPE by replaying the merges over many texts at once.
 
 A task splits some megabytes of text into words and lays the distinct ones out as one linked list of
-tokens. An inverted index leads from each mergeable pair to the positions where it stands. The merges
-are applied in the order of their ranks, each at all its positions together, and only the pairs beside
-a merge are indexed anew. Nothing is shuffled: one list for all tasks would save little merging, but
-would send every word of the corpus through a join.
+tokens. An inverted index leads from each mergeable pair to the positions where it stands. The
+merges are applied in the order of their ranks, each at all its positions together, and only the
+pairs beside a merge are indexed anew. Nothing is shuffled: one list for all tasks would save little
+merging, but would send every word of the corpus through a join.
 """
 
 from __future__ import annotations
@@ -205,8 +205,8 @@ class _Replay:
         self.rank_at[positions] = ranks
         entries = np.sort((ranks.astype(np.int64) << 32 | positions)[ranks != NONE])
         ranks, positions = entries >> 32, entries.astype(np.int32)
-        bounds = run_offsets(ranks)
-        for rank, start, stop in zip(ranks[bounds[:-1]].tolist(), bounds.tolist(), bounds[1:].tolist()):
+        bounds = run_offsets(ranks).tolist()
+        for rank, start, stop in zip(ranks[bounds[:-1]].tolist(), bounds, bounds[1:]):
             if rank not in self.index:
                 self.index[rank] = []
                 heapq.heappush(self.ranks, rank)

@@ -18,7 +18,7 @@ def padded_strings(texts: pa.Array) -> list[str]:
 
 
 def symbols_of(texts: Sequence[str], symbol: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
-    """The ``symbol`` of each character, asked once per distinct one, and the offsets of the texts."""
+    """The ``symbol`` of each character, asked once per distinct one, and the texts' offsets."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.intp)
     table = np.bincount(points).astype(np.uint32)
     present = np.flatnonzero(table)

@@ -35,9 +35,8 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: in
     contracted = links.where("b != target").select(F.least(*links), F.greatest(*links))
     labels = components(contracted.toDF("a", "b").distinct(), links_per_task, level + 1)
 
-    arrivals = moves.facts.groupBy("target").count()
-    labels = GroupFacts.of(arrivals.join(labels.toDF("target", "label"), "target"), ["target"], "count")
-    labelled = labels.attach(moves.facts, "left")
+    targets = moves.facts.groupBy("target").count().join(labels.toDF("target", "label"), "target")
+    labelled = GroupFacts.of(targets, ["target"], "count").attach(moves.facts, "left")
     return labelled.select("node", F.coalesce("label", "target").alias("label"))
 
 

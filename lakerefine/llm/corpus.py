@@ -1,8 +1,8 @@
 """A folder of corpus tables, and the models and settings that its queries and stages share.
 
-``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks some of
-them by ``doc_id`` with ``quality`` and ``toxic``, each 0 or 1. A quarter of the ids is held out: no
-model learns from them, so they show how good it is.
+``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks some
+of them by ``doc_id`` with ``quality`` and ``toxic``, each 0 or 1. A quarter of the ids is held out:
+no model learns from them, so they show how good it is.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def counting_tokenizer(folder: str | None = None) -> Tokenizer:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    """The file in ``folder`` or in ``TOKENIZER_DIR``. Only the machine that starts a job reads it."""
+    """The file in ``folder`` or in ``TOKENIZER_DIR``. Executors don't need to see it."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR")

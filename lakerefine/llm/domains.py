@@ -33,7 +33,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, examples: int = 10_000) -
     Labels with a null are left out. Without any, there is the one domain ``all``.
     """
     labels = labels.select("doc_id", F.col("domain").cast("string")).dropna()
-    sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(labels, examples)), "doc_id")
+    labels = F.broadcast(bounded_sample(labels, examples))
+    sample = docs.select("doc_id", "text").join(labels, "doc_id")
     features = over_texts(lambda texts: _as_lists(_features(texts)), "array<float>")
     # One row per label, even if ids repeat among the documents.
     table = sample.select("doc_id", "domain", features(text_or_empty()).alias("x"))

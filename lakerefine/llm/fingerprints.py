@@ -26,7 +26,8 @@ _DIFFERENCE = "decoded boolean, removed array<long>, added array<long>, likeness
 def paragraph_digests(text: Column, separator: str = r"\n") -> Column:
     """The XXH64 of each paragraph that has a word; none for a null or empty text.
 
-    In sketches, the second and later copies of a paragraph get digests of their own, derived from it.
+    In sketches, the second and later copies of a paragraph get digests of their own, derived from
+    it.
     """
     paragraphs = F.split(F.coalesce(text.cast("string"), F.lit("")), separator)
     return F.transform(F.filter(paragraphs, lambda p: p.rlike(WORD)), lambda p: F.xxhash64(p))
@@ -59,7 +60,8 @@ def compare_versions(old: Column, new: Column, group_cells: int = GROUP_CELLS) -
     """Subtract and peel the sketches of two lists of digests, doubling them until that succeeds.
 
     Gives a struct of the digests ``removed`` and ``added``, the ``cells`` that it took, ``decoded``
-    (always true) and ``likeness``: the shared paragraphs over those in either text, 1 if both have none.
+    (always true) and ``likeness``: the shared paragraphs over those in either text, 1 if both have
+    none.
     """
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -77,7 +79,7 @@ def compare_versions(old: Column, new: Column, group_cells: int = GROUP_CELLS) -
 
 @dataclass(frozen=True)
 class _Sketches:
-    """A row of cells per text. A cell counts its digests, and holds their XOR and that of checks."""
+    """A row of cells per text. A cell counts its digests, and XORs them and their checks."""
 
     cells: np.ndarray
 
@@ -126,7 +128,7 @@ class _Sketches:
         )
 
     def _peel(self) -> list[np.ndarray]:
-        """Take out digests that have a cell to themselves. Returns their rows, them and their signs."""
+        """Take out digests that have a cell to themselves. Returns rows, digests and signs."""
         peeled, active = [], np.arange(len(self.cells))
         while not peeled or len(active):
             cells = self.cells[active]

@@ -1,9 +1,9 @@
 """Find the words of a lexicon in texts, also where they are misspelt.
 
-The terms are put into a trie, and that is intersected with their Levenshtein automata: a state is the
-set of trie nodes that the letters so far can reach, each with the fewest edits that it takes. The
-states are worked out once. After that a word costs one table lookup per letter, whatever the size of
-the lexicon, and most words drop out after three.
+The terms are put into a trie, and that is intersected with their Levenshtein automata: a state is
+the set of trie nodes that the letters so far can reach, each with the fewest edits that it takes.
+The states are worked out once. After that a word costs one table lookup per letter, whatever the
+size of the lexicon, and most words drop out after three.
 """
 
 from __future__ import annotations
@@ -153,6 +153,6 @@ def _closure(moves: list[tuple[_Node, int]]) -> _State:
         node, edits = moves.pop()
         if edits < fewest.get(node, node.budget + 1):
             fewest[node] = edits
-            moves += [(child, edits + 1) for child in node.children.values() if edits < child.budget]
+            moves += [(child, edits + 1) for child in node.children.values()]
             moves += [(node.stem, edits)] if node.stem else []
     return frozenset(fewest.items())

@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 Each language has a Bloom filter of its n-grams. All filters share their size and hash functions and
-are stored side by side, a bit per language in each row. ANDing the rows of an n-gram therefore gives
-the mask of all languages that contain it, at the price of one lookup per eight languages.
+are stored side by side, a bit per language in each row. ANDing the rows of an n-gram therefore
+gives the mask of all languages that contain it, at the price of one lookup per eight languages.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,7 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slices[p, r]`` holds bit ``r`` of the filters of the languages ``8 * p`` to ``8 * p + 7``."""
+    """``slices[p, r]`` holds bit ``r`` of the filters ``8 * p`` to ``8 * p + 7``."""
 
     languages: tuple[str, ...]
     slices: np.ndarray

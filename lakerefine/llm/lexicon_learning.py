@@ -40,7 +40,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, examples_per_class: int =
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labelled = dict(labels.groupBy("toxic").count().collect())
-    toxic, clean = (bounded_sample(labels.where(c), examples_per_class) for c in ("toxic", "!toxic"))
+    toxic = bounded_sample(labels.where("toxic"), examples_per_class)
+    clean = bounded_sample(labels.where("NOT toxic"), examples_per_class)
     sample = docs.select("doc_id", text_or_empty().alias("text"))
     sample = sample.join(F.broadcast(toxic.union(clean)), "doc_id").drop("doc_id").distinct()
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -59,14 +60,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, examples_per_class: int =
 def _suspects(words: DataFrame, clean_weight: float) -> dict[str, float]:
     """The words and stems that stand mostly in toxic texts, each with its uses in clean ones."""
     counts = words.groupBy("word").agg(
-        F.count_if("toxic").alias("toxic"), (F.expr("count_if(!toxic)") * clean_weight).alias("clean")
+        F.count_if("toxic").alias("toxic"),
+        (F.count_if(~F.col("toxic")) * clean_weight).alias("clean"),
     )
     # A stem must go on in several ways, or it is only the beginning of one word.
+    next_letter = "shiftleft(1L, ascii(substr(word, n + 1)))"
     forms = counts.selectExpr("*", f"explode(array_append({_STEM_LENGTHS}, NULL)) AS n")
     terms = forms.groupBy(F.expr("coalesce(left(word, n) || '*', word)").alias("term")).agg(
         F.sum("toxic").alias("toxic"),
         F.sum("clean").alias("clean"),
-        F.expr("bit_or(shiftleft(1L, ascii(substr(word, n + 1)))) FILTER (WHERE toxic > 0) AS next"),
+        F.expr(f"bit_or({next_letter}) FILTER (WHERE toxic > 0) AS next"),
     )
     likely = terms.where("toxic >= 2 AND toxic >= clean AND coalesce(bit_count(next) >= 3, true)")
     best = likely.orderBy(F.expr("clean - toxic"), "term").limit(SUSPECTS)
@@ -99,7 +102,7 @@ def _competed(words: DataFrame, suspects: dict[str, float]) -> dict[str, float]:
 
 def _with_harmless_words(lexicon: Lexicon, found: DataFrame) -> Lexicon:
     """Near misses in clean texts are harmless, and the more a term has, the less others count."""
-    misses = found.where("!toxic").select(F.inline("found.matches")).where("edits > 0")
+    misses = found.where("NOT toxic").select(F.inline("found.matches")).where("edits > 0")
     counts = misses.groupBy("term", "word").count().orderBy(F.desc("count"), "word")
     harmless = counts.limit(HARMLESS_WORDS).collect()
     neighbours = Counter(row.term for row in harmless)

@@ -5,8 +5,8 @@ value per band, and a join on those values retrieves the templates that a place
 The share of the template's shingles that really stand there then decides. Texts are never shuffled,
 but for the few words around a candidate.
 
-A band has a single row, because a notice of three words fills only an eighth of a window. Such bands
-cost no precision here: they collide only if the window and the template share a shingle.
+A band has a single row, because a notice of three words fills only an eighth of a window. Such
+bands cost no precision here: they collide only if the window and the template share a shingle.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ def bands_needed(shingles: int, min_containment: float, max_miss: float) -> int:
     """Enough bands to retrieve a template of so many shingles, wherever in a text its shingles lie.
 
     Some window of the template has at least its share of them in the text. Each of those is the
-    least of that window and of its window in the text with equal chance, and then the band collides.
+    least of that window and of its window in the text with equal chance, and then the band
+    collides.
     """
     shared = math.ceil(min_containment * shingles / math.ceil(shingles / WINDOW))
     collision = shared / (min(shingles, WINDOW) + WINDOW - 1)
@@ -68,24 +69,22 @@ def scan_licenses(
 ) -> DataFrame:
     """For each ``doc_id``, its sorted ``licenses`` and, in that order, their ``containments``.
 
-    A template matches where ``min_containment`` of its shingles stand together, case and punctuation
-    aside. The chance that the bands miss such a place is under ``max_miss``. Within a family only the
-    best license is reported, or all that tie. A null or empty text has none. Rows that share an id,
-    or have none, count as one document; no other column is passed on.
+    A template matches where ``min_containment`` of its shingles stand together, case and
+    punctuation aside. The chance that the bands miss such a place is under ``max_miss``. Within a
+    family only the best license is reported, or all that tie. A null or empty text has none. Rows
+    that share an id, or have none, count as one document; no other column is passed on.
     """
     templates = load_templates() if templates is None else templates
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     matches = _matches(texts, templates, min_containment, max_miss)
     best = matches.groupBy("doc_id", "license", "family").agg(F.max("share").alias("share"))
+    unbeaten = "forall(found, b -> b.family != a.family OR b.share <= a.share)"
     return (
         best.select("doc_id", F.struct("license", "family", "share").alias("match"))
         .unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("match")).alias("found"))
-        .selectExpr(
-            "doc_id",
-            "filter(found, a -> forall(found, b -> b.family != a.family OR b.share <= a.share)) best",
-        )
+        .selectExpr("doc_id", f"filter(found, a -> {unbeaten}) AS best")
         .selectExpr("doc_id", "best.license AS licenses", "best.share AS containments")
     )
 
@@ -107,7 +106,7 @@ def _matches(
         return next(halves).union(next(halves))
 
     index = _band_values(known.drop("words"), 1, bands).select("value", "template", "span")
-    # The words around a hit begin at a multiple of the span, so that hits nearby yield the same ones.
+    # The words around a hit begin at a multiple of the span, so hits nearby yield the same.
     around = "slice(words, greatest(start DIV span - 1, 0) * span + 1, 3 * span) AS words"
     candidates = _band_values(texts, STRIDE, bands).join(F.broadcast(index.distinct()), "value")
     candidates = candidates.selectExpr("doc_id", "template", around).distinct()
@@ -121,7 +120,8 @@ def _matches(
 def _band_values(texts: DataFrame, stride: int, bands: int) -> DataFrame:
     """A row for each band of each window, with the window's ``start`` and its MinHash ``value``.
 
-    These rows exist only as variables in generated code, up to the join that drops nearly all of them.
+    These rows exist only as variables in generated code, up to the join that drops nearly all of
+    them.
     """
     hashes = f"transform({_PLACES}, i -> xxhash64({_SHINGLE}))"
     members = [f"hashes[least(start + {i}, size(hashes) - 1)] AS member{i}" for i in range(WINDOW)]

@@ -1,11 +1,12 @@
 """Mix domains to target weights when a document belongs to each of them only in part.
 
-A document with ``t`` tokens, the posteriors ``p`` and the rate ``r`` is expected to give ``r t p[d]``
-tokens to the domain ``d``. The rates are fitted by projected gradient descent on the squared misses
-of these totals. Each step is one Spark aggregation, which returns a number per domain.
+A document with ``t`` tokens, the posteriors ``p`` and the rate ``r`` is expected to give
+``r t p[d]`` tokens to the domain ``d``. The rates are fitted by projected gradient descent on the
+squared misses of these totals. Each step is one Spark aggregation, which returns a number per
+domain.
 
-A document's gradient is its posteriors times that short vector. So the vectors of all steps say what
-any document's rate is, and rates are applied to texts without a join or a shuffle.
+A document's gradient is its posteriors times that short vector. So the vectors of all steps say
+what any document's rate is, and rates are applied to texts without a join or a shuffle.
 """
 
 import json
@@ -32,7 +33,7 @@ class Mixture:
     """Fitted rates, with the ``wanted`` and the ``expected`` tokens of each domain.
 
     Attributes:
-        rates: For every input row ``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies``,
+        rates: For every row ``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies``,
             which is the rate rounded up or down at random, so that its mean is the rate.
         steps: What each step took off the rate of a document that is wholly in a domain.
     """
@@ -57,10 +58,11 @@ def fit_mixture(
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> Mixture:
-    """Rates from 0 to ``max_rate`` for all rows, under which the domains get their shares of tokens.
+    """Rates from 0 to ``max_rate`` for all rows, which give each domain its share of tokens.
 
-    A null text counts as empty, and has no tokens but still a rate. Equal texts get equal rates, and
-    repeated rows each count. If the targets cannot be met, the fit gets as near as it can and warns.
+    A null text counts as empty, and has no tokens but still a rate. Equal texts get equal rates,
+    and repeated rows each count. If the targets cannot be met, the fit gets as near as it can and
+    warns.
 
     Args:
         weights: The target for each domain, in any unit; a domain left out gets 0. By default, its
@@ -82,7 +84,7 @@ def fit_mixture(
         )
     )
     supply = _domain_tokens(rows, len(domains))
-    shares = supply**flattening if weights is None else np.array([weights.get(d, 0) for d in domains])
+    shares = np.array([weights.get(d, 0) for d in domains]) if weights else supply**flattening
     shares = shares / (shares.sum() or 1)
     if total_tokens is None:
         limits = [max_rate * has / share for has, share in zip(supply, shares) if has and share]
@@ -108,7 +110,7 @@ def fit_mixture(
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row as often as its ``copies`` say. The draw follows from the id, so it is repeatable."""
+    """Each row as often as its ``copies`` say. The draw follows from the id alone."""
     posteriors = domain_posteriors(mixture.classifier).alias("posteriors")
     copies = _copies(_descend(F.lit(1.0), mixture.steps, mixture.max_rate))
     rows = docs.select(packed(docs), "doc_id", posteriors)

@@ -1,4 +1,4 @@
-"""Line-first cleaning: take out the lines that fail a rule, then judge what that cost the document."""
+"""Line-first cleaning: take out the lines that fail a rule, then judge what that has cost."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -44,8 +44,8 @@ _WORD_STATISTICS = ("n_words", "word_chars", "n_repeat_words")
 def common_lines(docs: DataFrame, min_texts: int = 20, min_share: float = 1e-3) -> list[int]:
     """The hashes of the short lines that are this corpus's own boilerplate, such as page headers.
 
-    Such a line stands in at least ``min_texts`` different texts, so copies don't count. It also makes
-    up ``min_share`` of all short lines, so there are at most ``1 / min_share`` of them.
+    Such a line stands in at least ``min_texts`` different texts, so copies don't count. It also
+    makes up ``min_share`` of all short lines, so there are at most ``1 / min_share`` of them.
     """
     short = f"filter(split(text, '\n'), line -> length(line) BETWEEN 1 AND {SHORT_LINE})"
     lines = docs.selectExpr("xxhash64(text) AS text", f"explode({short}) AS line")
@@ -68,16 +68,16 @@ def clean_lines(
     ``lost_share`` is their part of the characters in lines. ``kept`` is false if that is over
     ``max_loss`` (a tie passes), or if ``base_failed``: under ten words, or over a fifth repeated.
 
-    These describe the whole input text: ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``),
-    ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in
-    five-word windows that occur twice or more). A null text counts as empty, and is not kept. Each
-    row is judged on its own.
+    These describe the whole input text: ``n_words``, ``word_chars``, ``n_symbols`` (of
+    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier one) and
+    ``n_repeat_words`` (words in five-word windows that occur twice or more). A null text counts as
+    empty, and is not kept. Each row is judged on its own.
     """
     listed = ", ".join(f"{line}L" for line in boilerplate) or "NULL"
     rules = {**rules, "common_line": f"xxhash64(line) IN ({listed})"}
     cases = " ".join(f"WHEN {rule} THEN {number}" for number, rule in enumerate(rules.values()))
     reasons = f"transform(lines, line -> CASE WHEN line NOT RLIKE r'{WORD}' THEN NULL {cases} END)"
-    statistics = over_texts(_word_statistics, ", ".join(f"{name} long" for name in _WORD_STATISTICS))
+    statistics = over_texts(_word_statistics, ", ".join(f"{n} long" for n in _WORD_STATISTICS))
     judged = (
         docs.select(packed(docs), statistics(text_or_empty()).alias("words"))
         .withColumn("text", F.coalesce(F.col("row.text").cast("string"), F.lit("")))

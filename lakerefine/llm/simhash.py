@@ -86,7 +86,7 @@ def near_links(
     that it leaves free are cut into segments again, which loses no link, until it is small enough.
     """
     if not 0 <= max_bits < 32 or bucket_limit < 2 ** (max_bits // 2 + 2):
-        raise ValueError("max_bits must be 0 to 31, and bucket_limit 2 ** (max_bits // 2 + 2) or more")
+        raise ValueError(f"cannot search within {max_bits} bits in buckets of {bucket_limit}")
     members = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("fixed"))
     masks, searchable = [0], None
     while masks:
@@ -120,8 +120,7 @@ def near_links(
 
 def _identity() -> Column:
     """Orders the rows of a class, and tells apart rows that share an id or have none."""
-    parts = [F.isnull("doc_id").alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text_hash")]
-    return F.struct(*parts).alias("own")
+    return F.expr("struct(doc_id IS NULL AS unnumbered, doc_id, xxhash64(text) AS digest) AS own")
 
 
 def _with_first_of_class(
@@ -142,7 +141,7 @@ def _with_first_of_class(
 
 
 def _segments(fixed: int, max_bits: int) -> Iterator[dict[str, int]]:
-    """For each segment of the free bits: the mask that pins it too, and the mask of its own bits."""
+    """For each segment of the free bits: the mask that pins it too, and that of its own bits."""
     free = [bit for bit in np.int64(1) << np.arange(64) if not bit & fixed]
     for bits in np.array_split(free, max_bits // 2 + 1):
         own = int(np.bitwise_or.reduce(bits))

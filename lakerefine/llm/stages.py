@@ -1,7 +1,7 @@
 """The stages that take raw documents to token ids.
 
-Each takes a session, the documents that the stage before it kept, and the folder of the tables, from
-which it may read labelled examples. All but the last return the columns that they were given.
+Each takes a session, the documents that the stage before it kept, and the folder of the tables,
+from which it may read labelled examples. All but the last return the columns that they were given.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from lakerefine.sources.scratch import materialize
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
-    """Apply named stages to ``documents``, writing each result to the shared folder for the next."""
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
+) -> DataFrame:
+    """Apply named stages to ``documents``, passing each result on as a Parquet table."""
     docs = corpus.read_documents(spark, data_dir)
     for _, stage in stages:
         docs = materialize(stage(spark, docs, data_dir))
@@ -31,12 +33,12 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_di
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay, and so do repeated rows."""
+    """Drop the documents that score as toxic. Null, empty and repeated texts stay."""
     return drop_toxic(docs, corpus.toxicity_lexicon(spark, data_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the one row with the least id of each class. Null and empty texts form a class together."""
+    """Keep the one row with the least id of each class. Null and empty texts are one class."""
     return drop_near_duplicates(docs, corpus.SHINGLE_WORDS, corpus.MAX_BITS)
 
 

@@ -68,8 +68,8 @@ def find_repeats(
     same id don't cut each other, and a null id comes after all others.
 
     A task holds about ``block_bytes`` of text, plus the longest document, and needs up to twenty
-    times that in memory; larger blocks make for fewer, fuller messages. Anchors that occur more than
-    ``hot_anchor`` times are split. Neither number changes the result.
+    times that in memory; larger blocks make for fewer, fuller messages. Anchors that occur more
+    than ``hot_anchor`` times are split. Neither number changes the result.
     """
     cut = _cut(docs, min_bytes, block_bytes, hot_anchor, whole_characters=False)
     results = {name: F.col(name) for name in ("kept_bytes", "spans", "n_removed")}
@@ -99,6 +99,8 @@ def _cut(
     size = (n_bytes or 0) + 64 * n_rows
     cores = docs.sparkSession.sparkContext.defaultParallelism
     parts = max(math.ceil(size / block_bytes), min(4 * cores, size // 2**19), 1)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(2 * parts, max(parts, 2 * cores), 4 * partitions)
     steps = _Steps(window, parts, hot_anchor, whole_characters)
 
     # All three passes read this one shuffle. In the packed row, text only says if there was any.
@@ -109,7 +111,7 @@ def _cut(
             F.col("text").cast("string").cast("binary").alias("bytes"),
             packed(docs).withField("text", F.isnotnull("text")).alias("row"),
         )
-        return placed.repartition(max(parts, 2 * cores), "block").groupBy("block")
+        return placed.repartition(tasks, "block").groupBy("block")
 
     anchors = blocks().applyInArrow(lambda block: steps.count_anchors(block), _ANCHORS)
     shared = anchors.groupBy("bucket").applyInArrow(lambda sent: steps.find_shared(sent), _SHARED)

@@ -37,7 +37,7 @@ def sort_suffixes(
 def _multikey_quicksort(
     data: np.ndarray, starts: np.ndarray, order: np.ndarray, differs: np.ndarray, limit: int
 ) -> None:
-    """Split each range three ways around a pivot word. Only the equal part moves to the next word."""
+    """Split each range three ways around a pivot word. Only the equal part goes deeper."""
     if not limit:
         return
     words = np.ndarray(len(data) - WORD_BYTES + 1, ">u8", data, strides=(1,))

@@ -1,7 +1,8 @@
 """Token counts that are computed once per distinct text and tokenizer, and then looked up.
 
-The cache is a Parquet table of (``content``, ``n_tokens``), with a folder for each tokenizer digest.
-A count is a function of the two digests, so appending it twice, as two jobs at once may, does no harm.
+The cache is a Parquet table of (``content``, ``n_tokens``), with a folder for each tokenizer
+digest. A count is a function of the two digests, so appending it twice, as two jobs at once may,
+does no harm.
 """
 
 import hashlib
@@ -27,7 +28,7 @@ _LIBRARIES = {".model": sentencepiece, ".json": tokenizers}
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file, used without special tokens."""
+    """A SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file. No tokens are added."""
 
     kind: str
     definition: bytes

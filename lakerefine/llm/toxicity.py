@@ -1,4 +1,4 @@
-"""Toxicity scores from a lexicon, with misspellings caught and each match weighed by its context."""
+"""Toxicity scores from a lexicon, with misspellings caught and matches weighed by their context."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -36,7 +36,7 @@ _MATCHES = (
 
 
 class Term(NamedTuple):
-    """A word or ``stem*``, and the chance that one use makes a text toxic: as it is, and misspelt."""
+    """A word or ``stem*``, and the chance that a text with it, or misspelling it, is toxic."""
 
     text: str
     weight: float
@@ -86,7 +86,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
 
 
 def find_terms(lexicon: Lexicon) -> Column:
-    """A struct of the ``text``'s ``n_words`` and its ``matches``, each with what stands around it."""
+    """A struct of the ``text``'s ``n_words`` and its ``matches``, each with its context."""
     matcher = FuzzyMatcher.of([term.text for term in lexicon.terms])
     result_type = to_arrow_type(StructType.fromDDL(_MATCHES))
     return over_texts(partial(_find, lexicon, matcher, result_type), _MATCHES)(text_or_empty())

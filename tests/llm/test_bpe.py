@@ -44,7 +44,8 @@ def test_a_merge_that_forms_a_pair_of_lower_rank_is_followed_up_in_turn(seed):
     tokens = [*(bytes([byte]) for byte in range(256)), *dict.fromkeys(merged)]
     vocabulary = ByteBpe.of({token: rank for rank, token in enumerate(tokens)})
     words = ["".join(dice.choices("ab", k=dice.randint(1, 40))) for _ in range(200)]
-    assert vocabulary.encode(pa.array(words)).to_pylist() == [*map(library_encoder(vocabulary), words)]
+    expected = list(map(library_encoder(vocabulary), words))
+    assert vocabulary.encode(pa.array(words)).to_pylist() == expected
 
 
 def test_odd_rows_make_an_exact_round_trip(spark, vocabulary, expected_ids):

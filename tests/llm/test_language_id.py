@@ -6,7 +6,13 @@ import pytest
 
 from lakerefine.llm.language_id import LanguageFilters, fit_filters, identify_language
 from lakerefine.sources.literal import literal_frame
-from tests.llm.texts import ODD_ROWS, assert_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.texts import (
+    ODD_ROWS,
+    assert_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, tuples
 
 LETTERS = {f"l{n}": "abcdefghijklmnopqrstuvwжя語"[2 * n : 2 * n + 5] for n in range(11)}
@@ -15,7 +21,7 @@ LABELLED = "doc_id long, text string, lang string"
 
 @pytest.fixture(scope="module")
 def filters(spark):
-    rows = [(n, prose(n, 200, letters), lang) for lang, letters in LETTERS.items() for n in range(4)]
+    rows = [(n, prose(n, 200, LETTERS[lang]), lang) for lang in LETTERS for n in range(4)]
     rows += [(n, text, "twin") for n, text, lang in rows if lang == "l0"] * 2
     rows += [(1, None, "l1"), (2, "text", None), (None, "123", "digits")]
     return fit_filters(literal_frame(spark, rows, LABELLED).coalesce(2))

@@ -10,7 +10,11 @@ from tests.support import assert_rows, physical_plan, without_broadcasts
 
 
 def test_every_template_is_found_at_every_offset_and_nothing_else(spark):
-    planted = [(t, f"{prose(n, n)} {t.text.upper()} {prose(n, n % 2 * 9)}") for t in load_templates() for n in range(7)]
+    planted = [
+        (template, f"{prose(n, n)} {template.text.upper()} {prose(n, n % 2 * 9)}")
+        for template in load_templates()
+        for n in range(7)
+    ]
     rows = [(n, text) for n, (_, text) in enumerate(planted)]
     rows += [*ODD_ROWS, (900, f"All rights reserved. {prose(1, 30_000)} Licensed under CC-BY 4.0")]
     expected = {n: [] for n, _ in ODD_ROWS} | {n: [t.license] for n, (t, _) in enumerate(planted)}

@@ -18,7 +18,8 @@ BLENDS = [(500 + n, prose(n, 20, "uvwxyz") + prose(n, 15 + n, "abcdef")) for n i
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    labels = literal_frame(spark, [*LABELS, (1001, None), (None, "x")], "doc_id long, domain string")
+    rows = [*LABELS, (1001, None), (None, "x")]
+    labels = literal_frame(spark, rows, "doc_id long, domain string")
     return fit_classifier(documents(spark, PURE + ODD_ROWS), labels, examples=100)
 
 
@@ -27,7 +28,7 @@ def test_expected_tokens_meet_the_targets_and_resampling_follows_the_rates(spark
     mixture = fit_mixture(docs, classifier, {"code": 3, "news": 1}, total_tokens=8000)
     ids, tokens, posteriors, rates, copies = map(np.array, zip(*tuples(mixture.rates)))
 
-    assert [classifier.domains[best] for best in posteriors[:300].argmax(1)] == [d for _, d in LABELS]
+    assert all(classifier.domains[posteriors[n].argmax()] == domain for n, domain in LABELS)
     assert np.allclose(posteriors.sum(axis=1), 1) and posteriors[300:310].max(axis=1).min() < 0.8
     assert rates.min() >= 0 and np.allclose(rates * tokens @ posteriors, [6000, 2000], rtol=0.005)
     assert np.allclose(copies * tokens @ posteriors, [6000, 2000], rtol=0.25)

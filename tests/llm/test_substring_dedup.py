@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -39,13 +40,13 @@ def overlapping_rows():
     rows = []
     for doc_id in dice.sample(range(200), 120):
         starts = [dice.randrange(len(source)) for _ in range(dice.randrange(4))]
-        pieces = [source[start : start + dice.choice([20, 30, 49, 50, 51, 200])] for start in starts]
+        pieces = [source[at : at + dice.choice([20, 30, 49, 50, 51, 200])] for at in starts]
         rows.append((doc_id, prose(doc_id, 2).join(pieces)))
     return rows + [(201, "ab" * 300), (202, "x" + "ba" * 40), (203, "z" * 49), (204, "z" * 50)]
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"a" * 19, b"a", b"\xff", b"\0"]), max_size=60), st.integers(1, 60))
+@given(st.lists(st.sampled_from([b"a" * 19, b"a", b"\xff", b"\0"])), st.integers(1, 60))
 def test_suffixes_are_sorted_within_their_groups(pieces, depth):
     data = b"".join(pieces)
     starts = np.arange(max(len(data) - depth + 1, 0))
@@ -62,7 +63,7 @@ def test_runs_hold_each_window_once_and_equal_windows_share_their_anchor(width):
     data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
     runs = anchored_runs(np.frombuffer(data, np.uint8), offsets, width)
     starts, anchors = ranges(runs.starts, runs.windows), {}
-    assert list(starts) == [at for a, b in zip(offsets, offsets[1:]) for at in range(a, b - width + 1)]
+    assert list(starts) == [at for a, b in pairwise(offsets) for at in range(a, b - width + 1)]
     for at, anchor in zip(starts, np.repeat(runs.anchors, runs.windows)):
         assert anchors.setdefault(data[at : at + width], anchor) == anchor
 

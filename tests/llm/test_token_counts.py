@@ -19,7 +19,8 @@ def counted(rows, encode):
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypatch):
     tokenizer, cache = corpus.counting_tokenizer(), str(tmp_path / "cache")
     encode = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.definition).encode
-    assert_rows(count_tokens(documents(spark, ROWS[:4]), tokenizer, cache), counted(ROWS[:4], encode))
+    first = count_tokens(documents(spark, ROWS[:4]), tokenizer, cache)
+    assert_rows(first, counted(ROWS[:4], encode))
     docs = with_clashing_columns(documents(spark, ROWS))
     with without_broadcasts(spark):
         assert_rows(count_tokens(docs, tokenizer, cache), counted(ROWS, encode))

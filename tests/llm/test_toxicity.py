@@ -1,4 +1,4 @@
-"""The automaton against plain edit distances, and scores of insults that are made up for the test."""
+"""The automaton against plain edit distances, and scores of insults made up for the test."""
 
 import random
 
@@ -10,7 +10,13 @@ from lakerefine.llm.fuzzy_lexicon import FuzzyMatcher, allowed_edits
 from lakerefine.llm.lexicon_learning import learn_lexicon
 from lakerefine.llm.toxicity import Lexicon, drop_toxic, score_toxicity
 from lakerefine.sources.literal import literal_frame
-from tests.llm.texts import ODD_ROWS, assert_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.texts import (
+    ODD_ROWS,
+    assert_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, physical_plan, tuples
 
 LEXICON = Lexicon.of({"nitwit": 0.9, "blockhead": 0.9, "dunder*": 0.9}, frozenset({"blackhead"}))
@@ -45,8 +51,8 @@ def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
 def test_abuse_is_caught_in_any_spelling_but_quotation_is_not(spark):
     abuse = ["You NITWIT!", "what a nittwit", "you n1tw1t", "you blokhed", "Dunderheads, all."]
     abuse += ['"Fine," he said. You nitwit. "Go."', f"{prose(1, 20_000)} nitwit"]
-    harmless = ['The word "nitwit" is old.', "She called him a nitwit.", "> you nitwit\nPlease stop."]
-    harmless += ["Il a dit « nitwit ».", "A blackhead.", "Thunder."]
+    harmless = ['The word "nitwit" is old.', "She called him a nitwit."]
+    harmless += ["> you nitwit\nPlease stop.", "Il a dit « nitwit ».", "A blackhead.", "Thunder."]
     found = score_toxicity(documents(spark, enumerate(abuse + harmless)), LEXICON)
     assert_rows(found.select("text", "predicted"), [(t, int(t in abuse)) for t in abuse + harmless])
 

@@ -20,7 +20,8 @@ CLASHING = (
 def prose(seed: object, words: int, letters: str = "abcdefghijklmnop") -> str:
     """One sentence of random words."""
     dice = random.Random(str(seed))
-    return " ".join("".join(dice.choices(letters, k=dice.randint(3, 8))) for _ in range(words)) + "."
+    lengths = (dice.randint(3, 8) for _ in range(words))
+    return " ".join("".join(dice.choices(letters, k=length)) for length in lengths) + "."
 
 
 ODD_ROWS = [
