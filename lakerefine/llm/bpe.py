@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import count
@@ -82,14 +83,24 @@ class ByteBpe:
         return self.pair_ranks[self.pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        if self.pattern == SPLIT_PATTERN:
+            # No match goes on from a visible character to a space, so equal stretches between such
+            # places are split only once.
+            cuts[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x80)
+        cuts[offsets] = True
+        cuts = np.flatnonzero(cuts)
+        stretches = binary_array(data, cuts).dictionary_encode()
+
         split, numbers = regex.compile(self.pattern).findall, defaultdict(count().__next__)
-        rows = [
-            np.fromiter(map(numbers.__getitem__, split(text.decode(errors="replace"))), np.int32)
-            for text in texts.cast(pa.large_binary()).to_pylist()
-        ]
-        words = pa.array(list(numbers), pa.large_string()).cast(pa.large_binary())
-        ids, word_offsets = flat_values(_Replay(self, words).run().take(np.concatenate(rows)))
-        return list_array(ids, word_offsets[offsets_of([len(row) for row in rows])])
+        words, bounds = array("q"), array("q", [0])
+        for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
+            words.extend(map(numbers.__getitem__, split(stretch.decode(errors="replace"))))
+            bounds.append(len(words))
+        ids = _Replay(self, pa.array(list(numbers), pa.large_binary())).run()
+        ids = _joined(ids.take(np.asarray(words)), np.asarray(bounds))
+        return _joined(ids.take(stretches.indices), np.searchsorted(cuts, offsets))
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids, offsets = flat_values(token_ids)
@@ -134,6 +145,12 @@ def _counted(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def _joined(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """One list for each range of lists between two bounds."""
+    values, offsets = flat_values(lists)
+    return list_array(values, offsets[bounds])
+
+
 class _Replay:
     """Distinct words as one linked list of tokens, with ``NONE`` before and after each word."""
 
@@ -144,6 +161,7 @@ class _Replay:
         self.token = np.full(self.borders[-1] + 1, NONE, np.int32)
         self.before = np.arange(len(self.token), dtype=np.int32) - 1
         self.after = self.before + 2
+        self.word_at = row_of_each(self.borders).astype(np.int32)
 
         # A word that is a token itself is never taken apart.
         whole = pc.index_in(words, vocabulary.tokens).fill_null(NONE).to_numpy()
@@ -170,7 +188,10 @@ class _Replay:
         return list_array(self.token[alive], offsets_of(alive)[self.borders])
 
     def _merge(self, rank: int, positions: np.ndarray) -> None:
-        left = self._in_turn(rank, positions)
+        left, words = positions, self.word_at[positions]
+        if (shared := words[1:] == words[:-1]).any():
+            rivals = np.append(shared, False) | np.append(False, shared)
+            left = np.sort(np.append(left[~rivals], self._in_turn(rank, left[rivals])))
         right = self.after[left]
         self.token[left], self.token[right], self.rank_at[right] = rank, NONE, NONE
         self.after[left] = self.after[right]
@@ -181,14 +202,11 @@ class _Replay:
 
     def _in_turn(self, rank: int, left: np.ndarray) -> np.ndarray:
         """Those pairs that merging one by one, lowest rank and leftmost first, would take now."""
-        words = np.searchsorted(self.borders, left)
-        if (words[1:] != words[:-1]).all():
-            return left
         # Of a row of overlapping pairs, every second one is merged.
         place = np.arange(len(left))
         overlaps = np.append(False, self.after[left[:-1]] == left[1:])
-        taken = (place - np.maximum.accumulate(place * ~overlaps)) % 2 == 0
-        left, words = left[taken], words[taken]
+        left = left[(place - np.maximum.accumulate(place * ~overlaps)) % 2 == 0]
+        words = self.word_at[left]
 
         # A merge can form a pair of a lower rank, and the rest of its word must wait for that.
         new = np.full_like(left, rank)
