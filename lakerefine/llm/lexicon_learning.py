@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakerefine.llm.arrays import flat_values, row_of_each
 from lakerefine.llm.frames import bounded_sample, text_or_empty
-from lakerefine.llm.toxicity import Lexicon, find_terms, signals
+from lakerefine.llm.toxicity import THRESHOLD, Lexicon, find_terms, signals
 from lakerefine.sources.literal import literal_frame
 from lakerefine.sources.scratch import staged
 
@@ -26,7 +27,10 @@ HARMLESS_WORDS = 50_000
 MIN_WEIGHT, MAX_WEIGHT = 0.1, 0.6
 # A term's uses count as so many more in clean texts, which lets rare and needless terms fade.
 DOUBT = 2.0
-ROUNDS = 150
+# The log likelihood ratio by which a term's lean towards toxic texts must beat chance.
+MIN_SURPRISE = 8
+ITERATIONS = 150
+RIDGE = 0.1
 
 _WORDS = r"array_distinct(regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{Nd}]{3,}', 0))"
 _STEM_LENGTHS = "filter(sequence(4, 10), n -> n < length(word))"
@@ -46,22 +50,25 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, examples_per_class: int =
     sample = sample.join(F.broadcast(toxic.union(clean)), "doc_id").drop("doc_id").distinct()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     with staged(sample.repartition(2 * cores)) as sample:
-        sampled = dict(sample.groupBy("toxic").count().collect())
-        if len(sampled) < 2:
+        sizes = sample.groupBy("toxic").agg(F.count("*"), F.sum(F.length("text") + 1)).collect()
+        if len(sizes) < 2:
             return Lexicon(())
-        clean_weight = labelled[False] / sampled[False] * sampled[True] / labelled[True]
+        (_, clean_texts, clean_chars), (_, toxic_texts, toxic_chars) = sorted(sizes)
+        clean_weight = labelled[False] / clean_texts * toxic_texts / labelled[True]
         words = sample.selectExpr("xxhash64(text) AS text", "toxic", f"explode({_WORDS}) AS word")
-        suspects = _suspects(words, clean_weight)
+        suspects = _suspects(words, clean_weight, toxic_chars / (toxic_chars + clean_chars))
         lexicon = Lexicon.of(_competed(words, suspects))
         with staged(sample.select("toxic", find_terms(lexicon).alias("found"))) as found:
             return _calibrated(_with_harmless_words(lexicon, found), found, clean_weight)
 
 
-def _suspects(words: DataFrame, clean_weight: float) -> dict[str, float]:
-    """The words and stems that stand mostly in toxic texts, each with its uses in clean ones."""
+def _suspects(words: DataFrame, clean_weight: float, by_chance: float) -> dict[str, float]:
+    """The words and stems that stand mostly in toxic texts, each with its uses in clean ones.
+
+    ``by_chance`` is the share of an innocent term's uses that would be in toxic texts.
+    """
     counts = words.groupBy("word").agg(
-        F.count_if("toxic").alias("toxic"),
-        (F.count_if(~F.col("toxic")) * clean_weight).alias("clean"),
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     )
     # A stem must go on in several ways, or it is only the beginning of one word.
     next_letter = "shiftleft(1L, ascii(substr(word, n + 1)))"
@@ -71,15 +78,24 @@ def _suspects(words: DataFrame, clean_weight: float) -> dict[str, float]:
         F.sum("clean").alias("clean"),
         F.expr(f"bit_or({next_letter}) FILTER (WHERE toxic > 0) AS next"),
     )
-    likely = terms.where("toxic >= 2 AND toxic >= clean AND coalesce(bit_count(next) >= 3, true)")
-    best = likely.orderBy(F.expr("clean - toxic"), "term").limit(SUSPECTS)
-    return {row.term: row.clean for row in best.collect()}
+    surprise = (
+        f"toxic * ln(toxic / (toxic + clean) / {by_chance}D)"
+        f" + coalesce(clean * ln(clean / (toxic + clean) / {1 - by_chance}D), 0)"
+    )
+    best = (
+        terms.where(f"toxic >= clean * {clean_weight}D AND toxic > {by_chance}D * (toxic + clean)")
+        .where(f"coalesce(bit_count(next) >= 3, true) AND {surprise} >= {MIN_SURPRISE}")
+        .orderBy(F.expr(surprise).desc(), "term")
+        .limit(SUSPECTS)
+    )
+    return {row.term: row.clean * clean_weight for row in best.collect()}
 
 
 def _competed(words: DataFrame, suspects: dict[str, float]) -> dict[str, float]:
     """Fit "a text is toxic if any of its terms makes it so" by expectation maximisation.
 
-    Returns the terms that this needs, each with the share of its uses that are in toxic texts.
+    Returns the terms that this needs, each weighed by the toxic texts to its credit against its
+    uses in clean ones. The matches in a text share the credit for it.
     """
     numbered = literal_frame(words.sparkSession, enumerate(suspects), "number int, term string")
     forms = f"array_append(transform({_STEM_LENGTHS}, n -> left(word, n) || '*'), word)"
@@ -89,15 +105,17 @@ def _competed(words: DataFrame, suspects: dict[str, float]) -> dict[str, float]:
     terms, offsets = flat_values(uses["terms"])
     texts = row_of_each(offsets)
 
-    in_toxic = np.bincount(terms, minlength=len(suspects))
-    chances = in_toxic + np.array([*suspects.values()]) + DOUBT
+    in_clean = np.array([*suspects.values()])
+    chances = np.bincount(terms, minlength=len(suspects)) + in_clean + DOUBT
     weights = np.full(len(suspects), 0.1)
-    for _ in range(ROUNDS):
+    for _ in range(ITERATIONS):
         explained = 1 - 0.99 * np.exp(np.bincount(texts, np.log1p(-weights)[terms]))
         weights = weights * np.bincount(terms, 1 / explained[texts], len(suspects)) / chances
         weights = weights.clip(max=MAX_WEIGHT)
-    shares = (in_toxic / chances).tolist()
-    return {term: share for term, share, w in zip(suspects, shares, weights) if w >= MIN_WEIGHT}
+    needed = weights >= MIN_WEIGHT
+    texts, terms = texts[needed[terms]], terms[needed[terms]]
+    credit = np.bincount(terms, 1 / np.bincount(texts)[texts], len(suspects))
+    return dict(compress(zip(suspects, (credit / (credit + in_clean + 0.5)).tolist()), needed))
 
 
 def _with_harmless_words(lexicon: Lexicon, found: DataFrame) -> Lexicon:
@@ -114,17 +132,23 @@ def _with_harmless_words(lexicon: Lexicon, found: DataFrame) -> Lexicon:
 
 
 def _calibrated(lexicon: Lexicon, found: DataFrame, clean_weight: float) -> Lexicon:
-    """Logistic regression by damped Newton steps, drawn towards the lexicon's own calibration."""
+    """Logistic regression by damped Newton steps, drawn towards the lexicon's own calibration.
+
+    Toxic texts without a match say nothing about matches. They only set the floor of all scores.
+    """
     exact = F.filter("found.matches", lambda match: match.edits == 0)
-    table = found.select("toxic", F.array(*signals(exact, F.col("found.n_words")))).toArrow()
-    toxic = table[0].to_numpy()
-    x = flat_values(table[1])[0].reshape(len(toxic), -1)
-    counts = np.where(toxic, 1, clean_weight)
+    measured = F.array(*signals(exact, F.col("found.n_words")))
+    table = found.select("toxic", F.size(exact) > 0, measured).toArrow()
+    toxic, matched = table[0].to_numpy(), table[1].to_numpy()
+    x = flat_values(table[2])[0].reshape(len(toxic), -1)
+    counts = np.where(toxic, matched, clean_weight)
+    floor = (toxic & ~matched).sum() / np.where(toxic, 1, clean_weight).sum()
     prior = weights = np.array(lexicon.calibration)
     for _ in range(50):
         chance = (1 + np.tanh(x @ weights / 2)) / 2
-        gradient = x.T @ (counts * (chance - toxic)) + weights - prior
-        curvature = (x.T * counts * chance * (1 - chance)) @ x + np.eye(len(prior))
+        gradient = x.T @ (counts * (chance - toxic)) + RIDGE * (weights - prior)
+        curvature = (x.T * counts * chance * (1 - chance)) @ x + RIDGE * np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
         weights = weights - step / max(1, np.abs(step).max())
-    return replace(lexicon, calibration=tuple(weights.round(6).tolist()))
+    calibration = tuple(weights.round(6).tolist())
+    return replace(lexicon, calibration=calibration, floor=min(float(floor), THRESHOLD / 3))

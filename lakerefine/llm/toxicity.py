@@ -50,11 +50,13 @@ class Lexicon:
     Attributes:
         harmless: Ordinary words in lower case that only look like a misspelt term.
         calibration: The log odds of toxicity per unit of each of the :func:`signals`.
+        floor: The chance that a text is toxic in a way that no term shows.
     """
 
     terms: tuple[Term, ...]
     harmless: frozenset[str] = frozenset()
     calibration: tuple[float, ...] = (0.0, 1.5, 0.0)
+    floor: float = 0.0
 
     @classmethod
     def of(cls, weights: Mapping[str, float], harmless: frozenset[str] = frozenset()) -> "Lexicon":
@@ -102,7 +104,8 @@ def signals(matches: Column, n_words: Column) -> list[Column]:
 
 def _score(found: Column, lexicon: Lexicon) -> Column:
     weighted = zip(lexicon.calibration, signals(found.matches, found.n_words), strict=True)
-    return 1 / (1 + F.exp(-sum(weight * signal for weight, signal in weighted)))
+    log_odds = sum(weight * signal for weight, signal in weighted)
+    return 1 - (1 - lexicon.floor) / (1 + F.exp(log_odds))
 
 
 def _context_factor(match: Column) -> Column:
