@@ -11,7 +11,7 @@ from lakerefine.quality.contract import Contract, QualityError
 from lakerefine.sources.bucketed_table import BucketedTable
 from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.serving import PublishError, ServingDatabase
-from lakerefine.sources.table import RefusedBatch, Table
+from lakerefine.sources.table import RefusedBatch, Table, UnfinishedWrite
 
 __all__ = [
     "BucketedTable",
@@ -28,6 +28,7 @@ __all__ = [
     "RunReport",
     "ServingDatabase",
     "Table",
+    "UnfinishedWrite",
     "dedupe",
     "run_batch",
     "run_gated",

@@ -15,8 +15,9 @@ from lakerefine.operators.joins import join_on
 from lakerefine.plans.lake import Lake
 from lakerefine.plans.plan import Plan
 from lakerefine.quality.contract import QualityError
+from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.literal import literal_frame
-from lakerefine.sources.raw import split_by_date
+from lakerefine.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -32,27 +33,38 @@ def admit(lake: Lake, raw: DataFrame, delivery_column: str) -> DataFrame:
     Returns a row per date in ``delivery_column``: its rows after the dedupe, those of them with an
     incomplete key, whether it was accepted, what that changed, and the size of bronze afterwards.
     """
-    reports = _examine(lake.plan, raw, delivery_column)
-    stored, outcomes = lake.bronze.read().count(), []
-    for day, delivery in split_by_date(raw, delivery_column).items():
-        report = reports[day]
-        batch_rows, null_key_rows = report[0].batch_rows, report[0].null_key_rows
-        accepted = all(check.passed for check in report)
-        inserted = updated = 0
-        if accepted:
-            lake.load_bronze(delivery)
-            inserted = lake.bronze.read().count() - stored
-            updated, stored = batch_rows - inserted, stored + inserted
-        else:
-            log.error("Delivery %s refused: %s", day, QualityError(report[0].table_name, report))
-            lake.set_aside(delivery, str(day))
-        outcomes.append((day, batch_rows, null_key_rows, accepted, inserted, updated, stored))
+    plan, outcomes = lake.plan, []
+    lake.bronze.finish_swaps()
+    stored = lake.bronze.read().count() if lake.bronze.exists() else 0
+    deduped = plan.dated(dedupe(raw, [*plan.keys, delivery_column], plan.prefer))
+    with staged(deduped, delivery_column) as batches:
+        reports = _examine(plan, batches, delivery_column)
+        for day in sorted(reports, key=lambda day: (day is not None, day)):
+            report, of_day = reports[day], F.col(quoted(delivery_column)).eqNullSafe(day)
+            size, null_key_rows = report[0].batch_rows, report[0].null_key_rows
+            accepted = all(check.passed for check in report)
+            inserted = updated = 0
+            if accepted:
+                inserted = _merge(lake.bronze, batches.where(of_day))
+                updated, stored = size - inserted, stored + inserted
+            else:
+                log.error("%s is refused: %s", day, QualityError(report[0].table_name, report))
+                lake.set_aside(raw.where(of_day), str(day))
+            outcomes.append((day, size, null_key_rows, accepted, inserted, updated, stored))
     return literal_frame(lake.spark, outcomes, f"{quoted(delivery_column)} date, {_OUTCOME_SCHEMA}")
 
 
-def _examine(plan: Plan, raw: DataFrame, delivery_column: str) -> dict[date | None, list[Row]]:
+def _merge(table: KeyedTable, batch: DataFrame) -> int:
+    """Upsert a deduped batch, and count the new rows in the partitions that it can reach."""
+    footprint = table.footprint(batch)
+    reached = footprint.partitions if footprint and table.keys_fix_partition else None
+    before = table.read(reached).count() if table.exists() else 0
+    table.upsert(batch, check_keys=False, within=footprint)
+    return table.read(reached).count() - before
+
+
+def _examine(plan: Plan, batches: DataFrame, delivery_column: str) -> dict[date | None, list[Row]]:
     """Each delivery's report. A verdict depends on its delivery alone, so one query finds all."""
-    batches = plan.dated(dedupe(raw, [*plan.keys, delivery_column], plan.prefer))
     sizes = batches.groupBy(quoted(delivery_column)).agg(
         F.count("*").alias("batch_rows"), F.count_if(~none_null(plan.keys)).alias("null_key_rows")
     )

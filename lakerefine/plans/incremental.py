@@ -30,6 +30,9 @@ def enforce_on_table(contract: Contract, table: KeyedTable, passed: Bookmark) ->
         return
     current = versions(contract, table)
     changed = passed.pending(current)
+    if changed == set() and not passed.lost_any(current):
+        log.info("%s has not changed since it passed its checks", contract.table)
+        return
     if changed and all(check.passed for check in contract.evaluate(table.read(changed)).collect()):
         log.info("%s passed its checks in %d changed partitions", contract.table, len(changed))
     else:
@@ -56,6 +59,7 @@ def summarize_table(
     if not source.partition_by:
         return fresh
     table = Table(source.spark, location.uri, fresh.schema, source.partition_by)
+    table.finish_swaps()
     outdated = current if changed is None else changed
     if outdated and table.exists():
         # A blank row, which belongs to no mart, also replaces a partition left without totals.

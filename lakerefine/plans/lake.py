@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from operator import call
 
@@ -12,21 +12,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakerefine.concurrency import side_by_side
 from lakerefine.functions.calendar import Period
-from lakerefine.functions.columns import named
+from lakerefine.functions.columns import none_null
 from lakerefine.operators.dedupe import dedupe
-from lakerefine.operators.joins import fits_broadcast, join_on
 from lakerefine.operators.marts import stack_marts, summarize
 from lakerefine.plans.incremental import enforce_on_table, summarize_table
 from lakerefine.plans.plan import Plan
 from lakerefine.sources.bookmark import Bookmark, Versions, versions
-from lakerefine.sources.bucketed_table import BucketedTable
+from lakerefine.sources.bucketed_table import BucketedTable, stored_buckets
 from lakerefine.sources.compaction import FILE_BYTES, compact
-from lakerefine.sources.files import Location
-from lakerefine.sources.keyed_table import Footprint, KeyedTable
+from lakerefine.sources.files import Location, packed_by_size
+from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import staged
 from lakerefine.sources.serving import ServingDatabase
-from lakerefine.sources.table import Table, Touched
+from lakerefine.sources.table import Table, Touched, stored_schema
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -35,8 +34,7 @@ LAYERS = ("bronze", "silver", "gold")
 class BronzeChange:
     """The one batch by which bronze is ahead of silver, as long as both have these versions."""
 
-    keys: DataFrame
-    footprint: Footprint
+    valid_rows: DataFrame
     versions: Versions
 
 
@@ -52,6 +50,7 @@ class Lake:
     Attributes:
         serving: Where :meth:`load_gold` publishes the marts, if anywhere.
         parallel_writes: How many lake marts and serving tables are written at the same time.
+        sole_writer: A promise that nothing else changes the layers while this object is in use.
     """
 
     spark: SparkSession
@@ -61,12 +60,24 @@ class Lake:
     serving: ServingDatabase | None = None
     null_safe: bool = False
     parallel_writes: int = 6
+    sole_writer: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, plan: Plan, root: str, **options) -> Lake:
         """An existing lake, with the schema of its stored bronze table."""
-        bronze = spark.read.parquet((Location(spark, root) / "bronze").uri)
-        return cls(spark, plan, root, bronze.drop(*plan.calendar_columns).schema, **options)
+        bronze = stored_schema(Location(spark, root) / "bronze")
+        raw = StructType([field for field in bronze if field.name not in plan.calendar_columns])
+        return cls(spark, plan, root, raw, **options)
+
+    def widened(self, raw_schema: StructType) -> Lake:
+        """The lake for deliveries with further columns, which are null in the rows stored so far.
+
+        No stored file changes. A layout that drops or retypes a column is refused.
+        """
+        wider = replace(self, raw_schema=raw_schema)
+        for table in (self.silver, self.bronze):
+            table.widened(wider._no_rows.schema)
+        return wider
 
     def location(self, name: str) -> Location:
         return Location(self.spark, self.root) / name
@@ -108,31 +119,37 @@ class Lake:
         """
         rows = self.plan.dated(raw)
         self.bronze.prepare_for(rows)
-        footprint = self.bronze.footprint(rows) if self._silver_is_current() else None
-        self.bronze.upsert_deduped(rows, self.plan.prefer, within=footprint)
-        if footprint is None:
+        silver_was_current = self._silver_is_current()
+        self.bronze.upsert_deduped(rows, self.plan.prefer)
+        if not silver_was_current:
             return None
-        return BronzeChange(raw.select(named(self.plan.keys)), footprint, self._silver_versions())
+        return BronzeChange(self.plan.cleaning.accepted(rows), self._silver_versions())
 
     def load_silver(self, change: BronzeChange | None = None) -> Touched:
         """Bring silver to the state of having all valid rows of stored bronze merged into it.
 
         Given the latest ``change``, only the bronze rows which that concerns are merged. Otherwise
         it is those of each partition that either layer has changed, or all if the rules are new.
+        Either way the result is the same, at any size: null matches null here, so a bronze row with
+        an incomplete key reaches silver once.
 
         Nothing is deleted: a record that was corrected to invalid values keeps its last valid
         version. Use :meth:`apply_to_silver` with ``delete_invalid`` to drop it instead.
         """
+        self.silver.finish_swaps()
         bookmark, current = self._bookmark("silver"), self._silver_versions()
-        rows, bound = self.bronze.read(bookmark.pending(current)), None
-        is_latest = change is not None and change.versions == current
-        if is_latest and fits_broadcast(self.spark, change.footprint.key_bytes):
-            rows = join_on(rows, F.broadcast(change.keys), self.plan.keys, "left_semi")
-            bound = change.footprint
+        if change is not None and change.versions == current:
+            bound = self.silver.footprint(change.valid_rows)
+            rows = self.bronze.matching_nulls().lookup(change.valid_rows, bound)
+        else:
+            rows, bound = self.bronze.read(bookmark.pending(current)), None
         period = self.plan.cleaning.period
         in_period = F.col("year").isin(*period.years) & F.col("month").isin(*period.months)
         valid = self.plan.cleaning.accepted(rows.where(in_period))
-        touched = self.silver.upsert(valid, check_keys=False, within=bound)
+        touched = set()
+        if bound is None or bound.partitions:
+            self.silver.require_schema(valid)
+            touched = self.silver.matching_nulls().upsert(valid, check_keys=False, within=bound)
         bookmark.save(self._silver_versions())
         return touched
 
@@ -141,7 +158,19 @@ class Lake:
         loads = [(self.bronze, batch), (self.silver, self.plan.cleaning.accepted(batch))]
         for table, _ in loads:
             table.require_schema(batch)
-        side_by_side(self.spark, lambda load: load[0].upsert(load[1], check_keys=False), loads)
+        with packed_by_size(self.spark):
+            side_by_side(self.spark, lambda load: load[0].upsert(load[1], check_keys=False), loads)
+
+    def load_history(self, raw: DataFrame, delivery_column: str) -> None:
+        """Merge many deliveries at once, as if they came one by one, oldest first."""
+        plan = self.plan
+        matchable = F.lit(True) if self.null_safe else none_null(plan.keys)
+        deduped = plan.dated(dedupe(raw, [*plan.keys, delivery_column], plan.prefer))
+        with staged(deduped) as batches:
+            loads = [(self.bronze, batches), (self.silver, plan.cleaning.accepted(batches))]
+            for table, rows in loads:
+                latest = dedupe(rows.where(matchable), plan.keys, [delivery_column])
+                table.upsert(latest.unionByName(rows.where(~matchable)), check_keys=False)
 
     def apply_to_silver(self, raw: DataFrame, *, delete_invalid: bool = False) -> Touched:
         """Dedupe one raw batch and merge its valid rows into silver, without reading bronze."""
@@ -237,15 +266,17 @@ class Lake:
         return self.plan.dated(empty_frame(self.spark, self.raw_schema))
 
     def _layer(self, name: str) -> KeyedTable:
-        buckets = self.plan.buckets
-        kind = partial(BucketedTable, buckets=buckets) if buckets else KeyedTable
-        return kind(
-            self.spark,
-            self.location(name).uri,
-            self._no_rows.schema,
-            self.plan.partition_by,
-            keys=self.plan.keys,
-            null_safe=self.null_safe,
-            keys_fix_partition=self.plan.keys_fix_partition,
-            many_partitions="day" in self.plan.partition_by,
-        )
+        """Bucketed, unless the plan says otherwise or the table already exists without buckets."""
+        folder, plan = self.location(name), self.plan
+        place = (self.spark, folder.uri, self._no_rows.schema, plan.partition_by, self.sole_writer)
+        options = {
+            "keys": plan.keys,
+            "null_safe": self.null_safe,
+            "keys_fix_partition": plan.keys_fix_partition,
+        }
+        plain = KeyedTable(*place, **options, many_partitions="day" in plan.partition_by)
+        if plan.buckets == 0 or not plan.partition_by:
+            return plain
+        if plan.buckets is None and not stored_buckets(folder) and plain.exists():
+            return plain
+        return BucketedTable(*place, **options, buckets=plan.buckets, like=self.location("bronze"))

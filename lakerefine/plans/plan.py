@@ -30,8 +30,8 @@ class Plan:
         cleaning: What silver accepts. Its time column also gives ``year`` and ``month``.
         partition_by: The folder layout of bronze and silver. An upsert rewrites whole partitions,
             so very large tables are better off with ``year``, ``month`` and ``day``.
-        buckets: Split each partition into so many files by key, so that merges never shuffle
-            stored rows. That pays once a batch has too many keys to broadcast.
+        buckets: Each partition is split into so many files by key, so that merges never shuffle
+            stored rows. By default the first load's size decides; 0 means no buckets.
         contracts: The gates, under ``bronze``, ``silver`` or the name of a mart.
     """
 

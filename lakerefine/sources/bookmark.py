@@ -1,8 +1,8 @@
 """Let a step skip the partitions that have not changed since it last dealt with them.
 
-Spark never reuses a file name, so the names in a partition identify its rows. A step keeps a digest
-of them per partition in one small file. That notices any write, whoever made it, and if the file is
-lost or cut short, the step only does more work.
+The names, lengths and modification times of a partition's files identify its rows. A step keeps a
+digest of them per partition in one small file. That notices a write whoever made it, and if the
+file is lost or cut short, the step only does more work.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ def versions(recipe: object, source: Table, target: Table | None = None) -> Vers
 
     That is the step's ``recipe``, such as its rules, and the partition's files in both tables.
     """
-    written = target.files() if target else {}
+    source.require_whole()
+    written = target.versions() if target else {}
     return {
-        partition: digest(repr(recipe), repr(partition), *names, *written.get(partition, ()))
-        for partition, names in source.files().items()
+        partition: digest(repr(recipe), version, written.get(partition, ""))
+        for partition, version in source.versions().items()
     }
 
 
@@ -36,9 +37,17 @@ class Bookmark:
 
     def pending(self, current: Versions) -> Touched:
         """The partitions that the step has not seen in this version; ``None`` if it knows none."""
-        seen = set(self.file.read_text().split()) if self.file.exists() else set()
-        changed = {partition for partition, version in current.items() if version not in seen}
+        seen = self._seen()
+        changed = {p for p, version in current.items() if seen.get(digest(repr(p))) != version}
         return changed if len(changed) < len(current) else None
 
+    def lost_any(self, current: Versions) -> bool:
+        """Whether a partition that the step has seen is gone."""
+        return not set(self._seen()) <= {digest(repr(partition)) for partition in current}
+
     def save(self, current: Versions) -> None:
-        self.file.write_text("\n".join(current.values()))
+        self.file.write_text("\n".join(f"{digest(repr(p))}:{v}" for p, v in current.items()))
+
+    def _seen(self) -> dict[str, str]:
+        lines = self.file.read_text().split() if self.file.exists() else ()
+        return dict(line.partition(":")[::2] for line in lines)

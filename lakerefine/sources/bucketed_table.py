@@ -11,58 +11,80 @@ table on first use. It stays a plain Parquet folder for every other reader.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lakerefine.functions.columns import named
-from lakerefine.sources.files import Location, digest, list_files
+from lakerefine.sources.files import Location, digest
 from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.table import BUCKETS_MARKER
 
 BUCKET_BYTES = 2**30
 
 
-def buckets_for(spark: SparkSession, pattern: str, bucket_bytes: int = BUCKET_BYTES) -> int:
-    """How many buckets suit a table of these files: enough for their size, and one per core."""
-    size = list_files(spark, pattern).agg(F.sum("length")).first()[0] or 0
-    wanted = max(math.ceil(size / bucket_bytes), spark.sparkContext.defaultParallelism)
+def buckets_for(rows: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """How many buckets suit a table: enough for the files that its rows come from, one per core."""
+    spark = rows.sparkSession
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = (sources.apply(number) for number in range(sources.size()))
+    files = (leaf for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    size = sum(int(str(leaf.stats().sizeInBytes())) for leaf in files)
+    known = size if size < 2**62 else 0
+    wanted = max(math.ceil(known / bucket_bytes), spark.sparkContext.defaultParallelism)
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def stored_buckets(folder: Location) -> int | None:
+    """The number of buckets that the table in a folder was created with, if any."""
+    markers = folder.matches(f"{BUCKETS_MARKER}-*-*")
+    return int(markers[0].name.split("-")[1]) if markers else None
+
+
 @dataclass(frozen=True, kw_only=True)
 class BucketedTable(KeyedTable):
-    """A partitioned :class:`KeyedTable` with a fixed number of ``buckets``.
+    """A partitioned :class:`KeyedTable` whose number of buckets is fixed when it is created.
+
+    A merge has one task per bucket. With as many shuffle partitions, the shuffle that dedupes a
+    batch also sorts it into the buckets. With ``null_safe``, the rows whose key holds a null are
+    the only stored ones that are shuffled.
 
-    A merge has one task per bucket; see :func:`buckets_for`. With as many shuffle partitions, the
-    shuffle that dedupes a batch also sorts it into the buckets. Spark cannot join buckets on
-    null-safe keys, so with ``null_safe`` nothing is saved.
+    Attributes:
+        buckets: By default as recorded with the table or, for a new one, :func:`buckets_for`.
+        like: The folder of a table whose number of buckets a new one takes over, if it has any.
     """
 
-    buckets: int
+    buckets: int | None = None
+    like: Location | None = None
+    _registered: set[str] = field(default_factory=set, init=False, compare=False)
 
     def __post_init__(self) -> None:
-        if not self.partition_by or self.buckets < 1:
+        super().__post_init__()
+        if not self.partition_by or (self.buckets is not None and self.buckets < 1):
             raise ValueError(f"{self.path} needs partition columns and at least one bucket")
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace_where(rows)
 
+    def _write_first(self, rows: DataFrame) -> None:
+        count = self.buckets or (self.like and stored_buckets(self.like)) or buckets_for(rows)
+        self._insert(rows.repartition(count, *named(self.keys)), self._register(count, "static"))
+        self._marker(count).touch()
+
     def _swap_in(self, rows: DataFrame) -> None:
-        self._insert(self._arranged(rows))
+        self._insert(self._arranged(rows), self._name)
 
     def _rewrite(self, kept: DataFrame, new_rows: DataFrame) -> None:
-        self._insert(self._arranged(kept).unionByName(self._arranged(new_rows)))
+        self._insert(self._arranged(kept).unionByName(self._arranged(new_rows)), self._name)
 
-    def _insert(self, rows: DataFrame) -> None:
-        in_table_order = rows.select(named(self.spark.table(self._name).columns))
-        in_table_order.write.insertInto(self._name, overwrite=True)
+    def _insert(self, rows: DataFrame, name: str) -> None:
+        self._listing.clear()
+        columns = [column for column in self.schema.names if column not in self.partition_by]
+        rows.select(named([*columns, *self.partition_by])).write.insertInto(name, overwrite=True)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Spark leaves this shuffle out where the rows already lie that way.
-        return rows.repartition(self.buckets, *named(self.keys))
+        return rows.repartition(self._count, *named(self.keys))
 
     def _broadcasts(self, key_bytes: int) -> bool:
         # Without a join on the buckets, Spark would not keep a bucket's rows in one task and file.
@@ -70,35 +92,41 @@ class BucketedTable(KeyedTable):
 
     @property
     def _tasks(self) -> int:
-        return min(self.buckets, super()._tasks)
+        return min(self._count, super()._tasks)
 
     def _scan(self, location: Location) -> DataFrame:
-        self.spark.catalog.recoverPartitions(self._name)
-        return self._in_declared_order(self.spark.table(self._name))
+        name = self._name
+        self.spark.catalog.recoverPartitions(name)
+        return self._in_declared_order(self.spark.table(name))
 
-    @cached_property
+    @property
+    def _count(self) -> int:
+        """Files that were hashed another way would make a merge miss their keys without notice."""
+        count = self.buckets or stored_buckets(self._folder)
+        if not (count and self._marker(count).exists()):
+            raise ValueError(f"{self.path} was not created with these buckets of this key")
+        return count
+
+    @property
     def _name(self) -> str:
-        """Register the table, under a name that holds for this folder and layout alone."""
-        columns = self.schema.toNullable().toDDL()
-        layout = (
-            f"PARTITIONED BY ({', '.join(named(self.partition_by))})"
-            f" CLUSTERED BY ({', '.join(named(self.keys))}) INTO {self.buckets} BUCKETS"
+        return self._register(self._count, "dynamic")
+
+    def _marker(self, count: int) -> Location:
+        layout = digest(repr((self.partition_by, self.keys)))
+        return self._folder / f"{BUCKETS_MARKER}-{count}-{layout}"
+
+    def _register(self, count: int, overwrite_mode: str) -> str:
+        """The table's name in the catalog, which holds for this folder, layout and mode alone."""
+        definition = (
+            f"({self.schema.toNullable().toDDL()}) USING parquet"
+            f" OPTIONS (partitionOverwriteMode '{overwrite_mode}',"
+            " mapreduce.fileoutputcommitter.marksuccessfuljobs 'true')"
+            f" PARTITIONED BY ({', '.join(named(self.partition_by))})"
+            f" CLUSTERED BY ({', '.join(named(self.keys))}) INTO {count} BUCKETS"
         )
-        self._require_layout(layout)
         uri = self._folder.qualified_uri
-        name = f"lakerefine_{digest(uri, columns, layout)}"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION ?",
-            args=[uri],
-        )
+        name = f"lakerefine_{digest(uri, definition)}"
+        if name not in self._registered:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION ?", args=[uri])
+            self._registered.add(name)
         return name
-
-    def _require_layout(self, layout: str) -> None:
-        """Files that were hashed another way would make a merge miss their keys without notice."""
-        marker = self._folder / f"{BUCKETS_MARKER}-{digest(layout)}"
-        if marker.exists():
-            return
-        if self.exists() or self._folder.count_matches(f"{BUCKETS_MARKER}-*"):
-            raise ValueError(f"{self.path} was not created with {self.buckets} buckets of this key")
-        marker.touch()

@@ -69,7 +69,7 @@ class Location:
     def name(self) -> str:
         return self.path.getName()
 
-    @property
+    @cached_property
     def qualified_uri(self) -> str:
         """The URI with its scheme and an absolute path."""
         return self.system.makeQualified(self.path).toString()

@@ -8,9 +8,12 @@ hold each key once. :mod:`lakerefine.sources.bucketed_table` saves that shuffle
 
 from __future__ import annotations
 
+import copy
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,7 @@ class Footprint:
     partitions: set[Partition]
     filled_partitions: set[Partition]
     key_bytes: int
+    has_null_keys: bool
 
     @classmethod
     def of(
@@ -51,11 +55,13 @@ class Footprint:
         """Measure a batch in one narrow pass. Its rows are deletes where ``keep`` doesn't hold."""
         fills = F.lit(True) if keep is None else F.bool_or(keep)
         key_bytes = F.sum(row_bytes(batch.schema[name] for name in keys))
-        found = batch.groupBy(named(partition_by)).agg(fills, key_bytes).collect()
+        null_keys = F.bool_or(~none_null(keys))
+        found = batch.groupBy(named(partition_by)).agg(fills, key_bytes, null_keys).collect()
         return cls(
-            partitions={tuple(partition) for *partition, _, _ in found},
-            filled_partitions={tuple(partition) for *partition, filled, _ in found if filled},
-            key_bytes=sum(size or 0 for *_, size in found),
+            partitions={tuple(partition) for *partition, _, _, _ in found},
+            filled_partitions={tuple(partition) for *partition, filled, _, _ in found if filled},
+            key_bytes=sum(size or 0 for *_, size, _ in found),
+            has_null_keys=any(nulls for *_, nulls in found),
         )
 
 
@@ -129,23 +135,29 @@ class KeyedTable(Table):
             return self.upsert_deduped(rows, prefer)
         self.prepare_for(rows)
         footprint = self.footprint(rows)
-        stored = self.read(footprint.partitions if footprint and self.keys_fix_partition else None)
-        rivals = self._join(stored, self._keys_to_join(rows, footprint, repeat=True), "left_semi")
-        winners = dedupe(rivals.unionByName(rows), self.keys, prefer)
+        winners = dedupe(self.lookup(rows, footprint).unionByName(rows), self.keys, prefer)
         return self._upsert_winners(rows, winners, footprint)
 
+    def lookup(self, rows: DataFrame, footprint: Footprint | None) -> DataFrame:
+        """The stored rows that have the key of one of the rows, whose footprint is known."""
+        stored = self.read(footprint.partitions if footprint and self.keys_fix_partition else None)
+        keys = self._keys_to_join(rows, footprint, repeat=True)
+        return _union(*self._sift(stored, keys, footprint, "left_semi"))
+
+    def matching_nulls(self) -> Self:
+        """A view in which null matches null in a key. It shares this object's file listing."""
+        view = copy.copy(self)
+        vars(view)["null_safe"] = True
+        return view
+
     def footprint(self, batch: DataFrame, keep: Column | None = None) -> Footprint | None:
         """Measure a batch. A table without partitions has no use for that."""
         if not self.partition_by:
             return None
         return Footprint.of(batch, self.keys, self.partition_by, keep)
 
-    def _create(self, rows: DataFrame) -> None:
-        if self.partition_by:
-            self._swap_in(self._arranged(rows))
-        else:
-            self.overwrite(rows)
-        log.info("Created %s", self.path)
+    def _write_first(self, rows: DataFrame) -> None:
+        super()._write_first(self._arranged(rows))
 
     def _upsert_winners(
         self, rows: DataFrame, winners: DataFrame, footprint: Footprint | None
@@ -169,8 +181,9 @@ class KeyedTable(Table):
         shrunk, emptied = self._partitions_losing_rows(stored, keys, footprint)
         rewritten = (footprint.filled_partitions | shrunk) - emptied
         if rewritten:
-            kept = self._join(stored.where(self.within(rewritten)), keys, "left_anti")
-            self._rewrite(kept, new_rows)
+            stored = stored.where(self.within(rewritten))
+            kept, *incomplete = self._sift(stored, keys, footprint, "left_anti")
+            self._rewrite(kept, _union(new_rows, *incomplete))
         self.clear_partitions(emptied)
         log.info("Merged a batch into %d partitions of %s", len(rewritten | emptied), self.path)
         return footprint.partitions | shrunk
@@ -234,5 +247,21 @@ class KeyedTable(Table):
         if repeated:
             raise RepeatedKeys(f"{self.path}: {repeated} values of {self.keys} repeat in the batch")
 
+    def _sift(
+        self, stored: DataFrame, keys: DataFrame, footprint: Footprint | None, how: str
+    ) -> list[DataFrame]:
+        """A semi or anti join. Buckets cannot serve a null-safe one, so null keys get their own."""
+        if footprint is None:
+            return [self._join(stored, keys, how)]
+        matched = join_on(stored, keys, self.keys, how, null_safe=False)
+        if not (self.null_safe and footprint.has_null_keys):
+            return [matched]
+        whole = none_null(self.keys)
+        return [matched.where(whole), self._join(stored.where(~whole), keys.where(~whole), how)]
+
     def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return join_on(stored, keys, self.keys, how, null_safe=self.null_safe)
+
+
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more), parts)

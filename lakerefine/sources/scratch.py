@@ -69,15 +69,15 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a ``with`` block."""
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, in folders that filters can skip."""
     folder = OwnFolder(shared_root(rows.sparkSession), "staged")
     try:
-        yield _write_and_read(rows, folder.location.uri)
+        yield _write_and_read(rows, folder.location.uri, *partition_by)
     finally:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
+def _write_and_read(rows: DataFrame, empty_folder: str, *partition_by: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

@@ -1,31 +1,29 @@
 """A plain, Hive-partitioned Parquet folder with a declared schema.
 
-There is no log and no metadata of our own: any Parquet reader can open a table. Rows are replaced
-only by Spark's own overwrite, and only after their successors have been written in full, so a lost
-executor or a failed job leaves the old rows readable.
+There is no log: any Parquet reader can open a table. It is created by a plain write, which suits
+the committers for object stores. After that, rows are replaced only by Spark's own overwrite, and
+only once their successors are written in full, so a failed job leaves the old rows readable.
 
-A table allows one writer at a time. Spark swaps finished partitions into place one by one, so
-readers can see a swap half done. If the application is killed in that moment, the next write
-finishes the swap first.
+A table allows one writer at a time. If the application is killed while it creates the table, or
+while Spark swaps finished partitions into place, reads fail until the next write has mended that.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from operator import and_
-from urllib.parse import unquote
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lakerefine.functions.columns import named, quoted
-from lakerefine.sources.files import Location, packed_by_size
+from lakerefine.sources.files import Location, list_files, packed_by_size
 from lakerefine.sources.literal import empty_frame
 from lakerefine.sources.scratch import OwnFolder, staged
 
@@ -38,7 +36,8 @@ Touched = set[Partition] | None
 """Some partitions of a table; ``None`` stands for all of it."""
 
 BUCKETS_MARKER = "_buckets"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_LAYOUTS = "_layouts"
+_GLOB_CHARACTERS = "*?[]{}\\"
 
 
 class RefusedBatch(ValueError):
@@ -51,14 +50,35 @@ class SchemaMismatch(RefusedBatch):
     reason = "schema_mismatch"
 
 
+class UnfinishedWrite(RuntimeError):
+    """A table was read although a write has left only a part of it in place."""
+
+
+def stored_schema(folder: Location) -> StructType:
+    """A table's columns from storage alone: as last widened, or else as its files have them."""
+    layouts = folder.matches(f"{_LAYOUTS}/*/_SUCCESS")
+    return folder.spark.read.parquet((layouts[-1].parent if layouts else folder).uri).schema
+
+
 @dataclass(frozen=True)
 class Table:
-    """The folder at ``path``, which may be any URI that the session's Hadoop settings can reach."""
+    """The folder at ``path``, which may be any URI that the session's Hadoop settings can reach.
+
+    Attributes:
+        sole_writer: A promise that only this object changes the folder while it is in use, so that
+            the files are listed just once after each write.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    sole_writer: bool = False
+    _listing: dict[Partition, str] = field(default_factory=dict, init=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if set(_GLOB_CHARACTERS) & set(self._folder.qualified_uri):
+            raise ValueError(f"Spark would read {self.path} as a pattern; avoid {_GLOB_CHARACTERS}")
 
     def exists(self) -> bool:
         return self._data_location() is not None
@@ -68,20 +88,26 @@ class Table:
 
         The result lists today's files, so read again after every write.
         """
-        location = self._data_location()
-        if location is None:
-            return empty_frame(self.spark, self.schema)
-        rows = self._scan(location)
+        self.require_whole()
+        rows = self._stored_rows()
         return rows if partitions is None else rows.where(self.within(partitions))
 
-    def files(self) -> dict[Partition, list[str]]:
-        """The sorted names of each partition's files, under its values as text."""
-        found = defaultdict(list)
-        for uri in sorted(self.read().inputFiles()):
-            *folders, name = unquote(uri).split("/")[-1 - len(self.partition_by) :]
-            values = (unquote(folder.partition("=")[2]) for folder in folders)
-            found[tuple(None if value == _NULL_FOLDER else value for value in values)].append(name)
-        return dict(found)
+    def require_whole(self) -> None:
+        if self._unfinished_swaps() or self._creation_broke_off() and not self.exists():
+            raise UnfinishedWrite(f"a write to {self.path} broke off; repeat that load first")
+
+    def versions(self) -> dict[Partition, str]:
+        """A digest of the names, lengths and times of each partition's files, taken by Spark."""
+        if self.sole_writer and self._listing:
+            return dict(self._listing)
+        self._listing.clear()
+        if location := self._data_location():
+            as_text = [StructField(name, StringType()) for name in self.partition_by]
+            files = list_files(self.spark, location.uri, as_text).groupBy(named(self.partition_by))
+            file = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+            for *partition, version in files.agg(F.expr(f"hex(bit_xor({file}))")).collect():
+                self._listing[tuple(partition)] = version or ""
+        return dict(self._listing)
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter, never null, that prunes a scan to these partitions."""
@@ -102,10 +128,10 @@ class Table:
         hidden folder beside the table. If the copy into place fails, that folder stays and
         :meth:`read` serves it until the next write succeeds.
         """
-        self.require_schema(rows)
+        self.prepare_for(rows)
         self._require_no_foreign_files()
         if not self.exists():
-            self._write(rows, self._folder, "static")
+            self._create(rows)
             return
         successor = OwnFolder(self._folder.parent, self._successor_prefix)
         try:
@@ -124,7 +150,10 @@ class Table:
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
         self.prepare_for(rows)
-        self._swap_in(rows)
+        if self.exists():
+            self._swap_in(rows)
+        else:
+            self._create(rows)
 
     def clear_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, which :meth:`replace_partitions` cannot express."""
@@ -138,6 +167,7 @@ class Table:
         as_text = {name: StructField(name, StringType()) for name in self.partition_by}
         schema = StructType([as_text.get(field.name, field) for field in self.schema])
         self.spark.read.schema(schema).parquet(self.path).createTempView(view)
+        self._listing.clear()
         try:
             for values in partitions:
                 self.spark.sql(statement, args=list(values))
@@ -156,15 +186,35 @@ class Table:
             filled, outside = self._partitions_in_and_out(new_rows, in_slice)
             if outside:
                 raise RefusedBatch(f"{self.path}: some new rows lie outside of {values}")
-            stored = self.read()
-            if not self.partition_by:
-                self.overwrite(stored.where(~in_slice).unionByName(new_rows))
-                return
             folders = _has_values({n: v for n, v in values.items() if n in self.partition_by})
-            holding, sharing = self._partitions_in_and_out(stored.where(folders), in_slice)
-            kept = stored.where(self.within((filled | holding) & sharing) & ~in_slice)
-            self.replace_partitions(kept.unionByName(new_rows))
-            self.clear_partitions(holding - filled - sharing)
+            self._exchange(in_slice, folders, new_rows, filled)
+
+    def delete_where(self, condition: Column, instead: DataFrame) -> None:
+        """Take out the rows that meet a condition and add others, in the same rewrite.
+
+        Only the partitions that lose or receive a row are rewritten.
+        """
+        self.prepare_for(instead)
+        with staged(instead) as new_rows:
+            filled, _ = self._partitions_in_and_out(new_rows, F.lit(True))
+            self._exchange(condition.eqNullSafe(True), F.lit(True), new_rows, filled)
+
+    def widened(self, schema: StructType) -> Self:
+        """The table with further columns, which are null in the rows stored so far.
+
+        No file is rewritten. An empty Parquet file in ``_layouts`` tells later readers the columns.
+        """
+        lost = _typed_names(self._stored_schema) - _typed_names(schema)
+        if lost:
+            raise SchemaMismatch(f"{self.path}: the wider layout lacks {sorted(lost)}")
+        location = self._data_location()
+        if location is not None and len(schema) > len(self._stored_schema):
+            layout = location / f"{_LAYOUTS}/{len(schema):05}"
+            empty_frame(self.spark, schema).write.mode("append").parquet(layout.uri)
+            (layout / "_SUCCESS").touch()
+            # From now on this narrow object must refuse to write, or it would drop the new values.
+            del vars(self)["_stored_schema"]
+        return replace(self, schema=schema)
 
     def require_schema(self, rows: DataFrame) -> None:
         """Raise unless the rows have the table's column names and types, in any order."""
@@ -177,18 +227,61 @@ class Table:
                 )
 
     def prepare_for(self, rows: DataFrame) -> None:
-        """Refuse rows that don't fit, and finish an earlier write that was killed in its swap.
+        """Refuse rows that don't fit, and :meth:`finish_swaps`."""
+        self.require_schema(rows)
+        self.finish_swaps()
+
+    def finish_swaps(self) -> None:
+        """Finish an earlier write that was killed while Spark swapped its partitions into place.
 
-        The partitions that it had not moved yet lie complete in Spark's staging folder, and one of
-        them may be gone from the table already.
+        Those that it had not moved yet lie complete in Spark's staging folder, and one of them may
+        be gone from the table already.
         """
-        self.require_schema(rows)
-        for marker in self._folder.matches(".spark-staging-*/_SUCCESS"):
-            staging = marker.parent
-            if not (staging / "_recovered").exists():
-                log.warning("Finishing the interrupted write in %s", staging.uri)
-                self._swap_in(self.spark.read.schema(self.schema).parquet(staging.uri))
-                (staging / "_recovered").touch()
+        for staging in self._unfinished_swaps():
+            log.warning("Finishing the interrupted write in %s", staging.uri)
+            self._swap_in(self.spark.read.schema(self.schema).parquet(staging.uri))
+            (staging / "_recovered").touch()
+
+    def _unfinished_swaps(self) -> list[Location]:
+        folders = (marker.parent for marker in self._folder.matches(".spark-staging-*/_SUCCESS"))
+        return [folder for folder in folders if not (folder / "_recovered").exists()]
+
+    def _create(self, rows: DataFrame) -> None:
+        """Some committers show files before the job ends, so a note beside the table warns."""
+        note = OwnFolder(self._folder.parent, self._creation_prefix)
+        self._write_first(rows)
+        note.remove()
+        log.info("Created %s", self.path)
+
+    def _write_first(self, rows: DataFrame) -> None:
+        self._write(rows, self._folder, "static")
+
+    def _creation_broke_off(self) -> bool:
+        if (self._folder / "_SUCCESS").exists():
+            return False
+        return self._folder.parent.count_matches(f"{self._creation_prefix}-*") > 0
+
+    def _stored_rows(self) -> DataFrame:
+        location = self._data_location()
+        return empty_frame(self.spark, self.schema) if location is None else self._scan(location)
+
+    def _exchange(
+        self, leaving: Column, searched: Column, new_rows: DataFrame, filled: set[Partition]
+    ) -> None:
+        """Replace the ``leaving`` rows of the ``searched`` partitions, and fill others."""
+        stored = self._stored_rows()
+        if not self.exists():
+            self._create(new_rows)
+        elif not self.partition_by:
+            self.overwrite(stored.where(~leaving).unionByName(new_rows))
+        else:
+            holding, sharing = self._partitions_in_and_out(stored.where(searched), leaving)
+            if rewritten := filled | holding & sharing:
+                self._rewrite(stored.where(self.within(rewritten & sharing) & ~leaving), new_rows)
+            self.clear_partitions(holding - rewritten)
+
+    def _rewrite(self, kept: DataFrame, new_rows: DataFrame) -> None:
+        self._swap_in(kept.unionByName(new_rows))
 
     def _swap_in(self, rows: DataFrame) -> None:
         if self._data_location() not in (None, self._folder):
@@ -202,7 +295,7 @@ class Table:
         location = self._data_location()
         if location is None:
             return self.schema
-        found = self.spark.read.parquet(location.uri).schema
+        found = stored_schema(location)
         declared = {name: self.schema[name] for name in self.partition_by}
         return StructType([declared.get(field.name, field) for field in found])
 
@@ -214,6 +307,10 @@ class Table:
     def _successor_prefix(self) -> str:
         return f"_{self._folder.name}.next"
 
+    @cached_property
+    def _creation_prefix(self) -> str:
+        return f"_{self._folder.name}.creating"
+
     @property
     def _data_pattern(self) -> str:
         return f"{self.partition_by[0]}=*" if self.partition_by else "part-*.parquet"
@@ -224,7 +321,7 @@ class Table:
             marker = self._folder.parent.newest_match(f"{self._successor_prefix}-*/rows/_SUCCESS")
             if marker is not None:
                 return marker.parent
-        if self._folder.count_matches(self._data_pattern):
+        if self._folder.count_matches(self._data_pattern) and not self._creation_broke_off():
             return self._folder
         self._require_no_foreign_files()
         return None
@@ -252,6 +349,7 @@ class Table:
     def _write(self, rows: DataFrame, location: Location, overwrite_mode: str) -> None:
         if self.partition_by and self._folder.count_matches(f"{BUCKETS_MARKER}-*"):
             raise ValueError(f"{self.path} is bucketed, and must be written with its buckets")
+        self._listing.clear()
         (
             self._in_declared_order(rows)
             .write.mode("overwrite")

@@ -15,10 +15,10 @@ SELECT {CALENDAR}, count(*) AS row_count, sum(total_amount) AS revenue
 FROM {WITH_DAMAGED} GROUP BY ALL
 """
 
-BRONZE_COMPACTION_SQL = f"""
+COMPACTED_MONTHS_SQL = f"""
 SELECT month(tpep_pickup_datetime)::INT AS month, count(*) AS row_count,
        sum(total_amount) AS revenue
-FROM {merged(batches("trip_updates", "1"))} GROUP BY ALL
+FROM {merged(batches("trip_updates"))} GROUP BY ALL
 """
 
 MART_OVERWRITE_SQL = f"""

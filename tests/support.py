@@ -13,17 +13,21 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakerefine.catalog import QUERIES
 from lakerefine.sources.literal import literal_frame
-from lakerefine.trips.data import TRIP_SCHEMA
+from lakerefine.trips.data import DAMAGED, RAW, TRIP_SCHEMA, UPDATES
 
 NAN, INF = float("nan"), float("inf")
 MORNING = datetime(2024, 1, 15, 10)
 
 
 def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the tables of {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -86,6 +90,19 @@ def trips(spark: SparkSession, *rows: dict) -> DataFrame:
     return literal_frame(spark, [list(row.values()) for row in rows], TRIP_SCHEMA)
 
 
+def write_trip_tables(folder: Path, raw=(), updates=(), damaged=()) -> str:
+    """A data folder of these trips, with made-up lists of the vendors 1, 2 and the zones 1, 2."""
+    tables = {
+        name: pa.Table.from_pylist(list(rows), to_arrow_schema(TRIP_SCHEMA))
+        for name, rows in ((RAW, raw), (UPDATES, updates), (DAMAGED, damaged))
+    }
+    tables["meter_vendors"] = pa.table({"VendorID": [1, 2], "vendor_name": ["One ", None]})
+    zones = {"zone_id": [1, 2], "zone_name": ["Quay", "Quay"], "district": ["North", None]}
+    for name, table in (tables | {"taxi_zones": pa.table(zones)}).items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for every table of a data folder."""
     connection = duckdb.connect()
@@ -135,10 +152,12 @@ def data_files(folder: str | Path) -> set[Path]:
 
 
 def make_unreadable(*folders: Path) -> None:
-    """Made-up damage to data files, so that a test fails if anything reads them."""
+    """Made-up damage that no listing shows, so that a test fails if anything reads the files."""
     for folder in folders:
         for file in data_files(folder):
-            file.write_bytes(b"not Parquet")
+            before = file.stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lakerefine import BucketedTable, KeyedTable
 from lakerefine.quality.metrics import Metric, measure
-from lakerefine.sources.bucketed_table import buckets_for
+from lakerefine.sources.bucketed_table import buckets_for, stored_buckets
+from lakerefine.sources.files import Location
 from lakerefine.sources.literal import literal_frame
 from tests.merge_model import KEYS, SCHEMA, merged_by_hand, random_batches
 from tests.support import assert_rows, data_files, physical_plan, without_broadcasts
@@ -42,7 +43,7 @@ def test_a_merge_between_bucketed_tables_shuffles_nothing(spark, table, frame, m
     for each in (source, target):
         each.upsert(frame((1, 1, 1, 10), (2, 1, 1, 20)))
     plans = []
-    monkeypatch.setattr(BucketedTable, "_insert", lambda _, rows: plans.append(physical_plan(rows)))
+    monkeypatch.setattr(BucketedTable, "_insert", lambda *a: plans.append(physical_plan(a[1])))
     with without_broadcasts(spark):
         target.upsert(source.read(), check_keys=False)
     (plan,) = plans
@@ -97,5 +98,14 @@ def test_files_are_never_mixed_with_those_of_another_layout(spark, table, frame)
 
 def test_more_data_gets_more_buckets(spark, tmp_path):
     (tmp_path / "raw").write_bytes(bytes(10_000))
-    assert buckets_for(spark, str(tmp_path)) == spark.sparkContext.defaultParallelism
-    assert buckets_for(spark, str(tmp_path), bucket_bytes=10) == 1000
+    rows = spark.read.text(str(tmp_path)).distinct()
+    assert buckets_for(rows) == spark.sparkContext.defaultParallelism
+    assert buckets_for(rows, bucket_bytes=10) == 1000
+
+
+def test_the_number_of_buckets_is_recorded_with_the_table(spark, table, frame):
+    table.upsert(frame((1, 1, 1, 10)))
+    unaware = replace(table, buckets=None)
+    unaware.upsert(frame((1, 1, 1, 11)))
+    assert_rows(unaware.read(), [(1, 1, 1, 11)])
+    assert stored_buckets(Location(spark, table.path)) == 3

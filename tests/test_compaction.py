@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -6,7 +7,9 @@ import pytest
 from lakerefine import KeyedTable, Lake
 from lakerefine.sources.compaction import compact, file_statistics
 from lakerefine.trips.data import PLAN, TRIP_SCHEMA
-from tests.support import assert_rows, data_files, settings, trip, trips, tuples
+from lakerefine.trips.storage import bronze_compaction
+from lakerefine.trips.storage_sql import COMPACTED_MONTHS_SQL
+from tests.support import assert_matches_sql, assert_rows, data_files, settings, trip, trips, tuples
 
 
 @pytest.fixture
@@ -23,10 +26,10 @@ def table(spark, rows, tmp_path):
 
 
 def test_only_fragmented_partitions_are_rewritten_and_no_row_changes(table, rows):
-    whole = table.files()[("2",)]
+    whole = table.versions()[("2",)]
     assert compact(table) == {(1,), (None,)}
     assert_rows(file_statistics(table).drop("bytes"), [(1, 1), (2, 1), (None, 1)])
-    assert table.files()[("2",)] == whole
+    assert table.versions()[("2",)] == whole
     assert_rows(table.read(), tuples(rows))
     assert compact(table) == set()
 
@@ -40,9 +43,18 @@ def test_a_large_partition_is_split_into_separate_ranges_of_the_key(table, tmp_p
 
 
 def test_compacting_a_lake_does_not_make_silver_look_outdated(spark, tmp_path):
-    lake = Lake(spark, PLAN, str(tmp_path), TRIP_SCHEMA)
+    lake = Lake(spark, replace(PLAN, buckets=0), str(tmp_path), TRIP_SCHEMA)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         lake.load_silver(lake.load_bronze(trips(spark, *map(trip, range(40)))))
     lake.compact()
     assert len(data_files(tmp_path)) == 2
     assert lake.load_silver() == set()
+
+
+def test_the_query_merges_the_files_of_fragmented_months_and_keeps_their_rows(spark, odd_tables):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        months = bronze_compaction(spark, odd_tables)
+    files = tuples(months.select("files_before", "files_after"))
+    assert max(before for before, _ in files) > 2
+    assert all(after == (1 if before > 2 else before) for before, after in files)
+    assert_matches_sql(months.drop("files_before", "files_after"), COMPACTED_MONTHS_SQL, odd_tables)

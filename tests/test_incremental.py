@@ -4,16 +4,25 @@ from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakerefine import Contract, Lake, QualityError, Table, run_gated
 from lakerefine.quality.contract import Check
 from lakerefine.quality.metrics import Metric
 from lakerefine.sources.bookmark import Bookmark, versions
-from lakerefine.sources.files import Location
+from lakerefine.sources.files import Location, list_files
 from lakerefine.sources.literal import literal_frame
-from lakerefine.trips.data import DELIVERY, PLAN, TOTAL, TRIP_SCHEMA, VENDOR
-from tests.support import assert_rows, make_unreadable, trip, trips, without_broadcasts
+from lakerefine.trips.data import DELIVERY, FARE, PLAN, TOTAL, TRIP_SCHEMA, VENDOR
+from tests.support import (
+    assert_rows,
+    data_files,
+    make_unreadable,
+    settings,
+    trip,
+    trips,
+    without_broadcasts,
+)
 
 FEBRUARY = datetime(2024, 2, 20, 18)
 
@@ -140,4 +149,57 @@ def test_trips_of_another_layout_need_no_other_plan(spark, lake):
         )
         run = run_gated(spark, lake.plan, raw.union(raw), lake.root)
     assert_rows(run.lake.marts["revenue_by_vendor"].read(), [(1, Decimal("0.20"))])
-    assert set(run.lake.silver.files()) == {("1",), ("2",)}
+    assert set(run.lake.silver.versions()) == {("1",), ("2",)}
+
+
+@pytest.mark.parametrize("buckets, broadcast_bytes", [(None, 2**26), (0, 2**26), (0, -1)])
+def test_silver_gets_the_same_rows_however_they_are_joined(spark, lake, buckets, broadcast_bytes):
+    lake = replace(lake, plan=replace(lake.plan, buckets=buckets))
+    with settings(spark, {"spark.lakerefine.broadcastBytes": broadcast_bytes}):
+        for batch in ([trip(None), trip(1)], [trip(2)], [trip(3), trip(None, total=1.0)]):
+            lake.load_silver(lake.load_bronze(trips(spark, *batch)))
+        lake.load_bronze(trips(spark, trip(3, total=2.0)))
+        lake.load_silver()
+    expected = [(None, 12.5), (None, 1.0), (1, 12.5), (2, 12.5), (3, 2.0)]
+    assert_rows(lake.silver.read().select(VENDOR, TOTAL), expected)
+
+
+def test_a_stray_old_trip_neither_rewrites_silver_nor_has_it_read(spark, lake, tmp_path):
+    run_gated(spark, lake.plan, trips(spark, trip()), lake.root)
+    before = data_files(tmp_path / "silver")
+    make_unreadable(tmp_path / "silver")
+    run = run_gated(spark, lake.plan, trips(spark, trip(2, datetime(2001, 1, 1))), lake.root)
+    assert set(run.statuses.values()) == {"passed"}
+    assert data_files(tmp_path / "silver") == before
+
+
+def test_a_run_lists_each_layer_once_before_and_once_after_its_write(spark, lake, monkeypatch):
+    run_gated(spark, lake.plan, trips(spark, trip()), lake.root)
+    listed = []
+
+    def listing(spark, uri, fields):
+        listed.append(uri.rpartition("/")[2])
+        return list_files(spark, uri, fields)
+
+    monkeypatch.setattr("lakerefine.sources.table.list_files", listing)
+    run_gated(spark, lake.plan, trips(spark, trip(2)), lake.root)
+    assert sorted(listed) == ["bronze", "bronze", "silver", "silver"]
+
+
+def test_a_bad_file_under_an_old_name_fails_the_gate(spark, lake, tmp_path):
+    lake.apply_to_silver(trips(spark, trip(), trip(1, FEBRUARY)))
+    lake.gate("silver")
+    # Made-up tampering: the stored January trip gets a negative fare.
+    (file,) = data_files(tmp_path / "silver/month=1")
+    rows = pq.ParquetFile(file).read()
+    pq.write_table(rows.set_column(rows.column_names.index(FARE), FARE, [[-5.0]]), file)
+    file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(QualityError):
+        lake.gate("silver")
+
+
+def test_a_bookmark_notices_a_partition_that_has_gone(spark, tmp_path):
+    bookmark = Bookmark(Location(spark, str(tmp_path / "bookmark")))
+    bookmark.save({("1",): "a", ("2",): "b"})
+    assert not bookmark.lost_any({("1",): "a", ("2",): "c", ("3",): "d"})
+    assert bookmark.pending({("1",): "a"}) == set() and bookmark.lost_any({("1",): "a"})

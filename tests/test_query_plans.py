@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lakerefine import BucketedTable
 from lakerefine.catalog import QUERIES
 from lakerefine.operators import joins
 from lakerefine.operators.joins import GroupFacts, prefilter
@@ -18,6 +19,7 @@ from tests.support import (
     trips,
     tuples,
     without_broadcasts,
+    write_trip_tables,
 )
 
 MARTS = sorted(name for name, query in QUERIES.items() if query.__module__ == marts.__name__)
@@ -67,3 +69,39 @@ def test_too_many_facts_to_broadcast_give_the_same_rows(spark, monkeypatch, how)
     assert len(expected) == (290 if how == "inner" else 300)
     with without_broadcasts(spark):
         assert_rows(GroupFacts.of(facts, ["meter"], "size").attach(rows, how), expected)
+
+
+def test_hot_groups_take_one_pass_over_their_rows(spark):
+    rows = spark.range(300).selectExpr("id % 3 AS meter")
+    with without_broadcasts(spark):
+        facts = GroupFacts.of(rows.groupBy("meter").count(), ["meter"], "count")
+        assert physical_plan(facts.attach(rows)).count("Range (0, 300") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["bronze_incremental_load", "silver_incremental_load", "gated_incremental_runs"]
+)
+def test_merges_of_any_size_shuffle_no_stored_row(spark, tmp_path, monkeypatch, name):
+    folder = write_trip_tables(tmp_path, [trip(1), trip(2)], [trip(2, total=1.0), trip(3)])
+    plans, insert = [], BucketedTable._insert
+
+    def recording(table, rows, name):
+        plans.append(physical_plan(rows))
+        insert(table, rows, name)
+
+    monkeypatch.setattr(BucketedTable, "_insert", recording)
+    with without_broadcasts(spark):
+        QUERIES[name](spark, folder)
+    merges = [plan for plan in plans if "LeftAnti" in plan]
+    assert merges and all("Bucketed: true" in plan for plan in merges)
+    assert not any(map(_shuffles_a_stored_table, plans))
+
+
+def _shuffles_a_stored_table(plan: str) -> bool:
+    above: dict[int, str] = {}
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = {level: node for level, node in above.items() if level < depth} | {depth: line}
+        if "spark_catalog" in line and any("Exchange" in node for node in above.values()):
+            return True
+    return False

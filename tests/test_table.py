@@ -50,12 +50,12 @@ def test_partitions_come_back_whole_and_in_declared_column_order(by_month):
 
 
 def test_replacing_a_partition_leaves_the_files_of_the_others(by_month, frame, tmp_path):
-    january, before = data_files(tmp_path / "table/month=1"), by_month.files()
-    assert by_month.files() == before
+    january, before = data_files(tmp_path / "table/month=1"), by_month.versions()
+    assert by_month.versions() == before
     by_month.replace_partitions(frame([(2, 2024, 9.0)]))
     assert_rows(by_month.read(), [*ROWS[:2], (2, 2024, 9.0), ROWS[3]])
     assert data_files(tmp_path / "table/month=1") == january
-    assert by_month.files() != before
+    assert by_month.versions() != before
 
 
 @pytest.mark.parametrize("open_cost, large_files", [(None, 4), ("4m", 1)])
