@@ -12,8 +12,8 @@ from lakerefine.functions.calendar import between_dates
 from lakerefine.sources.scratch import materialize
 
 HOURS_PER_WEEK = 168
-# A day without events counts as an outage if its weekday normally has at least this many.
-_OUTAGE_EVIDENCE = 10
+# How likely any one day is lost to an outage, before its events are known.
+_OUTAGE_CHANCE = 0.01
 
 
 def forecast_week(
@@ -85,7 +85,9 @@ def _common_week(counts: DataFrame, weeks: int) -> tuple[np.ndarray, np.ndarray]
     for hour, count in counts.groupBy("hour").sum("count").collect():
         totals[hour] = count
     per_day = totals.reshape(weeks, 7, 24).sum(axis=2)
-    outages = (per_day == 0) & (np.median(per_day, axis=0) >= _OUTAGE_EVIDENCE)
+    # An empty day is the more surely an outage, the less likely its weekday is empty by chance.
+    by_chance = np.exp(-np.median(per_day, axis=0))
+    outages = (per_day == 0) * _OUTAGE_CHANCE * (1 - by_chance) / (_OUTAGE_CHANCE + by_chance)
     per_slot = totals.reshape(weeks, HOURS_PER_WEEK).sum(axis=0)
     observed_weeks = np.repeat(weeks - outages.sum(axis=0), 24).astype(float)
     return per_slot / max(per_slot.sum(), 1), observed_weeks

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from lakerefine.functions.columns import key_hash, named, quoted
 from lakerefine.operators.joins import GroupFacts
 
-# Values are held within this range, which bounds the number of histogram cells and all predictions.
+# The histogram ends here, which bounds its cells. Values beyond count in the outermost ones.
 SMALLEST, LARGEST = 1e-3, 1e7
 _BINS_PER_E = 6
-_MIN_SEGMENT_ROWS = 30
+# A segment with this many rows follows its own line and that of the largest one equally.
+_EVEN_SEGMENT_ROWS = 5
 # Rows that miss by more than this logarithm, a factor of about four, don't inform a category.
 _ABSURD_LOG_RATIO = 1.4
 # A category's factor is pulled towards 1 as if it had this many rows that fit perfectly.
@@ -49,8 +50,8 @@ class RobustModel:
         """Fit on rows with a positive target and features; return ``None`` if there are none.
 
         The lines take one pass, which counts rows in logarithmic bins. A line is then fitted to the
-        centroids of its segment's bins, whose number doesn't grow with the data. Segments that are
-        too small or unseen use the largest segment's line. Each category takes one more pass.
+        centroids of its segment's bins, whose number doesn't grow with the data. The fewer rows a
+        segment has, the more it leans on the largest one's line. Each category takes one more pass.
         """
         values = [_bounded(quoted(name)) for name in (target, *features)]
         bins = [F.expr(f"floor(ln({value}) * {_BINS_PER_E})") for value in values]
@@ -75,8 +76,9 @@ class RobustModel:
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the column ``output``, which is finite and positive even without features."""
         features = enumerate(named(self.features), start=1)
-        terms = [f"_line[{position}] * {_bounded(feature)}" for position, feature in features]
-        on_line = F.expr(_bounded(" + ".join(["_line[0]", *terms])))
+        terms = [f"_line[{position}] * coalesce({name}, 0)" for position, name in features]
+        value = F.expr(" + ".join(["_line[0]", *terms]))
+        on_line = F.when(value > 0, F.least(value, F.lit(1e300))).otherwise(SMALLEST)
         rows = self._with_line(rows).withColumn(output, on_line).drop("_line")
         adjusted = F.expr(f"{quoted(output)} * coalesce(_factor, 1)")
         for factor in self.factors:
@@ -87,13 +89,15 @@ class RobustModel:
         default = F.lit(self.default_line)
         if not self.segments:
             return rows.withColumn("_line", default)
-        line = F.when(F.col("_rows") >= _MIN_SEGMENT_ROWS, F.col("_line")).otherwise(default)
+        lean = 1 / (1 + (F.col("_rows") / _EVEN_SEGMENT_ROWS) ** 2)
+        blend = F.zip_with("_line", default, lambda own, largest: own + lean * (largest - own))
+        line = F.coalesce(blend, default)
         in_segments = rows.withColumn("_segment", key_hash(self.segments))
         with_lines = self.lines.attach(in_segments, "left")
         return with_lines.withColumn("_line", line).drop("_segment", "_rows")
 
     def _with_factor(self, training: DataFrame, category: str) -> RobustModel:
-        miss = F.expr(f"ln({_bounded(quoted(self.target))} / _predicted)")
+        miss = F.expr(f"ln({quoted(self.target)} / _predicted)")
         sane = f"FILTER (WHERE abs(_miss) < {_ABSURD_LOG_RATIO})"
         factor = F.expr(f"exp(sum(_miss) {sane} / (count(*) {sane} + {_PRIOR_ROWS})) AS _factor")
         levels = (

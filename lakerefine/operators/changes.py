@@ -61,18 +61,23 @@ def version_history(
 def totals_over_time(versions: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
     """What each group's ``count`` and ``total`` were ``as_of`` every date on which it changed.
 
-    ``versions`` are rows of a :func:`version_history`. Each is added when it starts and taken back
-    when it ends, so all past states come from one aggregation. The sums are decimal, which leaves
-    no residue of a version that was taken back; amounts that aren't finite count as 0.
+    ``versions`` are rows of a :func:`version_history`. One aggregation cuts them to a subtotal per
+    group and span of dates, and each past state adds up the spans that cover it. Nothing is ever
+    subtracted, so a total is null, NaN, infinite or huge exactly when a plain sum would have been.
     """
-    steps = "array((valid_from AS as_of, 1 AS sign), (valid_to AS as_of, -1 AS sign))"
-    exact = F.col(quoted(amount)).try_cast("decimal(28, 6)")
-    so_far = Window.partitionBy(named(groups)).orderBy("as_of")
+    spans = versions.groupBy(*named(groups), "valid_from", "valid_to").agg(
+        F.count("*").alias("n"), F.sum(quoted(amount)).cast("double").alias("part")
+    )
+    dates = "array_compact(array_union(spans.valid_from, spans.valid_to))"
+    covering = "filter(spans, s -> s.valid_from <= as_of AND (s.valid_to > as_of) IS NOT FALSE)"
     return (
-        versions.select(*named(groups), exact.alias("_amount"), F.inline(F.expr(steps)))
-        .where("as_of IS NOT NULL")
-        .groupBy(*named(groups), "as_of")
-        .agg(F.expr("sum(sign) AS count"), F.expr("sum(coalesce(sign * _amount, 0)) AS total"))
-        .withColumn("count", F.sum("count").over(so_far))
-        .withColumn("total", F.sum("total").over(so_far).cast("double"))
+        spans.groupBy(named(groups))
+        .agg(F.expr("sort_array(collect_list(struct(valid_from, valid_to, n, part))) AS spans"))
+        .selectExpr("*", f"explode({dates}) AS as_of")
+        .selectExpr(
+            *named(groups),
+            "as_of",
+            f"aggregate({covering}.n, 0L, (a, b) -> a + b) AS count",
+            f"aggregate({covering}.part, double(NULL), (a, b) -> coalesce(a + b, a, b)) AS total",
+        )
     )

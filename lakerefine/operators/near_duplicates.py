@@ -38,10 +38,8 @@ def group_near_duplicates(
     ``group_end`` are the times of the group's first record, and ``group_size`` counts its records.
     """
     record, cell = [*same, start, end], [*same, "i", "j"]
-    records = rows.select(named(record)).where(none_null(record))
-    points = _on_grid(records, start, end, tolerance_seconds)
-    busy = GroupFacts.of(_cells_with_company(points, same), cell, "copies")
-    suspects = materialize(busy.attach(points).drop("copies").distinct())
+    records = rows.select(named(record)).where(none_null(record)).distinct()
+    suspects = materialize(_with_company(_on_grid(records, start, end, tolerance_seconds), same))
 
     roots = grid_components(_cell_links(suspects, same), same, links_per_task)
     cells = materialize(
@@ -57,15 +55,11 @@ def group_near_duplicates(
         .where("group_size > 1")
     )
     grouped_cells = GroupFacts.of(groups, group, "group_size").attach(cells)
-    return (
-        GroupFacts.of(grouped_cells.drop("first", "root_i", "root_j"), cell, "records")
-        .attach(suspects)
-        .select(
-            *named(record),
-            F.col("group_first")[start].alias("group_start"),
-            F.col("group_first")[end].alias("group_end"),
-            "group_size",
-        )
+    return suspects.join(grouped_cells, cell).select(
+        *named(record),
+        F.col("group_first")[start].alias("group_start"),
+        F.col("group_first")[end].alias("group_end"),
+        "group_size",
     )
 
 
@@ -80,28 +74,21 @@ def _on_grid(rows: DataFrame, start: str, end: str, cell_seconds: int) -> DataFr
     return rows.withColumns(columns)
 
 
-def _cells_with_company(points: DataFrame, same: Sequence[str]) -> DataFrame:
-    """Rule out the cells, normally nearly all, that hold one record and touch no other cell.
+def _with_company(points: DataFrame, same: Sequence[str]) -> DataFrame:
+    """Rule out the records, normally nearly all, that are alone in their cell and those around it.
 
-    Neighbours are looked for within tiles of bounded size. Cells on a tile's edge are kept unseen.
+    Neighbours are looked for within tiles. Records on a tile's edge are kept unseen.
     """
-    crowded = (F.min("x") != F.max("x")) | (F.min("y") != F.max("y"))
-    cells = points.groupBy(*named(same), "i", "j").agg(
-        F.count("*").alias("copies"), crowded.alias("crowded")
-    )
     row, column = F.pmod("i", F.lit(_TILE_SIDE)), F.pmod("j", F.lit(_TILE_SIDE))
     tile = Window.partitionBy(F.col("i") - row, F.col("j") - column, *named(same))
     by_position = tile.orderBy(row * _TILE_SIDE + column)
-    cells_around = sum(
+    around = sum(
         F.count("*").over(by_position.rangeBetween(shift - 1, shift + 1))
         for shift in (-_TILE_SIDE, 0, _TILE_SIDE)
     )
     on_edge = row.isin(0, _TILE_SIDE - 1) | column.isin(0, _TILE_SIDE - 1)
-    return (
-        cells.withColumn("has_company", F.col("crowded") | on_edge | (cells_around > 1))
-        .where("has_company")
-        .select(*named(same), "i", "j", "copies")
-    )
+    marked = points.withColumn("_has_company", on_edge | (around > 1))
+    return marked.where("_has_company").drop("_has_company")
 
 
 def _cell_links(points: DataFrame, same: Sequence[str]) -> DataFrame:

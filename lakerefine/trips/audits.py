@@ -63,12 +63,19 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's valid trips and revenue as they stood after every delivery that changed them.
 
-    This shows what a dashboard said in the past without keeping old copies of any table.
+    This shows what the scheduled job's daily mart held in the past, without old copies of any
+    table. As in that job, the first load is one batch, here with a null ``delivery_date``, a voided
+    trip keeps its last valid version, and trips with incomplete keys never arrive.
     """
-    trips = read_trips(spark, data_dir, RAW, UPDATES).where(none_null(KEY))
-    versions = version_history(trips, PLAN.keys, DELIVERY, CORE_VALUES, PLAN.prefer)
-    valid = PLAN.cleaning.accepted(versions).withColumn("date", pickup_date())
-    return totals_over_time(valid, ["date"], TOTAL).toDF("date", DELIVERY, "trip_count", "revenue")
+    first_load = -(2**31)
+    first = read_trips(spark, data_dir, RAW).withColumn("batch", F.lit(first_load))
+    later = read_trips(spark, data_dir, UPDATES).withColumn("batch", F.unix_date(DELIVERY))
+    trips = first.unionByName(later).where(none_null(KEY))
+    sent = dedupe(trips, [*PLAN.keys, "batch"], PLAN.prefer, values=CORE_VALUES)
+    versions = version_history(PLAN.cleaning.accepted(sent), PLAN.keys, "batch", [TOTAL])
+    totals = totals_over_time(versions.withColumn("date", pickup_date()), ["date"], TOTAL)
+    delivery = F.date_from_unix_date(F.nullif("as_of", F.lit(first_load)))
+    return totals.withColumn("as_of", delivery).toDF("date", DELIVERY, "trip_count", "revenue")
 
 
 def delivery_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,17 +45,19 @@ FROM changes WINDOW timeline AS (PARTITION BY {KEY} ORDER BY delivery_date)
 """
 
 REVENUE_REVISIONS_SQL = f"""
-WITH versions AS (SELECT *, {DATE} FROM ({TRIP_VERSION_HISTORY_SQL}) WHERE {VALID}),
+WITH sent AS (SELECT *, {DATE} FROM {valid(batches("trip_updates"))} WHERE {COMPLETE_KEY}),
 changes AS (
-    SELECT date, valid_from AS delivery_date FROM versions
-    UNION SELECT date, valid_to FROM versions WHERE valid_to IS NOT NULL
+    SELECT DISTINCT date, batch AS as_of, if(isfinite(batch), delivery_date, NULL) AS delivered
+    FROM sent WINDOW timeline AS (PARTITION BY {KEY} ORDER BY batch)
+    QUALIFY row_number() OVER timeline = 1
+         OR total_amount IS DISTINCT FROM lag(total_amount) OVER timeline
+),
+states AS (
+    FROM changes JOIN sent USING (date) WHERE batch <= as_of
+    QUALIFY batch = max(batch) OVER (PARTITION BY as_of, {KEY})
 )
-SELECT changes.date, delivery_date, count(valid_from) AS trip_count,
-       coalesce(sum(total_amount) FILTER (isfinite(total_amount)), 0) AS revenue
-FROM changes LEFT JOIN versions
-    ON versions.date = changes.date AND valid_from <= delivery_date
-       AND coalesce(valid_to, 'infinity') > delivery_date
-GROUP BY ALL
+SELECT date, delivered AS delivery_date, count(*) AS trip_count, sum(total_amount) AS revenue
+FROM states GROUP BY ALL
 """
 
 DELIVERY_CHANGE_SUMMARY_SQL = f"""

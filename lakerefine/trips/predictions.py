@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import call
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakerefine.concurrency import side_by_side
@@ -16,7 +17,7 @@ from lakerefine.models.regression import RobustModel
 from lakerefine.operators.dedupe import dedupe
 from lakerefine.operators.estimates import binned_median
 from lakerefine.operators.joins import GroupFacts
-from lakerefine.sources.scratch import materialize
+from lakerefine.sources.scratch import staged
 from lakerefine.trips.data import (
     CHARGES,
     CORE_VALUES,
@@ -37,7 +38,8 @@ from lakerefine.trips.data import (
 
 TRAIN_BEFORE = "2024-03-01"
 _ROUTE = (PICKUP_ZONE, DROPOFF_ZONE)
-_MIN_ROUTE_TRIPS = 5
+# What the two zones say of a route's length counts as much as this many trips on it.
+_ZONE_TRIPS = 0.5
 
 
 def fare_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +113,16 @@ def score_trips(raw: DataFrame) -> DataFrame:
     ``passes_rules`` is a fault that the silver rules let through.
     """
     values = [*CORE_VALUES, *CHARGES, *_ROUTE, "rate_code"]
-    deduped = materialize(dedupe(raw, PLAN.keys, PLAN.prefer, values=values))
+    with staged(dedupe(raw, PLAN.keys, PLAN.prefer, values=values)) as deduped:
+        return _scored(deduped)
+
+
+def _scored(deduped: DataFrame) -> DataFrame:
     trips = with_features(deduped).withColumn("passes_rules", PLAN.cleaning.is_valid(deduped))
-    normal = trips.where(F.col("passes_rules") & finite_positive(DISTANCE, FARE))
-    fits = [fit_fare_model, fit_duration_model, _route_lengths]
-    fares, durations, routes = side_by_side(raw.sparkSession, lambda fit: fit(normal), fits)
+    measurable = trips.where(F.col("passes_rules") & finite_positive(DISTANCE))
+    normal = measurable.where(finite_positive(FARE))
+    fits = [(fit_fare_model, normal), (fit_duration_model, normal), (_route_lengths, measurable)]
+    fares, durations, routes = side_by_side(deduped.sparkSession, lambda fit: call(*fit), fits)
     trips = _predict(durations, _predict(fares, trips, "usual_fare"), "usual_seconds")
 
     has_distance = finite_positive(DISTANCE)
@@ -149,9 +156,13 @@ def _predict(model: RobustModel | None, trips: DataFrame, output: str) -> DataFr
 
 
 def _route_lengths(trips: DataFrame) -> GroupFacts:
-    medians = binned_median(trips.where(none_null(_ROUTE)), _ROUTE, DISTANCE)
-    routes = medians.where(F.col("count") >= _MIN_ROUTE_TRIPS)
-    return GroupFacts.of(routes.withColumnRenamed("median", "usual_distance"), _ROUTE, "count")
+    """Each route's median distance, drawn towards that of its two zones the fewer trips it has."""
+    routes = binned_median(trips.where(none_null(_ROUTE)), _ROUTE, DISTANCE)
+    count, evidence = F.col("count"), F.col("count") * F.log("median")
+    zones = [Window.partitionBy(zone) for zone in _ROUTE]
+    prior = sum(F.sum(evidence).over(zone) / F.sum(count).over(zone) for zone in zones) / len(zones)
+    usual = F.exp((evidence + _ZONE_TRIPS * prior) / (count + _ZONE_TRIPS)).alias("usual_distance")
+    return GroupFacts.of(routes.select(*_ROUTE, count, usual), _ROUTE, "count")
 
 
 def _has_duration() -> Column:
