@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakerefine.functions.columns import quoted
@@ -34,28 +33,30 @@ def append_stream(
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-@contextmanager
-def state_stores(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the state stores of the streams that are first started within a ``with`` block.
+def start(writer: DataStreamWriter, state_stores: int | None = None) -> StreamingQuery:
+    """Start a stream, if it is new with at most so many state stores.
 
     Spark opens one per shuffle partition and commits each in every batch. For an aggregation with
-    few groups, the thousands that suit a large dedupe would cost more than the work itself.
+    few groups, the thousands that suit a large dedupe would cost more than the work itself. A
+    stream copies the session's settings when it starts, so they are changed only for that moment.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(usual, at_most))
+    if state_stores is None:
+        return writer.start()
+    conf, setting = writer._spark.conf, "spark.sql.shuffle.partitions"
+    usual = int(conf.get(setting))
+    conf.set(setting, min(usual, state_stores))
     try:
-        yield
+        return writer.start()
     finally:
-        spark.conf.set(setting, usual)
+        conf.set(setting, usual)
 
 
-def drain(*writers: DataStreamWriter) -> None:
+def drain(*writers: DataStreamWriter, state_stores: int | None = None) -> None:
     """Run streams side by side until they have taken in all input that is there now."""
     queries = []
     try:
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+            queries.append(start(writer.trigger(availableNow=True), state_stores))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -64,7 +65,10 @@ def drain(*writers: DataStreamWriter) -> None:
 
 
 def replay(
-    history: DataFrame, date_column: str, job: Callable[[DataFrame], DataStreamWriter]
+    history: DataFrame,
+    date_column: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    state_stores: int | None = None,
 ) -> None:
     """Feed past rows to a stream job as files, one date after the other.
 
@@ -75,7 +79,7 @@ def replay(
     waiting, inbox = (Location(spark, workspace(spark, name)) for name in ("waiting", "inbox"))
     by_date = history.withColumn("replay_date", F.col(quoted(date_column)))
     by_date.write.parquet(waiting.uri, "append", partitionBy="replay_date")
-    query = job(file_stream(spark, (inbox / "*").uri, history.schema)).start()
+    query = start(job(file_stream(spark, (inbox / "*").uri, history.schema)), state_stores)
     try:
         for number, folder in enumerate(waiting.matches("replay_date=*")):
             folder.move_to(inbox / str(number))

@@ -16,7 +16,7 @@ from lakerefine.sources.raw import land
 from lakerefine.sources.scratch import workspace
 from lakerefine.sources.table import Table
 from lakerefine.streaming.cutoff import DailyClose
-from lakerefine.streaming.files import append_stream, drain, file_stream, replay, state_stores
+from lakerefine.streaming.files import append_stream, drain, file_stream, replay
 from lakerefine.streaming.sinks import (
     BatchLog,
     first_seen_stream,
@@ -88,30 +88,25 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vendor_hour_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per vendor and hour of pickup, revised whenever late rows come.
 
-    There is no watermark, so no row is dropped. The period of valid trips bounds the state.
+    Each delivery is a stream batch. There is no watermark, so no row is dropped; the period of
+    valid trips bounds the state.
     """
-    root = workspace(spark, "stream")
-    trips = PLAN.cleaning.accepted(_trip_stream(spark, data_dir, RAW))
-    totals = count_and_revenue(trips, F.window(PICKUP, "1 hour"), VENDOR, count="trip_count")
-    windows = totals.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        VENDOR,
-        "trip_count",
-        "revenue",
-        F.month("window.start").alias("month"),
-    )
+    root, history = workspace(spark, "stream"), read_trips(spark, data_dir, RAW)
     table = KeyedTable(
         spark,
         f"{root}/windows",
-        windows.schema,
+        _hour_windows(history).schema,
         ("month",),
         keys=("window_start", VENDOR),
         null_safe=True,
         keys_fix_partition=True,
     )
-    with state_stores(spark, at_most=spark.sparkContext.defaultParallelism):
-        drain(store_updates(windows, table, f"{root}/checkpoint"))
+    replay(
+        history.select(*CORE, DELIVERY),
+        DELIVERY,
+        lambda trips: store_updates(_hour_windows(trips), table, f"{root}/checkpoint"),
+        state_stores=spark.sparkContext.defaultParallelism,
+    )
     return table.read().drop("month")
 
 
@@ -138,8 +133,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("passed", F.greatest(*key_parts) == 0)
     )
     report = Table(spark, f"{root}/report", findings.schema)
-    with state_stores(spark, at_most=4):
-        drain(store_report(findings, report, f"{root}/checkpoint"))
+    drain(store_report(findings, report, f"{root}/checkpoint"), state_stores=4)
     return report.read()
 
 
@@ -162,6 +156,18 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_and_revenue(table.read(), DELIVERY, VENDOR, count="row_count")
 
 
+def _hour_windows(trips: DataFrame) -> DataFrame:
+    valid = PLAN.cleaning.accepted(trips)
+    return count_and_revenue(valid, F.window(PICKUP, "1 hour"), VENDOR, count="trip_count").select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        VENDOR,
+        "trip_count",
+        "revenue",
+        F.month("window.start").alias("month"),
+    )
+
+
 def _trip_stream(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """The tables' own files as a stream, in about as many stream batches as there are tables."""
     files = len(read_trips(spark, data_dir, *tables).inputFiles())
