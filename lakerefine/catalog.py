@@ -16,13 +16,14 @@ from lakerefine.trips import (
     marts,
     predictions,
     quality,
+    repairs,
     runs,
     storage,
     streams,
     zones,
 )
 
-_JOBS = (runs, layers, gates, storage, streams, jobs)
+_JOBS = (runs, layers, repairs, gates, storage, streams, jobs)
 _REPORTS = (marts, quality, audits, exploration, predictions, zones)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -2,7 +2,9 @@
 
 ``raw_trips`` is the first load. ``trip_updates`` holds later deliveries of corrected and late
 trips, ``damaged_trips`` a faulty export with incomplete keys, and ``legacy_trips`` an archive in an
-older layout. A trip has no id: its key is its vendor with its pickup and dropoff times.
+older layout. ``widened_trips`` is a delivery with one more column, and ``key_repairs`` holds what
+vendors supplied for incomplete keys. A trip has no id: its key is its vendor with its pickup and
+dropoff times.
 """
 
 from __future__ import annotations
@@ -64,6 +66,13 @@ RAW = "raw_trips"
 UPDATES = "trip_updates"
 DAMAGED = "damaged_trips"
 LEGACY = "legacy_trips"
+WIDENED = "widened_trips"
+REPAIRS = "key_repairs"
+SUPPLIED_KEY = {
+    VENDOR: "supplied_vendor_id",
+    PICKUP: "supplied_pickup",
+    DROPOFF: "supplied_dropoff",
+}
 
 
 def table_path(data_dir: str, table: str) -> str:
