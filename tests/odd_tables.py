@@ -7,11 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from lakerefine.trips.data import DAMAGED, DELIVERY, KEY, LEGACY, RAW, UPDATES
+from lakerefine.trips.data import DAMAGED, DELIVERY, KEY, LEGACY, RAW, REPAIRS, UPDATES, WIDENED
 from tests.support import INF, NAN, trip
 
 _NEVER_NULL = {
-    **dict.fromkeys((RAW, UPDATES, DAMAGED, LEGACY), DELIVERY),
+    **dict.fromkeys((RAW, UPDATES, DAMAGED, LEGACY, WIDENED, REPAIRS), DELIVERY),
     "taxi_zones": "zone_id",
     "meter_vendors": "VendorID",
     "quality_rules": "rule_id",
@@ -24,7 +24,7 @@ def write_odd_tables(source: str, target: Path) -> None:
     random = np.random.default_rng(7)
     for name, never_null in _NEVER_NULL.items():
         table = pq.read_table(f"{source}/{name}.parquet")
-        if never_null == DELIVERY:
+        if never_null == DELIVERY and name != REPAIRS:
             table = _with_odd_trips(table, random)
         for column in table.column_names:
             if column != never_null:

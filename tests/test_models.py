@@ -204,3 +204,11 @@ def test_faulty_meters_that_pass_the_rules_score_far_above_ordinary_trips(spark,
     faulty = scores.loc[[-2, -3]]
     assert scores.anomaly_score[-1] < unusual < faulty.anomaly_score.min() / 3
     assert list(faulty.main_signal) == ["fare", "total"] and faulty.passes_rules.all()
+
+
+def test_even_the_only_trip_of_a_route_has_a_distance_signal(spark):
+    usual = [trip(n, pickup_zone_id=1, dropoff_zone_id=2) for n in range(9)]
+    lone = trip(99, trip_distance=500.0, pickup_zone_id=1, dropoff_zone_id=3)
+    scored = predictions.score_trips(trips(spark, *usual, lone))
+    signals = dict(tuples(scored.select("VendorID", "distance_z")))
+    assert signals.pop(99) > 10 * max(map(abs, signals.values()))

@@ -9,7 +9,7 @@ import pytest
 from lakerefine import KeyedTable, Lake
 from lakerefine.sources.raw import land
 from lakerefine.streaming.cutoff import DailyClose
-from lakerefine.streaming.files import drain, file_stream, state_stores
+from lakerefine.streaming.files import drain, file_stream
 from lakerefine.streaming.sinks import BatchLog, first_seen_stream, store_updates, upsert_stream
 from lakerefine.trips.common_sql import KEY, WITH_UPDATES
 from lakerefine.trips.data import DELIVERY, LATEST_FIRST, PICKUP, PLAN, TOTAL, TRIP_SCHEMA, VENDOR
@@ -57,8 +57,7 @@ def test_a_late_row_revises_its_stored_total_after_a_restart(spark, inbox, tmp_p
     table = KeyedTable(spark, f"{tmp_path}/totals", totals.schema, keys=(VENDOR,), null_safe=True)
     for batch in ([trip(None), trip(1)], [trip(None, datetime(2001, 1, 1))]):
         land(trips(spark, *batch), inbox)
-        with state_stores(spark, at_most=2):
-            drain(store_updates(totals, table, f"{tmp_path}/checkpoint"))
+        drain(store_updates(totals, table, f"{tmp_path}/checkpoint"), state_stores=2)
     assert_rows(table.read(), [(None, 2), (1, 1)])
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
