@@ -10,6 +10,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,13 @@ from pyspark.sql import SparkSession
 from lakerefine.catalog import QUERIES
 from lakerefine.plans.lake import LAYERS, Lake
 from lakerefine.plans.plan import Plan
+from lakerefine.plans.repairs import release, withdraw
 from lakerefine.plans.runs import run_batch, run_gated, run_new_files
 from lakerefine.quality.contract import Contract, QualityError
 from lakerefine.sources.raw import read_raw
 from lakerefine.sources.serving import ServingDatabase
 from lakerefine.sources.table import RefusedBatch
-from lakerefine.trips.data import PLAN_FILE
+from lakerefine.trips.data import DELIVERY, PLAN_FILE, SUPPLIED_KEY
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +98,23 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     _existing_lake(spark, options).compact()
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take deliveries out of all layers, and restore what they overwrote from the raw history."""
+    lake, history = _existing_lake(spark, options), options.raw
+    withdraw(lake, read_raw(spark, history, schema=lake.raw_schema), options.dated_by, options.days)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the quarantined rows whose key a list of repairs completes."""
+    repairs, supplied = read_raw(spark, options.repairs), dict(options.supplied) or SUPPLIED_KEY
+    release(_existing_lake(spark, options), repairs, supplied, options.dated_by)
+
+
+def _widen(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the new columns of raw files to the layers, so that those files can be loaded."""
+    _existing_lake(spark, options).widened(read_raw(spark, options.raw).schema)
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check any Parquet files against a contract file."""
     Contract.load(options.contract).enforce(read_raw(spark, options.files))
@@ -171,6 +190,21 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", _gold, lake)
     add("gate", _gate, lake).add_argument("layer", choices=LAYERS)
     add("compact", _compact, lake)
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--dated-by", default=DELIVERY, metavar="COLUMN", help="the delivery date")
+    withdrawal = add("withdraw", _withdraw, raw, lake, dated)
+    withdrawal.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY")
+    releasing = add("release", _release, lake, dated)
+    releasing.add_argument("repairs", help="Parquet files of keys as delivered, with new values")
+    releasing.add_argument(
+        "--supplied",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=COLUMN",
+        help="where the repairs hold the value for each key column; default: as for taxi trips",
+    )
+    add("widen", _widen, raw, lake)
     check = add("check", _check)
     check.add_argument("contract", help="a TOML file of checks")
     check.add_argument("files", help="a Parquet folder or file pattern")

@@ -75,6 +75,7 @@ class Lake:
         No stored file changes. A layout that drops or retypes a column is refused.
         """
         wider = replace(self, raw_schema=raw_schema)
+        self.quarantine.widened(wider.quarantine.schema)
         for table in (self.silver, self.bronze):
             table.widened(wider._no_rows.schema)
         return wider
