@@ -31,7 +31,6 @@ from lakerefine.llm.arrays import (
     flat_values,
     list_array,
     offsets_of,
-    row_of_each,
     run_offsets,
     struct_array,
 )
@@ -40,6 +39,7 @@ from lakerefine.llm.frames import over_texts, text_or_empty, with_fields
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPLAY_BYTES = 2**23
+PAIRS_AT_ONCE = 2**17
 NONE = -1
 
 
@@ -161,21 +161,23 @@ class _Replay:
         self.token = np.full(self.borders[-1] + 1, NONE, np.int32)
         self.before = np.arange(len(self.token), dtype=np.int32) - 1
         self.after = self.before + 2
-        self.word_at = row_of_each(self.borders).astype(np.int32)
+        self.word_at = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(self.borders))
 
         # A word that is a token itself is never taken apart.
         whole = pc.index_in(words, vocabulary.tokens).fill_null(NONE).to_numpy()
-        word = row_of_each(offsets)
-        in_pieces = whole[word] == NONE
-        positions = (np.arange(len(data)) + word + 1)[in_pieces].astype(np.int32)
+        in_pieces = (whole == NONE)[self.word_at]
+        in_pieces[self.borders[:-1]] = False
+        positions = np.flatnonzero(in_pieces).astype(np.int32)
+        pieces = data[np.repeat(whole == NONE, np.diff(offsets))]
         self.token[self.borders[:-1] + 1] = np.where(np.diff(offsets), whole, NONE)
-        self.token[positions] = vocabulary.byte_ids[data[in_pieces]]
+        self.token[positions] = vocabulary.byte_ids[pieces]
 
         # The index knows a pair by its rank. An entry is stale once ``rank_at`` disagrees with it.
         self.rank_at = np.full_like(self.token, NONE)
         self.index: dict[int, list[np.ndarray]] = {}
         self.ranks: list[int] = []
-        self._index_pairs(positions)
+        for start in range(0, len(positions), PAIRS_AT_ONCE):
+            self._index_pairs(positions[start : start + PAIRS_AT_ONCE])
 
     def run(self) -> pa.Array:
         """The ids of each word."""

@@ -3,29 +3,47 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.functions.columns import named, quoted
-from lakerefine.llm.arrays import flat_bytes, slices_of
+from lakerefine.llm.arrays import flat_bytes, release_memory, slices_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 TEXTS_PER_BLOCK = 4096
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python small batches from now on, unless the session has chosen a size.
+
+    Its default suits short rows. With documents, each task would hold several copies of 64 MiB
+    outside the heap, where no memory setting accounts for them.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "2m")
+
+
 def over_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = 2**18
 ) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to blocks of texts of a bounded size."""
+    bound_batches(SparkSession.active())
 
     def blockwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in slices_of(flat_bytes(texts)[1], block_bytes, TEXTS_PER_BLOCK):
-                yield function(texts[block])
+        held = []
+        for batch in batches:
+            texts = pa.concat_arrays([*held, batch])
+            blocks = slices_of(flat_bytes(texts)[1], block_bytes, TEXTS_PER_BLOCK)
+            blocks = [texts[block] for block in blocks]
+            yield from map(function, blocks[:-1])
+            held = blocks[-1:]
+        yield from map(function, held)
+        release_memory()
 
     return F.arrow_udf(blockwise, result_type)
 

@@ -31,12 +31,13 @@ from lakerefine.llm.arrays import (
     list_array,
     offsets_of,
     ranges,
+    release_memory,
     row_of_each,
     run_offsets,
     slices_of,
     struct_array,
 )
-from lakerefine.llm.frames import packed, unpacked
+from lakerefine.llm.frames import bound_batches, packed, unpacked
 from lakerefine.llm.snippets import (
     MAX_WINDOWS,
     Runs,
@@ -101,6 +102,7 @@ def _cut(
     parts = max(math.ceil(size / block_bytes), min(4 * cores, size // 2**19), 1)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(2 * parts, max(parts, 2 * cores), 4 * partitions)
+    bound_batches(docs.sparkSession)
     steps = _Steps(window, parts, hot_anchor, whole_characters)
 
     # All three passes read this one shuffle. In the packed row, text only says if there was any.
@@ -172,6 +174,7 @@ class _Steps:
 
     def search(self, sent: pa.Table) -> pa.Table:
         """For each snippet, a bit for each of its windows that an earlier document holds too."""
+        release_memory()
         width, codec = record_width(self.window), pa.Codec("zstd")
         tags, offsets = flat_values(sent["tags"])
         ids = flat_values(sent["first_ids"])[0]
@@ -227,6 +230,7 @@ class _Steps:
         return (bucket << 32 | runs.anchors & 0xFFFFFFFF).view(np.int64)
 
     def _snippets(self, block: pa.Table, shared: pa.Table) -> _Snippets:
+        release_memory()
         data, offsets = flat_bytes(block["bytes"])
         runs = anchored_runs(data, offsets, self.window)
         runs = runs[_listed(self._keys(runs), shared, "shared")]

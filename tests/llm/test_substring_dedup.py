@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakerefine.llm.arrays import offsets_of, ranges
+from lakerefine.llm.frames import BATCH_SETTING
 from lakerefine.llm.snippets import anchored_runs
 from lakerefine.llm.substring_dedup import find_repeats, remove_repeats
 from lakerefine.llm.suffix_sort import sort_suffixes
+from tests import support
 from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, physical_plan
 
@@ -72,7 +74,8 @@ def test_runs_hold_each_window_once_and_equal_windows_share_their_anchor(width):
 def test_cuts_agree_with_brute_force_whether_or_not_anchors_are_split(spark, width, hot_anchor):
     rows = overlapping_rows() + ODD_ROWS
     found = find_repeats(documents(spark, rows), width, block_bytes=80_000, hot_anchor=hot_anchor)
-    assert_rows(found, cut_by_hand(rows, width))
+    with support.settings(spark, {BATCH_SETTING: "4k"}):
+        assert_rows(found, cut_by_hand(rows, width))
     final_plan = physical_plan(found).split("== Initial Plan")[0]
     assert len(re.findall(r"\+- Exchange .*REPARTITION_BY_NUM", final_plan)) == 1
 
