@@ -7,15 +7,17 @@ frees more. So the size needed follows the difference between two versions, not
 """
 
 import base64
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakerefine.functions.columns import quoted
 from lakerefine.llm.arrays import flat_values, list_array, mix64, row_of_each, struct_array
-from lakerefine.llm.frames import WORD
+from lakerefine.llm.frames import WORD, packed, unpacked
 
 GROUPS = 3
 GROUP_CELLS = 8
@@ -23,6 +25,28 @@ _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u8")])
 _DIFFERENCE = "decoded boolean, removed array<long>, added array<long>, likeness double, cells int"
 
 
+def fingerprint_versions(
+    docs: DataFrame, others: Sequence[str] = (), separator: str = r"\n"
+) -> DataFrame:
+    """Adds the ``fingerprint`` of each whole ``text``, and compares it with other versions.
+
+    For each text column named in ``others``, ``<name>_fingerprint`` is its fingerprint and
+    ``<name>_difference`` the struct of :func:`compare_versions` on the way from ``text`` to it.
+    A null text counts as empty. Each row is dealt with on its own and nothing is shuffled, so
+    repeated rows and null ids play no part.
+    """
+    names = ["text", *others]
+    digests = (paragraph_digests(F.col(quoted(name)), separator) for name in names)
+    numbered = [f"version{number}" for number in range(len(names))]
+    rows = docs.select(packed(docs), *digests).toDF("row", *numbered)
+    own, *versions = map(F.col, numbered)
+    results = {"fingerprint": fingerprint(own)}
+    for name, version in zip(others, versions):
+        results[f"{name}_fingerprint"] = fingerprint(version)
+        results[f"{name}_difference"] = compare_versions(own, version)
+    return unpacked(rows, results)
+
+
 def paragraph_digests(text: Column, separator: str = r"\n") -> Column:
     """The XXH64 of each paragraph that has a word; none for a null or empty text.
 

@@ -58,7 +58,7 @@ def unpacked(rows: DataFrame, results: dict[str, Column] | None = None) -> DataF
     results = results or {}
     own = {name.lower(): name for name in rows.schema["row"].dataType.names}
     columns = {key: F.col(f"row.{quoted(name)}") for key, name in own.items()}
-    columns |= {name: column.alias(name) for name, column in results.items()}
+    columns |= {name.lower(): column.alias(name) for name, column in results.items()}
     return rows.select(*columns.values())
 
 
