@@ -6,6 +6,7 @@ from which it may read labelled examples. All but the last return the columns th
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,41 @@ from lakerefine.llm.mixing import fit_mixture, resample
 from lakerefine.llm.simhash import drop_near_duplicates
 from lakerefine.llm.substring_dedup import remove_repeats
 from lakerefine.llm.toxicity import drop_toxic
-from lakerefine.sources.scratch import materialize
+from lakerefine.sources.files import Location, digest
+from lakerefine.sources.scratch import OwnFolder, workspace
+
+log = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+FINISHED_MARKER = "_finished"
+
 
 def run_stages(
-    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    data_dir: str,
+    output: str | None = None,
 ) -> DataFrame:
-    """Apply named stages to ``documents``, passing each result on as a Parquet table."""
-    docs = corpus.read_documents(spark, data_dir)
-    for _, stage in stages:
-        docs = materialize(stage(spark, docs, data_dir))
+    """Apply named stages to ``documents``, passing each result on as a Parquet table.
+
+    The tables stay in ``output``, or else last as long as the application. A run into the same
+    ``output`` skips the stages that have finished there on the same ``data_dir`` and after the same
+    stages; take a new one once the data or a stage's settings change. Every attempt has a folder of
+    its own, so nothing is overwritten, and half a table is never read.
+    """
+    root = Location(spark, output or workspace(spark, "stages"))
+    docs, source = corpus.read_documents(spark, data_dir), Location(spark, data_dir).qualified_uri
+    for number, (name, stage) in enumerate(stages, start=1):
+        label = f"{number}-{name}-{digest(source)}"
+        if finished := root.matches(f"{label}-*/{FINISHED_MARKER}"):
+            table = finished[0].parent
+        else:
+            result, table = stage(spark, docs, data_dir), OwnFolder(root, label).location
+            result.write.mode("append").parquet(table.uri)
+            (table / FINISHED_MARKER).touch()
+        docs, source = spark.read.parquet(table.uri), table.name
+        log.info("The result of %s is in %s", name, table.uri)
     return docs
 
 
