@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakerefine.llm import stages
@@ -18,3 +22,19 @@ STAGES: list[tuple[str, stages.Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents`` in ``sf_dir``, each on all that the last kept."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages as a job that keeps their results, and that a retry resumes."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="gets a table per stage; finished ones are not redone")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    stages.log.setLevel(logging.INFO)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    stages.run_stages(spark, STAGES, options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
