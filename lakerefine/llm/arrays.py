@@ -81,6 +81,11 @@ def mix64(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def uncached_memory() -> pa.MemoryPool:
+    """For large buffers that grow by doubling. Arrow's default pool keeps each outgrown one."""
+    return pa.system_memory_pool()
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. A worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()

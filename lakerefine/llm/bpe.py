@@ -30,15 +30,17 @@ from lakerefine.llm.arrays import (
     flat_bytes,
     flat_values,
     list_array,
-    offsets_of,
+    release_memory,
     run_offsets,
     struct_array,
+    uncached_memory,
 )
 from lakerefine.llm.frames import over_texts, text_or_empty, with_fields
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPLAY_BYTES = 2**23
+STRETCHES_AT_ONCE = 2**14
 PAIRS_AT_ONCE = 2**17
 NONE = -1
 
@@ -83,24 +85,12 @@ class ByteBpe:
         return self.pair_ranks[self.pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        if self.pattern == SPLIT_PATTERN:
-            # No match goes on from a visible character to a space, so equal stretches between such
-            # places are split only once.
-            cuts[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x80)
-        cuts[offsets] = True
-        cuts = np.flatnonzero(cuts)
-        stretches = binary_array(data, cuts).dictionary_encode()
-
-        split, numbers = regex.compile(self.pattern).findall, defaultdict(count().__next__)
-        words, bounds = array("q"), array("q", [0])
-        for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
-            words.extend(map(numbers.__getitem__, split(stretch.decode(errors="replace"))))
-            bounds.append(len(words))
-        ids = _Replay(self, pa.array(list(numbers), pa.large_binary())).run()
-        ids = _joined(ids.take(np.asarray(words)), np.asarray(bounds))
-        return _joined(ids.take(stretches.indices), np.searchsorted(cuts, offsets))
+        stretches, text_bounds = self._stretches(texts)
+        words, stretch_bounds = self._words(stretches.dictionary)
+        release_memory()
+        ids = _Replay(self, words.dictionary).run()
+        release_memory()
+        return _joined(_joined(ids, words.indices, stretch_bounds), stretches.indices, text_bounds)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids, offsets = flat_values(token_ids)
@@ -110,6 +100,29 @@ class ByteBpe:
         data, token_offsets = flat_bytes(tokens)
         return binary_array(data, token_offsets[offsets])
 
+    def _stretches(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts, cut where no word can go on, and the offsets between their stretches."""
+        data, offsets = flat_bytes(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        if self.pattern == SPLIT_PATTERN:
+            # No match goes on from a visible character to a space.
+            cuts[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x80)
+        cuts[offsets] = True
+        cuts = np.flatnonzero(cuts)
+        stretches = pc.dictionary_encode(binary_array(data, cuts), memory_pool=uncached_memory())
+        return stretches, np.searchsorted(cuts, offsets)
+
+    def _words(self, stretches: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The matches of the pattern, and the offsets between those of each stretch."""
+        split, numbers = regex.compile(self.pattern).findall, defaultdict(count().__next__)
+        words, bounds = array("i"), array("i", [0])
+        for start in range(0, len(stretches), STRETCHES_AT_ONCE):
+            for stretch in stretches.slice(start, STRETCHES_AT_ONCE).to_numpy(zero_copy_only=False):
+                words.extend(map(numbers.__getitem__, split(stretch.decode(errors="replace"))))
+                bounds.append(len(words))
+        distinct = pa.array(list(numbers), pa.large_binary())
+        return pa.DictionaryArray.from_arrays(np.asarray(words), distinct), np.asarray(bounds)
+
 
 def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Adds ``token_ids`` and ``n_tokens``, of the whole text and without special tokens.
@@ -145,10 +158,10 @@ def _counted(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def _joined(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """One list for each range of lists between two bounds."""
-    values, offsets = flat_values(lists)
-    return list_array(values, offsets[bounds])
+def _joined(lists: pa.Array, chosen: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """One list for each range of the chosen lists between two bounds."""
+    lists = pc.take(lists, chosen, memory_pool=uncached_memory())
+    return list_array(lists.values, lists.offsets.to_numpy()[bounds])
 
 
 class _Replay:
@@ -186,8 +199,8 @@ class _Replay:
             positions = np.concatenate(self.index.pop(rank))
             if len(positions := positions[self.rank_at[positions] == rank]):
                 self._merge(rank, np.sort(positions))
-        alive = self.token != NONE
-        return list_array(self.token[alive], offsets_of(alive)[self.borders])
+        alive = np.flatnonzero(self.token != NONE)
+        return list_array(self.token[alive], np.searchsorted(alive, self.borders))
 
     def _merge(self, rank: int, positions: np.ndarray) -> None:
         left, words = positions, self.word_at[positions]
