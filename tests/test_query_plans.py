@@ -1,6 +1,7 @@
 """The properties of the physical plans that large and skewed data depend on."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,13 @@ from lakerefine import BucketedTable
 from lakerefine.catalog import QUERIES
 from lakerefine.operators import joins
 from lakerefine.operators.joins import GroupFacts, prefilter
+from lakerefine.sources import scratch
 from lakerefine.trips import marts
 from lakerefine.trips.data import CORE, new_lake
 from tests.support import (
+    MORNING,
     assert_rows,
+    make_unreadable,
     physical_plan,
     settings,
     trip,
@@ -97,6 +101,22 @@ def test_merges_of_any_size_shuffle_no_stored_row(spark, tmp_path, monkeypatch,
     assert not any(map(_shuffles_a_stored_table, plans))
 
 
+@pytest.mark.parametrize("name", ["check_before_merge", "near_duplicate_groups"])
+def test_raw_rows_are_read_and_deduped_once(spark, tmp_path, monkeypatch, name):
+    raw = [trip(1, MORNING + timedelta(seconds=late), pickup_zone_id=1) for late in (0, 0, 1)]
+    folder = write_trip_tables(tmp_path, raw, [trip(2, delivery_date=date(2024, 4, 3))])
+    store = scratch._write_and_read
+
+    def store_and_spoil_raw_files(*arguments):
+        stored = store(*arguments)
+        make_unreadable(tmp_path)
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", store_and_spoil_raw_files)
+    with without_broadcasts(spark):
+        assert len(tuples(QUERIES[name](spark, folder))) == 2
+
+
 def _shuffles_a_stored_table(plan: str) -> bool:
     above: dict[int, str] = {}
     for line in plan.splitlines():
