@@ -26,6 +26,9 @@ from lakerefine.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 STEPS_PER_TABLE = 16
+# Thinning one domain costs the others their part of the blended documents. A budget that max_rate
+# limits gives way by that much, but never by more than this share.
+MAX_GIVE = 0.1
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ def fit_mixture(
     Args:
         weights: The target for each domain, in any unit; a domain left out gets 0. By default, its
             present tokens to the power ``flattening``, which lifts small domains.
-        total_tokens: By default as many as there are, or fewer if ``max_rate`` calls for that.
+        total_tokens: By default as many as there are, or as the scarcest domain can go with under
+            ``max_rate``. So a corpus that has the wanted shares already is left whole.
         tokens: A document's tokens, if they are known. By default its words are counted.
         tolerance: The fit ends when no total moves by more than this part of the mean target.
     """
@@ -86,10 +90,11 @@ def fit_mixture(
     supply = _domain_tokens(rows, len(domains))
     shares = np.array([weights.get(d, 0) for d in domains]) if weights else supply**flattening
     shares = shares / (shares.sum() or 1)
+    least = most = total_tokens
     if total_tokens is None:
-        limits = [max_rate * has / share for has, share in zip(supply, shares) if has and share]
-        total_tokens = min([supply.sum(), *(0.9 * limit for limit in limits)])
-    wanted = total_tokens * shares
+        reach = max_rate * _largest_mix(supply, shares)
+        least, most = min(supply.sum(), (1 - MAX_GIVE) * reach), min(supply.sum(), reach)
+    wanted = most * shares
 
     # Dividing each miss by the domain's supply bounds the curvature by 1, so full steps are safe.
     steps, stored, totals = [], 0, supply
@@ -100,10 +105,11 @@ def fit_mixture(
             rows = current = materialize(current)
             stored = len(steps)
         totals, before = _domain_tokens(current, len(domains)), totals
+        wanted = np.clip(_largest_mix(totals, shares), least, most) * shares
         if np.abs(totals - before).max() <= tolerance * wanted.mean():
             break
     wanted, totals = (dict(zip(domains, values.tolist())) for values in (wanted, totals))
-    if any(abs(totals[d] - wanted[d]) > 0.01 * total_tokens for d in domains):
+    if any(abs(totals[d] - wanted[d]) > 0.01 * most for d in domains):
         log.warning("The mixture gives %s tokens, not %s", totals, wanted)
     rates = current.withColumn("copies", _copies(F.col("rate")))
     return Mixture(classifier, rates, wanted, totals, steps, max_rate)
@@ -121,6 +127,12 @@ def _are_shares(weights: Mapping[str, float]) -> bool:
     return all(0 <= weight < math.inf for weight in weights.values()) and any(weights.values())
 
 
+def _largest_mix(tokens: np.ndarray, shares: np.ndarray) -> float:
+    """The most tokens in all of which every domain that has any can still fill its share."""
+    fills = (has / share for has, share in zip(tokens, shares) if has and share)
+    return min(fills, default=math.inf)
+
+
 def _domain_tokens(rows: DataFrame, domains: int) -> np.ndarray:
     sums = (f"coalesce(sum(rate * n_tokens * posteriors[{d}]), 0)" for d in range(domains))
     return np.array(rows.selectExpr(*sums).first())

@@ -56,3 +56,23 @@ def test_an_empty_table_has_no_rates_and_bad_weights_are_refused(spark, classifi
     for weights in ({"poems": 1}, {"code": -1, "news": 2}, {}):
         with pytest.raises(ValueError, match="weights"):
             fit_mixture(documents(spark, []), classifier, weights)
+
+
+def test_thinning_drops_nothing_from_a_corpus_that_meets_its_targets(spark, classifier):
+    docs = documents(spark, PURE + BLENDS)
+    mixture = fit_mixture(docs, classifier, flattening=1, max_rate=1)
+    assert_rows(resample(docs, mixture), PURE + BLENDS)
+
+
+def test_thinning_spares_the_scarce_domain_and_meets_the_shares(spark, classifier):
+    weights = {"code": 1, "news": 1}
+    mixture = fit_mixture(documents(spark, PURE), classifier, weights, max_rate=1)
+    assert mixture.rates.where("doc_id % 5 = 0 AND rate < 0.98").isEmpty()
+    assert mixture.expected["news"] == pytest.approx(mixture.expected["code"], rel=0.005)
+    assert mixture.expected == pytest.approx(mixture.wanted, rel=0.005)
+
+
+def test_shares_that_no_thinning_can_meet_do_not_empty_the_corpus(spark, classifier, caplog):
+    alike = documents(spark, [(n, BLENDS[5][1]) for n in range(20)])
+    mixture = fit_mixture(alike, classifier, {"code": 4, "news": 1}, max_rate=1)
+    assert mixture.rates.where("rate < 0.3").isEmpty() and "The mixture gives" in caplog.text
