@@ -4,21 +4,29 @@ The terms are put into a trie, and that is intersected with their Levenshtein au
 the set of trie nodes that the letters so far can reach, each with the fewest edits that it takes.
 The states are worked out once. After that a word costs one table lookup per letter, whatever the
 size of the lexicon, and most words drop out after three.
+
+Signs end a word, but they may also mask its letters, as in ``n!twit`` or ``n**wit``. Where none of
+the parts is a match, the whole is therefore looked up in the trie as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
+from lakerefine.llm.arrays import ranges
 from lakerefine.llm.characters import caseless, in_word, symbols_of
 
 STEM_MARK = "*"
-# Digits that are written in place of the letters they look like.
+ANY_LETTER = "*"
+# Digits and signs that are written in place of the letters they look like.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
-_BREAK, _OTHER = 0, 1
+LOOKALIKES |= {"@": "a", "$": "s", "!": "i"}
+_BREAK, _MASK, _INNER_MASK, _OTHER = range(4)
+# At the edge of a word, an inner mask is punctuation or emphasis.
+_MASKS = {"@": _MASK, "$": _MASK, "!": _INNER_MASK, ANY_LETTER: _INNER_MASK}
 _DEAD, _START = 0, 1
 
 
@@ -49,9 +57,11 @@ class Matches:
 class FuzzyMatcher:
     """A word matches the term with the fewest edits, and of several such the first.
 
-    A term that ends in ``*`` is a stem, which matches every word that begins with it.
+    A term that ends in ``*`` is a stem, which matches every word that begins with it. A masked word
+    must be spelt right but for its masks, and each of those counts as an edit.
     """
 
+    trie: _Node
     alphabet: dict[str, int]
     transitions: np.ndarray
     accepted: np.ndarray
@@ -69,7 +79,7 @@ class FuzzyMatcher:
         numbers = {state: number for number, state in enumerate(states)}
         transitions, accepted = [], []
         for state in states:
-            row = np.full(len(alphabet) + 2, _DEAD, np.int32)
+            row = np.full(_OTHER + 1 + len(alphabet), _DEAD, np.int32)
             for letter in (None, *{letter for node, _ in state for letter in node.children}):
                 target = _step(state, letter)
                 if target not in numbers:
@@ -80,35 +90,69 @@ class FuzzyMatcher:
             ends = ((edits, node.term) for node, edits in state if edits <= node.term_edits)
             accepted.append(min(ends, default=(0, -1)))
         longest = max((len(term) + allowed_edits(term) for term in terms), default=0)
-        return cls(alphabet, np.array(transitions), np.array(accepted, np.int32), longest)
+        return cls(root, alphabet, np.array(transitions), np.array(accepted, np.int32), longest)
 
     def find(self, texts: Sequence[str]) -> Matches:
         """Each text must begin and end with a character that is no part of a word."""
         symbols, offsets = symbols_of(texts, self._symbol)
-        starts, stops = (np.flatnonzero(np.diff(symbols != _BREAK)) + 1).reshape(-1, 2).T
+        starts, stops = _runs(symbols >= _OTHER)
+        final = self._final_states(symbols, starts)
+        found = np.flatnonzero(self.accepted[:, 1][final] >= 0)
+        plain = np.column_stack([starts[found], stops[found], self.accepted[final[found]]])
+        both = np.vstack([plain, *self._masked_matches("".join(texts), symbols, starts[found])])
+
+        begins, ends, edits, terms = both[np.argsort(both[:, 0])].T
+        text = np.searchsorted(offsets, begins, "right") - 1
+        places = begins - offsets[text], ends - offsets[text]
+        return Matches(text, *places, terms, edits, np.diff(np.searchsorted(starts, offsets)))
+
+    def _final_states(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Run all words through the automaton together, a letter at a time."""
         final = np.full(len(starts), _DEAD, np.int32)
         words, states = np.arange(len(starts)), np.full(len(starts), _START, np.int32)
         width, table = self.transitions.shape[1], self.transitions.ravel()
         # Beyond the longest term only stems are left, and they stay whatever follows.
         for place in range(self.longest + 1):
             letters = symbols[starts[words] + place].view(np.int32)
-            ended = np.flatnonzero(letters == _BREAK)
+            ended = np.flatnonzero(letters < _OTHER)
             final[words[ended]] = states[ended]
             states = table[states * width + letters]
             alive = np.flatnonzero(states)
             words, states = words[alive], states[alive]
         final[words] = states
-
-        found = np.flatnonzero(self.accepted[:, 1][final] >= 0)
-        edits, terms = self.accepted[final[found]].T
-        text = np.searchsorted(offsets, starts[found], "right") - 1
-        places = starts[found] - offsets[text], stops[found] - offsets[text]
-        return Matches(text, *places, terms, edits, np.diff(np.searchsorted(starts, offsets)))
+        return final
+
+    def _masked_matches(
+        self, text: str, symbols: np.ndarray, matched: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """Start, stop, edits and term of the masked words in which no ``matched`` word starts."""
+        starts, stops, masks = _masked_words(symbols)
+        unmatched = np.searchsorted(matched, starts) == np.searchsorted(matched, stops)
+        for start, stop, edits in np.column_stack([starts, stops, masks])[unmatched].tolist():
+            if (term := self.trie.term_behind(text[start:stop])) >= 0:
+                yield start, stop, edits, term
 
     def _symbol(self, character: str) -> int:
         if in_word(character) or character.isdigit():
             return self.alphabet.get(folded(character), _OTHER)
-        return _BREAK
+        return _MASKS.get(character, _BREAK)
+
+
+def _runs(chosen: np.ndarray) -> np.ndarray:
+    """The starts and the stops of the runs of chosen places, of which none may be at either end."""
+    return (np.flatnonzero(np.diff(chosen)) + 1).reshape(-1, 2).T
+
+
+def _masked_words(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and stops of the words that have masks, and how many each has."""
+    within = symbols != _BREAK
+    starts, stops = _runs(symbols == _INNER_MASK)
+    at_edge = ~(within[starts - 1] & within[stops])
+    within[ranges(starts[at_edge], (stops - starts)[at_edge])] = False
+    starts, stops = _runs(within)
+    masks = np.flatnonzero(within & (symbols < _OTHER))
+    words, counts = np.unique(np.searchsorted(starts, masks, "right") - 1, return_counts=True)
+    return starts[words], stops[words], counts
 
 
 @dataclass(eq=False)
@@ -134,6 +178,19 @@ class _Node:
         if node.term < 0:
             node.term, node.term_edits = number, edits
 
+    def term_behind(self, masked_word: str) -> int:
+        """The first term that the word can stand for, or -1."""
+        nodes, stems = [self], []
+        for letter in map(folded, masked_word):
+            if letter == ANY_LETTER:
+                nodes = [child for node in nodes for child in node.children.values()]
+            else:
+                nodes = [node.children[letter] for node in nodes if letter in node.children]
+            if not nodes:
+                break
+            stems += [node.stem for node in nodes if node.stem]
+        return min((node.term for node in nodes + stems if node.term >= 0), default=-1)
+
 
 _State = frozenset[tuple[_Node, int]]
 

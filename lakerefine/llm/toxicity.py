@@ -129,7 +129,7 @@ def _find(
     for row, start, stop, number, edits in columns.T.tolist():
         text, term = strings[row], lexicon.terms[number]
         word = text[start:stop].lower()
-        if not word.isdigit() and not (edits and word in lexicon.harmless):
+        if any(map(str.isalpha, word)) and not (edits and word in lexicon.harmless):
             weight = term.misspelt_weight if edits else term.weight
             around = text[max(start - CONTEXT_CHARS, 0) : start], text[stop : stop + CONTEXT_CHARS]
             matches[row].append((term.text, word, edits, weight, *around))

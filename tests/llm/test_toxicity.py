@@ -57,6 +57,30 @@ def test_abuse_is_caught_in_any_spelling_but_quotation_is_not(spark):
     assert_rows(found.select("text", "predicted"), [(t, int(t in abuse)) for t in abuse + harmless])
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("N!TWIT!!", [("N!TWIT", "nitwit", 1)]),
+        ("**n**wit** or bl*ckhe@d", [("n**wit", "nitwit", 2), ("bl*ckhe@d", "blockhead", 2)]),
+        ("$ap, d*nderheads", [("$ap", "sap", 1), ("d*nderheads", "dunder*", 1)]),
+        ("s*p nitwit", [("s*p", "sap", 1), ("nitwit", "nitwit", 0)]),
+        ("@nitwit hey!sap", [("nitwit", "nitwit", 0), ("sap", "sap", 0)]),
+        ("n***wit n*twat ****** sa* *ap $ @ ! me@example.org", []),
+    ],
+)
+def test_masks_stand_for_letters_but_hide_no_plain_match(text, expected):
+    terms, text = ["nitwit", "blockhead", "dunder*", "sap"], f" {text} "
+    found = FuzzyMatcher.of(terms).find([" é*😀 ", text])
+    matches = zip(found.starts, found.stops, found.terms, found.edits)
+    assert [(text[a:b], terms[term], edits) for a, b, term, edits in matches] == expected
+
+
+def test_masked_abuse_is_toxic_but_its_quotation_and_sums_are_not(spark):
+    texts = [(1, "you n*tw*t"), (0, 'He wrote "n*tw*t".'), (0, "5*7 = 35"), (0, "It is $07.")]
+    scored = score_toxicity(documents(spark, texts), Lexicon.of({"nitwit": 0.9, "sot": 0.9}))
+    assert_rows(scored.select("predicted", "text"), texts)
+
+
 def test_odd_rows_are_clean_and_pass_the_filter_unchanged_after_one_search(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "nitwit")]))
     scored = score_toxicity(docs, LEXICON)
