@@ -5,6 +5,9 @@ tokens. An inverted index leads from each mergeable pair to the positions where
 merges are applied in the order of their ranks, each at all its positions together, and only the
 pairs beside a merge are indexed anew. Nothing is shuffled: one list for all tasks would save little
 merging, but would send every word of the corpus through a join.
+
+The split takes its letters and digits from the Unicode tables of the ``regex`` package. Around a
+character that only the newest tables know, another tokenizer may split, and so encode, otherwise.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 """Merge replay gives the ids of the tiktoken library, and decodes them exactly."""
 
 import random
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -37,6 +38,13 @@ def test_any_texts_get_the_ids_of_the_library(vocabulary, expected_ids, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_each_character_of_the_basic_plane_is_split_as_by_the_library(vocabulary, expected_ids):
+    assigned = [c for c in map(chr, range(2**16)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    texts = [f"a{c}'s 1{c}2  {c}\n\nx" for c in assigned]
+    found = zip(texts, vocabulary.encode(pa.array(texts)).to_pylist())
+    assert [text for text, ids in found if ids != expected_ids(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_a_merge_that_forms_a_pair_of_lower_rank_is_followed_up_in_turn(seed):
     dice = random.Random(seed)
