@@ -1,17 +1,17 @@
 """Line-first cleaning: take out the lines that fail a rule, then judge what that has cost."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.llm.arrays import struct_array
 from lakerefine.llm.frames import WORD, over_texts, packed, text_or_empty, unpacked
-from lakerefine.sources.scratch import staged
+from lakerefine.operators.joins import GroupFacts
 
 SHORT_LINE = 120
 MIN_WORDS = 10
@@ -41,23 +41,25 @@ LINE_RULES = {
 _WORD_STATISTICS = ("n_words", "word_chars", "n_repeat_words")
 
 
-def common_lines(docs: DataFrame, min_texts: int = 20, min_share: float = 1e-3) -> list[int]:
-    """The hashes of the short lines that are this corpus's own boilerplate, such as page headers.
+def common_lines(docs: DataFrame, min_texts: int = 20) -> GroupFacts:
+    """A table of the short lines that are this corpus's own boilerplate, such as page headers.
 
-    Such a line stands in at least ``min_texts`` different texts, so copies don't count. It also
-    makes up ``min_share`` of all short lines, so there are at most ``1 / min_share`` of them.
+    It has the hash of every line that stands in at least ``min_texts`` different texts, so copies
+    don't count, and neither does the size of the corpus.
     """
     short = f"filter(split(text, '\n'), line -> length(line) BETWEEN 1 AND {SHORT_LINE})"
-    lines = docs.selectExpr("xxhash64(text) AS text", f"explode({short}) AS line")
-    counts = lines.selectExpr("text", "xxhash64(line) AS line").distinct().groupBy("line").count()
-    with staged(counts) as counts:
-        least = max(min_texts, min_share * (counts.agg(F.sum("count")).first()[0] or 0))
-        return sorted(row.line for row in counts.where(F.col("count") >= least).collect())
+    hashes = f"transform({short}, line -> xxhash64(line))"
+    texts = docs.selectExpr("xxhash64(text) AS text", f"{hashes} AS lines")
+    # Unlike the outer kind, a plain explode has the optimizer compute the hashes twice.
+    lines = texts.select("text", F.explode_outer("lines").alias("line")).dropna()
+    uses = lines.groupBy("text", "line").count()
+    counts = uses.groupBy("line").agg(F.count("*").alias("texts"), F.sum("count").alias("uses"))
+    return GroupFacts.of(counts.where(F.col("texts") >= min_texts), ["line"], "uses")
 
 
 def clean_lines(
     docs: DataFrame,
-    boilerplate: Sequence[int] = (),
+    boilerplate: GroupFacts | None = None,
     rules: Mapping[str, str] = LINE_RULES,
     max_loss: float = 0.5,
 ) -> DataFrame:
@@ -73,14 +75,15 @@ def clean_lines(
     ``n_repeat_words`` (words in five-word windows that occur twice or more). A null text counts as
     empty, and is not kept. Each row is judged on its own.
     """
-    listed = ", ".join(f"{line}L" for line in boilerplate) or "NULL"
-    rules = {**rules, "common_line": f"xxhash64(line) IN ({listed})"}
+    rules = {**rules, "common_line": "is_common"}
     cases = " ".join(f"WHEN {rule} THEN {number}" for number, rule in enumerate(rules.values()))
-    reasons = f"transform(lines, line -> CASE WHEN line NOT RLIKE r'{WORD}' THEN NULL {cases} END)"
+    reason = f"CASE WHEN line NOT RLIKE r'{WORD}' THEN NULL {cases} END"
+    reasons = f"zip_with(lines, common, (line, is_common) -> {reason})"
     statistics = over_texts(_word_statistics, ", ".join(f"{n} long" for n in _WORD_STATISTICS))
     judged = (
-        docs.select(packed(docs), statistics(text_or_empty()).alias("words"))
-        .withColumn("text", F.coalesce(F.col("row.text").cast("string"), F.lit("")))
+        _with_common_flags(docs, boilerplate)
+        .withColumn("words", statistics(_row_text()))
+        .withColumn("text", _row_text())
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("reasons", F.expr(reasons))
         .withColumn("worded", F.expr(f"filter(lines, line -> line RLIKE r'{WORD}')"))
@@ -108,6 +111,30 @@ def clean_lines(
     return unpacked(judged, results)
 
 
+def _with_common_flags(docs: DataFrame, boilerplate: GroupFacts | None) -> DataFrame:
+    """Each ``row`` with ``common``: a flag per line, up to the last that is in ``boilerplate``.
+
+    Lines are joined as hashes. The texts are shuffled only if the hits are too many to broadcast.
+    """
+    rows, none = docs.select(packed(docs)), F.array().cast("array<boolean>")
+    if boilerplate is None:
+        return rows.withColumn("common", none)
+    rows = rows.withColumn("content", F.unhex(F.sha2(_row_text(), 256)))
+    lines = rows.select("content", F.posexplode(F.split(_row_text(), "\n")).alias("place", "line"))
+    hits = boilerplate.attach(lines.withColumn("line", F.xxhash64("line")))
+    places = F.sort_array(F.collect_set("place"))
+    copies = (F.count("*") / F.size(places)).cast("long")
+    texts = hits.groupBy("content").agg(places.alias("places"), copies.alias("copies"))
+    marked = GroupFacts.of(texts, ["content"], "copies").attach(rows, "left")
+    gap = "place - coalesce(get(places, n - 1), -1) - 1"
+    flags = f"flatten(transform(places, (place, n) -> array_repeat(false, {gap}) || array(true)))"
+    return marked.select("row", F.coalesce(F.expr(flags), none).alias("common"))
+
+
+def _row_text() -> Column:
+    return F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+
+
 def _word_statistics(texts: pa.Array) -> pa.Array:
     found = []
     for text in texts.cast(pa.large_binary()).to_pylist():
