@@ -42,13 +42,13 @@ _WORD_STATISTICS = ("n_words", "word_chars", "n_repeat_words")
 
 
 def common_lines(docs: DataFrame, min_texts: int = 20) -> GroupFacts:
-    """A table of the short lines that are this corpus's own boilerplate, such as page headers.
+    """A table of the lines that are this corpus's own boilerplate, such as page headers.
 
-    It has the hash of every line that stands in at least ``min_texts`` different texts, so copies
-    don't count, and neither does the size of the corpus.
+    It has the hash of every line with a word that stands in at least ``min_texts`` different texts.
+    Copies don't count, and neither the line's length nor the size of the corpus plays a part.
     """
-    short = f"filter(split(text, '\n'), line -> length(line) BETWEEN 1 AND {SHORT_LINE})"
-    hashes = f"transform({short}, line -> xxhash64(line))"
+    worded = f"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')"
+    hashes = f"transform({worded}, line -> xxhash64(line))"
     texts = docs.selectExpr("xxhash64(text) AS text", f"{hashes} AS lines")
     # Unlike the outer kind, a plain explode has the optimizer compute the hashes twice.
     lines = texts.select("text", F.explode_outer("lines").alias("line")).dropna()
