@@ -31,10 +31,11 @@ _DEAD, _START = 0, 1
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms and stems have too many harmless neighbours to allow any."""
-    if term.endswith(STEM_MARK) or len(term) < 5:
+    """By the letters of a word or stem. Short ones have too many harmless neighbours for any."""
+    letters = len(term.removesuffix(STEM_MARK))
+    if letters < 5:
         return 0
-    return 1 if len(term) < 9 else 2
+    return 1 if letters < 9 else 2
 
 
 def folded(character: str) -> str:
@@ -57,8 +58,9 @@ class Matches:
 class FuzzyMatcher:
     """A word matches the term with the fewest edits, and of several such the first.
 
-    A term that ends in ``*`` is a stem, which matches every word that begins with it. A masked word
-    must be spelt right but for its masks, and each of those counts as an edit.
+    A term that ends in ``*`` is a stem, which matches every word that begins with it or with a
+    misspelling of it. A masked word must be spelt right but for its masks, and each of those counts
+    as an edit.
     """
 
     trie: _Node
@@ -173,7 +175,7 @@ class _Node:
             node = node.children.setdefault(folded(character), _Node())
             node.budget = max(node.budget, edits)
         if term.endswith(STEM_MARK):
-            node.stem = node.stem or _Node(open=True)
+            node.stem = node.stem or _Node(budget=edits, open=True)
             node = node.stem
         if node.term < 0:
             node.term, node.term_edits = number, edits

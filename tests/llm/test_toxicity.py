@@ -24,7 +24,7 @@ LEXICON = Lexicon.of({"nitwit": 0.9, "blockhead": 0.9, "dunder*": 0.9}, frozense
 
 def edits_by_hand(word, term):
     if term.endswith("*"):
-        return 0 if word.startswith(term[:-1]) else 99
+        return min(edits_by_hand(word[:cut], term[:-1]) for cut in range(len(word) + 1))
     row = range(len(term) + 1)
     for i, letter in enumerate(word, 1):
         above, row = row, [i]
@@ -48,6 +48,15 @@ def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
     assert list(zip(found.texts, found.edits, found.terms)) == expected
 
 
+def test_stems_allow_as_many_edits_as_words_of_their_length():
+    # The misspellings are made up for the test.
+    near = {"dundrheads": 1, "dunnderhead": 1, "tunderheads": 1, "blokhedishness": 2, "twits": 0}
+    words = [*near, "dndrheads", "blokhdishness", "twats", "nmskulery"]
+    matcher = FuzzyMatcher.of(["dunder*", "blockhead*", "twit*", "numskull*"])
+    found = matcher.find([f" {word} " for word in words])
+    assert {words[row]: edits for row, edits in zip(found.texts, found.edits)} == near
+
+
 def test_abuse_is_caught_in_any_spelling_but_quotation_is_not(spark):
     abuse = ["You NITWIT!", "what a nittwit", "you n1tw1t", "you blokhed", "Dunderheads, all."]
     abuse += ['"Fine," he said. You nitwit. "Go."', f"{prose(1, 20_000)} nitwit"]
