@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.llm import corpus
-from lakerefine.llm.bpe import encode
+from lakerefine.llm.bpe import round_trip
+from lakerefine.llm.frames import packed, text_or_empty, unpacked
 from lakerefine.llm.mixing import fit_mixture, resample
 from lakerefine.llm.simhash import drop_near_duplicates
 from lakerefine.llm.substring_dedup import remove_repeats
@@ -88,5 +89,14 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every row with ``token_ids`` and ``n_tokens`` in place of its text; none if that is null."""
-    return encode(docs, corpus.vocabulary()).drop("text")
+    """Every row with ``token_ids`` and ``n_tokens`` in place of its text; none if that is null.
+
+    The ids are decoded again, and ``round_trips`` tells whether that gave the bytes of the text.
+    """
+    texts = docs.select(packed(docs), text_or_empty().alias("text"))
+    results = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.col("n_tokens"),
+        "round_trips": F.col("decoded") == F.col("text").cast("binary"),
+    }
+    return unpacked(round_trip(texts, corpus.vocabulary()), results).drop("text")
