@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.functions.columns import named, none_null, quoted
-from lakerefine.operators.dedupe import dedupe
-from lakerefine.operators.joins import GroupFacts, join_on, prefilter
+from lakerefine.operators.joins import GroupFacts, join_on
 from lakerefine.plans.lake import Lake
 from lakerefine.sources.scratch import staged
 
@@ -31,12 +30,8 @@ def withdraw(lake: Lake, history: DataFrame, delivery_column: str, days: Collect
         with staged(table.read().where(withdrawn).select(named(plan.keys))) as lost:
             if lost.isEmpty():
                 continue
-            remaining = prefilter(history.where(~withdrawn), lost)
-            versions = plan.dated(dedupe(remaining, [*plan.keys, delivery_column], plan.prefer))
-            if table is lake.silver:
-                versions = plan.cleaning.accepted(versions)
-            latest = dedupe(versions, plan.keys, [delivery_column])
-            restored = join_on(latest, lost, plan.keys, "left_semi", null_safe=lake.null_safe)
+            remaining, valid = history.where(~withdrawn), table is lake.silver
+            restored = lake.latest_versions(remaining, delivery_column, lost, valid=valid)
             table.delete_where(withdrawn, instead=restored)
     lake.sync_gold(lake.silver)
 

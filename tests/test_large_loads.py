@@ -1,10 +1,15 @@
 """What keeps the memory of a task and the shuffled bytes small when loads grow."""
 
+from datetime import date
+
 import pytest
 
 from lakerefine.catalog import QUERIES
-from tests.bucket_probes import mebibytes_per_bucket, written_plans
-from tests.support import assert_rows, trip, write_trip_tables
+from lakerefine.operators.joins import BROADCAST_SETTING, bloom_prefilter
+from lakerefine.sources.bucketed_table import PARTITIONS_SETTING, shuffled_into
+from lakerefine.trips.data import DELIVERY, TOTAL, VENDOR, new_lake
+from tests.bucket_probes import mebibytes_per_bucket, shuffles_above, written_plans
+from tests.support import assert_rows, settings, trip, trips, tuples, write_trip_tables
 
 FIRST_LOADS = [
     "batch_replay",
@@ -22,3 +27,45 @@ def test_a_batch_is_shuffled_only_before_the_first_of_its_merges(spark, tmp_path
         counts = QUERIES["batch_replay"](spark, folder)
     assert_rows(counts.where("layer = 'silver'").drop("layer"), [(1, 1, 1), (None, 1, 2)])
     assert ["Exchange" in plan for plan in plans] == [True, False, False, False, False]
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_history_is_shuffled_once_and_silver_keeps_the_last_valid_versions(spark, null_safe):
+    second, third = ({"delivery_date": date(2024, 4, day)} for day in (2, 3))
+    history = trips(
+        spark,
+        *(trip(vendor, total=9.0) for vendor in (1, 2, 3, None)),
+        *(trip(vendor, total=2.0, **second) for vendor in (1, 2, 3, None)),
+        trip(3, total=3.0, fare_amount=0.0, **second),
+        *(trip(vendor, total=1.0, fare_amount=None, **third) for vendor in (2, 3, 4, None)),
+    )
+    lake = new_lake(spark, null_safe=null_safe)
+    with written_plans(spark) as plans:
+        lake.load_history(history, DELIVERY)
+
+    bronze = [(1, 2.0), (2, 1.0), (3, 1.0), (4, 1.0), (None, 1.0)]
+    silver = [(1, 2.0), (2, 2.0), (3, 9.0), (None, 2.0)]
+    if not null_safe:
+        bronze, silver = [*bronze, (None, 9.0), (None, 2.0)], [*silver, (None, 9.0)]
+    assert_rows(lake.bronze.read().select(VENDOR, TOTAL), bronze)
+    assert_rows(lake.silver.read().select(VENDOR, TOTAL), silver)
+    # Only the rows that pile up, once per delivery, need a second shuffle to reach their buckets.
+    assert shuffles_above(plans[0], "Exchange") == ([0] if null_safe else [0, 0, 1])
+    assert [shuffles_above(plan, "spark_catalog") for plan in plans[1:]] == [[0], [0]]
+
+
+def test_keys_too_many_to_broadcast_still_keep_most_other_rows_from_the_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS id", "'made up' AS note")
+    wanted = rows.where("id IS NULL OR id % 20 = 0")
+    with settings(spark, {BROADCAST_SETTING: 4000}):
+        passed = tuples(bloom_prefilter(rows, wanted.select("id")))
+    assert set(tuples(wanted)) <= set(passed)
+    assert len(set(passed)) == len(passed) < 2000
+
+
+def test_overlapping_writes_restore_the_shuffle_partitions_after_a_failure(spark):
+    usual = spark.conf.get(PARTITIONS_SETTING)
+    with pytest.raises(OSError), shuffled_into(spark, 3), shuffled_into(spark, 5):
+        assert spark.conf.get(PARTITIONS_SETTING) == "3"
+        raise OSError("made-up failure")
+    assert spark.conf.get(PARTITIONS_SETTING) == usual
