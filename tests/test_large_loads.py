@@ -14,6 +14,9 @@ from tests.support import assert_rows, settings, trip, trips, tuples, write_trip
 FIRST_LOADS = [
     "batch_replay",
 ]
+MERGES = [
+    "gated_incremental_runs",
+]
 
 
 @pytest.mark.parametrize("name", FIRST_LOADS)
@@ -69,3 +72,14 @@ def test_overlapping_writes_restore_the_shuffle_partitions_after_a_failure(spark
         assert spark.conf.get(PARTITIONS_SETTING) == "3"
         raise OSError("made-up failure")
     assert spark.conf.get(PARTITIONS_SETTING) == usual
+
+
+@pytest.mark.parametrize("name", MERGES)
+def test_kept_rows_stay_in_their_buckets_whatever_the_shuffle_partitions(spark, tmp_path, name):
+    later = [trip(vendor, total=1.0, delivery_date=date(2024, 4, 3)) for vendor in (2, 3)]
+    folder = write_trip_tables(tmp_path, [trip(1), trip(2)], later, later)
+    with written_plans(spark) as plans:
+        QUERIES[name](spark, folder)
+    kept = [count for plan in plans for count in shuffles_above(plan, "LeftAnti")]
+    assert kept and not any(kept)
+    assert shuffles_above(plans[0], "Exchange") == [0]
