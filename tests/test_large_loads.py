@@ -17,6 +17,7 @@ FIRST_LOADS = [
 MERGES = [
     "gated_incremental_runs",
     "bronze_incremental_load",
+    "gated_rescan_run",
 ]
 
 
@@ -84,3 +85,13 @@ def test_kept_rows_stay_in_their_buckets_whatever_the_shuffle_partitions(spark,
     kept = [count for plan in plans for count in shuffles_above(plan, "LeftAnti")]
     assert kept and not any(kept)
     assert shuffles_above(plans[0], "Exchange") == [0]
+
+
+def test_a_large_change_reaches_silver_without_a_shuffle(spark):
+    lake = new_lake(spark)
+    lake.load_silver(lake.load_bronze(trips(spark, trip(1), trip(2), trip(3))))
+    change = lake.load_bronze(trips(spark, trip(2, total=1.0), trip(3, total=0.0, fare_amount=0.0)))
+    with settings(spark, {BROADCAST_SETTING: 1}), written_plans(spark) as plans:
+        lake.load_silver(change)
+    assert ["Exchange" in plan for plan in plans] == [False]
+    assert_rows(lake.silver.read().select(VENDOR, TOTAL), [(1, 12.5), (2, 1.0), (3, 12.5)])
