@@ -6,7 +6,9 @@ import pytest
 
 from lakerefine.catalog import QUERIES
 from lakerefine.operators.joins import BROADCAST_SETTING, bloom_prefilter
-from lakerefine.sources.bucketed_table import PARTITIONS_SETTING, shuffled_into
+from lakerefine.sources.bucketed_table import PARTITIONS_SETTING, buckets_for, shuffled_into
+from lakerefine.streaming.files import drain, file_stream
+from lakerefine.streaming.sinks import for_each_batch
 from lakerefine.trips.data import DELIVERY, TOTAL, VENDOR, new_lake
 from tests.bucket_probes import mebibytes_per_bucket, shuffles_above, written_plans
 from tests.support import assert_rows, settings, trip, trips, tuples, write_trip_tables
@@ -18,6 +20,7 @@ MERGES = [
     "gated_incremental_runs",
     "bronze_incremental_load",
     "gated_rescan_run",
+    "new_files_only_runs",
 ]
 
 
@@ -95,3 +98,14 @@ def test_a_large_change_reaches_silver_without_a_shuffle(spark):
         lake.load_silver(change)
     assert ["Exchange" in plan for plan in plans] == [False]
     assert_rows(lake.silver.read().select(VENDOR, TOTAL), [(1, 12.5), (2, 1.0), (3, 12.5)])
+
+
+def test_a_stream_batch_gets_buckets_by_its_size(spark, tmp_path):
+    spark.range(5000).write.parquet(f"{tmp_path}/inbox")
+    stream, counts = file_stream(spark, f"{tmp_path}/inbox", "id long"), []
+
+    def measure(batch, number):
+        counts.append(buckets_for(batch, bucket_bytes=10))
+
+    drain(for_each_batch(stream, measure, f"{tmp_path}/checkpoint"))
+    assert counts == [1000]
