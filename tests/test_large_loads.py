@@ -21,6 +21,7 @@ MERGES = [
     "bronze_incremental_load",
     "gated_rescan_run",
     "new_files_only_runs",
+    "bucketed_merge_run",
 ]
 
 
