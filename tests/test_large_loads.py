@@ -15,6 +15,7 @@ from tests.support import assert_rows, settings, trip, trips, tuples, write_trip
 
 FIRST_LOADS = [
     "batch_replay",
+    "batch_run",
 ]
 MERGES = [
     "gated_incremental_runs",
