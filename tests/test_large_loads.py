@@ -16,6 +16,7 @@ from tests.support import assert_rows, settings, trip, trips, tuples, write_trip
 FIRST_LOADS = [
     "batch_replay",
     "batch_run",
+    "bronze_load",
 ]
 MERGES = [
     "gated_incremental_runs",
