@@ -18,6 +18,7 @@ FIRST_LOADS = [
     "batch_run",
     "bronze_load",
     "bronze_quality_gate",
+    "null_key_quarantine_run",
 ]
 MERGES = [
     "gated_incremental_runs",
