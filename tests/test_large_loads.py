@@ -19,6 +19,7 @@ FIRST_LOADS = [
     "bronze_load",
     "bronze_quality_gate",
     "null_key_quarantine_run",
+    "quarantine_release",
 ]
 MERGES = [
     "gated_incremental_runs",
