@@ -20,6 +20,7 @@ FIRST_LOADS = [
     "bronze_quality_gate",
     "null_key_quarantine_run",
     "quarantine_release",
+    "silver_load",
 ]
 MERGES = [
     "gated_incremental_runs",
