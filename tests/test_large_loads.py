@@ -28,6 +28,7 @@ MERGES = [
     "gated_rescan_run",
     "new_files_only_runs",
     "bucketed_merge_run",
+    "stream_bronze_upsert",
 ]
 
 
