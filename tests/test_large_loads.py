@@ -29,6 +29,7 @@ MERGES = [
     "new_files_only_runs",
     "bucketed_merge_run",
     "stream_bronze_upsert",
+    "stream_gold_marts",
 ]
 
 
