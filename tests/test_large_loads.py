@@ -30,6 +30,7 @@ MERGES = [
     "bucketed_merge_run",
     "stream_bronze_upsert",
     "stream_gold_marts",
+    "merge_null_safe",
 ]
 
 
