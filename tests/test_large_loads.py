@@ -21,6 +21,7 @@ FIRST_LOADS = [
     "null_key_quarantine_run",
     "quarantine_release",
     "silver_load",
+    "bronze_schema_widening",
 ]
 MERGES = [
     "gated_incremental_runs",
