@@ -1,11 +1,13 @@
 from dataclasses import replace
 from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from lakerefine import KeyedTable, Lake
 from lakerefine.sources.compaction import compact, file_statistics
+from lakerefine.sources.files import TASK_BYTES, WRITERS_SETTING
 from lakerefine.trips.data import PLAN, TRIP_SCHEMA
 from lakerefine.trips.storage import bronze_compaction
 from lakerefine.trips.storage_sql import COMPACTED_MONTHS_SQL
@@ -42,6 +44,53 @@ def test_a_large_partition_is_split_into_separate_ranges_of_the_key(table, tmp_p
     assert all(max(lower) < min(upper) for lower, upper in pairwise(ranges))
 
 
+def test_a_file_too_large_to_sort_in_one_task_is_sorted_in_pieces(spark, tmp_path):
+    text = "array_join(transform(sequence(1, 8), n -> sha2(string(id * 8 + n), 512)), '') AS text"
+    rows = spark.range(40_000).repartition(8).selectExpr("id", text, "1 AS shelf")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ("shelf",), keys=("id",))
+    table.upsert(rows, check_keys=False)
+    size, frame = sum(file.stat().st_size for file in data_files(tmp_path)), type(rows)
+    spy = {"autospec": True, "side_effect": frame.repartitionByRange}
+    with patch.object(frame, "repartitionByRange", **spy) as by_range:
+        compact(table)
+    assert size / by_range.call_args.args[1] <= TASK_BYTES < size
+    (file,) = data_files(tmp_path)
+    assert pq.read_table(file)["id"].to_pylist() == list(range(40_000))
+    assert spark.conf.get(WRITERS_SETTING, None) is None
+
+
+def test_pieces_make_as_many_sorted_files_as_whole_ranges(spark, table, rows, tmp_path):
+    size = sum(file.stat().st_size for file in data_files(tmp_path))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        compact(table, file_bytes=size // 3, sort_bytes=size // 12)
+    assert_rows(file_statistics(table).drop("bytes"), [(1, 3), (2, 1), (None, 1)])
+    assert_rows(table.read(), tuples(rows))
+    ranges = sorted(pq.read_table(f)["id"].to_pylist() for f in data_files(tmp_path / "shelf=1"))
+    assert [key for keys in ranges for key in keys] == [key for key in range(4000) if key % 100]
+
+
+@pytest.mark.parametrize("interval", ["make_dt_interval", "make_ym_interval"])
+def test_sorting_in_pieces_changes_no_value_of_any_type(spark, tmp_path, interval):
+    rows = spark.range(0, 60, 1, 6).selectExpr(
+        "id",
+        "array(double('NaN'), -0D, NULL)[id % 3] AS `odd.amount`",
+        "timestamp_ntz'2024-03-10 02:30:00.000001' AS piece",
+        "timestamp'1500-01-01 00:00:00' AS number",
+        "map('k', array(named_struct('cents', id * 0.01))) AS row",
+        "string(unhex('ff00')) AS block",  # Broken UTF-8, made up for the test.
+        f"{interval}(1, int(id)) AS term",
+        "parse_json('[1, null]') AS extra",
+        "if(id % 2 = 0, date'2024-01-01', NULL) AS day",
+        "if(id % 3 = 0, 'a/b', NULL) AS partition",
+    )
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ("day", "partition"), keys=("id",))
+    table.upsert(rows, check_keys=False)
+    as_text = "hex(string(struct(*)))"
+    before = tuples(table.read().selectExpr(as_text))
+    assert len(compact(table, sort_bytes=30_000)) == len(data_files(tmp_path)) == 4
+    assert_rows(table.read().selectExpr(as_text), before)
+
+
 def test_compacting_a_lake_does_not_make_silver_look_outdated(spark, tmp_path):
     lake = Lake(spark, replace(PLAN, buckets=0), str(tmp_path), TRIP_SCHEMA)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
