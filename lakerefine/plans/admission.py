@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakerefine.functions.columns import none_null, quoted
+from lakerefine.functions.columns import named, none_null, quoted
 from lakerefine.operators.dedupe import dedupe
-from lakerefine.operators.joins import join_on
 from lakerefine.plans.lake import Lake
 from lakerefine.plans.plan import Plan
-from lakerefine.quality.contract import QualityError
+from lakerefine.quality.contract import Check, QualityError
+from lakerefine.quality.metrics import Metric
 from lakerefine.sources.keyed_table import KeyedTable
 from lakerefine.sources.literal import literal_frame
 from lakerefine.sources.scratch import staged
+from lakerefine.sources.table import Partition, Touched
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,7 @@ _OUTCOME_SCHEMA = (
     "batch_rows bigint, null_key_rows bigint, accepted boolean,"
     " inserted_rows bigint, updated_rows bigint, stored_rows bigint"
 )
+_WHOLE_KEY = "_whole_key"
 
 
 def admit(lake: Lake, raw: DataFrame, delivery_column: str) -> DataFrame:
@@ -35,41 +38,53 @@ def admit(lake: Lake, raw: DataFrame, delivery_column: str) -> DataFrame:
     """
     plan, outcomes = lake.plan, []
     lake.bronze.finish_swaps()
-    stored = lake.bronze.read().count() if lake.bronze.exists() else 0
+    stored = _row_counts(lake.bronze) if lake.bronze.exists() else {}
     deduped = plan.dated(dedupe(raw, [*plan.keys, delivery_column], plan.prefer))
     with staged(deduped, delivery_column) as batches:
         reports = _examine(plan, batches, delivery_column)
         for day in sorted(reports, key=lambda day: (day is not None, day)):
             report, of_day = reports[day], F.col(quoted(delivery_column)).eqNullSafe(day)
-            size, null_key_rows = report[0].batch_rows, report[0].null_key_rows
+            sizes = {c.metric: int(c.observed) for c in report if c.column_names == _WHOLE_KEY}
+            size, null_key_rows = sizes["row_count"], sizes["missing_count"]
             accepted = all(check.passed for check in report)
-            inserted = updated = 0
+            inserted, updated, total = 0, 0, sum(stored.values())
             if accepted:
-                inserted = _merge(lake.bronze, batches.where(of_day))
-                updated, stored = size - inserted, stored + inserted
+                stored = _merge(lake.bronze, batches.where(of_day), stored)
+                inserted = sum(stored.values()) - total
+                updated, total = size - inserted, total + inserted
             else:
                 log.error("%s is refused: %s", day, QualityError(report[0].table_name, report))
                 lake.set_aside(raw.where(of_day), str(day))
-            outcomes.append((day, size, null_key_rows, accepted, inserted, updated, stored))
+            outcomes.append((day, size, null_key_rows, accepted, inserted, updated, total))
     return literal_frame(lake.spark, outcomes, f"{quoted(delivery_column)} date, {_OUTCOME_SCHEMA}")
 
 
-def _merge(table: KeyedTable, batch: DataFrame) -> int:
-    """Upsert a deduped batch, and count the new rows in the partitions that it can reach."""
-    footprint = table.footprint(batch)
-    reached = footprint.partitions if footprint and table.keys_fix_partition else None
-    before = table.read(reached).count() if table.exists() else 0
+def _merge(
+    table: KeyedTable, batch: DataFrame, counts: dict[Partition, int]
+) -> dict[Partition, int]:
+    """Upsert a deduped batch, and renew the row counts of the partitions that it can reach."""
+    footprint = table.footprint(batch) if table.exists() else None
     table.upsert(batch, check_keys=False, within=footprint)
-    return table.read(reached).count() - before
+    if footprint and table.keys_fix_partition:
+        return counts | _row_counts(table, footprint.partitions)
+    return _row_counts(table)
+
+
+def _row_counts(table: KeyedTable, partitions: Touched = None) -> dict[Partition, int]:
+    counts = table.read(partitions).groupBy(named(table.partition_by)).count().collect()
+    return {tuple(partition): rows for *partition, rows in counts}
 
 
 def _examine(plan: Plan, batches: DataFrame, delivery_column: str) -> dict[date | None, list[Row]]:
-    """Each delivery's report. A verdict depends on its delivery alone, so one query finds all."""
-    sizes = batches.groupBy(quoted(delivery_column)).agg(
-        F.count("*").alias("batch_rows"), F.count_if(~none_null(plan.keys)).alias("null_key_rows")
-    )
-    checks = plan.contracts["bronze"].evaluate(batches, per=[delivery_column])
+    """Each delivery's report. A verdict depends on its delivery alone, so one scan finds all.
+
+    Two further checks, which cannot fail, count the rows and those of them without a whole key.
+    """
+    sizes = [Check(Metric(name, (_WHOLE_KEY,)), ">=", 0) for name in ("row_count", "missing_count")]
+    bronze = plan.contracts["bronze"]
+    contract = replace(bronze, checks=(*bronze.checks, *sizes))
+    marked = batches.withColumn(_WHOLE_KEY, F.when(none_null(plan.keys), True))
     reports = defaultdict(list)
-    for check in join_on(checks, sizes, [delivery_column]).collect():
+    for check in contract.evaluate(marked, per=[delivery_column], keyed_by=plan.keys).collect():
         reports[check[delivery_column]].append(check)
     return reports
