delivery_withdrawal: reuse rows already found

Symptom: The load copied its staged batch into a new bronze and searched it three times for invalid rows. The withdrawal searched the history once per layer, and each layer twice for the withdrawn rows.
Evidence: On 4.34 million delivered trips the job read 80.8 million rows. The copy alone took 27 CPU seconds, and the second search of the history 15.
Fix: A new bronze is written directly, and its invalid rows are staged once. One search of the history serves both layers, and the lost keys tell which months to rewrite. The notes record figures and limits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1483 -> 1150 s, shuffle 3.42 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 11.38 -> 8.78 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 6235 -> 4695 s, shuffle 22.64 -> 22.86 GB, spill 0.00 -> 0.00 GB, read 68.42 -> 52.89 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 1162 -> 1183 s, shuffle 3.38 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 8.76 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from operator import call
@@ -186,21 +188,37 @@ class Lake:
         matchable = F.lit(True) if self.null_safe else none_null(plan.keys)
         latest = dedupe(raw.where(matchable), plan.keys, [delivery_column, *plan.prefer])
         piled_up = dedupe(raw.where(~matchable), [*plan.keys, delivery_column], plan.prefer)
-        with lake.bronze.staged(plan.dated(latest), plan.dated(piled_up)) as batch:
-            lake.bronze.upsert(batch, check_keys=False)
-            invalid = batch.where(matchable & ~plan.cleaning.is_valid(batch))
-            with staged(self.latest_versions(raw, delivery_column, invalid, valid=True)) as earlier:
-                lake.silver.upsert_parts(plan.cleaning.accepted(batch), earlier)
+        with (
+            lake._merged_into_bronze(plan.dated(latest), plan.dated(piled_up)) as batch,
+            lake.bronze.staged(batch.where(matchable & ~plan.cleaning.is_valid(batch))) as invalid,
+            staged(self.latest_versions(raw, delivery_column, invalid, valid=True)) as earlier,
+        ):
+            lake.silver.upsert_parts(plan.cleaning.accepted(batch), earlier)
 
     def latest_versions(
         self, history: DataFrame, delivery_column: str, wanted: DataFrame, *, valid: bool
     ) -> DataFrame:
-        """Each wanted key's row from the last deduped delivery that has one, or a ``valid`` one."""
+        """Each wanted key's row from the last deduped delivery that has one, or a ``valid`` one.
+
+        ``wanted`` is read three times, so stage it if it is costly to compute.
+        """
+        delivered = self.delivered_versions(history, delivery_column, wanted)
+        return self.latest_of(delivered, delivery_column, wanted, valid=valid)
+
+    def delivered_versions(
+        self, history: DataFrame, delivery_column: str, wanted: DataFrame
+    ) -> DataFrame:
+        """The row of each deduped delivery, for the wanted keys and possibly some others."""
+        plan = self.plan
+        candidates = bloom_prefilter(history, wanted.select(named(plan.keys)))
+        return plan.dated(dedupe(candidates, [*plan.keys, delivery_column], plan.prefer))
+
+    def latest_of(
+        self, delivered: DataFrame, delivery_column: str, wanted: DataFrame, *, valid: bool
+    ) -> DataFrame:
+        """Each wanted key's last row, or last ``valid`` one, among :meth:`delivered_versions`."""
         plan, keys = self.plan, wanted.select(named(self.plan.keys))
-        candidates = bloom_prefilter(history, keys)
-        rows = plan.dated(dedupe(candidates, [*plan.keys, delivery_column], plan.prefer))
-        if valid:
-            rows = plan.cleaning.accepted(rows)
+        rows = plan.cleaning.accepted(delivered) if valid else delivered
         latest = dedupe(rows, plan.keys, [delivery_column])
         return join_on(latest, keys, plan.keys, "left_semi", null_safe=self.null_safe)
 
@@ -268,6 +286,19 @@ class Lake:
         """The same view of the serving database."""
         return stack_marts({name: self.serving.read(self.spark, name) for name in self.marts})
 
+    @contextmanager
+    def _merged_into_bronze(self, rows: DataFrame, *more: DataFrame) -> Iterator[DataFrame]:
+        """Upsert the parts of a deduped batch, and give a scan of it for a ``with`` block."""
+        self.bronze.prepare_for(rows)
+        if self.bronze.exists():
+            with self.bronze.staged(rows, *more) as batch:
+                self.bronze.upsert(batch, check_keys=False)
+                yield batch
+        else:
+            # A new table holds just this batch, and so saves the staged copy.
+            self.bronze.upsert_parts(rows, *more)
+            yield self.bronze.read()
+
     def _summary_of(self, source: KeyedTable) -> DataFrame:
         cleaning = None if source is self.silver else self.plan.cleaning
         return summarize_table(source, self.plan.marts, self.location("_subtotals"), cleaning)

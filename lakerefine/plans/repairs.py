@@ -7,14 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.functions.columns import named, none_null, quoted
 from lakerefine.operators.joins import GroupFacts, join_on
 from lakerefine.plans.lake import Lake
+from lakerefine.plans.plan import Plan
 from lakerefine.sources.scratch import staged
+from lakerefine.sources.table import Partition, Table
 
 
 def withdraw(lake: Lake, history: DataFrame, delivery_column: str, days: Collection[date]) -> None:
@@ -22,17 +25,20 @@ def withdraw(lake: Lake, history: DataFrame, delivery_column: str, days: Collect
 
     A stored row of another delivery is right as it is. For each key that loses its row, the latest
     remaining delivery in the raw ``history`` supplies one again, for silver the latest valid one.
+    One search of the history serves both layers.
     """
-    plan = lake.plan
+    layers = {"_in_bronze": lake.bronze, "_in_silver": lake.silver}
     withdrawn = F.col(quoted(delivery_column)).isin(list(days)).eqNullSafe(True)
-    for table in (lake.bronze, lake.silver):
+    for table in layers.values():
         table.finish_swaps()
-        with staged(table.read().where(withdrawn).select(named(plan.keys))) as lost:
-            if lost.isEmpty():
-                continue
-            remaining, valid = history.where(~withdrawn), table is lake.silver
-            restored = lake.latest_versions(remaining, delivery_column, lost, valid=valid)
-            table.delete_where(withdrawn, instead=restored)
+    with staged(_keys_where(withdrawn, layers, lake.plan)) as lost:
+        if holding := _partitions_per_flag(lost, layers, lake.plan):
+            remaining = lake.delivered_versions(history.where(~withdrawn), delivery_column, lost)
+            with staged(remaining) as delivered:
+                for flag, partitions in holding.items():
+                    keys, valid = lost.where(flag), layers[flag] is lake.silver
+                    restored = lake.latest_of(delivered, delivery_column, keys, valid=valid)
+                    layers[flag].delete_where(withdrawn, instead=restored, within=partitions)
     lake.sync_gold(lake.silver)
 
 
@@ -69,3 +75,23 @@ def release(lake: Lake, repairs: DataFrame, supplied: Mapping[str, str], newest:
     concerned = quarantine.within([tuple(partition) for partition in losing])
     staying = marked.where(concerned & ~leaves).select(named(held.columns))
     quarantine.delete_where(concerned, instead=staying)
+
+
+def _keys_where(condition: Column, layers: Mapping[str, Table], plan: Plan) -> DataFrame:
+    """Each key and partition with a row that meets the condition, and a flag per layer."""
+    columns = named(dict.fromkeys([*plan.keys, *plan.partition_by]))
+    parts = (
+        table.read().where(condition).select(*columns, F.lit(flag).alias("_layer"))
+        for flag, table in layers.items()
+    )
+    flags = (F.bool_or(F.col("_layer") == flag).alias(flag) for flag in layers)
+    return reduce(DataFrame.union, parts).groupBy(columns).agg(*flags)
+
+
+def _partitions_per_flag(
+    keys: DataFrame, flags: Collection[str], plan: Plan
+) -> dict[str, set[Partition]]:
+    """For each flag that is set anywhere, in their order, the partitions of its keys."""
+    found = keys.select(*flags, *named(plan.partition_by)).distinct().collect()
+    holding = {flag: {row[len(flags) :] for row in found if row[flag]} for flag in flags}
+    return {flag: partitions for flag, partitions in holding.items() if partitions}

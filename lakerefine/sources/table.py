@@ -190,15 +190,22 @@ class Table:
             folders = _has_values({n: v for n, v in values.items() if n in self.partition_by})
             self._exchange(in_slice, folders, new_rows, filled)
 
-    def delete_where(self, condition: Column, instead: DataFrame) -> None:
+    def delete_where(
+        self, condition: Column, instead: DataFrame, *, within: Touched = None
+    ) -> None:
         """Take out the rows that meet a condition and add others, in the same rewrite.
 
         Only the partitions that lose or receive a row are rewritten.
+
+        Args:
+            within: The partitions that hold those rows, if known. No others are searched.
         """
         self.prepare_for(instead)
         with staged(instead) as new_rows:
             filled, _ = self._partitions_in_and_out(new_rows, F.lit(True))
-            self._exchange(condition.eqNullSafe(True), F.lit(True), new_rows, filled)
+            # A partition that receives a row is rewritten whatever it holds.
+            searched = F.lit(True) if within is None else self.within(within - filled)
+            self._exchange(condition.eqNullSafe(True), searched, new_rows, filled)
 
     def widened(self, schema: StructType) -> Self:
         """The table with further columns, which are null in the rows stored so far.
@@ -274,7 +281,7 @@ class Table:
     def _exchange(
         self, leaving: Column, searched: Column, new_rows: DataFrame, filled: set[Partition]
     ) -> None:
-        """Replace the ``leaving`` rows of the ``searched`` partitions, and fill others."""
+        """Replace the ``leaving`` rows of the ``searched`` and the ``filled`` partitions."""
         stored = self._stored_rows()
         if not self.exists():
             self._create(new_rows)
@@ -283,7 +290,8 @@ class Table:
         else:
             holding, sharing = self._partitions_in_and_out(stored.where(searched), leaving)
             if rewritten := filled | holding & sharing:
-                self._rewrite(stored.where(self.within(rewritten & sharing) & ~leaving), new_rows)
+                emptied = holding - sharing
+                self._rewrite(stored.where(self.within(rewritten - emptied) & ~leaving), new_rows)
             self.clear_partitions(holding - rewritten)
 
     def _rewrite(self, kept: DataFrame, new_rows: DataFrame) -> None:
